@@ -47,5 +47,6 @@ def _quote(field: Column) -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    inner = F.replace(F.regexp_replace(field, _OUTER_QUOTES, "$1"), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)
+    inside = F.replace(F.regexp_extract(field, _OUTER_QUOTES, 1), F.lit('""'), F.lit('"'))
+    after = F.regexp_replace(field, _OUTER_QUOTES, "")
+    return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)

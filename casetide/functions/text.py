@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from casetide.functions.arguments import ColumnOrName, as_column
-from casetide.presets import NULL_TOKENS
+from casetide.presets import NULL_TOKEN
 
 # The code points with Unicode's White_Space property.
 WHITE_SPACE = "".join(
@@ -17,6 +17,8 @@ WHITE_SPACE = "".join(
     )
 )
 
+SEXES = ("Female", "Male")
+
 
 def trim_white_space(text: ColumnOrName) -> Column:
     """Trim all Unicode white space, including the no-break spaces that ``trim`` leaves."""
@@ -33,7 +35,13 @@ def strip_footnotes(name: ColumnOrName) -> Column:
     return trim_white_space(F.regexp_replace(name, r"(?s)\[.+\]", ""))
 
 
-def null_if_token(text: ColumnOrName, tokens: Sequence[str] = NULL_TOKENS) -> Column:
+def known_sex(text: ColumnOrName) -> Column:
+    """``Female`` or ``Male``, however it is capitalised; null for anything else."""
+    text = as_column(text)
+    return F.coalesce(*(F.when(text.isin(sex, sex.lower(), sex.upper()), sex) for sex in SEXES))
+
+
+def null_if_token(text: ColumnOrName, tokens: Sequence[str] = ("", NULL_TOKEN)) -> Column:
     """The text, or null where it is one of the tokens that stand for a missing value."""
     text = as_column(text)
     return F.when(~text.isin(*tokens), text)

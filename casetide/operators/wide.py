@@ -42,8 +42,8 @@ def with_country(wide: DataFrame, aliases: Aliases, column: str = "country_regio
 
 
 def packed(calendar: Calendar, template: str = "{}") -> Column:
-    """An array of the date columns, each put through the SQL ``template``."""
-    cells = ", ".join(template.format(quoted(name)) for name in calendar.values())
+    """An array of the date columns, each put through the SQL ``template``; non-numbers are null."""
+    cells = ", ".join(template.format(f"try_cast({quoted(name)} AS BIGINT)") for name in calendar.values())
     return F.expr(f"CAST(array({cells}) AS ARRAY<BIGINT>)")
 
 

@@ -42,6 +42,15 @@ def listed_countries(pages: DataFrame) -> DataFrame:
     return listed.select(strip_footnotes("country").alias("country"), "population")
 
 
+def countries_from(pages: DataFrame, extras: DataFrame) -> DataFrame:
+    return carve_out(add_supplements(listed_countries(pages), extras), extras, "country")
+
+
+def provinces_from(pages: DataFrame) -> DataFrame:
+    newest = latest(usable_pages(pages, "province"), ["url"], RECENCY)
+    return listed_figures(newest, PROVINCE_COLUMNS, "url")
+
+
 def html_table_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The body rows of the population table in every stored page."""
     return table_rows(usable_pages(read_table(spark, data_dir, "population_pages")), "page_id")
@@ -49,15 +58,13 @@ def html_table_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def country_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """Country populations, with ships and territories added and carved out of their parents."""
-    extras = read_table(spark, data_dir, "population_extras")
-    listed = listed_countries(read_table(spark, data_dir, "population_pages"))
-    return carve_out(add_supplements(listed, extras), extras, "country")
+    pages = read_table(spark, data_dir, "population_pages")
+    return countries_from(pages, read_table(spark, data_dir, "population_extras"))
 
 
 def province_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """Province populations from the newest usable fetch of each address, with names as printed."""
-    pages = usable_pages(read_table(spark, data_dir, "population_pages"), "province")
-    return listed_figures(latest(pages, ["url"], RECENCY), PROVINCE_COLUMNS, "url")
+    return provinces_from(read_table(spark, data_dir, "population_pages"))
 
 
 def population_revisions(spark: SparkSession, data_dir: str) -> DataFrame:

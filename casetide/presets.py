@@ -10,7 +10,7 @@ OUTBREAK = Period(dt.date(2023, 11, 20), dt.date(2024, 4, 7))
 WORKBOOKS_RETRIEVED_ON = dt.date(2024, 4, 8)
 
 # Texts that stand for "no value".
-NULL_TOKENS = ("", "NA")
+NULL_TOKEN = "NA"
 NOT_REPORTED = "Not Reported"
 
 # Workbooks: three banner rows precede the header, and two tabs hold no data.

@@ -6,7 +6,7 @@ from html.parser import HTMLParser
 from itertools import takewhile
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casetide.functions.text import WHITE_SPACE
@@ -19,6 +19,17 @@ _SPACES = re.compile(f"[{WHITE_SPACE}]+")
 _SECTIONS = ("thead", "tbody", "tfoot")
 
 
+def read_pages(spark: SparkSession, path: str, topic: str) -> DataFrame:
+    """Saved HTML files in the shape of the stored pages, one row per file."""
+    return spark.read.text(path, wholetext=True).select(
+        F.xxhash64("_metadata.file_path").alias("page_id"),
+        F.col("_metadata.file_path").alias("url"),
+        F.lit(topic).alias("topic"),
+        F.col("_metadata.file_modification_time").alias("fetched_at"),
+        F.col("value").alias("html"),
+    )
+
+
 def with_table(pages: DataFrame, attribute: Column, value: Column, html: str = "html") -> DataFrame:
     """Replace the page text by ``table``: the body rows of its first table with that attribute value.
 
