@@ -20,7 +20,7 @@ def age_band(age: ColumnOrName, strict: bool = False) -> Column:
     text without a number that fits a band, unless ``strict`` makes that an error.
     """
     age = as_column(age)
-    years = F.regexp_extract(age, "[0-9]+", 0).try_cast("int")
+    years = F.regexp_substr(age, F.lit("[0-9]+")).try_cast("int")
     decade = (years / 10).cast("int") - age.startswith("<").cast("int")
     band = F.coalesce(F.get(F.lit(_BAND_OF_DECADE), decade + 1), F.lit(UNKNOWN_BAND))
     return raise_where(is_unreadable_age(age), "unreadable age", age, band) if strict else band

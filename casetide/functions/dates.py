@@ -9,27 +9,23 @@ from casetide.functions.arguments import ColumnOrName, as_column, raise_where
 CENTURY_PIVOT = 69
 
 _MS_PER_DAY = 86_400_000
-_DAY_MONTH_YEAR = r"([0-9]{1,2})-([0-9]{1,2})-((?!0000)[0-9]{4})"
-_MONTH_DAY_YEAR = r"([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})"
-
-
-def _parse(text: ColumnOrName, layout: str, as_iso: str, strict: bool) -> Column:
-    """Rearrange text that is exactly ``layout`` into ISO order and cast it; other text is wiped."""
-    date = F.regexp_replace(text, rf"(?s)\A(?:{layout}|.*)\z", as_iso).try_cast("date")
-    if strict:
-        return raise_where(as_column(text).isNotNull() & date.isNull(), "invalid date", text, date)
-    return date
+_DAY_MONTH_YEAR = r"\A[0-9]{1,2}-[0-9]{1,2}-(?!0000)[0-9]{4}\z"
+_MONTH_DAY_YEAR = r"\A[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}\z"
 
 
 def parse_dmy(text: ColumnOrName, strict: bool = False) -> Column:
     """Parse ``31-03-2020`` or ``1-3-2020``. Anything else is null, or an error if ``strict``."""
-    return _parse(text, _DAY_MONTH_YEAR, "$3-$2-$1", strict)
+    text = as_column(text)
+    day, month, year = _three_parts(text, "-")
+    return _date_from(text, _DAY_MONTH_YEAR, year, month, day, strict)
 
 
 def parse_mdy(text: ColumnOrName, strict: bool = False) -> Column:
     """Parse labels such as ``1/22/20``. Anything else is null, or an error if ``strict``."""
-    date = _parse(text, _MONTH_DAY_YEAR, "20$3-$1-$2", strict)
-    return F.when(F.year(date) >= 2000 + CENTURY_PIVOT, F.add_months(date, -1200)).otherwise(date)
+    text = as_column(text)
+    month, day, year = _three_parts(text, "/")
+    century = F.when(year >= str(CENTURY_PIVOT), "19").otherwise("20")
+    return _date_from(text, _MONTH_DAY_YEAR, F.concat(century, year), month, day, strict)
 
 
 def format_iso(date: ColumnOrName) -> Column:
@@ -62,3 +58,14 @@ def as_instant(local_time: ColumnOrName) -> Column:
     """Read a zoneless timestamp as UTC, for watermarks and time windows, which need an instant."""
     since_epoch = as_column(local_time) - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
     return F.timestamp_seconds(since_epoch.cast("decimal(18, 6)"))
+
+
+def _three_parts(text: Column, separator: str) -> tuple[Column, Column, Column]:
+    middle = F.substring_index(F.substring_index(text, separator, 2), separator, -1)
+    return F.substring_index(text, separator, 1), middle, F.substring_index(text, separator, -1)
+
+
+def _date_from(text: Column, layout: str, year: Column, month: Column, day: Column, strict: bool) -> Column:
+    """A cast is faster than ``to_date`` and depends on neither time zone nor parser policy."""
+    date = F.when(text.rlike(layout), F.concat_ws("-", year, month, day)).try_cast("date")
+    return raise_where(text.isNotNull() & date.isNull(), "invalid date", text, date) if strict else date

@@ -9,12 +9,10 @@ from pyspark.sql import functions as F
 from casetide.models.least_squares import minimise
 from casetide.operators.curves import curves, with_fit
 from casetide.operators.population import with_population
-from casetide.period import Period
+from casetide.period import WEEK, Period
 from casetide.plans.inputs import Inputs
 from casetide.presets import OUTBREAK
 
-WEEK = 7
-
 # Daily transmission, recovery and death rates from which every fit starts, and towards which it
 # leans slightly, so that a rate on which the data says nothing stays plausible.
 TYPICAL_RATES = (0.12, 0.07, 0.005)

@@ -84,8 +84,10 @@ def logistic_curve_fit(
 def deconvolve(reports: np.ndarray, iterations: int) -> dict[str, np.ndarray]:
     """Richardson-Lucy iteration from a flat start, for every day that can lead to one of the reports."""
     days, longest = reports.shape[1], len(DELAY_WEIGHTS)
-    shifts = (weight * np.eye(days + longest - 1, days, delay - longest) for delay, weight in enumerate(DELAY_WEIGHTS, 1))
-    reported_on = sum(shifts) / sum(DELAY_WEIGHTS)
+    reported_on = sum(
+        weight / sum(DELAY_WEIGHTS) * np.eye(days + longest - 1, days, delay - longest)
+        for delay, weight in enumerate(DELAY_WEIGHTS, 1)
+    )
     infections = np.ones((len(reports), len(reported_on)))
     for _ in range(iterations):
         expected = infections @ reported_on

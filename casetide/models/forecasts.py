@@ -10,13 +10,11 @@ from pyspark.sql import functions as F
 from casetide.functions import days_between
 from casetide.operators.curves import curves
 from casetide.operators.series import by_date
-from casetide.period import Period
+from casetide.period import WEEK, Period
 from casetide.plans.inputs import Inputs
 from casetide.presets import OUTBREAK
 from casetide.workspace import materialise, materialise_counting, output_dir
 
-WEEK = 7
-
 # After this many days a date's count is taken as complete when the delays are learned.
 SETTLED_AFTER = 21
 # A province's own delays weigh as much as everyone's once it has this many settled reports.
@@ -52,7 +50,7 @@ def forecast_next_week(
         week = GeneralizedLinearRegressionModel.load(path).transform(week.drop("mean"))
 
     # Choi's approximation of the median of a Poisson distribution.
-    median = F.greatest(F.floor(F.col("mean") + 1 / 3 - 0.02 / F.col("mean")), F.lit(0.0))
+    median = F.greatest(F.floor(F.col("mean") + 1 / 3 - F.try_divide(F.lit(0.02), "mean")), F.lit(0.0))
     date = with_next_week.date_of("day")
     return week.select("province", date.alias("date"), median.alias("forecast"), "baseline", "actual")
 
@@ -143,6 +141,7 @@ def _completeness(seen: DataFrame, today: dt.date) -> DataFrame:
     everywhere = ages.groupBy("date").agg(((F.sum("in_time") + 1) / (F.sum("rows") + 1)).alias("usual"))
     weekdays = seen.groupBy(F.weekday("date").alias("weekday")).agg((F.sum(settled) + PRIOR_REPORTS).alias("volume"))
     complete = (F.col("in_time") + PRIOR_REPORTS * F.col("usual")) / (F.col("rows") + PRIOR_REPORTS)
+    # Both broadcast tables have at most one row per recent date.
     return (
         ages.join(F.broadcast(everywhere), "date")
         .join(F.broadcast(weekdays), F.weekday("date") == F.col("weekday"), "left")

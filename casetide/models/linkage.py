@@ -5,15 +5,18 @@ region, date, age band and sex. A death can meet only a fixed number of cells, h
 they hold, so deaths are never paired with cases wholesale.
 """
 
+import math
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casetide.functions import UNKNOWN_BAND, age_band, null_if_token
+from casetide.functions import AGE_BANDS, UNKNOWN_BAND, age_band, days_between, null_if_token
 from casetide.functions.text import known_sex
-from casetide.operators.groups import latest, look_up
-from casetide.operators.ordered import in_order
+from casetide.operators.columns import union_tagged
+from casetide.operators.groups import latest, look_up, spread
+from casetide.operators.ordered import Timeline, in_order
 from casetide.plans.inputs import Inputs
 from casetide.presets import NOT_REPORTED
 from casetide.workspace import concurrently, materialise, materialise_counting
@@ -26,7 +29,7 @@ class LinkModel:
     """What the linked deaths teach. Its size depends on the age bands and delays, not on the data."""
 
     delay_chance: dict[int, float]
-    fatality: dict[str | None, float]
+    fatality: dict[str, float]
     agreement: dict[str, float]
 
 
@@ -46,27 +49,28 @@ def match_unlinked_deaths(spark: SparkSession, data_dir: str, max_days: int = 45
         lambda: materialise(_people(inputs.cleaned("case_reports"), "case_id")),
         lambda: materialise(_people(inputs.cleaned("death_reports"), "death_id").join(links, "death_id")),
     )
-    model, seats = concurrently(
+    model, free = concurrently(
         spark,
         lambda: learn(deaths, cases, max_days),
-        lambda: materialise(_in_cells(cases.join(reports.select("case_id").distinct(), "case_id", "left_anti"))),
+        lambda: materialise(cases.join(reports.select("case_id").distinct(), "case_id", "left_anti")),
     )
-    options = _options(deaths.where(F.col("case_id").isNull()).drop("case_id"), cases, seats, model)
-    matches = assign(options, seats.select("cell", "case_id"))
-    return unlinked.join(matches, "death_id", "left").select("death_id", "case_id", "days", "probability", "candidates")
+    waiting = _with_frequencies(deaths.where(F.col("case_id").isNull()).drop("case_id"), cases)
+    return unlinked.join(assign(waiting, free, model), "death_id", "left")
 
 
 def learn(deaths: DataFrame, cases: DataFrame, max_days: int) -> LinkModel:
     """Count, among linked pairs, the delays, the cases' age bands and how often known fields agree."""
-    pairs = deaths.alias("death").join(cases.alias("case"), "case_id")
-    days = F.datediff("death.date", "case.date")
-    agrees = {field: F.col(f"death.{field}") == F.col(f"case.{field}") for field in FIELDS}
+    band = F.coalesce("case.band", F.lit(UNKNOWN_BAND)).alias("case_band")
+    agreements = [(F.col(f"death.{field}") == F.col(f"case.{field}")).alias(field) for field in FIELDS]
     patterns = (
-        pairs.where(days.between(0, max_days))
-        .groupBy(days.alias("days"), F.col("case.band").alias("case_band"), *(v.alias(k) for k, v in agrees.items()))
+        deaths.alias("death")
+        .join(cases.alias("case"), "case_id")
+        .groupBy(F.datediff("death.date", "case.date").alias("days"), band, *agreements)
         .agg(F.count("*").alias("pairs"))
+        .where(F.col("days").between(0, max_days))
         .collect()
     )
+    cases_in_band = dict(cases.alias("case").groupBy(band).count().collect())
 
     def pairs_with(column: str, value: object) -> int:
         return sum(pattern.pairs for pattern in patterns if pattern[column] == value)
@@ -75,8 +79,8 @@ def learn(deaths: DataFrame, cases: DataFrame, max_days: int) -> LinkModel:
     return LinkModel(
         delay_chance={delay: pairs_with("days", delay) + 0.5 for delay in range(max_days + 1)},
         fatality={
-            band: (pairs_with("case_band", band) + 0.5) / (size + 10)
-            for band, size in cases.groupBy("band").count().collect()
+            label: (pairs_with("case_band", label) + 0.5) / (cases_in_band.get(label, 0) + 10)
+            for label in (*AGE_BANDS, UNKNOWN_BAND)
         },
         agreement={
             field: (pairs_with(field, True) + 9) / (pairs_with(field, True) + pairs_with(field, False) + 10)
@@ -85,23 +89,19 @@ def learn(deaths: DataFrame, cases: DataFrame, max_days: int) -> LinkModel:
     )
 
 
-def assign(options: DataFrame, seats: DataFrame) -> DataFrame:
-    """Seat each death at a case of its best cell; those who find it full try their next, and so on."""
-    matches = options.join(seats, "cell").limit(0)
+def assign(waiting: DataFrame, free: DataFrame, model: LinkModel) -> DataFrame:
+    """Seat each death at a case of its best cell; those who find it full choose again from what is left."""
+    matches = []
     while True:
-        options, waiting = materialise_counting(options, F.count("*"))
-        if not waiting:
-            return matches
-        wishes = latest(options, ["death_id"], ["probability", "cell"])
-        wishes = materialise(wishes.withColumn("doubt", -F.col("probability")))
-        queue = _numbered(wishes, ["doubt", "death_id"])
-        claims = queue.join(_numbered(seats.join(wishes, "cell", "left_semi"), ["case_id"]), ["cell", "turn"])
-        # Every case sits in two cells, so two deaths may have reached it.
-        won = materialise(latest(claims, ["case_id"], ["probability", "death_id"]).select(*matches.columns))
-        matches = matches.unionByName(won)
-        options = options.join(won, "death_id", "left_anti")
-        seats = materialise(seats.join(won, "case_id", "left_anti").join(options, "cell", "left_semi"))
-        options = options.join(seats, "cell", "left_semi")
+        seats = _in_cells(free)
+        wishes, wished = materialise_counting(_best_cells(waiting, seats, model), F.count("*"))
+        won, granted = materialise_counting(_grant(wishes, seats), F.count("*"))
+        matches.append(won)
+        if granted == wished:
+            return reduce(DataFrame.unionByName, matches)
+        waiting = materialise(wishes.join(won, "death_id", "left_anti").select(*waiting.columns))
+        nearby = look_up(free, waiting.select("province").distinct(), ["province"], "left_semi")
+        free = materialise(nearby.join(won, "case_id", "left_anti"))
 
 
 def _people(reports: DataFrame, person: str) -> DataFrame:
@@ -125,49 +125,67 @@ def _in_cells(cases: DataFrame) -> DataFrame:
     return rows.withColumn("cell", F.struct("province", "by_region", "date", *FIELDS)).select("cell", "case_id")
 
 
-def _options(deaths: DataFrame, cases: DataFrame, seats: DataFrame, model: LinkModel) -> DataFrame:
-    """The cells that each death may come from, with the chance of any one case in them."""
-    sizes = cases.groupBy("province").agg(F.count("*").alias("in_province"))
+def _with_frequencies(deaths: DataFrame, cases: DataFrame) -> DataFrame:
+    """Add for each field the chance that a random case of the province has the death's value."""
+    profiles = materialise(cases.groupBy("province", *FIELDS).count())
+    sizes = profiles.groupBy("province").agg(F.sum("count").alias("in_province"))
     deaths = look_up(deaths, sizes, ["province"], "inner")
     for field in FIELDS:
-        alike = cases.groupBy("province", field).agg(F.count("*").alias(f"same_{field}"))
-        deaths = look_up(deaths, alike, ["province", field])
+        alike = profiles.groupBy("province", field).agg(F.sum("count").alias("alike"))
+        by_chance = (F.zeroifnull("alike") + 1) / (F.col("in_province") + 1)
+        deaths = look_up(deaths, alike, ["province", field]).withColumn(f"{field}_by_chance", by_chance).drop("alike")
+    return deaths.drop("in_province")
+
+
+def _best_cells(deaths: DataFrame, seats: DataFrame, model: LinkModel) -> DataFrame:
+    """Each death with the ``cell`` whose cases are the likeliest to be its own."""
 
     def evidence(field: str) -> Column:
         """How much likelier the death's value is if the case is its own; 1 if either is unknown."""
-        by_chance = (F.zeroifnull(f"same_{field}") + 1) / (F.col("in_province") + 1)
         agrees, usual = F.col(field) == F.col("cell")[field], model.agreement[field]
-        return F.when(agrees, usual / by_chance).when(~agrees, 1 - usual).otherwise(1.0)
+        return F.when(agrees, usual / F.col(f"{field}_by_chance")).when(~agrees, 1 - usual).otherwise(1.0)
 
     delays = F.explode(_as_map(model.delay_chance)).alias("days", "delay_chance")
-    probes = deaths.select("*", delays).withColumn("area", F.explode(F.array_distinct(F.array("region", F.lit(None)))))
+    own_or_unknown_region = F.explode(F.array_distinct(F.array("region", F.lit(None))))
+    probes = spread(deaths, "death_id").select("*", delays).withColumn("area", own_or_unknown_region)
     in_cell = (
         (F.col("cell.province") == F.col("province"))
         & (F.col("cell.by_region") == F.col("region").isNotNull())
         & F.col("cell.region").eqNullSafe(F.col("area"))
         & (F.col("cell.date") == F.date_sub("date", "days"))
     )
-    fatality = _as_map({UNKNOWN_BAND: 1.0} | {band or UNKNOWN_BAND: risk for band, risk in model.fatality.items()})
-    weight = F.col("delay_chance") * fatality[F.coalesce("cell.band", F.lit(UNKNOWN_BAND))]
-    for field in FIELDS:
-        weight *= evidence(field)
-
-    death = Window.partitionBy("death_id")
+    fatality = _as_map(model.fatality)[F.coalesce("cell.band", F.lit(UNKNOWN_BAND))]
+    weight = math.prod(map(evidence, FIELDS), start=F.col("delay_chance") * fatality)
     return (
         probes.join(seats.groupBy("cell").count(), in_cell)
         .withColumn("weight", weight)
-        .select(
-            "death_id",
-            "cell",
-            F.col("days").cast("long"),
-            (F.col("weight") / F.sum(F.col("weight") * F.col("count")).over(death)).alias("probability"),
-            F.sum("count").over(death).alias("candidates"),
+        .groupBy(*deaths.columns)
+        .agg(
+            F.max(F.struct("weight", "cell"))["cell"].alias("cell"),
+            (F.max("weight") / F.sum(F.col("weight") * F.col("count"))).alias("probability"),
+            F.sum("count").alias("candidates"),
         )
     )
 
 
-def _numbered(rows: DataFrame, order: list[str]) -> DataFrame:
-    return in_order(rows, ["cell"], order, lambda part, timeline: timeline.with_position(part, "turn"))
+def _grant(wishes: DataFrame, seats: DataFrame) -> DataFrame:
+    """Within each cell, give the surest death the lowest case number, the next one the next, and so on."""
+
+    def with_turn(queue: DataFrame, timeline: Timeline) -> DataFrame:
+        return timeline.with_position(queue, "turn")
+
+    sides = {
+        "deaths": wishes.withColumn("doubt", -F.round("probability", 9)),
+        "cases": look_up(seats, wishes.select("cell").distinct(), ["cell"], "left_semi"),
+    }
+    both = materialise(union_tagged(sides, "side"))
+    queues = in_order(both, ["cell", "side"], ["doubt", "death_id", "case_id"], with_turn)
+    offers = queues.where(F.col("side") == "cases").select("cell", "turn", "case_id")
+    claims = queues.where(F.col("side") == "deaths").drop("case_id").join(offers, ["cell", "turn"])
+    # Every case sits in two cells, so two deaths may have reached it.
+    return latest(claims, ["case_id"], ["probability", "death_id"]).select(
+        "death_id", "case_id", days_between("cell.date", "date").alias("days"), "probability", "candidates"
+    )
 
 
 def _as_map(values: dict) -> Column:

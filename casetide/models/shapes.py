@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from casetide.operators.columns import with_evaluated
 from casetide.operators.curves import curves
 from casetide.operators.neighbours import nearest_neighbours
-from casetide.period import Period
+from casetide.period import WEEK, Period
 from casetide.plans.inputs import Inputs
 from casetide.presets import OUTBREAK
 from casetide.workspace import concurrently, materialise_counting
@@ -59,9 +59,10 @@ def curve_shape_clusters(
     else:
         assigned = shapes.withColumn("cluster", F.lit(0))
 
-    weeks = range(-(-period.days // 7))
-    means = assigned.groupBy("cluster").agg(F.array(*(F.avg(F.col("shape")[week]) for week in weeks)).alias("mean"))
-    return assigned.join(F.broadcast(means), "cluster").select(
+    weeks = range(period.steps(WEEK))
+    mean_shape = F.array(*(F.avg(F.col("shape")[week]) for week in weeks))
+    one_row_per_cluster = assigned.groupBy("cluster").agg(mean_shape.alias("mean"))
+    return assigned.join(F.broadcast(one_row_per_cluster), "cluster").select(
         "province",
         F.col("total").alias("cases"),
         F.col("cluster").cast("long"),
@@ -70,7 +71,7 @@ def curve_shape_clusters(
 
 
 def _weekly_curves(spark: SparkSession, data_dir: str, period: Period, min_cases: int) -> DataFrame:
-    weekly = curves(Inputs(spark, data_dir).daily_cases(), period, step_days=7)
+    weekly = curves(Inputs(spark, data_dir).daily_cases(), period, step_days=WEEK)
     return weekly.where(F.col("total") >= min_cases)
 
 

@@ -1,6 +1,5 @@
 """Cutting stored rows into the successive batches in which they could have arrived."""
 
-import datetime as dt
 from bisect import bisect_right
 from itertools import accumulate
 
@@ -14,8 +13,8 @@ def arrival_batches(rows: DataFrame, arrival: str, batches: int) -> list[Column]
     The cuts fall on midnights, chosen so that ``rows`` is split about evenly. They depend only on
     the rows per day, so a second run cuts in the same places.
     """
-    per_day = sorted(rows.groupBy(F.col(arrival).cast("date")).count().collect()) or [(dt.date.min, 1)]
+    per_day = sorted(rows.groupBy(F.col(arrival).cast("date")).count().collect()) or [("1970-01-01", 1)]
     so_far = list(accumulate(size for _, size in per_day))
     cuts = [per_day[bisect_right(so_far, so_far[-1] * part / batches)][0] for part in range(1, batches)]
-    reached = [F.col(arrival) >= F.lit(day).cast("timestamp_ntz") for day in cuts]
+    reached = [F.col(arrival) >= F.lit(str(day)).cast("timestamp_ntz") for day in cuts]
     return [begun & ~ended for begun, ended in zip([F.lit(True), *reached], [*reached, F.lit(False)])]

@@ -3,7 +3,7 @@
 import re
 from collections import Counter
 from collections.abc import Iterable, Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,6 +48,6 @@ def with_required(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def union_tagged(tables: Mapping[str, DataFrame], tag: str) -> DataFrame:
-    """Stack tables of one shape under a first column ``tag`` that names each row's table."""
+    """Stack tables by column name, under a first column ``tag`` that names each row's table."""
     tagged = [rows.select(F.lit(name).alias(tag), "*") for name, rows in tables.items()]
-    return reduce(DataFrame.unionByName, tagged)
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)

@@ -17,7 +17,7 @@ def curves(counts: DataFrame, period: Period, key: str = "province", step_days:
 
     The curve has one element per ``step_days`` days, so the period bounds its length.
     """
-    steps = -(-period.days // step_days)
+    steps = period.steps(step_days)
     step = (period.day_of() / step_days).cast("int").alias("step")
     by_step = counts.where(period.contains()).groupBy(key, step).agg(F.sum("count").alias("count"))
 

@@ -6,6 +6,7 @@ first. Ordinary ones get plain windows. Hot ones are cut into consecutive slices
 windows run inside the slices, and one summary row per slice carries values across the cuts.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -19,6 +20,8 @@ from casetide.workspace import materialise
 HOT_GROUP_SETTING = "casetide.hotGroupRows"
 HOT_GROUP_ROWS = 20_000
 
+# Slices are hashed to tasks, so they are kept small enough for that to come out even.
+_SLICES_PER_PARTITION = 16
 _SLICE = "_slice"
 _CARRIED = "_carried"
 
@@ -95,7 +98,7 @@ class Timeline:
         slices = Window.partitionBy(*self.keys).orderBy(direction(_SLICE))
         before = fold.aggregate(F.col(_CARRIED)).over(slices.rowsBetween(Window.unboundedPreceding, -1))
         carried = rows.groupBy(*group).agg(fold.aggregate(value).alias(_CARRIED)).withColumn(_CARRIED, before)
-        # One row per slice and hot key in it: fewer than twice the number of shuffle partitions.
+        # One row per slice and hot key in it: a fixed multiple of the number of shuffle partitions.
         rows = rows.join(F.broadcast(carried), group)
         return rows.withColumn(name, fold.combine(F.col(_CARRIED), inside)).drop(_CARRIED)
 
@@ -112,29 +115,25 @@ def in_order(
     ``steps`` may add columns and filter rows but must leave the other columns in place. The groups
     are counted right away, in ``rows`` or in ``sized_by``, a cheaper table with groups as large.
     """
-    hot = hot_keys(rows if sized_by is None else sized_by, keys)
-    if hot is None:
+    spark = rows.sparkSession
+    partitions = shuffle_partitions(spark)
+    sizes = (rows if sized_by is None else sized_by).dropna(subset=list(keys)).groupBy(*keys).count()
+    largest, total = sizes.agg(F.zeroifnull(F.max("count")), F.zeroifnull(F.sum("count"))).first()
+    fair_share = max(total / partitions, int(spark.conf.get(HOT_GROUP_SETTING, str(HOT_GROUP_ROWS))))
+    if largest <= fair_share:
         return steps(rows, Timeline(keys, order))
 
-    ordinary = rows.join(F.broadcast(hot), list(keys), "left_anti")
-    # Range boundaries come from sampling, so the slices are written down before anything uses them.
-    sliced = materialise(
-        rows.join(F.broadcast(hot), list(keys), "left_semi")
-        .repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
-        .withColumn(_SLICE, F.spark_partition_id())
-    )
+    # Fewer keys than there are partitions can each have more than an average partition's rows.
+    hot = F.broadcast(materialise(sizes.where(F.col("count") > fair_share).select(*keys)))
+    sliced = _in_slices(rows.join(hot, list(keys), "left_semi"), [*keys, *order], fair_share / _SLICES_PER_PARTITION)
     from_slices = steps(sliced, Timeline(keys, order, sliced=True)).drop(_SLICE)
-    return steps(ordinary, Timeline(keys, order)).unionByName(from_slices)
+    return steps(rows.join(hot, list(keys), "left_anti"), Timeline(keys, order)).unionByName(from_slices)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys with more rows than an average shuffle partition, or ``None`` if there are none.
+def _in_slices(rows: DataFrame, order: Sequence[str], size: float) -> DataFrame:
+    """Give runs of at most ``size`` consecutive rows ascending slice numbers.
 
-    There are always fewer such keys than shuffle partitions, so the result is safe to broadcast.
+    The sort's range boundaries come from sampling, so the numbers are written down before any use.
     """
-    spark = rows.sparkSession
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    largest, total = sizes.agg(F.zeroifnull(F.max("_rows")), F.zeroifnull(F.sum("_rows"))).first()
-    floor = int(spark.conf.get(HOT_GROUP_SETTING, str(HOT_GROUP_ROWS)))
-    limit = max(floor, total / shuffle_partitions(spark))
-    return materialise(sizes.where(F.col("_rows") > limit).select(*keys)) if largest > limit else None
+    in_turn = rows.orderBy(*order).withColumn(_SLICE, F.monotonically_increasing_id())
+    return materialise(in_turn.withColumn(_SLICE, F.col(_SLICE) - F.col(_SLICE) % math.ceil(size)))

@@ -27,8 +27,9 @@ def near_matches(names: DataFrame, candidates: DataFrame, edits: int) -> DataFra
     probes = _deletions(names.where(length <= _SHORT + edits), edits).unionByName(
         _pieces(names.where(length > _SHORT - edits), edits + 1, slack=edits)
     )
+    # Spark's size estimate overlooks the rows that generators add, so it must not choose a broadcast.
     return (
-        probes.join(index.withColumnRenamed("form", "candidate").hint("shuffle_hash"), "signature")
+        probes.join(index.withColumnRenamed("form", "candidate").hint("merge"), "signature")
         .select("form", "candidate", F.levenshtein("form", "candidate").cast("long").alias("distance"))
         .where(F.col("distance") <= edits)
         .distinct()
@@ -50,7 +51,7 @@ def one_edit_links(forms: DataFrame) -> DataFrame:
         .select(form.alias("a"), F.unhex(F.md5(pattern)).alias("pattern"))
     )
     shared = patterns.groupBy("pattern").agg(F.min("a").alias("b"), F.count("*").alias("forms"))
-    links = look_up(patterns, shared.where(F.col("forms") > 1), ["pattern"], "inner")
+    links = look_up(patterns.hint("merge"), shared.where(F.col("forms") > 1), ["pattern"], "inner")
     return links.where(F.col("a") != F.col("b")).select("a", "b")
 
 

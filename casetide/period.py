@@ -1,11 +1,14 @@
 """A closed range of calendar days."""
 
 import datetime as dt
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+WEEK = 7
+
 
 @dataclass(frozen=True)
 class Period:
@@ -22,6 +25,10 @@ class Period:
     def days(self) -> int:
         return (self.end - self.start).days + 1
 
+    def steps(self, step_days: int) -> int:
+        """How many stretches of ``step_days`` days it takes to cover the period."""
+        return math.ceil(self.days / step_days)
+
     def dates(self) -> list[dt.date]:
         return [self.start + dt.timedelta(days=day) for day in range(self.days)]
 

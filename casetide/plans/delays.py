@@ -1,11 +1,13 @@
 """How long it takes for cases to be reported, and for deaths to follow them."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casetide.functions import days_between, parse_dmy
 from casetide.operators.columns import with_required
-from casetide.operators.groups import look_up
+from casetide.operators.groups import look_up, overall
 from casetide.operators.series import with_running_total
 from casetide.plans.inputs import Inputs
 from casetide.sources.tables import read_table
@@ -13,6 +15,9 @@ from casetide.workspace import materialise
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
+# The days after which a case that has not ended in death is taken to have survived.
+OUTCOME_KNOWN_AFTER = 45
+
 
 def reporting_delay_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each date's cases became known over the following days; a case counts by its first report."""
@@ -71,3 +76,29 @@ def link_deaths_to_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     return look_up(deaths, cases, ["case_id"]).select(
         "death_id", "case_id", "death_date", "case_date", days.alias("days"), status.alias("status")
     )
+
+
+def delay_adjusted_fatality(spark: SparkSession, data_dir: str, today: dt.date = dt.date(2024, 3, 1)) -> DataFrame:
+    """Each province's deaths per case through ``today``, allowing for deaths that are yet to happen.
+
+    While an outbreak grows, most cases are too recent to have died, so the ``naive`` ratio is too low.
+    The ``adjusted`` one counts each case only by the share of linked deaths that came within its age.
+    """
+    inputs = Inputs(spark, data_dir)
+    linked = link_deaths_to_cases(spark, data_dir).where((F.col("status") == "linked") & (F.col("death_date") <= today))
+    shares = F.array(*(F.avg((F.col("days") <= age).cast("double")) for age in range(OUTCOME_KNOWN_AFTER)))
+    age = F.datediff(F.lit(today), "date")
+    outcome_known = F.when(age < OUTCOME_KNOWN_AFTER, F.get(overall(linked, shares), age)).otherwise(1.0)
+
+    so_far = F.col("date") <= today
+    deaths = inputs.daily_deaths().where(so_far).groupBy("province").agg(F.sum("count").alias("deaths"))
+    return (
+        inputs.daily_cases()
+        .where(so_far)
+        .withColumn("resolved", F.col("count") * outcome_known)
+        .groupBy("province")
+        .agg(F.sum("count").alias("cases"), F.sum("resolved").alias("resolved_cases"))
+        .join(deaths, "province", "left")
+        .fillna(0, ["deaths"])
+        .withColumns({"naive": F.col("deaths") / F.col("cases"), "adjusted": F.try_divide("deaths", "resolved_cases")})
+    )

@@ -27,3 +27,15 @@ SELECT death_id, case_id, death_date, case_date, death_date - case_date AS days,
         WHEN count(*) OVER (PARTITION BY case_id) > 1 THEN 'shared_case'
         WHEN days IS NULL THEN 'undated' WHEN days < 0 THEN 'before_case' ELSE 'linked' END AS status
 FROM died LEFT JOIN listed USING (case_id)"""
+
+DELAY_ADJUSTED_FATALITY = f"""{WITH_INPUTS},
+links AS (FROM ({LINK_DEATHS_TO_CASES}) WHERE status = 'linked' AND death_date <= '2024-03-01'),
+aged AS (SELECT *, DATE '2024-03-01' - date AS age FROM daily_cases WHERE age >= 0),
+counted AS (
+    SELECT province, sum(count)::BIGINT AS cases,
+        sum(count * CASE WHEN age < 45 THEN (SELECT avg((days <= age)::INT) FROM links) ELSE 1 END) AS resolved_cases
+    FROM aged GROUP BY province
+),
+lost AS (SELECT province, count(*) AS n FROM death_rows WHERE date <= '2024-03-01' GROUP BY province)
+SELECT counted.*, coalesce(n, 0) AS deaths, deaths / cases AS naive, deaths / nullif(resolved_cases, 0) AS adjusted
+FROM counted LEFT JOIN lost USING (province)"""

@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 
 from casetide.functions import days_between, format_iso
 from casetide.operators.batches import arrival_batches
-from casetide.operators.groups import latest
+from casetide.operators.groups import latest, spread
 from casetide.operators.ordered import Timeline, in_order
-from casetide.operators.records import count_by_day
+from casetide.operators.records import count_by_day, line_list_series
 from casetide.operators.series import by_date, series_from_counts
 from casetide.operators.wide import date_columns
 from casetide.plans.inputs import Inputs
 from casetide.plans.world_series import COUNTRY, country_series
-from casetide.sources.stored_tables import PartitionedTable, VersionedTable
+from casetide.sources.stored_tables import BatchLog, PartitionedTable, VersionedTable
 from casetide.workspace import materialise, output_dir, store
 
 _NUMBERS = "date DATE, num_days BIGINT, count BIGINT, cumsum BIGINT"
@@ -37,13 +37,14 @@ TOTALS_SCHEMA = (
 
 # Which of a case's reports counts: the last received, and among those the greatest by these texts.
 CASE_PRECEDENCE = ["received_at", "date_report", "province", "health_region", "age", "sex"]
+VERSION_PRECEDENCE = ["date_report", "province", "age"]
 
 
 def merge_counts(series: VersionedTable, batch: int, counts: DataFrame) -> bool:
-    """Add daily counts, of any dates, to a stored series; only their provinces are recomputed."""
+    """Add daily counts, of any dates, to a stored series, and redo their provinces' totals."""
 
     def merge(stored: DataFrame, new: DataFrame) -> DataFrame:
-        both = stored.select(*new.columns).unionByName(new).repartition("province")
+        both = spread(stored.select(*new.columns).unionByName(new), "province")
         summed = both.groupBy("province", "date").agg(F.sum("count").alias("count"))
         return series_from_counts(summed, ["province"])
 
@@ -79,27 +80,28 @@ def merge_total_reports(totals: VersionedTable, batch: int, reports: DataFrame)
     return totals.upsert(batch, reports.select(*day, *precedence, "cumsum"), ["province"], merge)
 
 
-def extend_world_series(table: PartitionedTable, wide: DataFrame) -> list[dt.date]:
-    """Append the days of ``wide`` that the stored series lacks, and return them.
+def extend_world_series(table: BatchLog, wide: DataFrame) -> list[dt.date]:
+    """Append the days of ``wide`` that the stored series lacks, as a batch named after their span.
 
     Only their columns and the one before are read. Days can be added only after the last stored one.
+    Returns the added days.
     """
-    calendar, finished = date_columns(wide), table.finished()
-    new = [date for date in calendar if str(date) not in finished]
+    calendar = date_columns(wide)
+    ends = sorted(dt.date.fromisoformat(end) for span in table.finished() for end in span.split("_"))
+    new = [date for date in calendar if not (ends and ends[0] <= date <= ends[-1])]
     if not new:
         return []
-    last_stored = max(finished, default="")
-    if finished and (str(new[0]) < last_stored or last_stored not in map(str, calendar)):
-        raise ValueError(f"the report does not continue the series stored through {last_stored}")
+    if ends and (new[0] < ends[0] or ends[-1] not in calendar):
+        raise ValueError(f"the report does not continue the series stored from {ends[0]} to {ends[-1]}")
 
-    unneeded = [name for date, name in calendar.items() if str(date) < last_stored]
+    unneeded = [name for date, name in calendar.items() if ends and date < ends[-1]]
     origins = table.read().groupBy(*COUNTRY).agg(F.min("date").alias("origin"))
     rows = (
         country_series(wide.drop(*unneeded))
         .join(origins, COUNTRY, "left")
         .withColumn("num_days", F.coalesce(days_between("origin", "date"), "num_days"))
     )
-    table.publish(rows, [str(date) for date in new])
+    table.append(f"{new[0]}_{new[-1]}", rows)
     return new
 
 
@@ -136,8 +138,7 @@ def append_world_days(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, days: int = 3
 ) -> DataFrame:
     """Store the world series without its last ``days`` days, then append those one by one."""
-    path = f"{output_dir(spark, out_dir, 'world_days')}/world_series"
-    table = PartitionedTable(spark, path, WORLD_SERIES_SCHEMA, "date")
+    table = BatchLog(spark, f"{output_dir(spark, out_dir, 'world_days')}/world_series", WORLD_SERIES_SCHEMA)
     wide = Inputs(spark, data_dir).world()
     calendar = date_columns(wide)
     last_days = sorted(calendar, reverse=True)[:days]
@@ -191,7 +192,7 @@ def upsert_recovered_totals(
 def case_version_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store every version of each case's province, age and date, with the time during which it held.
 
-    The series as known at any moment can be rebuilt from the versions valid at that moment.
+    :func:`case_series_as_of` counts the versions that were valid at a given moment.
     """
     content = F.struct("province", "age", "date_report")
 
@@ -200,9 +201,21 @@ def case_version_history(spark: SparkSession, data_dir: str, out_dir: str | None
         return timeline.with_next(timeline.with_position(rows, "version"), "valid_to", F.col("valid_from"))
 
     reports = Inputs(spark, data_dir).table("case_reports").withColumnRenamed("received_at", "valid_from")
-    moment, precedence = ["case_id", "valid_from"], ["date_report", "province", "age"]
-    moments = latest(reports.select(*moment, *precedence), moment, precedence)
+    moment = ["case_id", "valid_from"]
+    moments = latest(reports.select(*moment, *VERSION_PRECEDENCE), moment, VERSION_PRECEDENCE)
     history = in_order(moments, ["case_id"], ["valid_from"], versions, sized_by=reports).select(
         "case_id", "version", "province", "age", "date_report", "valid_from", "valid_to"
     )
     return store(history, f"{output_dir(spark, out_dir, 'history')}/case_versions")
+
+
+def case_series_as_of(spark: SparkSession, data_dir: str, moment: dt.datetime = dt.datetime(2024, 3, 1)) -> DataFrame:
+    """The case series as it stood at ``moment``, with each case counted once, in its version of then.
+
+    The published series counts every row, so copies and corrections inflate it; this one they do not.
+    """
+    inputs = Inputs(spark, data_dir)
+    precedence = ["received_at", *VERSION_PRECEDENCE]
+    known = inputs.table("case_reports").where(F.col("received_at") <= F.lit(str(moment)).cast("timestamp_ntz"))
+    cases = latest(known.select("case_id", *precedence), ["case_id"], precedence)
+    return line_list_series(cases, inputs.aliases()).select("province", "date", "num_days", "count", "cumsum")

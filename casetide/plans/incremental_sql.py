@@ -1,6 +1,6 @@
 """What the incrementally kept tables must end up as: full rebuilds in DuckDB's SQL."""
 
-from casetide.plans.inputs_sql import WITH_INPUTS, series_of
+from casetide.plans.inputs_sql import WITH_INPUTS, dmy, series_of
 
 BACKFILL_DEATH_SERIES = f"""{WITH_INPUTS}
 SELECT strftime(date, '%Y-%m') AS month, province, date, num_days, count, cumsum
@@ -51,3 +51,13 @@ starts AS (
 SELECT case_id, row_number() OVER reports AS version, province, age, date_report,
     received_at AS valid_from, lead(received_at) OVER reports AS valid_to
 FROM starts WINDOW reports AS (PARTITION BY case_id ORDER BY received_at)"""
+
+CASE_SERIES_AS_OF = f"""
+WITH counts AS (
+    SELECT coalesce(canonical_name, h.province) AS province, {dmy("date_report")} AS date, count(*) AS count
+    FROM ({CASE_VERSION_HISTORY}) h LEFT JOIN name_aliases ON kind = 'province' AND raw_name = h.province
+    WHERE valid_from <= '2024-03-01' AND (valid_to IS NULL OR valid_to > '2024-03-01')
+        AND h.province IS NOT NULL AND date IS NOT NULL
+    GROUP BY ALL
+)
+SELECT province, date, num_days, count, cumsum FROM ({series_of("counts")})"""

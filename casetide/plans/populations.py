@@ -2,30 +2,32 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casetide.functions import cell_at, grouped_number, strip_footnotes
-from casetide.operators.groups import latest
 from casetide.operators.ordered import Timeline, in_order
 from casetide.operators.population import add_supplements, carve_out
+from casetide.plans.inputs import Inputs
 from casetide.presets import COUNTRY_COLUMNS, COUNTRY_TABLE, PROVINCE_COLUMNS, PROVINCE_TABLE
-from casetide.sources.html_tables import table_rows, with_table
+from casetide.sources.html_tables import newest_with_table, table_rows, with_table
 from casetide.sources.tables import read_table
 from casetide.workspace import materialise
 
 RECENCY = ["fetched_at", "page_id"]
 
 
-def usable_pages(pages: DataFrame, topic: str | None = None) -> DataFrame:
-    """The pages, of one topic or all, that hold their topic's ``table``."""
-    if topic:
-        pages = pages.where(F.col("topic") == topic)
-    attribute, value = (
+def wanted_table() -> list[Column]:
+    """The attribute and value that mark the population table of a page's topic."""
+    return [
         F.when(F.col("topic") == "country", of_country).otherwise(of_province)
         for of_country, of_province in zip(COUNTRY_TABLE, PROVINCE_TABLE)
-    )
-    return with_table(pages, attribute, value)
+    ]
+
+
+def newest_pages(pages: DataFrame, topic: str, per: str) -> DataFrame:
+    """The latest usable page of a topic for each value of the column ``per``, with its ``table``."""
+    return newest_with_table(pages.where(F.col("topic") == topic), *wanted_table(), per, RECENCY)
 
 
 def listed_figures(pages: DataFrame, columns: Mapping[str, int], *ids: str) -> DataFrame:
@@ -37,8 +39,7 @@ def listed_figures(pages: DataFrame, columns: Mapping[str, int], *ids: str) -> D
 
 def listed_countries(pages: DataFrame) -> DataFrame:
     """The countries on the newest usable country page, without footnote marks."""
-    newest = latest(usable_pages(pages, "country"), ["topic"], RECENCY)
-    listed = listed_figures(newest, COUNTRY_COLUMNS)
+    listed = listed_figures(newest_pages(pages, "country", per="topic"), COUNTRY_COLUMNS)
     return listed.select(strip_footnotes("country").alias("country"), "population")
 
 
@@ -47,13 +48,12 @@ def countries_from(pages: DataFrame, extras: DataFrame) -> DataFrame:
 
 
 def provinces_from(pages: DataFrame) -> DataFrame:
-    newest = latest(usable_pages(pages, "province"), ["url"], RECENCY)
-    return listed_figures(newest, PROVINCE_COLUMNS, "url")
+    return listed_figures(newest_pages(pages, "province", per="url"), PROVINCE_COLUMNS, "url")
 
 
 def html_table_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The body rows of the population table in every stored page."""
-    return table_rows(usable_pages(read_table(spark, data_dir, "population_pages")), "page_id")
+    return table_rows(with_table(read_table(spark, data_dir, "population_pages"), *wanted_table()), "page_id")
 
 
 def country_population(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,6 +67,19 @@ def province_population(spark: SparkSession, data_dir: str) -> DataFrame:
     return provinces_from(read_table(spark, data_dir, "population_pages"))
 
 
+def population_discrepancies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each province's population in the census beside that on the web pages, as rates use both.
+
+    ``listings`` above 1 means that the province's rows are repeated in the published datasets, and 0
+    that they have no rates there. ``listed`` is its highest figure and ``ratio`` that over the census.
+    """
+    listed = province_population(spark, data_dir).where(F.col("province").isNotNull())
+    pages = listed.groupBy("province").agg(F.count("*").alias("listings"), F.max("population").alias("listed"))
+    census = Inputs(spark, data_dir).census().withColumnRenamed("population", "census")
+    both = census.join(pages, "province", "full").fillna(0, ["listings"])
+    return both.withColumn("ratio", F.try_divide("listed", "census"))
+
+
 def population_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The provinces that each fetch of a page added, removed or gave a new figure.
 
@@ -76,8 +89,9 @@ def population_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     def with_earlier_page(fetches: DataFrame, timeline: Timeline) -> DataFrame:
         return timeline.with_previous(fetches, "earlier_id", F.col("page_id"))
 
-    pages = usable_pages(read_table(spark, data_dir, "population_pages"), "province")
-    pages = materialise(pages.where(F.size(F.get("table", 0)) >= -PROVINCE_COLUMNS["population"]))
+    pages = read_table(spark, data_dir, "population_pages").where(F.col("topic") == "province")
+    is_wide_enough = cell_at(F.get("table", 0), PROVINCE_COLUMNS["population"]).isNotNull()
+    pages = materialise(with_table(pages, *wanted_table()).where(is_wide_enough))
     figures = (
         listed_figures(pages, PROVINCE_COLUMNS, "page_id")
         .groupBy(F.col("page_id").alias("listed_in"), "province")

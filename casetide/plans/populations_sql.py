@@ -34,6 +34,11 @@ COUNTRY_POPULATION = f"{WITH_POPULATIONS} FROM countries"
 
 PROVINCE_POPULATION = f"{WITH_POPULATIONS} FROM provinces"
 
+POPULATION_DISCREPANCIES = f"""{WITH_POPULATIONS}
+SELECT province, c.population AS census, count(url) AS listings, max(p.population) AS listed,
+    max(p.population) / nullif(c.population, 0) AS ratio
+FROM census c FULL JOIN provinces p USING (province) WHERE province IS NOT NULL GROUP BY 1, 2"""
+
 POPULATION_REVISIONS = f"""{WITH_POPULATIONS},
 entries AS (
     SELECT url, page_id, province, population, true AS listed,

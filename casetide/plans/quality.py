@@ -54,7 +54,7 @@ def age_band_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_line_lists(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Split both line lists into clean and quarantined rows, and return the reasons for quarantine.
 
-    One pass over each list writes ``<dataset>/verdict=clean`` and ``<dataset>/verdict=quarantine``.
+    The rows go, unchanged, to ``clean/<dataset>`` or, with their ``reasons``, to ``quarantine/<dataset>``.
     """
     inputs = Inputs(spark, data_dir)
     out_dir = output_dir(spark, out_dir, "validation")
@@ -62,9 +62,12 @@ def validate_line_lists(spark: SparkSession, data_dir: str, out_dir: str | None
     def validate(dataset: str, table: str, record_id: str, date_column: str) -> DataFrame:
         rows = read_table(spark, data_dir, table, as_stored=True)
         require_columns(rows, [record_id, "province", "age", date_column, "received_at"], table)
-        verdict = F.when(F.size("reasons") == 0, "clean").otherwise("quarantine")
-        checked = _with_reasons(rows, date_column, inputs).withColumn("verdict", verdict)
-        quarantine = store(checked, f"{out_dir}/{dataset}", "verdict").where(F.col("verdict") == "quarantine")
+        checked, is_clean = _with_reasons(rows, date_column, inputs), F.size("reasons") == 0
+        _, quarantine = concurrently(
+            spark,
+            lambda: store(checked.where(is_clean).drop("reasons"), f"{out_dir}/clean/{dataset}"),
+            lambda: store(checked.where(~is_clean), f"{out_dir}/quarantine/{dataset}"),
+        )
         return quarantine.select(F.col(record_id).alias("record_id"), "received_at", "reasons")
 
     checks = [partial(validate, dataset, *layout) for dataset, layout in LINE_LISTS.items()]
@@ -185,7 +188,7 @@ def _with_reasons(rows: DataFrame, date_column: str, inputs: Inputs) -> DataFram
         "bad_age": is_unreadable_age("age"),
     }
     reasons = F.array_compact(F.array(*(F.when(applies, fault) for fault, applies in faults.items())))
-    return checked.select(*rows.columns, reasons.alias("reasons"))
+    return with_evaluated(checked, "reasons", reasons).select(*rows.columns, "reasons")
 
 
 def _issues_in_totals(reports: DataFrame, total: str) -> DataFrame:

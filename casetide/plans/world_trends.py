@@ -172,10 +172,10 @@ def provinces_versus_world(
     # A province has no country, and nulls sort first: it precedes the countries at its own level.
     order = ["descending", "country", "province"]
     placed = in_order(ladder.withColumn("descending", -F.col("level")), ["horizon"], order, count_countries_above)
-    field = ladder.groupBy("horizon").agg(F.count("country").alias("countries"))
+    one_row_per_horizon = ladder.groupBy("horizon").agg(F.count("country").alias("countries"))
     return (
         placed.where(~is_country)
-        .join(F.broadcast(field), "horizon")
+        .join(F.broadcast(one_row_per_horizon), "horizon")
         .select(
             "province",
             "horizon",

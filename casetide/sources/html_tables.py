@@ -1,17 +1,19 @@
 """The body rows of a table in each of many stored web pages."""
 
 import re
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 from itertools import takewhile
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from casetide.functions.text import WHITE_SPACE
-from casetide.operators.columns import with_required
-from casetide.operators.groups import spread_scan
+from casetide.operators.groups import latest, spread_scan
 
 # Browsers, too, treat a larger colspan as this one.
 _WIDEST_SPAN = 1000
@@ -30,19 +32,24 @@ def read_pages(spark: SparkSession, path: str, topic: str) -> DataFrame:
     )
 
 
-def with_table(pages: DataFrame, attribute: Column, value: Column, html: str = "html") -> DataFrame:
-    """Replace the page text by ``table``: the body rows of its first table with that attribute value.
+def with_table(pages: DataFrame, attribute: Column, value: Column) -> DataFrame:
+    """Replace ``html`` by ``table``: the body rows of the page's first table with that attribute value.
 
     Each row is an array of cell texts, with spans repeated and padded to the table's width. Pages
     without such rows are left out, those without any table before they reach Python.
     """
+    return _extract(spread_scan(pages), attribute, value)
 
-    @F.pandas_udf("array<array<string>>")
-    def extract(texts: pd.Series, attributes: pd.Series, values: pd.Series) -> pd.Series:
-        return pd.Series([body_rows(*page) or None for page in zip(texts, attributes, values)], dtype=object)
 
-    candidates = spread_scan(pages.where(F.col(html).rlike("(?i)<table")))
-    return with_required(candidates, "table", extract(html, attribute, value)).drop(html)
+def newest_with_table(pages: DataFrame, attribute: Column, value: Column, key: str, order: Sequence[str]) -> DataFrame:
+    """Like :func:`with_table`, but only the last usable page of each ``key`` by ``order``.
+
+    Parsing costs far more than sorting, so each task sees its pages newest first and skips a key's
+    remaining pages once one was usable. Ranges keep a key with very many fetches spread out.
+    """
+    newest_first = [F.col(key), *map(F.desc, order)]
+    in_turn = pages.repartitionByRange(*newest_first).sortWithinPartitions(*newest_first)
+    return latest(_extract(in_turn, attribute, value, first_per=key), [key], order)
 
 
 def table_rows(pages: DataFrame, *ids: str) -> DataFrame:
@@ -63,6 +70,24 @@ def body_rows(html: str, attribute: str, value: str) -> list[list[str]]:
     return grid[len(list(leading)) :]
 
 
+def _extract(pages: DataFrame, attribute: Column, value: Column, first_per: str | None = None) -> DataFrame:
+    def extract(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        previous = None
+        for chunk in chunks:
+            usable = []
+            for page in chunk.to_pylist():
+                if first_per and previous and page[first_per] == previous[first_per]:
+                    continue
+                if table := body_rows(page["html"], page["_attribute"], page["_value"]):
+                    usable.append(previous := {**page, "table": table})
+            yield pa.RecordBatch.from_pylist(usable, layout)
+
+    schema = StructType([*pages.drop("html").schema, *StructType.fromDDL("table ARRAY<ARRAY<STRING>>")])
+    layout = to_arrow_schema(schema)
+    candidates = pages.where(F.col("html").rlike("(?i)<table"))
+    return candidates.withColumns({"_attribute": attribute, "_value": value}).mapInArrow(extract, schema)
+
+
 @dataclass
 class _Cell:
     tag: str

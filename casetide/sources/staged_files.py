@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from casetide.sources.folders import Folder, no_rows
+
 
 def write_files(files: DataFrame, path: str, *source_keys: str) -> None:
     """Write each row's ``csv_text`` as a file of its own in the folder of its source.
@@ -13,5 +15,8 @@ def write_files(files: DataFrame, path: str, *source_keys: str) -> None:
 
 
 def read_files(spark: SparkSession, path: str, source_schema: str) -> DataFrame:
-    """One row per staged file: its ``csv_text`` and the typed keys of its source."""
-    return spark.read.schema(f"csv_text STRING, {source_schema}").text(path, wholetext=True)
+    """One row per staged file: its ``csv_text``, the typed keys of its source and its ``file_name``."""
+    schema = f"csv_text STRING, {source_schema}"
+    if not Folder(spark, path).holds("*=*"):
+        return no_rows(spark, f"{schema}, file_name STRING")
+    return spark.read.schema(schema).text(path, wholetext=True).select("*", "_metadata.file_name")

@@ -92,12 +92,11 @@ def write_tabs(grid: DataFrame, tabs: DataFrame, path: str, rows_per_file: int =
 
 def read_tabs(spark: SparkSession, path: str) -> DataFrame:
     """Read staged tabs back as ``header`` and ``fields``; ``row_id`` sorts a tab's rows in order."""
-    file_name = F.col("_metadata.file_name")
     files = read_files(spark, path, "workbook_id BIGINT, sheet STRING").select(
         "workbook_id",
         F.coalesce(F.url_decode("sheet"), F.lit("")).alias("sheet"),
-        F.regexp_extract(file_name, r"^part-([0-9]+)", 1).cast("int").alias("task_no"),
-        F.regexp_extract(file_name, r"[.-]c([0-9]+)\.txt", 1).cast("int").alias("file_no"),
+        F.regexp_extract("file_name", r"^part-([0-9]+)", 1).cast("int").alias("task_no"),
+        F.regexp_extract("file_name", r"[.-]c([0-9]+)\.txt", 1).cast("int").alias("file_no"),
         split_records("csv_text").alias("records"),
     )
     lines = files.withColumn("header", split_fields(F.get("records", 0))).select(

@@ -97,9 +97,13 @@ def keep_sliding_counts(
         .agg(F.count("*").alias("reports"))
         .select("province", first_day.alias("window_start"), "reports")
     )
+    window = ["province", "window_start"]
+
+    def highest(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return stored.unionByName(new).groupBy(*window).agg(F.max("reports").alias("reports"))
 
     def apply(changed: DataFrame, number: int) -> None:
-        if not windows.upsert(number, changed, ["province", "window_start"], lambda _, new: new):
+        if not windows.upsert(number, changed, window, highest):
             # The rows were stored before a stop, but the query's state still has to see them.
             changed.write.format("noop").mode("append").save()
 
@@ -123,7 +127,7 @@ def matched_deaths(
     def arrivals(reports: DataFrame, side: str, *ids: str) -> DataFrame:
         received, instant = f"{side}_received_at", f"{side}_instant"
         rows = thin_copies(reports.dropna(subset="case_id").select(*ids, F.col("received_at").alias(received)))
-        return rows.withColumn(instant, as_instant(received)).withWatermark(instant, disorder).dropDuplicates()
+        return rows.withColumn(instant, as_instant(received)).withWatermark(instant, disorder)
 
     def within(clock: str, slack: int) -> Column:
         return F.expr(
@@ -134,15 +138,21 @@ def matched_deaths(
     case_side = arrivals(cases, "case", "case_id").withColumn("lane", F.pmod(F.hash("case_received_at"), lanes))
     death_side = (
         arrivals(deaths, "death", "death_id", "case_id")
+        .dropDuplicates()
         .withColumnRenamed("case_id", "death_case_id")
         .withColumn("death_lane", F.explode(F.lit(list(range(lanes)))))
     )
     same_case = (F.col("case_id") == F.col("death_case_id")) & (F.col("lane") == F.col("death_lane"))
+    pair = ["death_id", "case_id", "death_received_at", "case_received_at"]
     # The span between instants lets Spark clear its state. It has slack because days added to an
     # instant follow the session's clock changes; the span between the zoneless times is exact.
-    pairs = case_side.join(death_side, same_case & within("instant", slack=1)).where(within("received_at", slack=0))
-    gap_days = days_between("case_received_at", "death_received_at").alias("gap_days")
-    return pairs.select("death_id", "case_id", "death_received_at", "case_received_at", gap_days)
+    return (
+        case_side.join(death_side, same_case & within("instant", slack=1))
+        .where(within("received_at", slack=0))
+        .select(*pair, "death_instant")
+        .dropDuplicates()
+        .select(*pair, days_between("case_received_at", "death_received_at").alias("gap_days"))
+    )
 
 
 def stream_province_series(

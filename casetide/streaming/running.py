@@ -11,13 +11,14 @@ from casetide.operators.batches import arrival_batches
 from casetide.sources.stored_tables import BatchLog
 from casetide.workspace import concurrently
 
-# State is kept on disk rather than on the heap, and no query here has anything to emit in a batch
-# without data. A session's own values take precedence.
+# State is kept on disk rather than on the heap, without the extra read per write that counting it
+# takes. No query here has anything to emit in a batch without data. A session's own values win.
 STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 

@@ -11,12 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from casetide.functions import plain_number
-from casetide.operators.groups import latest, look_up, overall, spread
+from casetide.operators.groups import latest, look_up, overall
 from casetide.operators.names import Aliases, apply_aliases
 from casetide.operators.ordered import MAX, Timeline, in_order
 from casetide.operators.records import usable
 from casetide.operators.series import by_date
-from casetide.operators.wide import with_country
 from casetide.plans.inputs import Inputs
 from casetide.presets import CUMULATIVE_COLUMN
 from casetide.sources import downloads
@@ -29,8 +28,8 @@ LAST_TOTALS_SCHEMA = "province STRING, date DATE, received_at TIMESTAMP_NTZ, row
 CHANGES_SCHEMA = "row_id BIGINT, province STRING, date DATE, status STRING, cumsum BIGINT, count BIGINT"
 SILENCES_SCHEMA = "province STRING, silent_from TIMESTAMP_NTZ, resumed_at TIMESTAMP_NTZ, alert BOOLEAN"
 COUNTRY_TOTALS_SCHEMA = (
-    "feed_id BIGINT, report STRING, country STRING, file_id BIGINT, as_of DATE, cumsum BIGINT, "
-    "fetched_at TIMESTAMP_NTZ"
+    "feed_id BIGINT, report STRING, fetched_at TIMESTAMP_NTZ, file_id BIGINT, as_of DATE, "
+    "totals ARRAY<STRUCT<country: STRING, cumsum: BIGINT>>"
 )
 
 
@@ -116,20 +115,16 @@ def keep_country_totals(
 ) -> DataStreamWriter:
     """Keep the latest country totals of each feed and report's newest good file, in any arrival order.
 
-    A file without totals is stored as one row without a country, so that it still outdates others.
+    A file is stored as one row, even if it has no totals, so that it replaces older ones as a whole.
     """
 
-    def newest_file(stored: DataFrame, new: DataFrame) -> DataFrame:
-        both = stored.unionByName(new.join(stored, "file_id", "left_anti"))
-        newest = latest(both.select(*SOURCE, *RECENCY), SOURCE, RECENCY)
-        return both.join(newest, "file_id", "left_semi")
+    def newest(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return latest(stored.unionByName(new), SOURCE, RECENCY)
 
     def apply(batch: DataFrame, number: int) -> None:
-        newest = spread(downloads.newest_good(batch), *SOURCE)
-        new = newest.select(*SOURCE, *RECENCY).join(_latest_totals(newest, aliases), "file_id", "left")
         concurrently(
             batch.sparkSession,
-            lambda: totals.upsert(number, new, SOURCE, newest_file),
+            lambda: totals.upsert(number, _latest_totals(downloads.newest_good(batch), aliases), SOURCE, newest),
             lambda: failures.append(number, batch.where(~downloads.is_good())),
         )
 
@@ -170,13 +165,22 @@ def stream_world_downloads(
     failures = BatchLog(spark, f"{out_dir}/failed_downloads", files.schema)
     query = partial(keep_country_totals, aliases=inputs.aliases("country"), totals=totals, failures=failures)
     replay({"downloads": files}, query, out_dir, batches, arrival="fetched_at")
-    return totals.read().where(F.col("country").isNotNull()).drop("fetched_at")
+    countries = totals.read().select("*", F.inline("totals"))
+    return countries.select(*SOURCE, "country", "file_id", "as_of", "cumsum")
 
 
 def _latest_totals(files: DataFrame, aliases: Aliases) -> DataFrame:
-    """Per file and country, the sum of the cells under the file's latest date."""
+    """Per file, its latest date and each country's sum of the cells under it."""
+    file = [*SOURCE, *RECENCY, "as_of"]
     dated = downloads.with_header_dates(files).withColumn("as_of", F.array_max("dates"))
     dated = dated.withColumn("position", (F.array_position("dates", F.col("as_of")) - 1).cast("int"))
-    lines = downloads.data_lines(dated.where(F.col("as_of").isNotNull()), ["file_id", "as_of", "position"])
-    total = F.zeroifnull(F.sum(plain_number(F.get("fields", "position"))))
-    return with_country(lines, aliases).groupBy("file_id", "as_of", "country").agg(total.alias("cumsum"))
+    # An empty line at the end gives even a file without data a row to group.
+    lines = downloads.data_lines(dated.withColumn("records", F.array_append("records", "")), [*file, "position"])
+    counts = F.col("country").isNotNull() & F.col("as_of").isNotNull()
+    return (
+        apply_aliases(lines.withColumnRenamed("country_region", "country"), "country", aliases)
+        .groupBy(*file, "country")
+        .agg(F.zeroifnull(F.sum(plain_number(F.get("fields", "position")))).alias("cumsum"))
+        .groupBy(*file)
+        .agg(F.collect_list(F.when(counts, F.struct("country", "cumsum"))).alias("totals"))
+    )

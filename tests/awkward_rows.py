@@ -2,10 +2,10 @@
 
 from tests.table_builder import alias, case, death, download, page, recovered, residents, swabbed, tab, typed_date
 
-ODD_NAMES = ["", "NA", " Arden", "Arden\xa0", "ARDEN", 'a,"b"\\', "two\nlines", "\U0001f30d", "ﬁ", "x" * 300]
-ODD_DATES = [None, "", "1-1-2024\n", " 1-1-2024", "30-02-2024", "1-1-0000", "1-1-1900", "31-12-2999", "١-1-2024"]
-ODD_AGES = [None, "", "<", "<0", "007", "0" * 40 + "55", "9" * 40, "٤٠", "-35", "<129", " <50", "NA"]
-ODD_NOTES = ["a\r\nb", "a\rb", '"', '""', "ends\\", " ", "NA", " NA", "#first", "﻿mark", "n" * 70_000]
+ODD_NAMES = ["", "NA", " Arden", "Arden\xa0", "ARDEN", 'a,"b"\\', "two\nlines", "\U0001f30d", "\ufb01", "x" * 300]
+ODD_DATES = [None, "", "1-1-2024\n", " 1-1-2024", "30-02-2024", "1-1-0000", "1-1-1900", "31-12-2999", "\u0661-1-2024"]
+ODD_AGES = [None, "", "<", "<0", "007", "0" * 40 + "55", "9" * 40, "\u0664\u0660", "-35", "<129", " <50", "NA"]
+ODD_NOTES = ["a\r\nb", "a\rb", '"', '""', "ends\\", " ", "NA", " NA", "#first", "\ufeffmark", "n" * 70_000]
 ODD_TOTALS = [None, "", "NA", "5*", "5**", "*", "1,2", "-4", "+4", "4 ", "4\n", "0", "007", "1" * 16, "4.0"]
 
 # The clocks of the tests' time zone skip from 02:00 to 03:00 on this day.
@@ -89,7 +89,7 @@ AWKWARD_ROWS = {
         *tab(2, "Only header", ["a", "b"]),
         *tab(2, "No columns", [], [], []),
         *tab(2, "", ["note"], *([note] for note in ODD_NOTES), [], [None]),
-        *tab(2, "../a=b/%20 é*", ["x"], ["1"]),
+        *tab(2, "../a=b/%20 \xe9*", ["x"], ["1"]),
         *tab(3, "Codebook", ["province", "date_report"], ["Arden", typed_date(4)]),
     ],
     "population_pages": [

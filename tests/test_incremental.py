@@ -42,6 +42,12 @@ def test_redelivered_totals_revive_no_withdrawn_figure(spark, awkward_dir, out_d
     assert_matches_sql(standing, connect(awkward_dir), incremental_sql.UPSERT_RECOVERED_TOTALS)
 
 
+@pytest.mark.parametrize("job", [incremental.upsert_recovered_totals, cases.stream_sliding_incidence])
+def test_large_tables_merge_only_the_touched_keys_with_the_same_result(spark, small_dir, monkeypatch, job):
+    monkeypatch.setattr("casetide.sources.stored_tables.WHOLE_MERGE_BYTES", 0)
+    assert_matches_sql(job(spark, small_dir), connect(small_dir), sql_of(job))
+
+
 def test_an_increment_applied_again_writes_nothing(spark, tables, out_dir):
     data_dir = tables(case_reports=[case(1), case(2, date="30-12-2023", received="2024-03-05"), case(3, "Other")])
     expected = [
@@ -67,8 +73,9 @@ def test_a_backfill_resumes_without_touching_finished_months(spark, out_dir):
 
 
 def test_world_days_are_appended_once_and_only_at_the_end(spark, out_dir):
-    wide = spark.createDataFrame([("deaths", "A", 0, 1, 2, 2, 5)], ["report", "country", *(f"1/{n}/24" for n in "12345")])
-    table = PartitionedTable(spark, out_dir, incremental.WORLD_SERIES_SCHEMA, "date")
+    labels = [f"1/{n}/24" for n in range(1, 6)]
+    wide = spark.createDataFrame([("deaths", "A", 0, 1, 2, 2, 5)], ["report", "country", *labels])
+    table = BatchLog(spark, out_dir, incremental.WORLD_SERIES_SCHEMA)
     incremental.extend_world_series(table, wide.drop("1/1/24", "1/5/24"))
     files = data_files(out_dir)
     assert incremental.extend_world_series(table, wide.drop("1/1/24")) == [day("2024-01-05")]
@@ -129,5 +136,5 @@ def test_outdated_downloads_are_ignored_even_if_the_newest_has_no_rows(spark, ta
     newest_first = F.make_timestamp_ntz(*map(F.lit, (2024, 2, 9 - F.day("fetched_at"), 0, 0, 0)))
     query = partial(totals.keep_country_totals, aliases=None, totals=table, failures=failures)
     replay({"files": files.withColumn("received_at", newest_first)}, query, out_dir, batches=3)
-    assert_same_rows(table.read().select("feed_id", "country", "cumsum"), [(1, "New", 2), (2, None, None)])
+    assert_same_rows(table.read().select("feed_id", F.inline_outer("totals")), [(1, "New", 2), (2, None, None)])
     assert_same_rows(failures.read(), [(5,)])

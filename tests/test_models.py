@@ -61,7 +61,8 @@ def test_change_points_have_the_least_possible_cost(spark, awkward_dir):
 
         least_from = {140: 0}
         for start in range(133, -1, -1):
-            least_from[start] = min(phase_cost(start, end) + rest for end, rest in least_from.items() if end >= start + 7)
+            ends = [end for end in least_from if end >= start + 7]
+            least_from[start] = min(phase_cost(start, end) + least_from[end] for end in ends)
 
         cuts = [(date - OUTBREAK.start).days for date in row.phase_starts] + [140]
         assert cuts[0] == 0 and min(np.diff(cuts)) >= 7
@@ -72,7 +73,7 @@ def test_change_points_have_the_least_possible_cost(spark, awkward_dir):
 def test_logistic_fit_is_as_good_as_a_fine_grid(spark, medium_dir):
     days = np.arange(140)
     rates, midpoints = (axis.ravel() for axis in np.meshgrid(np.geomspace(0.01, 1, 150), np.arange(0, 280.1, 0.25)))
-    shapes = (1 / (1 + np.exp(-rates[:, None] * (days - midpoints[:, None]))))
+    shapes = 1 / (1 + np.exp(-rates[:, None] * (days - midpoints[:, None])))
     sizes = np.einsum("kd,kd->k", shapes, shapes)
 
     rows = logistic_curve_fit(spark, medium_dir).collect()

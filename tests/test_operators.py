@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -169,14 +170,15 @@ def test_a_hot_key_is_cut_into_even_slices_with_the_same_results(spark, settings
     assert_same_rows([row[:-1] for row in sliced], [row[:-1] for row in plain])
     assert {row.slice for row in plain} == {None}
     assert {row.key for row in sliced if row.slice is not None} == {"hot", "warm"}
-    assert np.bincount([row.slice for row in sliced if row.slice is not None]).max() < len(sliced) / 8
+    assert max(Counter(row.slice for row in sliced if row.slice is not None).values()) < len(sliced) / 100
 
 
 @pytest.mark.parametrize("size", [0, 1, 3, 400])
 def test_nearest_neighbours_equal_brute_force_with_a_third_of_the_points_identical(spark, size):
     vectors = np.random.default_rng(0).random((size, 4))
     vectors[: size // 3] = 0.5
-    points = spark.createDataFrame(list(zip(map(str, range(size)), vectors.tolist())), "id STRING, vector ARRAY<DOUBLE>")
+    rows = [(str(n), vector.tolist()) for n, vector in enumerate(vectors)]
+    points = spark.createDataFrame(rows, "id STRING, vector ARRAY<DOUBLE>")
     expected = [
         (str(n), place, distance)
         for n, vector in enumerate(vectors)

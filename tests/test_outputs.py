@@ -91,7 +91,7 @@ def test_clean_and_quarantined_rows_are_exactly_the_input(spark, awkward_dir, ou
     validate_line_lists(spark, awkward_dir, out_dir)
     for dataset, table in (("cases", "case_reports"), ("deaths", "death_reports")):
         rows = read_table(spark, awkward_dir, table)
-        parts = [stored(f"{out_dir}/{dataset}/verdict={verdict}", *rows.columns) for verdict in ("clean", "quarantine")]
+        parts = [stored(f"{out_dir}/{verdict}/{dataset}", *rows.columns) for verdict in ("clean", "quarantine")]
         assert_same_rows(parts[0] + parts[1], rows.collect())
 
 

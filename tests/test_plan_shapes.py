@@ -51,9 +51,9 @@ def test_series_need_few_shuffles_and_no_python(inputs, plan_of):
 def test_a_line_list_is_pruned_and_counted_before_anything_is_parsed_or_joined(inputs, plan_of):
     plan = plan_of(inputs.daily_cases())
     below_first_count = plan[plan.index("partial_count") : plan.index("ReadSchema: struct<province")]
-    assert "regexp" not in below_first_count and "Join" not in below_first_count
+    assert "RLIKE" not in below_first_count and "Join" not in below_first_count
     assert "ReadSchema: struct<province:string,date_report:string>" in plan
-    assert plan.count("regexp_replace") == 1
+    assert plan.count("RLIKE") == 1
 
 
 def test_weekly_figures_read_only_the_sundays_of_one_report(inputs, plan_of):

@@ -40,7 +40,7 @@ def found_groups(labelled, column):
 
 def mistyped_words(seed, count):
     """Made-up words of all lengths around the one at which the index changes, with random typing errors."""
-    letters, stems = "abé\U0001f30d", random.Random(0)
+    letters, stems = "ab\xe9\U0001f30d", random.Random(0)
     words = ["".join(stems.choices(letters, k=length)) for length in (0, 1, 3, 6, 30, 31, 32, 33, 34, 35, 50)]
     chance, typed = random.Random(seed), set()
     for word in chance.choices(words, k=count):
