@@ -24,7 +24,9 @@ def _list(_: argparse.Namespace) -> None:
 
 def _run(options: argparse.Namespace) -> None:
     job = jobs()[options.job]
-    keywords = {"out_dir": options.out} if "out_dir" in inspect.signature(job).parameters else {}
+    keywords = {"out_dir": options.out} if options.out else {}
+    if keywords and "out_dir" not in inspect.signature(job).parameters:
+        raise SystemExit(f"{options.job} writes nothing itself; use --result to store its rows")
     result = job(_session(options.job), options.data, **keywords)
     if options.result:
         result.write.parquet(options.result)

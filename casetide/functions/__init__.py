@@ -19,10 +19,19 @@ from casetide.functions.numbers import (
     plain_number,
     starred_number,
 )
-from casetide.functions.text import cell_at, null_if_token, plain_form, strip_footnotes, trim_white_space
+from casetide.functions.text import (
+    SEXES,
+    cell_at,
+    known_sex,
+    null_if_token,
+    plain_form,
+    strip_footnotes,
+    trim_white_space,
+)
 
 __all__ = [
     "AGE_BANDS",
+    "SEXES",
     "UNKNOWN_BAND",
     "age_band",
     "as_instant",
@@ -35,6 +44,7 @@ __all__ = [
     "grouped_number",
     "is_starred",
     "is_unreadable_age",
+    "known_sex",
     "null_if_token",
     "parse_dmy",
     "parse_mdy",

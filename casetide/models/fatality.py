@@ -5,8 +5,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casetide.functions import AGE_BANDS, age_band, parse_dmy
-from casetide.functions.text import SEXES, known_sex
+from casetide.functions import AGE_BANDS, SEXES, age_band, known_sex, parse_dmy
 from casetide.period import Period
 from casetide.presets import OUTBREAK
 from casetide.sources.tables import read_table

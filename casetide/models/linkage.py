@@ -12,8 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casetide.functions import AGE_BANDS, UNKNOWN_BAND, age_band, days_between, null_if_token
-from casetide.functions.text import known_sex
+from casetide.functions import AGE_BANDS, UNKNOWN_BAND, age_band, days_between, known_sex, null_if_token
 from casetide.operators.columns import union_tagged
 from casetide.operators.groups import latest, look_up, spread
 from casetide.operators.ordered import Timeline, in_order
@@ -62,18 +61,17 @@ def learn(deaths: DataFrame, cases: DataFrame, max_days: int) -> LinkModel:
     """Count, among linked pairs, the delays, the cases' age bands and how often known fields agree."""
     band = F.coalesce("case.band", F.lit(UNKNOWN_BAND)).alias("case_band")
     agreements = [(F.col(f"death.{field}") == F.col(f"case.{field}")).alias(field) for field in FIELDS]
-    patterns = (
+    pairs = (
         deaths.alias("death")
         .join(cases.alias("case"), "case_id")
-        .groupBy(F.datediff("death.date", "case.date").alias("days"), band, *agreements)
-        .agg(F.count("*").alias("pairs"))
+        .select(F.datediff("death.date", "case.date").alias("days"), band, *agreements)
         .where(F.col("days").between(0, max_days))
-        .collect()
     )
+    tallies = pairs.groupingSets([[column] for column in pairs.columns], *pairs.columns).count().collect()
     cases_in_band = dict(cases.alias("case").groupBy(band).count().collect())
 
     def pairs_with(column: str, value: object) -> int:
-        return sum(pattern.pairs for pattern in patterns if pattern[column] == value)
+        return sum(tally["count"] for tally in tallies if tally[column] == value)
 
     # The small additions stand in for experience where there is none yet.
     return LinkModel(

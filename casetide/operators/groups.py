@@ -5,9 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The number of partitions that the session was given for shuffles, or else its number of cores."""
+    return int(spark.conf.get(SHUFFLE_PARTITIONS, None) or spark.sparkContext.defaultParallelism)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -19,12 +22,6 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
-def spread_scan(rows: DataFrame) -> DataFrame:
-    """Deal the rows of a scan over all cores, but only if its files give fewer splits than that."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)
-
-
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row with the greatest ``order`` values per key, nulls lowest.
 

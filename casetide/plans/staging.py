@@ -2,12 +2,12 @@
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casetide.functions import format_long, parse_dmy
 from casetide.operators.columns import union_tagged
-from casetide.operators.groups import look_up, spread, top_rows
+from casetide.operators.groups import latest, look_up, top_rows
 from casetide.operators.records import cumulative_series, line_list_series
 from casetide.presets import (
     CUMULATIVE_COLUMN,
@@ -42,15 +42,17 @@ def stage_tabs(grid: DataFrame, out_dir: str) -> DataFrame:
 def stage_reports(files: DataFrame, out_dir: str) -> DataFrame:
     """Stage each report's newest good download, record failed ones, and return the staged files."""
     files = files.where(F.col("report").isin(*REPORTS))
-    failed = files.where(~downloads.is_good()).select(*SOURCE, *RECENCY)
-    concurrently(
-        files.sparkSession,
-        lambda: downloads.write_reports(downloads.newest_good(files), f"{out_dir}/{STAGED_REPORTS}"),
-        lambda: record_findings(failed, f"{out_dir}/failed/downloads", "downloads failed"),
+    path = f"{out_dir}/{STAGED_REPORTS}"
+
+    def account() -> DataFrame:
+        attempts = materialise(files.select(*SOURCE, *RECENCY, downloads.is_good().alias("good")))
+        record_findings(attempts.where("NOT good").drop("good"), f"{out_dir}/failed/downloads", "downloads failed")
+        return latest(attempts.where("good"), SOURCE, RECENCY).select(*SOURCE, "file_id")
+
+    origins, _ = concurrently(
+        files.sparkSession, account, lambda: downloads.write_reports(downloads.newest_good(files), path)
     )
-    newest_id = F.max_by("file_id", F.struct(*RECENCY)).alias("file_id")
-    origins = files.where(downloads.is_good()).groupBy(*SOURCE).agg(newest_id)
-    return downloads.read_reports(files.sparkSession, f"{out_dir}/{STAGED_REPORTS}").join(origins, SOURCE)
+    return downloads.read_reports(files.sparkSession, path).join(origins, SOURCE)
 
 
 def stage_workbooks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -133,24 +135,19 @@ def world_report_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     good = read_table(spark, data_dir, "report_files").where(downloads.is_good())
     last_two = top_rows(good, SOURCE, [F.desc(name) for name in RECENCY], 2, "turn")
-    files = downloads.with_header_dates(spread(last_two, *SOURCE))
-    is_new = F.col("turn") == 1
-
-    shared_dates = (
-        files.select(*SOURCE, F.explode("dates").alias("date"))
-        .groupBy(*SOURCE, "date")
-        .count()
-        .where(F.col("count") == 2)
+    pair = Window.partitionBy(*SOURCE).orderBy("turn")
+    files = (
+        downloads.with_header_dates(last_two)
+        .withColumn("others", F.coalesce(F.lag("dates").over(pair), F.lead("dates").over(pair)))
+        .withColumn("dates", F.transform("dates", lambda date: F.when(F.array_contains("others", date), date)))
     )
-    cell = F.zeroifnull("cumsum")
+    is_new, cell = F.col("turn") == 1, F.zeroifnull("cumsum")
     return (
         downloads.dated_cells(files, [*SOURCE, "turn"])
         .where(F.col("country_region").isNotNull())
         .groupBy(*SOURCE, F.col("country_region").alias("country"), "date")
         .agg(F.sum(F.when(~is_new, cell)).alias("old_total"), F.sum(F.when(is_new, cell)).alias("new_total"))
         .where(~F.col("old_total").eqNullSafe(F.col("new_total")))
-        .join(shared_dates, [*SOURCE, "date"], "left_semi")
-        .select(*SOURCE, "country", "date", "old_total", "new_total")
     )
 
 
@@ -163,18 +160,13 @@ def line_list_csv_round_trip(spark: SparkSession, data_dir: str, out_dir: str |
 
 def _report_status(files: DataFrame) -> DataFrame:
     expected = files.select("feed_id").distinct().withColumn("report", F.explode(F.lit(list(REPORTS))))
-    is_good = downloads.is_good()
+    is_good, n_rows = downloads.is_good(), F.size(downloads.non_empty_records()) - 1
     fetched = files.groupBy(*SOURCE).agg(
         F.max_by(is_good, F.struct(*RECENCY)).alias("current"),
-        F.max(F.when(is_good, F.struct(*RECENCY, "csv_text"))).alias("in_use"),
-    )
-    status = F.when(F.col("current"), "loaded").when(F.col("file_id").isNull(), "failed").otherwise("stale")
-    found = fetched.select(*SOURCE, "current", "in_use.*").select(
-        *SOURCE,
-        status.alias("status"),
-        (F.size(downloads.non_empty_records()) - 1).alias("n_rows"),
-        F.col("fetched_at").cast("date"),
+        F.max(F.when(is_good, F.struct(*RECENCY, n_rows.alias("n_rows")))).alias("in_use"),
     )
+    status = F.when(F.col("current"), "loaded").when(F.col("in_use").isNull(), "failed").otherwise("stale")
+    found = fetched.select(*SOURCE, status.alias("status"), "in_use.n_rows", F.col("in_use.fetched_at").cast("date"))
     return expected.join(found, SOURCE, "left")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from casetide.functions.text import WHITE_SPACE
-from casetide.operators.groups import latest, spread_scan
+from casetide.operators.groups import latest, spread
 
 # Browsers, too, treat a larger colspan as this one.
 _WIDEST_SPAN = 1000
@@ -38,7 +38,7 @@ def with_table(pages: DataFrame, attribute: Column, value: Column) -> DataFrame:
     Each row is an array of cell texts, with spans repeated and padded to the table's width. Pages
     without such rows are left out, those without any table before they reach Python.
     """
-    return _extract(spread_scan(pages), attribute, value)
+    return _extract(spread(pages, "page_id"), attribute, value)
 
 
 def newest_with_table(pages: DataFrame, attribute: Column, value: Column, key: str, order: Sequence[str]) -> DataFrame:
@@ -72,14 +72,15 @@ def body_rows(html: str, attribute: str, value: str) -> list[list[str]]:
 
 def _extract(pages: DataFrame, attribute: Column, value: Column, first_per: str | None = None) -> DataFrame:
     def extract(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        previous = None
+        settled_key = object()
         for chunk in chunks:
             usable = []
             for page in chunk.to_pylist():
-                if first_per and previous and page[first_per] == previous[first_per]:
+                if first_per and page[first_per] == settled_key:
                     continue
                 if table := body_rows(page["html"], page["_attribute"], page["_value"]):
-                    usable.append(previous := {**page, "table": table})
+                    usable.append({**page, "table": table})
+                    settled_key = page.get(first_per)
             yield pa.RecordBatch.from_pylist(usable, layout)
 
     schema = StructType([*pages.drop("html").schema, *StructType.fromDDL("table ARRAY<ARRAY<STRING>>")])
@@ -149,6 +150,10 @@ class _TableReader(HTMLParser):
         if self._depth and self._cell:
             self._cell.pieces.append(data)
 
+    def parse_marked_section(self, i: int, report: bool = True) -> int:
+        """Skip ``<![...>`` as browsers do; the base class raises on keywords that it does not know."""
+        return self.parse_bogus_comment(i)
+
     def _open_row(self) -> _Row:
         self._row, self._cell = _Row(self._in_head), None
         self.rows.append(self._row)

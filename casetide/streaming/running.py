@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from casetide.operators.batches import arrival_batches
+from casetide.operators.groups import SHUFFLE_PARTITIONS, shuffle_partitions
 from casetide.sources.stored_tables import BatchLog
 from casetide.workspace import concurrently
 
@@ -25,9 +26,10 @@ STREAM_SETTINGS = {
 
 def start(spark: SparkSession, writer: DataStreamWriter, out_dir: str) -> StreamingQuery:
     """Start a query, or resume it from the progress that it saved under ``out_dir``."""
-    unset = [name for name in STREAM_SETTINGS if spark.conf.get(name, None) is None]
+    defaults = {**STREAM_SETTINGS, SHUFFLE_PARTITIONS: shuffle_partitions(spark)}
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, STREAM_SETTINGS[name])
+        spark.conf.set(name, defaults[name])
     try:
         return writer.option("checkpointLocation", f"{out_dir}/progress").start()
     finally:

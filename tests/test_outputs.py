@@ -136,3 +136,5 @@ def test_listing_and_running_jobs_on_the_command_line(spark, tables, out_dir, ca
     data_dir = tables(case_reports=[case(1, age="61")])
     main(["run", "series_by_age", "--data", data_dir, "--out", out_dir, "--result", f"{out_dir}/result"])
     assert stored(f"{out_dir}/result", "province", "age", "count") == [("Arden", "60-69", 1)]
+    with pytest.raises(SystemExit, match="use --result"):
+        main(["run", "spike_alerts", "--data", data_dir, "--out", out_dir])

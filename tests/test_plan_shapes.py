@@ -12,6 +12,9 @@ from casetide.plans.inputs import Inputs
 from casetide.plans.surveillance import spike_alerts
 from casetide.plans.world_series import country_series
 from casetide.plans.world_trends import weekly_growth
+from casetide.sources.tables import SCHEMAS
+from casetide.streaming.cases import matched_deaths
+from casetide.streaming.running import start
 from casetide.workspace import materialise, shared_dir
 
 
@@ -82,6 +85,17 @@ def test_a_hot_key_is_split_when_the_facts_are_too_large_to_broadcast(spark, set
         assert "skew=true" in plan_of(joined)
 
 
+def test_the_stream_join_clears_the_state_of_both_sides(inputs, plan_of, out_dir):
+    def stream(table):
+        reader = inputs.spark.readStream.schema(SCHEMAS[table])
+        return reader.option("pathGlobFilter", f"{table}.parquet").parquet(inputs.data_dir)
+
+    pairs = matched_deaths(stream("case_reports"), stream("death_reports"))
+    query = start(inputs.spark, pairs.writeStream.format("noop").trigger(availableNow=True), out_dir)
+    query.awaitTermination()
+    assert re.search("left value predicate: .*right value predicate: ", plan_of(query))
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     folder = spark.conf.get("spark.checkpoint.dir")
     assert all(folder in file for file in materialise(spark.range(3)).inputFiles())

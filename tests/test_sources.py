@@ -1,5 +1,6 @@
 import csv
 import json
+import random
 from pathlib import Path
 
 import pytest
@@ -42,6 +43,16 @@ def test_html_table_rows(html, expected):
     assert body_rows(html, "id", "t") == expected
 
 
+def test_garbled_html_never_raises_and_gives_rows_of_one_width():
+    # Random markup, made up for the test.
+    tags = "<table id=t>|<table>|</table>|<tr>|</tr>|<td>|</td>|<th/>|<thead>|</thead>|<td rowspan=3 colspan=2>"
+    noise = "<td colspan>|<td rowspan=0>|<!--|-->|<![x[|<![CDATA[|<!|<?|<script>|<|>|&#|&#xD800;|'|text"
+    chance, pieces = random.Random(0), f"{tags}|{tags}|{noise}".split("|")
+    for _ in range(5000):
+        rows = body_rows("<table id=t>" + "".join(chance.choices(pieces, k=20)), "id", "t")
+        assert len({len(cells) for cells in rows}) <= 1
+
+
 def test_csv_with_blank_header_names_and_null_tokens(spark, tmp_path):
     (tmp_path / "totals.csv").write_text('province,total,,,source\nA,938*,,,"x, y"\n B ,NA,"",,\n')
     rows = read_csv(spark, str(tmp_path / "totals.csv"))
