@@ -1,6 +1,7 @@
 """What the counts will be: next week's cases, and the final size of days that are still filling up."""
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
@@ -43,10 +44,7 @@ def forecast_next_week(
     week = _week_ahead(provinces, [past]).withColumn("mean", F.lit(0.0))
     if size:
         path = f"{output_dir(spark, out_dir, 'forecast')}/forecast_model"
-        regression = GeneralizedLinearRegression(
-            family="poisson", labelCol="actual", offsetCol="level", predictionCol="mean", regParam=1e-4, tol=1e-4
-        )
-        regression.fit(_week_ahead(provinces, range(past - WEEK, 0, -WEEK))).write().overwrite().save(path)
+        _train(_week_ahead(provinces, range(past - WEEK, 0, -WEEK))).write().overwrite().save(path)
         week = GeneralizedLinearRegressionModel.load(path).transform(week.drop("mean"))
 
     # Choi's approximation of the median of a Poisson distribution.
@@ -84,7 +82,19 @@ def nowcast_late_reports(spark: SparkSession, data_dir: str, today: dt.date = dt
     return estimates.where(F.col("date") >= today - dt.timedelta(days=WEEK))
 
 
-def _week_ahead(provinces: DataFrame, origins: range | list[int]) -> DataFrame:
+def _train(examples: DataFrame) -> GeneralizedLinearRegressionModel:
+    regression = GeneralizedLinearRegression(
+        family="poisson", labelCol="actual", offsetCol="level", predictionCol="mean", regParam=1e-4, tol=1e-4
+    )
+    # The fit passes over the examples once per iteration and does not cache them itself.
+    examples = examples.select("features", "level", "actual").persist()
+    try:
+        return regression.fit(examples)
+    finally:
+        examples.unpersist()
+
+
+def _week_ahead(provinces: DataFrame, origins: Sequence[int]) -> DataFrame:
     """One row for each day of the week that starts on each origin, with features from before it."""
 
     def count_on(day: Column) -> Column:

@@ -21,6 +21,7 @@ from casetide.presets import NOT_REPORTED
 from casetide.workspace import concurrently, materialise, materialise_counting
 
 FIELDS = ("region", "band", "sex")
+PATIENCE = 3
 
 
 @dataclass(frozen=True)
@@ -88,11 +89,16 @@ def learn(deaths: DataFrame, cases: DataFrame, max_days: int) -> LinkModel:
 
 
 def assign(waiting: DataFrame, free: DataFrame, model: LinkModel) -> DataFrame:
-    """Seat each death at a case of its best cell; those who find it full choose again from what is left."""
+    """Seat each death at a case of its best cell; those who find it full choose again from what is left.
+
+    A crowd of like deaths would empty just one cell per pass. So a death that has been turned away
+    ``PATIENCE`` times draws its next cell by lot, in proportion to its chance, and crowds disperse.
+    """
     matches = []
     while True:
         seats = _in_cells(free)
-        wishes, wished = materialise_counting(_best_cells(waiting, seats, model), F.count("*"))
+        wishes = _best_cells(waiting, seats, model, by_lot=len(matches) >= PATIENCE)
+        wishes, wished = materialise_counting(wishes, F.count("*"))
         won, granted = materialise_counting(_grant(wishes, seats), F.count("*"))
         matches.append(won)
         if granted == wished:
@@ -135,7 +141,7 @@ def _with_frequencies(deaths: DataFrame, cases: DataFrame) -> DataFrame:
     return deaths.drop("in_province")
 
 
-def _best_cells(deaths: DataFrame, seats: DataFrame, model: LinkModel) -> DataFrame:
+def _best_cells(deaths: DataFrame, seats: DataFrame, model: LinkModel, by_lot: bool) -> DataFrame:
     """Each death with the ``cell`` whose cases are the likeliest to be its own."""
 
     def evidence(field: str) -> Column:
@@ -152,18 +158,26 @@ def _best_cells(deaths: DataFrame, seats: DataFrame, model: LinkModel) -> DataFr
         & F.col("cell.region").eqNullSafe(F.col("area"))
         & (F.col("cell.date") == F.date_sub("date", "days"))
     )
-    fatality = _as_map(model.fatality)[F.coalesce("cell.band", F.lit(UNKNOWN_BAND))]
-    weight = math.prod(map(evidence, FIELDS), start=F.col("delay_chance") * fatality)
-    return (
-        probes.join(seats.groupBy("cell").count(), in_cell)
-        .withColumn("weight", weight)
-        .groupBy(*deaths.columns)
+    # A cell is known by its first case. The tiny factor settles ties in the same way in every run.
+    tiebreak = 1 + F.hash(F.min("case_id")) * 1e-18
+    fatality = _as_map(model.fatality)[F.coalesce("cell.band", F.lit(UNKNOWN_BAND))] * tiebreak
+    cells = seats.groupBy("cell").agg(
+        F.min("case_id").alias("first_case"), F.count("*").alias("size"), fatality.alias("fatality")
+    )
+    lot = -F.log((F.hash("death_id", "first_case") + 2**31 + 0.5) / 2**32)
+    appeal = F.col("weight") * F.col("size") / lot if by_lot else F.col("weight")
+    best = (
+        probes.join(cells, in_cell)
+        .withColumn("weight", math.prod(map(evidence, FIELDS), start=F.col("delay_chance") * F.col("fatality")))
+        .groupBy("death_id", "cell.by_region")
         .agg(
-            F.max(F.struct("weight", "cell"))["cell"].alias("cell"),
-            (F.max("weight") / F.sum(F.col("weight") * F.col("count"))).alias("probability"),
-            F.sum("count").alias("candidates"),
+            F.max_by("first_case", appeal).alias("case_id"),
+            (F.max_by("weight", appeal) / F.sum(F.col("weight") * F.col("size"))).alias("probability"),
+            F.sum("size").alias("candidates"),
         )
     )
+    chosen = best.join(seats.select("*", "cell.by_region"), ["case_id", "by_region"])
+    return deaths.join(chosen.drop("case_id", "by_region"), "death_id")
 
 
 def _grant(wishes: DataFrame, seats: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition by ``keys`` ahead of a step that multiplies rows or computes much per row.
+    """Partition, evenly or by ``keys``, ahead of a step that multiplies rows or computes much per row.
 
     Adaptive execution sizes partitions by their bytes before that step and would merge them into
     too few tasks; it leaves an explicit count alone.

@@ -20,7 +20,7 @@ def near_matches(names: DataFrame, candidates: DataFrame, edits: int) -> DataFra
     one is cut into ``edits + 1`` pieces, one piece stands unchanged, and hardly moved, in the other.
     """
     length = F.length("form")
-    names, candidates = spread(names, "form"), spread(candidates, "form")
+    names, candidates = spread(names), spread(candidates)
     index = _deletions(candidates.where(length <= _SHORT), edits).unionByName(
         _pieces(candidates.where(length > _SHORT), edits + 1, slack=0)
     )
@@ -45,7 +45,7 @@ def one_edit_links(forms: DataFrame) -> DataFrame:
     form, at = F.col("form"), F.col("at")
     pattern = F.concat_ws(":", at, F.overlay(form, F.lit(""), at, F.col("replaced")))
     patterns = (
-        spread(forms, "form")
+        spread(forms)
         .withColumn("replaced", _each(0, 1))
         .withColumn("at", _each(1, F.length(form) + 1 - F.col("replaced")))
         .select(form.alias("a"), F.unhex(F.md5(pattern)).alias("pattern"))

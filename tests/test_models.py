@@ -4,10 +4,12 @@ import datetime as dt
 import math
 from collections import Counter, defaultdict
 from functools import cache
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
+from casetide.models import linkage
 from casetide.models.compartments import compartment_model_fit, daily_flows, fit_rates
 from casetide.models.curve_fits import back_project_infections, fit_logistic, logistic_curve_fit, trend_change_points
 from casetide.models.fatality import fatality_risk_model
@@ -208,6 +210,17 @@ def test_linkage_seats_identical_deaths_at_different_cases(spark, tables):
     assert matches == {1: 1, 2: 2, 3: 3, 4: None, 5: None}
 
 
+def test_linkage_disperses_a_crowd_of_identical_deaths_in_few_passes(spark, tables, monkeypatch):
+    data_dir = tables(
+        case_reports=[case(n, date=typed_date(10 + n % 30), age=f"{2 + n // 30}0") for n in range(300)],
+        death_reports=[death(n) for n in range(100)],
+    )
+    grant = Mock(wraps=linkage._grant)
+    monkeypatch.setattr(linkage, "_grant", grant)
+    assert len({row.case_id for row in match_unlinked_deaths(spark, data_dir).collect()} - {None}) == 100
+    assert grant.call_count <= 8
+
+
 def test_compartment_fit_recovers_known_rates():
     transmission = [0.25, 0.22, 0.15, 0.09, 0.06, 0.08, 0.14, 0.16, 0.08, 0.05]
     truth = np.array([*transmission, *[0.09] * 10, *[0.01] * 10, 40])
