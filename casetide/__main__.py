@@ -1,15 +1,27 @@
-"""Command line: ``python -m casetide list``, ``run JOB`` or ``publish-files``."""
+"""Command line: ``python -m casetide list``, ``describe JOB``, ``run JOB`` or ``publish-files``."""
 
 import argparse
+import datetime as dt
 import inspect
 import logging
+import shlex
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from casetide.catalog import jobs
+from casetide.catalog import Job, jobs
+from casetide.period import Period
 from casetide.plans.from_files import publish_files
 
+_FROM_TEXT = {
+    str: str,
+    int: int,
+    float: float,
+    dt.date: dt.date.fromisoformat,
+    dt.datetime: dt.datetime.fromisoformat,
+    Period: Period.parse,
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
@@ -22,11 +34,20 @@ def _list(_: argparse.Namespace) -> None:
         print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
 
 
+def _describe(options: argparse.Namespace) -> None:
+    job = jobs()[options.job]
+    print(inspect.getdoc(job), end="\n\n")
+    for name, default in _settable(job).items():
+        print(f"  --set {shlex.quote(f'{name}={default}')}")
+
+
 def _run(options: argparse.Namespace) -> None:
     job = jobs()[options.job]
-    keywords = {"out_dir": options.out} if options.out else {}
-    if keywords and "out_dir" not in inspect.signature(job).parameters:
-        raise SystemExit(f"{options.job} writes nothing itself; use --result to store its rows")
+    keywords = dict(_parse_setting(job, setting) for setting in options.set)
+    if options.out:
+        if "out_dir" not in inspect.signature(job).parameters:
+            raise SystemExit(f"{options.job} writes nothing itself; use --result to store its rows")
+        keywords["out_dir"] = options.out
     result = job(_session(options.job), options.data, **keywords)
     if options.result:
         result.write.parquet(options.result)
@@ -39,6 +60,23 @@ def _publish_files(options: argparse.Namespace) -> None:
     publish_files(_session("publish_files"), *files, options.out).groupBy("dataset").count().show()
 
 
+def _settable(job: Job) -> dict[str, object]:
+    """The job's parameters that can be given as text, with their defaults."""
+    parameters = inspect.signature(job).parameters.values()
+    return {parameter.name: parameter.default for parameter in parameters if type(parameter.default) in _FROM_TEXT}
+
+
+def _parse_setting(job: Job, setting: str) -> tuple[str, object]:
+    name, _, text = setting.partition("=")
+    defaults = _settable(job)
+    if name not in defaults:
+        raise SystemExit(f"{job.__name__} has no setting {name!r}, only {list(defaults)}")
+    try:
+        return name, _FROM_TEXT[type(defaults[name])](text)
+    except ValueError as error:
+        raise SystemExit(f"{name} takes a value like {defaults[name]}: {error}") from error
+
+
 def _session(job: str) -> SparkSession:
     return SparkSession.builder.appName(f"casetide {job}").config("spark.ui.enabled", "false").getOrCreate()
 
@@ -49,11 +87,16 @@ def _parser() -> argparse.ArgumentParser:
 
     commands.add_parser("list", help="list the jobs").set_defaults(command=_list)
 
+    describe = commands.add_parser("describe", help="explain a job and show its settings")
+    describe.add_argument("job", choices=list(jobs()), metavar="JOB", help="a name from the list")
+    describe.set_defaults(command=_describe)
+
     run = commands.add_parser("run", help="run a job on a folder of input tables")
     run.add_argument("job", choices=list(jobs()), metavar="JOB", help="a name from the list")
     run.add_argument("--data", required=True, help="folder of the input tables")
     run.add_argument("--out", help="folder for what the job itself writes")
     run.add_argument("--result", help="new Parquet folder for the returned rows, instead of showing some")
+    run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="change a setting of the job")
     run.set_defaults(command=_run)
 
     files = commands.add_parser("publish-files", help="publish all datasets from loose CSV and HTML files")

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casetide.models.least_squares import minimise
-from casetide.operators.curves import curves, with_fit
+from casetide.operators.curves import curves
+from casetide.operators.matrices import with_computed
 from casetide.operators.population import with_population
 from casetide.period import WEEK, Period
 from casetide.plans.inputs import Inputs
@@ -20,6 +21,9 @@ LEANING = 0.2
 # How strongly each rate resists change from one phase to the next.
 STIFFNESS = (0.3, 1.5, 1.5)
 
+# The order of the three rates, and of the three flows that they drive, in every array below.
+INFECTION, RECOVERY, DEATH = FLOWS = range(3)
+
 _FIT = "rates ARRAY<DOUBLE>, infectious ARRAY<DOUBLE>, fitted ARRAY<DOUBLE>, misfit DOUBLE"
 
 
@@ -42,17 +46,18 @@ def compartment_model_fit(
     inputs = Inputs(spark, data_dir)
     provinces = _observations(inputs, period).where((F.col("total") >= min_cases) & (F.col("population") > 0))
     provinces = provinces.withColumn("residents", F.array("population"))
-    fits = with_fit(provinces, partial(fit_rates, phases=phases), _FIT, "cases", "deaths", "recovered", "residents")
+    fit = partial(fit_rates, phases=phases)
+    fits = with_computed(provinces, fit, _FIT, "cases", "deaths", "recovered", "residents")
 
     phase = F.col("phase")
 
-    def in_phase(array: str, block: int = 0) -> Column:
-        return F.get(array, block * phases + phase)
+    def in_phase(array: str, flow: int = 0) -> Column:
+        return F.get(array, flow * phases + phase)
 
     def reported(weekly: str) -> Column:
         return sum(F.get(weekly, phase * phase_weeks + week) for week in range(phase_weeks))
 
-    transmission, recovery, death = (in_phase("rates", block) for block in range(3))
+    transmission, recovery, death = (in_phase("rates", flow) for flow in FLOWS)
     return fits.withColumn("phase", F.explode(F.lit(list(range(phases))))).select(
         "province",
         period.date_of(phase * phase_days).alias("phase_start"),
@@ -62,10 +67,10 @@ def compartment_model_fit(
         (transmission / (recovery + death)).alias("reproduction_number"),
         in_phase("infectious").alias("infectious"),
         reported("cases").alias("cases"),
-        in_phase("fitted", 0).alias("fitted_cases"),
+        in_phase("fitted", INFECTION).alias("fitted_cases"),
         reported("deaths").alias("deaths"),
-        in_phase("fitted", 2).alias("fitted_deaths"),
-        in_phase("fitted", 1).alias("fitted_recoveries"),
+        in_phase("fitted", DEATH).alias("fitted_deaths"),
+        in_phase("fitted", RECOVERY).alias("fitted_recoveries"),
         "misfit",
     )
 
@@ -106,14 +111,15 @@ def fit_rates(
     def residuals(trials: np.ndarray) -> np.ndarray:
         flows = daily_flows(trials, residents, weeks * WEEK)
         weekly = flows.reshape(3, weeks, WEEK, *trials.shape[:2]).sum(axis=2)
-        modelled = np.concatenate([weekly[0], weekly[2], flows[1].cumsum(axis=0)[WEEK // 2 :: WEEK]])
+        mid_week_totals = flows[RECOVERY].cumsum(axis=0)[WEEK // 2 :: WEEK]
+        modelled = np.concatenate([weekly[INFECTION], weekly[DEATH], mid_week_totals])
         misses = np.nan_to_num(np.sqrt(np.moveaxis(modelled, 0, -1)) - observed)
         steps = np.diff(trials[..., :-1].reshape(*trials.shape[:2], 3, phases)) * np.array(STIFFNESS)[:, None]
         return np.concatenate([misses, steps.reshape(*trials.shape[:2], -1), LEANING * (trials - typical)], axis=-1)
 
     best, errors = minimise(residuals, np.tile(typical, (entities, 1)), iterations)
     by_phase = daily_flows(best, residents[:, 0], weeks * WEEK).reshape(3, phases, -1, entities).sum(axis=2)
-    net = by_phase[0] - by_phase[1] - by_phase[2]
+    net = by_phase[INFECTION] - by_phase[RECOVERY] - by_phase[DEATH]
     return {
         "rates": np.exp(best[:, :-1]),
         "infectious": np.maximum(np.exp(best[:, -1]) + net.cumsum(axis=0) - net, 0).T,

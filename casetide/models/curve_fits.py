@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casetide.models.least_squares import minimise
-from casetide.operators.curves import curves, dense_days, with_fit
+from casetide.operators.curves import curves, dense_days
+from casetide.operators.matrices import with_computed
 from casetide.operators.series import with_days_since_first, with_running_total
 from casetide.period import Period
 from casetide.plans.inputs import Inputs
@@ -53,7 +54,7 @@ def back_project_infections(
 ) -> DataFrame:
     """Estimate each province's daily infections by undoing the delay between infection and report."""
     provinces = curves(Inputs(spark, data_dir).daily_cases(), period)
-    fitted = with_fit(provinces, partial(deconvolve, iterations=iterations), "infections ARRAY<DOUBLE>", "curve")
+    fitted = with_computed(provinces, partial(deconvolve, iterations=iterations), "infections ARRAY<DOUBLE>", "curve")
     days = fitted.select("province", F.posexplode_outer("infections").alias("day", "infections"))
     return days.select("province", period.date_of(F.col("day") - len(DELAY_WEIGHTS)).alias("date"), "infections")
 
@@ -68,7 +69,7 @@ def trend_change_points(
     """
     provinces = curves(Inputs(spark, data_dir).daily_cases(), period)
     cut = partial(cheapest_phases, min_days=min_days, penalty=penalty)
-    fitted = with_fit(provinces, cut, "starts ARRAY<INT>, cost DOUBLE", "curve")
+    fitted = with_computed(provinces, cut, "starts ARRAY<INT>, cost DOUBLE", "curve")
     return fitted.select("province", F.transform("starts", period.date_of).alias("phase_starts"), "cost")
 
 
@@ -77,7 +78,8 @@ def logistic_curve_fit(
 ) -> DataFrame:
     """Fit an S-curve to each province's running total: its final size, speed and turning day."""
     provinces = curves(Inputs(spark, data_dir).daily_cases(), period).where(F.col("total") >= min_cases)
-    fitted = with_fit(provinces, fit_logistic, "capacity DOUBLE, rate DOUBLE, midpoint DOUBLE, rmse DOUBLE", "curve")
+    parameters = "capacity DOUBLE, rate DOUBLE, midpoint DOUBLE, rmse DOUBLE"
+    fitted = with_computed(provinces, fit_logistic, parameters, "curve")
     return fitted.withColumnRenamed("total", "cases").drop("curve")
 
 

@@ -1,16 +1,10 @@
 """Dense curves: an entity's counts over a period as one array, with 0 where nothing happened."""
 
-from collections.abc import Callable, Mapping, Sequence
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casetide.period import Period
 
-_ENTITIES_PER_FIT = 256
-
 
 def curves(counts: DataFrame, period: Period, key: str = "province", step_days: int = 1) -> DataFrame:
     """One row per entity that is active in the period: its ``curve`` and the curve's ``total``.
@@ -32,23 +26,3 @@ def dense_days(counts: DataFrame, period: Period, key: str = "province") -> Data
     """One row of ``day``, ``date`` and ``count`` for every day of the period and active entity."""
     days = curves(counts, period, key).select(key, F.posexplode_outer("curve").alias("day", "count"))
     return days.withColumn("date", period.date_of("day"))
-
-
-def with_fit(
-    entities: DataFrame, fit: Callable[..., Mapping[str, Sequence]], schema: str, *arrays: str
-) -> DataFrame:
-    """Add the columns in ``schema``, which ``fit`` computes for many entities at once.
-
-    ``fit`` gets each of the equally long ``arrays`` as a matrix with one row per entity, nulls as
-    NaN, and returns one value per entity for each column. It sees a few hundred entities at a time.
-    """
-
-    @F.pandas_udf(schema)
-    def fitted(*columns: pd.Series) -> pd.DataFrame:
-        matrices = [np.stack(column.to_numpy()).astype(float) for column in columns]
-        starts = range(0, len(matrices[0]), _ENTITIES_PER_FIT)
-        fits = (fit(*(matrix[start : start + _ENTITIES_PER_FIT] for matrix in matrices)) for start in starts)
-        frames = [pd.DataFrame({name: list(values) for name, values in result.items()}) for result in fits]
-        return pd.concat(frames, ignore_index=True)
-
-    return entities.withColumn("_fit", fitted(*arrays)).select(*entities.columns, "_fit.*")

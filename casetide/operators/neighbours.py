@@ -6,6 +6,7 @@ radius within which its neighbours must lie, and then only the cells that come w
 """
 
 import math
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -13,8 +14,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casetide.operators.curves import with_fit
 from casetide.operators.groups import spread, top_rows
+from casetide.operators.matrices import with_computed
 from casetide.workspace import materialise, materialise_counting
 
 # Bounds the pivots, which every task receives, and with them the tables that have a row per cell.
@@ -32,13 +33,13 @@ def nearest_neighbours(points: DataFrame, k: int, reach: float = 1.0, block_size
     drawn = points.orderBy(F.xxhash64("id"), "id").limit(min(math.isqrt(size), MAX_CELLS))
     pivots = np.unique([row.vector for row in drawn.collect()], axis=0)
 
-    placed = with_fit(points, partial(_home_cells, pivots), "cell INT", "vector")
+    placed = with_computed(points, partial(_home_cells, pivots), "cell INT", "vector")
     members = materialise(_blocks(materialise(placed), block_size))
     at_home = materialise(_search(members.withColumn("seekers", F.col("points")), k))
 
     radius = F.when(F.count("neighbour") == k, F.max("distance") * reach).otherwise(math.inf)
     seekers = points.join(at_home, "id", "left").groupBy("id", "vector").agg(F.array(radius).alias("radius"))
-    visits = with_fit(seekers, partial(_cells_in_reach, pivots), "cells ARRAY<INT>", "vector", "radius")
+    visits = with_computed(seekers, partial(_cells_in_reach, pivots), "cells ARRAY<INT>", "vector", "radius")
     visitors = _blocks(materialise(visits.select("id", "vector", F.explode("cells").alias("cell"))), block_size)
     meetings = visitors.select("cell", F.col("points").alias("seekers")).join(members, "cell")
 
@@ -60,26 +61,27 @@ def _blocks(points: DataFrame, block_size: int) -> DataFrame:
 def _search(meetings: DataFrame, k: int) -> DataFrame:
     """For each of a row's ``seekers``, the ``k`` nearest of its ``points`` other than itself."""
 
-    def nearest(ids, vectors, other_ids, other_vectors) -> pd.DataFrame:
-        vectors, other_vectors = np.stack(vectors), np.stack(other_vectors)
-        squared = _squared_distances(vectors, other_vectors)
-        own = pd.Index(other_ids).get_indexer(ids)
-        squared[own >= 0, own[own >= 0]] = np.inf
-        kept = min(k, len(other_ids))
-        seeker = np.repeat(np.arange(len(ids)), kept)
-        other = np.argpartition(squared, kept - 1, axis=1)[:, :kept].ravel()
-        distance = np.linalg.norm(vectors[seeker] - other_vectors[other], axis=1)
-        pairs = pd.DataFrame({"id": ids[seeker], "neighbour": other_ids[other], "distance": distance})
-        return pairs[own[seeker] != other]
-
-    def search(chunks):
-        return (nearest(*meeting) for chunk in chunks for meeting in chunk.itertuples(index=False))
+    def search(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return (_nearest(k, *meeting) for chunk in chunks for meeting in chunk.itertuples(index=False))
 
     arrays = meetings.select("seekers.id", "seekers.vector", "points.id", "points.vector")
     arrays = arrays.toDF("ids", "vectors", "other_ids", "other_vectors")
     return arrays.mapInPandas(search, "id STRING, neighbour STRING, distance DOUBLE")
 
 
+def _nearest(k: int, ids: np.ndarray, vectors: np.ndarray, other_ids: np.ndarray, others: np.ndarray) -> pd.DataFrame:
+    vectors, others = np.stack(vectors), np.stack(others)
+    squared = _squared_distances(vectors, others)
+    itself = pd.Index(other_ids).get_indexer(ids)
+    squared[itself >= 0, itself[itself >= 0]] = np.inf
+    kept = min(k, len(other_ids))
+    seeker = np.repeat(np.arange(len(ids)), kept)
+    other = np.argpartition(squared, kept - 1, axis=1)[:, :kept].ravel()
+    distance = np.linalg.norm(vectors[seeker] - others[other], axis=1)
+    pairs = pd.DataFrame({"id": ids[seeker], "neighbour": other_ids[other], "distance": distance})
+    return pairs[itself[seeker] != other]
+
+
 def _squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.maximum((left**2).sum(axis=1)[:, None] - 2 * left @ right.T + (right**2).sum(axis=1), 0)
 

@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,6 +22,15 @@ class Period:
         if self.end < self.start:
             raise ValueError(f"period ends on {self.end}, before its start on {self.start}")
 
+    def __str__(self) -> str:
+        return f"{self.start}/{self.end}"
+
+    @classmethod
+    def parse(cls, text: str) -> Self:
+        """Read a period written like ``2024-01-01/2024-03-31``."""
+        start, end = map(dt.date.fromisoformat, text.split("/"))
+        return cls(start, end)
+
     @property
     def days(self) -> int:
         return (self.end - self.start).days + 1

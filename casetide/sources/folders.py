@@ -1,5 +1,7 @@
 """The few questions about a folder that Spark's readers cannot answer, on any file system."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -25,7 +27,7 @@ class Folder:
     def touch(self, name: str) -> None:
         self._files.create(self._path.suffix(f"/{name}")).close()
 
-    def _matching(self, pattern: str):
+    def _matching(self, pattern: str) -> Sequence:
         return self._files.globStatus(self._path.suffix(f"/{pattern}")) or []
 
 

@@ -1,5 +1,6 @@
 """Starting streaming queries, and replaying stored tables through them."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from functools import partial
 
@@ -22,20 +23,22 @@ STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
+_STARTING = threading.Lock()
 
 
 def start(spark: SparkSession, writer: DataStreamWriter, out_dir: str) -> StreamingQuery:
     """Start a query, or resume it from the progress that it saved under ``out_dir``."""
     defaults = {**STREAM_SETTINGS, SHUFFLE_PARTITIONS: shuffle_partitions(spark)}
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        return writer.option("checkpointLocation", f"{out_dir}/progress").start()
-    finally:
-        # A query takes a copy of the settings as it starts.
+    with _STARTING:
+        unset = [name for name in defaults if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.unset(name)
+            spark.conf.set(name, defaults[name])
+        try:
+            return writer.option("checkpointLocation", f"{out_dir}/progress").start()
+        finally:
+            # A query takes a copy of the settings as it starts.
+            for name in unset:
+                spark.conf.unset(name)
 
 
 def replay(

@@ -29,11 +29,12 @@ def connect(data_dir: str):
     return connection
 
 
-def assert_matches_sql(result: DataFrame, connection, sql: str) -> int:
+def assert_matches_sql(result: DataFrame | pa.Table, connection, sql: str) -> int:
     """Require the same columns and the same rows, in any order. Returns the number of rows."""
     expected = connection.sql(sql)
-    assert result.columns == expected.columns
-    rows = list(zip(*(column.to_pylist() for column in result.toArrow().columns)))
+    table = result.toArrow() if isinstance(result, DataFrame) else result
+    assert table.column_names == expected.columns
+    rows = list(zip(*(column.to_pylist() for column in table.columns)))
     assert_same_rows(rows, expected.fetchall())
     return len(rows)
 

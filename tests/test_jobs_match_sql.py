@@ -1,5 +1,7 @@
 """Every job that has a SQL statement gives the same rows as DuckDB does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from casetide.catalog import jobs, sql_of
@@ -26,9 +28,17 @@ def duck(awkward_dir):
     return connect(awkward_dir)
 
 
+@pytest.fixture(scope="module")
+def job_runs(request, spark, awkward_dir):
+    """The finished runs of the selected jobs. Such small jobs mostly wait, so several run at a time."""
+    names = [item.callspec.params["name"] for item in request.session.items if "job_runs" in item.fixturenames]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {name: pool.submit(lambda job: job(spark, awkward_dir).toArrow(), JOBS[name]) for name in names}
+
+
 @pytest.mark.parametrize("name", [name for name, job in JOBS.items() if sql_of(job)])
-def test_on_awkward_tables(spark, awkward_dir, duck, name):
-    assert assert_matches_sql(JOBS[name](spark, awkward_dir), duck, sql_of(JOBS[name])) > 0
+def test_on_awkward_tables(job_runs, duck, name):
+    assert assert_matches_sql(job_runs[name].result(), duck, sql_of(JOBS[name])) > 0
 
 
 @pytest.mark.parametrize("name", ORDERED_JOBS)

@@ -73,24 +73,24 @@ def test_change_points_have_the_least_possible_cost(spark, awkward_dir):
 
 
 def test_logistic_fit_is_as_good_as_a_fine_grid(spark, medium_dir):
-    days = np.arange(140)
-    rates, midpoints = (axis.ravel() for axis in np.meshgrid(np.geomspace(0.01, 1, 150), np.arange(0, 280.1, 0.25)))
-    shapes = 1 / (1 + np.exp(-rates[:, None] * (days - midpoints[:, None])))
-    sizes = np.einsum("kd,kd->k", shapes, shapes)
-
     rows = logistic_curve_fit(spark, medium_dir).collect()
     assert {row.province for row in rows} == weekly_curves(medium_dir).keys()
-    for row in rows:
-        totals = daily_curves(medium_dir)[row.province].cumsum().astype(float)
-        assert row.cases == totals[-1] and 0.5 * row.cases <= row.capacity <= 10 * row.cases
+    days = np.arange(140)
+    totals = np.array([daily_curves(medium_dir)[row.province].cumsum() for row in rows], dtype=float)
+
+    least = np.full(len(rows), np.inf)
+    for rate in np.geomspace(0.01, 1, 150):
+        shapes = 1 / (1 + np.exp(-rate * (days - np.arange(0, 280.1, 0.25)[:, None])))
+        overlap, size = totals @ shapes.T, (shapes**2).sum(axis=1)
+        capacity = np.clip(overlap / size, 0.5 * totals[:, -1:], 10 * totals[:, -1:])
+        least = np.minimum(least, (totals**2).sum(axis=1) + (capacity**2 * size - 2 * capacity * overlap).min(axis=1))
+
+    for row, curve, least_squares in zip(rows, totals, least):
+        assert row.cases == curve[-1] and 0.5 * row.cases <= row.capacity <= 10 * row.cases
         assert 0.01 <= row.rate <= 1 and 0 <= row.midpoint <= 280
         fitted = row.capacity / (1 + np.exp(-row.rate * (days - row.midpoint)))
-        assert row.rmse == pytest.approx(np.sqrt(np.mean((fitted - totals) ** 2)))
-
-        overlap = shapes @ totals
-        capacity = np.clip(overlap / sizes, 0.5 * row.cases, 10 * row.cases)
-        least = (totals @ totals - 2 * capacity * overlap + capacity**2 * sizes).min()
-        assert row.rmse <= 1.01 * math.sqrt(least / 140)
+        assert row.rmse == pytest.approx(np.sqrt(np.mean((fitted - curve) ** 2)))
+        assert row.rmse <= 1.01 * math.sqrt(least_squares / 140)
 
 
 def test_logistic_fit_recovers_known_parameters():

@@ -138,3 +138,14 @@ def test_listing_and_running_jobs_on_the_command_line(spark, tables, out_dir, ca
     assert stored(f"{out_dir}/result", "province", "age", "count") == [("Arden", "60-69", 1)]
     with pytest.raises(SystemExit, match="use --result"):
         main(["run", "spike_alerts", "--data", data_dir, "--out", out_dir])
+
+
+def test_job_settings_on_the_command_line(spark, tables, out_dir, capsys):
+    main(["describe", "dense_daily_series"])
+    assert "--set period=2023-11-20/2024-04-07" in capsys.readouterr().out
+    command = ["run", "dense_daily_series", "--data", tables(case_reports=[case(1)]), "--result", out_dir, "--set"]
+    main([*command, "period=2023-12-31/2024-01-02"])
+    assert_same_rows(stored(out_dir, "count", "cumsum"), [(0, 0), (1, 1), (0, 1)])
+    for setting, complaint in (("days=3", "has no setting"), ("period=January", "takes a value like")):
+        with pytest.raises(SystemExit, match=complaint):
+            main([*command, setting])
