@@ -51,13 +51,7 @@ def curve_shape_clusters(
     shape = F.transform("curve", lambda count: count / F.col("total"))
     provinces = _weekly_curves(spark, data_dir, period, min_cases)
     shapes, size = materialise_counting(provinces.select("province", "total", shape.alias("shape")), F.count("*"))
-    if size:
-        shapes = shapes.withColumn("features", array_to_vector("shape"))
-        k_means = partial(KMeans, predictionCol="cluster", k=clusters, maxIter=100, tol=1e-6)
-        models = concurrently(spark, *(partial(k_means(seed=seed).fit, shapes) for seed in range(restarts)))
-        assigned = min(models, key=lambda model: model.summary.trainingCost).transform(shapes)
-    else:
-        assigned = shapes.withColumn("cluster", F.lit(0))
+    assigned = _with_cluster(shapes, clusters, restarts) if size else shapes.withColumn("cluster", F.lit(0))
 
     weeks = range(period.steps(WEEK))
     mean_shape = F.array(*(F.avg(F.col("shape")[week]) for week in weeks))
@@ -70,6 +64,14 @@ def curve_shape_clusters(
     )
 
 
+def _with_cluster(shapes: DataFrame, clusters: int, restarts: int) -> DataFrame:
+    points = shapes.withColumn("features", array_to_vector("shape"))
+    # Unlike the block solver, the row solver copes with fewer distinct shapes than clusters.
+    k_means = partial(KMeans, predictionCol="cluster", k=clusters, maxIter=100, tol=1e-6, solver="row")
+    models = concurrently(shapes.sparkSession, *(partial(k_means(seed=seed).fit, points) for seed in range(restarts)))
+    return min(models, key=lambda model: model.summary.trainingCost).transform(points)
+
+
 def _weekly_curves(spark: SparkSession, data_dir: str, period: Period, min_cases: int) -> DataFrame:
     weekly = curves(Inputs(spark, data_dir).daily_cases(), period, step_days=WEEK)
     return weekly.where(F.col("total") >= min_cases)

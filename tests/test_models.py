@@ -127,6 +127,14 @@ def test_shape_clusters_are_tight_and_settled(spark, medium_dir):
     assert (own**2).sum() <= 0.45 * ((shapes - shapes.mean(axis=0)) ** 2).sum()
 
 
+def test_shape_clusters_with_fewer_shapes_than_clusters(spark, tables):
+    peaks = {"Early": 5, "Also early": 5, "Late": 100}
+    data_dir = tables(case_reports=[case(1, name, typed_date(peak)) for name, peak in peaks.items()] * 50)
+    found = {row.province: row for row in curve_shape_clusters(spark, data_dir).collect()}
+    assert found["Early"].cluster == found["Also early"].cluster != found["Late"].cluster
+    assert {row.distance for row in found.values()} == {0}
+
+
 def test_forecast_beats_last_week_and_never_sees_the_future(spark, tables, medium_dir):
     week = forecast_next_week(spark, medium_dir).toPandas().set_index(["province", "date"]).sort_index()
     expected = [
