@@ -14,7 +14,7 @@ from casetide.operators.series import by_date
 from casetide.period import WEEK, Period
 from casetide.plans.inputs import Inputs
 from casetide.presets import OUTBREAK
-from casetide.workspace import materialise, materialise_counting, output_dir
+from casetide.workspace import materialise, output_dir
 
 # After this many days a date's count is taken as complete when the delays are learned.
 SETTLED_AFTER = 21
@@ -39,10 +39,10 @@ def forecast_next_week(
     past = history.days
     with_next_week = Period(history.start, history.end + dt.timedelta(days=WEEK))
     provinces = curves(Inputs(spark, data_dir).daily_cases(), with_next_week)
-    provinces, size = materialise_counting(provinces.where(F.array_max(F.slice("curve", 1, past)) > 0), F.count("*"))
+    provinces = materialise(provinces.where(F.array_max(F.slice("curve", 1, past)) > 0))
 
     week = _week_ahead(provinces, [past]).withColumn("mean", F.lit(0.0))
-    if size:
+    if provinces.count():
         path = f"{output_dir(spark, out_dir, 'forecast')}/forecast_model"
         _train(_week_ahead(provinces, range(past - WEEK, 0, -WEEK))).write().overwrite().save(path)
         week = GeneralizedLinearRegressionModel.load(path).transform(week.drop("mean"))

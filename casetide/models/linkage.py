@@ -18,7 +18,7 @@ from casetide.operators.groups import latest, look_up, spread
 from casetide.operators.ordered import Timeline, in_order
 from casetide.plans.inputs import Inputs
 from casetide.presets import NOT_REPORTED
-from casetide.workspace import concurrently, materialise, materialise_counting
+from casetide.workspace import concurrently, materialise
 
 FIELDS = ("region", "band", "sex")
 PATIENCE = 3
@@ -97,11 +97,10 @@ def assign(waiting: DataFrame, free: DataFrame, model: LinkModel) -> DataFrame:
     matches = []
     while True:
         seats = _in_cells(free)
-        wishes = _best_cells(waiting, seats, model, by_lot=len(matches) >= PATIENCE)
-        wishes, wished = materialise_counting(wishes, F.count("*"))
-        won, granted = materialise_counting(_grant(wishes, seats), F.count("*"))
+        wishes = materialise(_best_cells(waiting, seats, model, by_lot=len(matches) >= PATIENCE))
+        won = materialise(_grant(wishes, seats))
         matches.append(won)
-        if granted == wished:
+        if won.count() == wishes.count():
             return reduce(DataFrame.unionByName, matches)
         waiting = materialise(wishes.join(won, "death_id", "left_anti").select(*waiting.columns))
         nearby = look_up(free, waiting.select("province").distinct(), ["province"], "left_semi")

@@ -13,7 +13,7 @@ from casetide.operators.neighbours import nearest_neighbours
 from casetide.period import WEEK, Period
 from casetide.plans.inputs import Inputs
 from casetide.presets import OUTBREAK
-from casetide.workspace import concurrently, materialise_counting
+from casetide.workspace import concurrently, materialise
 
 
 def similar_province_curves(
@@ -50,8 +50,8 @@ def curve_shape_clusters(
     """
     shape = F.transform("curve", lambda count: count / F.col("total"))
     provinces = _weekly_curves(spark, data_dir, period, min_cases)
-    shapes, size = materialise_counting(provinces.select("province", "total", shape.alias("shape")), F.count("*"))
-    assigned = _with_cluster(shapes, clusters, restarts) if size else shapes.withColumn("cluster", F.lit(0))
+    shapes = materialise(provinces.select("province", "total", shape.alias("shape")))
+    assigned = _with_cluster(shapes, clusters, restarts) if shapes.count() else shapes.withColumn("cluster", F.lit(0))
 
     weeks = range(period.steps(WEEK))
     mean_shape = F.array(*(F.avg(F.col("shape")[week]) for week in weeks))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casetide.operators.names import apply_aliases
-from casetide.workspace import materialise, materialise_counting
+from casetide.workspace import materialise
 
 
 def follow_chains(aliases: DataFrame) -> DataFrame:
@@ -31,8 +31,8 @@ def follow_chains(aliases: DataFrame) -> DataFrame:
             (F.col("hops") + F.zeroifnull("onward.hops")).alias("hops"),
             F.coalesce("onward.looped", F.lit(False)).alias("looped"),
         )
-        was_open = still_open
-        chains, still_open = materialise_counting(extended, F.count_if("looped"))
+        chains = materialise(extended)
+        was_open, still_open = still_open, chains.where("looped").count()
     return chains.withColumns({name: F.when(~F.col("looped"), F.col(name)) for name in ("resolved", "hops")})
 
 
@@ -45,8 +45,8 @@ def with_component(nodes: DataFrame, column: str, edges: DataFrame) -> DataFrame
     """
     labelled = nodes.withColumn("component", F.col(column))
     for seed in count():
-        edges, remaining = materialise_counting(edges.where(F.col("a") != F.col("b")).distinct(), F.count("*"))
-        if not remaining:
+        edges = materialise(edges.where(F.col("a") != F.col("b")).distinct())
+        if not edges.count():
             return labelled
         lowest = F.least(*(F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in "ab"))
         merges = materialise(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from casetide.operators.groups import spread, top_rows
 from casetide.operators.matrices import with_computed
-from casetide.workspace import materialise, materialise_counting
+from casetide.workspace import materialise
 
 # Bounds the pivots, which every task receives, and with them the tables that have a row per cell.
 MAX_CELLS = 16_384
@@ -29,8 +29,8 @@ def nearest_neighbours(points: DataFrame, k: int, reach: float = 1.0, block_size
     With ``reach`` 1 the result is exact. Less skips the cells that only the rim of a point's radius
     touches, which in many dimensions are numerous and seldom hold a neighbour.
     """
-    points, size = materialise_counting(points.select("id", "vector"), F.count("*"))
-    drawn = points.orderBy(F.xxhash64("id"), "id").limit(min(math.isqrt(size), MAX_CELLS))
+    points = materialise(points.select("id", "vector"))
+    drawn = points.orderBy(F.xxhash64("id"), "id").limit(min(math.isqrt(points.count()), MAX_CELLS))
     pivots = np.unique([row.vector for row in drawn.collect()], axis=0)
 
     placed = with_computed(points, partial(_home_cells, pivots), "cell INT", "vector")

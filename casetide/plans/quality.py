@@ -62,11 +62,11 @@ def validate_line_lists(spark: SparkSession, data_dir: str, out_dir: str | None
     def validate(dataset: str, table: str, record_id: str, date_column: str) -> DataFrame:
         rows = read_table(spark, data_dir, table, as_stored=True)
         require_columns(rows, [record_id, "province", "age", date_column, "received_at"], table)
-        checked, is_clean = _with_reasons(rows, date_column, inputs), F.size("reasons") == 0
+        clean, faulty = _split_by_faults(rows, date_column, inputs)
         _, quarantine = concurrently(
             spark,
-            lambda: store(checked.where(is_clean).drop("reasons"), f"{out_dir}/clean/{dataset}"),
-            lambda: store(checked.where(~is_clean), f"{out_dir}/quarantine/{dataset}"),
+            lambda: store(clean, f"{out_dir}/clean/{dataset}"),
+            lambda: store(faulty, f"{out_dir}/quarantine/{dataset}"),
         )
         return quarantine.select(F.col(record_id).alias("record_id"), "received_at", "reasons")
 
@@ -173,8 +173,8 @@ def stratified_case_sample(spark: SparkSession, data_dir: str, draws: int = 5, s
     return drawn.join(sizes, stratum).select(*stratum, "draw_no", "case_id", "stratum_cases", weight.alias("weight"))
 
 
-def _with_reasons(rows: DataFrame, date_column: str, inputs: Inputs) -> DataFrame:
-    """The rows, unchanged, with the list of their faults in ``reasons``."""
+def _split_by_faults(rows: DataFrame, date_column: str, inputs: Inputs) -> tuple[DataFrame, DataFrame]:
+    """The rows without a fault, and the others with the list of their faults in ``reasons``."""
     listed = inputs.census().select(F.col("province").alias("_name"), F.lit(True).alias("_listed"))
     named = apply_aliases(rows.withColumn("_name", F.col("province")), "_name", inputs.aliases())
     checked = with_evaluated(look_up(named, listed, ["_name"]), "_date", parse_dmy(date_column))
@@ -187,8 +187,12 @@ def _with_reasons(rows: DataFrame, date_column: str, inputs: Inputs) -> DataFram
         "future_date": date > F.col("received_at").cast("date"),
         "bad_age": is_unreadable_age("age"),
     }
-    reasons = F.array_compact(F.array(*(F.when(applies, fault) for fault, applies in faults.items())))
-    return with_evaluated(checked, "reasons", reasons).select(*rows.columns, "reasons")
+    names = F.concat_ws(",", *(F.when(applies, fault) for fault, applies in faults.items()))
+    checked, is_clean = with_evaluated(checked, "_faults", names), F.col("_faults") == ""
+    return (
+        checked.where(is_clean).select(*rows.columns),
+        checked.where(~is_clean).select(*rows.columns, F.split("_faults", ",").alias("reasons")),
+    )
 
 
 def _issues_in_totals(reports: DataFrame, total: str) -> DataFrame:

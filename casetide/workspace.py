@@ -9,8 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 SHARED_DIR_SETTING = "spark.checkpoint.dir"
 
@@ -40,7 +39,8 @@ def output_dir(spark: SparkSession, out_dir: str | None, job: str) -> str:
 def store(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write ``rows`` as the Parquet table at ``path`` and return that table."""
     rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by))
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return table.select(*rows.columns) if partition_by else table
 
 
 def materialise(rows: DataFrame) -> DataFrame:
@@ -52,17 +52,9 @@ def materialise(rows: DataFrame) -> DataFrame:
     return store(rows, output_dir(rows.sparkSession, None, "scratch"))
 
 
-def materialise_counting(rows: DataFrame, counter: Column) -> tuple[DataFrame, int]:
-    """Like :func:`materialise`, and evaluate the aggregate ``counter`` in the same pass."""
-    seen = Observation()
-    return materialise(rows.observe(seen, counter.alias("count"))), seen.get["count"]
-
-
 def record_findings(rows: DataFrame, path: str, what: str) -> None:
     """Write an audit table, and log a warning that points to it unless it is empty."""
-    written = Observation()
-    rows.observe(written, F.count("*").alias("rows")).write.parquet(path, mode="overwrite")
-    if found := written.get["rows"]:
+    if found := store(rows, path).count():
         log.warning("%d %s: see %s", found, what, path)
 
 

@@ -39,8 +39,9 @@ def small_dir():
 
 
 @pytest.fixture(scope="session")
-def medium_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def medium_dir(tables):
+    """Enough rows for statistical checks, with the awkward ones among them."""
+    return tables(on_top_of=str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"), **AWKWARD_ROWS)
 
 
 @pytest.fixture(scope="session")

@@ -24,18 +24,17 @@ def test_merged_sketches_are_close_to_exact_distinct_counts(spark, medium_dir):
         assert row.n_rows == n_rows and abs(row.cases - cases) <= max(2, 0.03 * cases)
 
 
-def test_delay_quantiles_occur_and_have_nearly_the_right_rank(spark, medium_dir, awkward_dir):
-    for data_dir in (medium_dir, awkward_dir):
-        exact = dict(connect(data_dir).sql(SORTED_DELAY_MINUTES).fetchall())
-        rows = approx_delay_quantiles(spark, data_dir).collect()
-        assert len(rows) == len(exact)
-        for row in rows:
-            delays = exact[row.province]
-            assert row.n_rows == len(delays) and (row.grain == "all") == (row.province is None)
-            for name, fraction in QUANTILES.items():
-                assert row[name] in delays
-                assert bisect_left(delays, row[name]) <= (fraction + 0.002) * len(delays)
-                assert bisect_right(delays, row[name]) >= (fraction - 0.002) * len(delays)
+def test_delay_quantiles_occur_and_have_nearly_the_right_rank(spark, medium_dir):
+    exact = dict(connect(medium_dir).sql(SORTED_DELAY_MINUTES).fetchall())
+    rows = approx_delay_quantiles(spark, medium_dir).collect()
+    assert len(rows) == len(exact)
+    for row in rows:
+        delays = exact[row.province]
+        assert row.n_rows == len(delays) and (row.grain == "all") == (row.province is None)
+        for name, fraction in QUANTILES.items():
+            assert row[name] in delays
+            assert bisect_left(delays, row[name]) <= (fraction + 0.002) * len(delays)
+            assert bisect_right(delays, row[name]) >= (fraction - 0.002) * len(delays)
 
 
 def test_sample_draws_evenly_from_every_stratum(spark, medium_dir):

@@ -248,3 +248,9 @@ def test_compartment_fit_follows_the_reported_series(spark, small_dir):
     assert (phases.fitted_cases - phases.cases).abs().sum() <= 0.25 * phases.cases.sum()
     assert phases.fitted_deaths.sum() == pytest.approx(phases.deaths.sum(), rel=0.25)
     assert phases.misfit.median() < 1
+
+
+def test_compartment_fit_stays_finite_and_owns_up_to_series_that_no_epidemic_explains(spark, awkward_dir):
+    phases = compartment_model_fit(spark, awkward_dir).toPandas()
+    assert np.isfinite(phases.select_dtypes("number")).all(axis=None)
+    assert phases.province[phases.misfit.idxmax()] == "Busy"

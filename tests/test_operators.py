@@ -16,6 +16,7 @@ from casetide.operators.records import age_series, province_series, unusable, us
 from casetide.operators.series import keep_changed, keep_increased, series_from_totals
 from casetide.operators.wide import daily_totals, date_columns
 from casetide.period import Period
+from casetide.plans.steps import sort_series
 from casetide.presets import PROVINCE_ALIASES
 from casetide.sources.tables import read_table
 from tests.comparison import assert_same_rows
@@ -87,6 +88,17 @@ def test_usable_and_unusable_rows_make_up_the_input(spark, awkward_dir):
     assert_same_rows(both, rows.select("case_id").collect())
 
 
+def test_the_age_series_adds_up_to_the_plain_one_whatever_the_row_order(spark, awkward_dir):
+    rows = read_table(spark, awkward_dir, "case_reports")
+    by_age = age_series(rows.repartition(5)).groupBy("province", "date", "num_days").sum("count")
+    assert_same_rows(by_age, province_series(rows).select("province", "date", "num_days", "count").collect())
+
+
+def test_series_sort_by_code_point(spark, awkward_dir):
+    keys = [row[:3] for row in sort_series(spark, awkward_dir).collect()]
+    assert keys == sorted(keys)
+
+
 def test_columns_by_position_and_pattern(spark):
     rows = spark.createDataFrame([(1, 2, 3)], ["a.b", "date_report", "date_recovered"])
     assert select_by_position(rows, {"last": -1, "first": 0}).first().asDict() == {"last": 3, "first": 1}
