@@ -20,27 +20,38 @@ from casetide.operators.series import by_date, series_from_counts
 from casetide.operators.wide import date_columns
 from casetide.plans.inputs import Inputs
 from casetide.plans.world_series import COUNTRY, country_series
-from casetide.sources.stored_tables import BatchLog, PartitionedTable, VersionedTable
+from casetide.sources.stored_tables import BatchLog, KeyedTable, PartitionedTable
 from casetide.workspace import materialise, output_dir, store
 
 _NUMBERS = "date DATE, num_days BIGINT, count BIGINT, cumsum BIGINT"
 SERIES_SCHEMA = f"province STRING, {_NUMBERS}"
 MONTHLY_SERIES_SCHEMA = f"month STRING, {SERIES_SCHEMA}"
 WORLD_SERIES_SCHEMA = f"report STRING, country STRING, {_NUMBERS}"
-REGISTER_SCHEMA = (
-    "case_id BIGINT, province STRING, health_region STRING, age STRING, sex STRING, date_report STRING, "
-    "received_at TIMESTAMP_NTZ, first_received_at TIMESTAMP_NTZ"
-)
-TOTALS_SCHEMA = (
-    "province STRING, date DATE, row_id BIGINT, cumsum BIGINT, received_at TIMESTAMP_NTZ, count BIGINT"
-)
 
 # Which of a case's reports counts: the last received, and among those the greatest by these texts.
 CASE_PRECEDENCE = ["received_at", "date_report", "province", "health_region", "age", "sex"]
 VERSION_PRECEDENCE = ["date_report", "province", "age"]
 
 
-def merge_counts(series: VersionedTable, batch: int, counts: DataFrame) -> bool:
+def series_table(spark: SparkSession, path: str) -> KeyedTable:
+    """A stored daily series. A late report changes all later totals, so a province changes as a whole."""
+    return KeyedTable(spark, path, SERIES_SCHEMA, ["province"])
+
+
+def register_table(spark: SparkSession, path: str) -> KeyedTable:
+    schema = (
+        "case_id BIGINT, province STRING, health_region STRING, age STRING, sex STRING, date_report STRING, "
+        "received_at TIMESTAMP_NTZ, first_received_at TIMESTAMP_NTZ"
+    )
+    return KeyedTable(spark, path, schema, ["case_id"])
+
+
+def totals_table(spark: SparkSession, path: str) -> KeyedTable:
+    schema = "province STRING, date DATE, row_id BIGINT, cumsum BIGINT, received_at TIMESTAMP_NTZ, count BIGINT"
+    return KeyedTable(spark, path, schema, ["province"])
+
+
+def merge_counts(series: KeyedTable, batch: int, counts: DataFrame) -> bool:
     """Add daily counts, of any dates, to a stored series, and redo their provinces' totals."""
 
     def merge(stored: DataFrame, new: DataFrame) -> DataFrame:
@@ -48,10 +59,10 @@ def merge_counts(series: VersionedTable, batch: int, counts: DataFrame) -> bool:
         summed = both.groupBy("province", "date").agg(F.sum("count").alias("count"))
         return series_from_counts(summed, ["province"])
 
-    return series.upsert(batch, counts, ["province"], merge)
+    return series.upsert(batch, counts, merge)
 
 
-def merge_case_reports(register: VersionedTable, batch: int, reports: DataFrame) -> bool:
+def merge_case_reports(register: KeyedTable, batch: int, reports: DataFrame) -> bool:
     """Insert new cases and update known ones. Reports may come in any order and any number of times."""
 
     def merge(stored: DataFrame, new: DataFrame) -> DataFrame:
@@ -61,10 +72,10 @@ def merge_case_reports(register: VersionedTable, batch: int, reports: DataFrame)
         cases = stored.unionByName(new).groupBy("case_id").agg(newest, first)
         return cases.select("case_id", "newest.*", "first_received_at")
 
-    return register.upsert(batch, reports.select("case_id", *CASE_PRECEDENCE), ["case_id"], merge)
+    return register.upsert(batch, reports.select("case_id", *CASE_PRECEDENCE), merge)
 
 
-def merge_total_reports(totals: VersionedTable, batch: int, reports: DataFrame) -> bool:
+def merge_total_reports(totals: KeyedTable, batch: int, reports: DataFrame) -> bool:
     """Apply revisions and withdrawals of totals, and repair the daily changes around them.
 
     A withdrawn figure stays as a row without ``cumsum``, so that no older report can revive it.
@@ -77,7 +88,7 @@ def merge_total_reports(totals: VersionedTable, batch: int, reports: DataFrame)
         change = F.col("cumsum") - F.last("cumsum", ignorenulls=True).over(earlier)
         return winners.withColumn("count", F.zeroifnull(change))
 
-    return totals.upsert(batch, reports.select(*day, *precedence, "cumsum"), ["province"], merge)
+    return totals.upsert(batch, reports.select(*day, *precedence, "cumsum"), merge)
 
 
 def extend_world_series(table: BatchLog, wide: DataFrame) -> list[dt.date]:
@@ -152,7 +163,7 @@ def merge_series_increment(
 ) -> DataFrame:
     """Store the case series as known before ``since``, merge the rest in, and say what each row underwent."""
     inputs = Inputs(spark, data_dir)
-    table = VersionedTable(spark, f"{output_dir(spark, out_dir, 'increment')}/case_series", SERIES_SCHEMA)
+    table = series_table(spark, f"{output_dir(spark, out_dir, 'increment')}/case_series")
     reports = inputs.table("case_reports")
     is_new = F.col("received_at") >= F.lit(since).cast("timestamp_ntz")
     for batch, rows in enumerate([reports.where(~is_new), reports.where(is_new)]):
@@ -168,7 +179,7 @@ def upsert_case_register(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
     """Build the register of each case's newest version batch by batch, the first delivered twice."""
-    register = VersionedTable(spark, f"{output_dir(spark, out_dir, 'register')}/cases", REGISTER_SCHEMA)
+    register = register_table(spark, f"{output_dir(spark, out_dir, 'register')}/cases")
     reports = Inputs(spark, data_dir).table("case_reports")
     deliveries = list(enumerate(arrival_batches(reports, "received_at", batches)))
     for batch, arrived in [*deliveries, deliveries[0]]:
@@ -181,7 +192,7 @@ def upsert_recovered_totals(
 ) -> DataFrame:
     """Maintain one recovery total per province and day batch by batch, the first delivered twice."""
     inputs = Inputs(spark, data_dir)
-    totals = VersionedTable(spark, f"{output_dir(spark, out_dir, 'totals')}/recovered", TOTALS_SCHEMA)
+    totals = totals_table(spark, f"{output_dir(spark, out_dir, 'totals')}/recovered")
     reports = inputs.recovery_reports()
     deliveries = list(enumerate(arrival_batches(inputs.table("recovered_totals"), "received_at", batches)))
     for batch, arrived in [*deliveries, deliveries[0]]:

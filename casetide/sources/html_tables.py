@@ -36,7 +36,8 @@ def with_table(pages: DataFrame, attribute: Column, value: Column) -> DataFrame:
     """Replace ``html`` by ``table``: the body rows of the page's first table with that attribute value.
 
     Each row is an array of cell texts, with spans repeated and padded to the table's width. Pages
-    without such rows are left out, those without any table before they reach Python.
+    without such rows are left out, those without any table before they reach Python. The pages are
+    first dealt evenly over the tasks, which costs little beside parsing them.
     """
     return _extract(spread(pages, "page_id"), attribute, value)
 

@@ -10,14 +10,14 @@ from casetide.functions import age_band, as_instant, days_between, parse_dmy
 from casetide.operators.names import Aliases, apply_aliases
 from casetide.operators.population import with_rates
 from casetide.operators.records import count_by_day, unusable, usable
-from casetide.plans.incremental import SERIES_SCHEMA, merge_counts
+from casetide.plans.incremental import merge_counts, series_table
 from casetide.plans.inputs import Inputs
-from casetide.sources.stored_tables import BatchLog, VersionedTable
+from casetide.sources.stored_tables import BatchLog, KeyedTable
 from casetide.streaming.running import replay, replay_into_table, thin_copies
 from casetide.workspace import concurrently, output_dir
 
-AGE_COUNTS_SCHEMA = "province STRING, date DATE, age STRING, count BIGINT, late BIGINT"
-WINDOWS_SCHEMA = "province STRING, window_start DATE, reports BIGINT"
+AGE_CELL = ["province", "date", "age"]
+WINDOW = ["province", "window_start"]
 
 # Two rows that agree in these columns are the same report.
 REPORT_IDENTITY = ["case_id", "province", "health_region", "age", "sex", "date_report"]
@@ -28,7 +28,15 @@ DISORDER = "1 day"
 _SECONDS_PER_DAY = 86_400
 
 
-def keep_series(reports: DataFrame, aliases: Aliases, series: VersionedTable, aside: BatchLog) -> DataStreamWriter:
+def age_counts_table(spark: SparkSession, path: str) -> KeyedTable:
+    return KeyedTable(spark, path, "province STRING, date DATE, age STRING, count BIGINT, late BIGINT", AGE_CELL)
+
+
+def windows_table(spark: SparkSession, path: str) -> KeyedTable:
+    return KeyedTable(spark, path, "province STRING, window_start DATE, reports BIGINT", WINDOW)
+
+
+def keep_series(reports: DataFrame, aliases: Aliases, series: KeyedTable, aside: BatchLog) -> DataStreamWriter:
     """Merge each batch of reports into the stored series. No report is too late to revise its day."""
 
     def apply(batch: DataFrame, number: int) -> None:
@@ -42,34 +50,33 @@ def keep_series(reports: DataFrame, aliases: Aliases, series: VersionedTable, as
 
 
 def keep_age_counts(
-    reports: DataFrame, counts: VersionedTable, late_rows: BatchLog, open_days: int = 7
+    reports: DataFrame, counts: KeyedTable, late_rows: BatchLog, open_days: int = 7
 ) -> DataStreamWriter:
     """Count reports per province, day and band; those received over ``open_days`` later are diverted.
 
     Lateness is judged by each row's own arrival time, not by a watermark, so the outcome is the same
     in any order of delivery.
     """
-    cell = ["province", "date", "age"]
 
     def is_late(date: Column) -> Column:
         return days_between(date, "received_at") > open_days
 
     def add_up(stored: DataFrame, new: DataFrame) -> DataFrame:
         sums = [F.sum(name).alias(name) for name in ("count", "late")]
-        return stored.unionByName(new).groupBy(*cell).agg(*sums)
+        return stored.unionByName(new).groupBy(*AGE_CELL).agg(*sums)
 
     def apply(batch: DataFrame, number: int) -> None:
         late = is_late(F.col("date"))
         new = (
             usable(batch)
             .withColumn("age", age_band("age"))
-            .groupBy(*cell)
+            .groupBy(*AGE_CELL)
             .agg(F.count_if(~late).alias("count"), F.count_if(late).alias("late"))
         )
         diverted = batch.where(F.col("province").isNotNull() & is_late(parse_dmy("date_report")))
         concurrently(
             batch.sparkSession,
-            lambda: counts.upsert(number, new, cell, add_up),
+            lambda: counts.upsert(number, new, add_up),
             lambda: late_rows.append(number, diverted),
         )
 
@@ -82,7 +89,7 @@ def distinct_reports(reports: DataFrame) -> DataFrame:
 
 
 def keep_sliding_counts(
-    reports: DataFrame, aliases: Aliases, windows: VersionedTable, days: int = 7, disorder: str = DISORDER
+    reports: DataFrame, aliases: Aliases, windows: KeyedTable, days: int = 7, disorder: str = DISORDER
 ) -> DataStreamWriter:
     """Count each province's arrivals in windows of ``days`` days that start at every midnight.
 
@@ -97,13 +104,12 @@ def keep_sliding_counts(
         .agg(F.count("*").alias("reports"))
         .select("province", first_day.alias("window_start"), "reports")
     )
-    window = ["province", "window_start"]
 
     def highest(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return stored.unionByName(new).groupBy(*window).agg(F.max("reports").alias("reports"))
+        return stored.unionByName(new).groupBy(*WINDOW).agg(F.max("reports").alias("reports"))
 
     def apply(changed: DataFrame, number: int) -> None:
-        if not windows.upsert(number, changed, window, highest):
+        if not windows.upsert(number, changed, highest):
             # The rows were stored before a stop, but the query's state still has to see them.
             changed.write.format("noop").mode("append").save()
 
@@ -161,7 +167,7 @@ def stream_province_series(
     """Keep the provinces' case series current while the case list streams in."""
     inputs, out_dir = Inputs(spark, data_dir), output_dir(spark, out_dir, "live_series")
     reports = inputs.table("case_reports")
-    series = VersionedTable(spark, f"{out_dir}/case_series", SERIES_SCHEMA)
+    series = series_table(spark, f"{out_dir}/case_series")
     aside = BatchLog(spark, f"{out_dir}/set_aside", unusable(reports).schema)
     query = partial(keep_series, aliases=inputs.aliases(), series=series, aside=aside)
     replay({"cases": reports}, query, out_dir, batches)
@@ -174,7 +180,7 @@ def stream_age_counts(
     """Count streaming cases per province, day and age band, diverting those over a week late."""
     out_dir = output_dir(spark, out_dir, "live_ages")
     reports = Inputs(spark, data_dir).table("case_reports")
-    counts = VersionedTable(spark, f"{out_dir}/age_counts", AGE_COUNTS_SCHEMA)
+    counts = age_counts_table(spark, f"{out_dir}/age_counts")
     late_rows = BatchLog(spark, f"{out_dir}/late_reports", reports.schema)
     replay({"cases": reports}, partial(keep_age_counts, counts=counts, late_rows=late_rows), out_dir, batches)
     return counts.read()
@@ -194,7 +200,7 @@ def stream_sliding_incidence(
     """Monitor the reports arriving from each province over sliding weeks, per million residents."""
     inputs, out_dir = Inputs(spark, data_dir), output_dir(spark, out_dir, "live_incidence")
     reports = inputs.table("case_reports").select("province", "received_at")
-    windows = VersionedTable(spark, f"{out_dir}/windows", WINDOWS_SCHEMA)
+    windows = windows_table(spark, f"{out_dir}/windows")
     query = partial(keep_sliding_counts, aliases=inputs.aliases(), windows=windows)
     replay({"cases": reports}, query, out_dir, batches)
     return with_rates(windows.read(), inputs.census(), "province", ["reports"])

@@ -20,17 +20,21 @@ from casetide.plans.inputs import Inputs
 from casetide.presets import CUMULATIVE_COLUMN
 from casetide.sources import downloads
 from casetide.sources.downloads import RECENCY, SOURCE
-from casetide.sources.stored_tables import BatchLog, VersionedTable
+from casetide.sources.stored_tables import BatchLog, KeyedTable, VersionedTable
 from casetide.streaming.running import replay
 from casetide.workspace import concurrently, output_dir
 
 LAST_TOTALS_SCHEMA = "province STRING, date DATE, received_at TIMESTAMP_NTZ, row_id BIGINT, cumsum BIGINT"
 CHANGES_SCHEMA = "row_id BIGINT, province STRING, date DATE, status STRING, cumsum BIGINT, count BIGINT"
 SILENCES_SCHEMA = "province STRING, silent_from TIMESTAMP_NTZ, resumed_at TIMESTAMP_NTZ, alert BOOLEAN"
-COUNTRY_TOTALS_SCHEMA = (
-    "feed_id BIGINT, report STRING, fetched_at TIMESTAMP_NTZ, file_id BIGINT, as_of DATE, "
-    "totals ARRAY<STRUCT<country: STRING, cumsum: BIGINT>>"
-)
+
+
+def country_totals_table(spark: SparkSession, path: str) -> KeyedTable:
+    schema = (
+        "feed_id BIGINT, report STRING, fetched_at TIMESTAMP_NTZ, file_id BIGINT, as_of DATE, "
+        "totals ARRAY<STRUCT<country: STRING, cumsum: BIGINT>>"
+    )
+    return KeyedTable(spark, path, schema, SOURCE)
 
 
 def log_changes(
@@ -111,7 +115,7 @@ def watch_silences(
 
 
 def keep_country_totals(
-    files: DataFrame, aliases: Aliases, totals: VersionedTable, failures: BatchLog
+    files: DataFrame, aliases: Aliases, totals: KeyedTable, failures: BatchLog
 ) -> DataStreamWriter:
     """Keep the latest country totals of each feed and report's newest good file, in any arrival order.
 
@@ -124,7 +128,7 @@ def keep_country_totals(
     def apply(batch: DataFrame, number: int) -> None:
         concurrently(
             batch.sparkSession,
-            lambda: totals.upsert(number, _latest_totals(downloads.newest_good(batch), aliases), SOURCE, newest),
+            lambda: totals.upsert(number, _latest_totals(downloads.newest_good(batch), aliases), newest),
             lambda: failures.append(number, batch.where(~downloads.is_good())),
         )
 
@@ -161,7 +165,7 @@ def stream_world_downloads(
     """Keep every feed's latest country totals current, ignoring failed and outdated downloads."""
     inputs, out_dir = Inputs(spark, data_dir), output_dir(spark, out_dir, "live_world")
     files = inputs.table("report_files")
-    totals = VersionedTable(spark, f"{out_dir}/country_totals", COUNTRY_TOTALS_SCHEMA)
+    totals = country_totals_table(spark, f"{out_dir}/country_totals")
     failures = BatchLog(spark, f"{out_dir}/failed_downloads", files.schema)
     query = partial(keep_country_totals, aliases=inputs.aliases("country"), totals=totals, failures=failures)
     replay({"downloads": files}, query, out_dir, batches, arrival="fetched_at")

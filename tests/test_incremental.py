@@ -28,24 +28,35 @@ def overlapping_batches(rows):
 
 
 def test_the_register_ignores_order_and_redelivery_under_new_batch_numbers(spark, awkward_dir, out_dir):
-    register = VersionedTable(spark, out_dir, incremental.REGISTER_SCHEMA)
+    register = incremental.register_table(spark, out_dir)
     for batch, rows in overlapping_batches(Inputs(spark, awkward_dir).table("case_reports")):
         incremental.merge_case_reports(register, batch, rows)
     assert_matches_sql(register.read(), connect(awkward_dir), incremental_sql.UPSERT_CASE_REGISTER)
 
 
 def test_redelivered_totals_revive_no_withdrawn_figure(spark, awkward_dir, out_dir):
-    table = VersionedTable(spark, out_dir, incremental.TOTALS_SCHEMA)
+    table = incremental.totals_table(spark, out_dir)
     for batch, rows in overlapping_batches(Inputs(spark, awkward_dir).recovery_reports()):
         incremental.merge_total_reports(table, batch, rows)
     standing = table.read().where("cumsum IS NOT NULL").drop("received_at")
     assert_matches_sql(standing, connect(awkward_dir), incremental_sql.UPSERT_RECOVERED_TOTALS)
 
 
-@pytest.mark.parametrize("job", [incremental.upsert_recovered_totals, cases.stream_sliding_incidence])
-def test_large_tables_merge_only_the_touched_keys_with_the_same_result(spark, small_dir, monkeypatch, job):
-    monkeypatch.setattr("casetide.sources.stored_tables.WHOLE_MERGE_BYTES", 0)
-    assert_matches_sql(job(spark, small_dir), connect(small_dir), sql_of(job))
+@pytest.mark.parametrize(
+    "job",
+    [
+        incremental.merge_series_increment,
+        incremental.upsert_case_register,
+        incremental.upsert_recovered_totals,
+        cases.stream_age_counts,
+        cases.stream_sliding_incidence,
+        totals.stream_world_downloads,
+    ],
+)
+def test_tables_large_enough_for_overlays_end_up_the_same(spark, small_dir, out_dir, monkeypatch, job):
+    monkeypatch.setattr("casetide.sources.stored_tables.SMALL_TABLE_BYTES", 0)
+    assert_matches_sql(job(spark, small_dir, out_dir), connect(small_dir), sql_of(job))
+    assert any("overlays" in file.parts for file in data_files(out_dir))
 
 
 def test_an_increment_applied_again_writes_nothing(spark, tables, out_dir):
@@ -131,7 +142,7 @@ def test_outdated_downloads_are_ignored_even_if_the_newest_has_no_rows(spark, ta
         download(5, None, fetched="2024-01-02"),
     ]
     files = Inputs(spark, tables(report_files=files)).table("report_files")
-    table = VersionedTable(spark, f"{out_dir}/totals", totals.COUNTRY_TOTALS_SCHEMA)
+    table = totals.country_totals_table(spark, f"{out_dir}/totals")
     failures = BatchLog(spark, f"{out_dir}/failures", "file_id BIGINT")
     newest_first = F.make_timestamp_ntz(*map(F.lit, (2024, 2, 9 - F.day("fetched_at"), 0, 0, 0)))
     query = partial(totals.keep_country_totals, aliases=None, totals=table, failures=failures)

@@ -1,6 +1,7 @@
 import csv
 import json
 import random
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -9,10 +10,10 @@ from pyspark.sql import functions as F
 
 from casetide.operators.wide import unpivot
 from casetide.sources import workbooks
-from casetide.sources.csv_files import read_csv, read_wide_reports
+from casetide.sources.csv_files import read_csv, read_wide_reports, write_csv
 from casetide.sources.html_tables import body_rows
 from casetide.sources.json_files import read_json, with_file_position, write_json
-from casetide.sources.stored_tables import BatchLog, PartitionedTable, VersionedTable
+from casetide.sources.stored_tables import BatchLog, KeyedTable, PartitionedTable, VersionedTable
 from casetide.sources.tables import read_table
 from tests.comparison import assert_same_rows
 from tests.table_builder import day
@@ -60,6 +61,15 @@ def test_csv_with_blank_header_names_and_null_tokens(spark, tmp_path):
     assert_same_rows(rows, [("A", "938*", None, None, "x, y"), (" B ", None, None, None, None)])
 
 
+def test_csv_keeps_any_text(spark, out_dir):
+    chance, characters = random.Random(0), ['"', '"', ",", "\\", " ", "\t", "\n", "\r", "\0", "#", "N", "A", "\u2028"]
+    rows = [(n, *("".join(chance.choices(characters, k=chance.randrange(7))) for _ in "ab")) for n in range(20_000)]
+    schema = "n INT, a STRING, b STRING"
+    write_csv(spark.createDataFrame(rows, schema).coalesce(1), out_dir)
+    expected = [[None if value in ("", "NA") else value for value in row] for row in rows]
+    assert_same_rows(read_csv(spark, out_dir, schema), expected)
+
+
 def test_each_wide_report_keeps_its_own_dates_and_broken_ones_are_skipped(spark, tmp_path, caplog):
     (tmp_path / "a.csv").write_text("Province/State,Country/Region,Lat,Long,1/1/24,1/2/24\n,X,0,0,1,NA\n")
     (tmp_path / "b.csv").write_text("Province/State,Country/Region,Lat,Long,Remarks,1/3/24\n,X,0,0,late,7\n")
@@ -119,6 +129,26 @@ def test_a_versioned_table_survives_a_stop_and_skips_repeated_batches(spark, out
         table.update(0, lambda rows: rows)
 
 
+def test_a_large_keyed_table_writes_only_changed_keys_until_a_new_snapshot_pays(spark, out_dir, monkeypatch):
+    monkeypatch.setattr("casetide.sources.stored_tables.SMALL_TABLE_BYTES", 0)
+    table = KeyedTable(spark, out_dir, "n BIGINT, id BIGINT", ["id"])
+    batches = [range(20_000), range(5), range(-2, 2), range(10_000, 25_000), range(3), range(1)]
+
+    def add(batch):
+        rows = spark.range(batches[batch].start, batches[batch].stop).withColumn("n", F.lit(1))
+        return table.upsert(batch, rows, lambda old, new: old.unionByName(new).groupBy("id").agg(F.sum("n").alias("n")))
+
+    def written(kind):
+        return {int(path.name[1:]): spark.read.parquet(str(path)).count() for path in Path(out_dir, kind).glob("v*")}
+
+    assert all(add(batch) for batch in range(6)) and not add(2) and not add(4)
+    assert written("snapshots") == {0: 20_000, 4: 25_002}
+    assert written("overlays") == {1: 5, 2: 7, 3: 15_007, 5: 1}
+    for before in (3, 5, 6):
+        counts = Counter(key for batch in batches[:before] for key in batch)
+        assert_same_rows(table.read(before), [(n, key) for key, n in counts.items()])
+
+
 def test_a_partitioned_table_shows_only_finished_partitions_and_never_rewrites_them(spark, out_dir):
     table = PartitionedTable(spark, out_dir, "part STRING, id BIGINT", "part")
     rows = spark.createDataFrame([("a", 1), ("b", 2)], ["part", "id"])
