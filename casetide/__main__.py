@@ -24,6 +24,7 @@ _FROM_TEXT = {
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the command in ``arguments``, or else the one on the process's command line."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     options.command(options)

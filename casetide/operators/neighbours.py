@@ -33,15 +33,16 @@ def nearest_neighbours(points: DataFrame, k: int, reach: float = 1.0, block_size
     drawn = points.orderBy(F.xxhash64("id"), "id").limit(min(math.isqrt(points.count()), MAX_CELLS))
     pivots = np.unique([row.vector for row in drawn.collect()], axis=0)
 
-    placed = with_computed(points, partial(_home_cells, pivots), "cell INT", "vector")
-    members = materialise(_blocks(materialise(placed), block_size))
-    at_home = materialise(_search(members.withColumn("seekers", F.col("points")), k))
+    placed = materialise(with_computed(points, partial(_home_cells, pivots), "cell INT", "vector"))
+    at_home = materialise(_search(_blocks(placed, block_size).withColumn("seekers", F.col("points")), k))
 
     radius = F.when(F.count("neighbour") == k, F.max("distance") * reach).otherwise(math.inf)
     seekers = points.join(at_home, "id", "left").groupBy("id", "vector").agg(F.array(radius).alias("radius"))
     visits = with_computed(seekers, partial(_cells_in_reach, pivots), "cells ARRAY<INT>", "vector", "radius")
     visitors = _blocks(materialise(visits.select("id", "vector", F.explode("cells").alias("cell"))), block_size)
-    meetings = visitors.select("cell", F.col("points").alias("seekers")).join(members, "cell")
+    # Of any number of identical points, k + 1 give every visitor as many neighbours as it can take.
+    hosts = _blocks(top_rows(placed, ["vector"], ["id"], k + 1, "copy_no"), block_size)
+    meetings = visitors.select("cell", F.col("points").alias("seekers")).join(hosts, "cell")
 
     found = at_home.unionByName(_search(spread(meetings), k))
     distinct = found.groupBy("id", "neighbour").agg(F.min("distance").alias("distance"))

@@ -16,10 +16,11 @@ RowFilter = Callable[[DataFrame], DataFrame]
 
 
 def by_date(keys: Sequence[str], date: str = "date") -> WindowSpec:
+    """An entity's rows in date order."""
     return Window.partitionBy(*keys).orderBy(date)
 
 
-def to_date(keys: Sequence[str], date: str = "date") -> WindowSpec:
+def through_date(keys: Sequence[str], date: str = "date") -> WindowSpec:
     """An entity's rows up to and including the current one."""
     return by_date(keys, date).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
@@ -27,7 +28,8 @@ def to_date(keys: Sequence[str], date: str = "date") -> WindowSpec:
 def with_running_total(
     series: DataFrame, keys: Sequence[str], count: str = "count", total: str = "cumsum", date: str = "date"
 ) -> DataFrame:
-    return series.withColumn(total, F.sum(count).over(to_date(keys, date)))
+    """Add the sum of an entity's counts through each day."""
+    return series.withColumn(total, F.sum(count).over(through_date(keys, date)))
 
 
 def with_daily_change(
@@ -38,7 +40,8 @@ def with_daily_change(
 
 
 def with_days_since_first(series: DataFrame, keys: Sequence[str], date: str = "date") -> DataFrame:
-    return series.withColumn("num_days", days_between(F.min(date).over(to_date(keys, date)), date))
+    """Add ``num_days``: the calendar days since the entity's earliest row, from 0."""
+    return series.withColumn("num_days", days_between(F.min(date).over(through_date(keys, date)), date))
 
 
 def keep_changed(series: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from casetide.functions import days_between, week_start
 from casetide.operators.groups import overall
 from casetide.operators.records import count_by_day
-from casetide.operators.series import by_date, to_date
+from casetide.operators.series import by_date, through_date
 from casetide.plans.inputs import Inputs
 from casetide.presets import NOT_REPORTED
 from casetide.workspace import output_dir, store
@@ -72,7 +72,7 @@ def outbreak_episodes(spark: SparkSession, data_dir: str, quiet_days: int = 14)
     return (
         count_by_day(reports, inputs.aliases(), scope=["health_region"])
         .withColumn("after_quiet", after_quiet)
-        .withColumn("episode_no", F.count_if("after_quiet").over(to_date(region)) + 1)
+        .withColumn("episode_no", F.count_if("after_quiet").over(through_date(region)) + 1)
         .groupBy(*region, "episode_no")
         .agg(
             F.min("date").alias("start_date"),

@@ -39,6 +39,7 @@ def series_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def register_table(spark: SparkSession, path: str) -> KeyedTable:
+    """A stored register with one row per case."""
     schema = (
         "case_id BIGINT, province STRING, health_region STRING, age STRING, sex STRING, date_report STRING, "
         "received_at TIMESTAMP_NTZ, first_received_at TIMESTAMP_NTZ"
@@ -47,6 +48,7 @@ def register_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def totals_table(spark: SparkSession, path: str) -> KeyedTable:
+    """Stored totals per province and day. A revision moves the next change too, so the key is the province."""
     schema = "province STRING, date DATE, row_id BIGINT, cumsum BIGINT, received_at TIMESTAMP_NTZ, count BIGINT"
     return KeyedTable(spark, path, schema, ["province"])
 
@@ -117,6 +119,7 @@ def extend_world_series(table: BatchLog, wide: DataFrame) -> list[dt.date]:
 
 
 def months_of(series: DataFrame) -> list[str]:
+    """The months that have rows, oldest first."""
     return sorted(row.month for row in series.select("month").distinct().collect())
 
 

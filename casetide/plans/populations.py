@@ -44,10 +44,12 @@ def listed_countries(pages: DataFrame) -> DataFrame:
 
 
 def countries_from(pages: DataFrame, extras: DataFrame) -> DataFrame:
+    """The listed countries and the ``extras``, less the territories carved out of each."""
     return carve_out(add_supplements(listed_countries(pages), extras), extras, "country")
 
 
 def provinces_from(pages: DataFrame) -> DataFrame:
+    """The provinces on the newest usable fetch of each address."""
     return listed_figures(newest_pages(pages, "province", per="url"), PROVINCE_COLUMNS, "url")
 
 

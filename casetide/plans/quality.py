@@ -20,7 +20,7 @@ from casetide.operators.groups import look_up, top_rows
 from casetide.operators.names import apply_aliases
 from casetide.operators.ordered import Timeline, in_order
 from casetide.operators.records import last_report_of_day, with_date_text
-from casetide.operators.series import by_date, to_date, with_daily_change
+from casetide.operators.series import by_date, through_date, with_daily_change
 from casetide.plans.inputs import Inputs
 from casetide.presets import NOT_REPORTED
 from casetide.sources.tables import read_table
@@ -125,7 +125,7 @@ def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     entity = ["dataset", "province"]
     days = union_tagged(rows, "dataset").groupBy(*entity, "date").agg(F.bool_or("figure").alias("reported"))
-    reported = days.withColumn("nth", F.count("*").over(to_date(entity))).where("reported")
+    reported = days.withColumn("nth", F.count("*").over(through_date(entity))).where("reported")
     last_date, last_nth = (F.lag(name).over(by_date(entity)) for name in ("date", "nth"))
     gaps = reported.select(
         *entity,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from casetide.functions import days_between
 from casetide.operators.ordered import MIN, SUM, Timeline, in_order
 from casetide.operators.population import with_rates
-from casetide.operators.series import by_date, series_from_counts, to_date
+from casetide.operators.series import by_date, series_from_counts, through_date
 from casetide.operators.wide import daily_totals, date_at, date_columns, packed, sum_rows
 from casetide.plans.inputs import Inputs
 from casetide.plans.populations import country_population
@@ -73,7 +73,7 @@ def aligned_world_curves(
     threshold = F.create_map(*(F.lit(item) for pair in thresholds.items() for item in pair))[F.col("report")]
     reached = F.when(F.col("cumsum") >= threshold, F.struct("date", "cumsum"))
     aligned = (
-        totals.withColumn("origin", F.first(reached, ignorenulls=True).over(to_date(COUNTRY)))
+        totals.withColumn("origin", F.first(reached, ignorenulls=True).over(through_date(COUNTRY)))
         .where(F.col("origin").isNotNull())
         .select(
             *COUNTRY,

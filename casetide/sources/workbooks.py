@@ -29,6 +29,7 @@ def headers(grid: DataFrame, header_row: int = HEADER_ROW) -> DataFrame:
 
 
 def data_rows(grid: DataFrame, header_row: int = HEADER_ROW) -> DataFrame:
+    """The rows below the header."""
     return grid.where(F.col("row_no") > header_row)
 
 

@@ -29,10 +29,12 @@ _SECONDS_PER_DAY = 86_400
 
 
 def age_counts_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The table that :func:`keep_age_counts` maintains."""
     return KeyedTable(spark, path, "province STRING, date DATE, age STRING, count BIGINT, late BIGINT", AGE_CELL)
 
 
 def windows_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The table that :func:`keep_sliding_counts` maintains."""
     return KeyedTable(spark, path, "province STRING, window_start DATE, reports BIGINT", WINDOW)
 
 

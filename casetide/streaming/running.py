@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from casetide.operators.batches import arrival_batches
 from casetide.operators.groups import SHUFFLE_PARTITIONS, shuffle_partitions
+from casetide.sources.folders import Folder
 from casetide.sources.stored_tables import BatchLog
 from casetide.workspace import concurrently
 
@@ -57,10 +58,15 @@ def replay(
     spark = first.sparkSession
     inboxes = {name: BatchLog(spark, f"{out_dir}/inbox/{name}", rows.schema) for name, rows in tables.items()}
     writer = query(*(inbox.stream() for inbox in inboxes.values())).trigger(availableNow=True)
+    consumed = Folder(spark, f"{out_dir}/inbox/_consumed")
     for batch, arrived in enumerate(arrival_batches(first, arrival, batches)):
+        # After a stop the query must not run before the interrupted delivery has been made again.
+        if consumed.holds(str(batch)):
+            continue
         deliveries = [partial(inboxes[name].append, batch, rows.where(arrived)) for name, rows in tables.items()]
         concurrently(spark, *deliveries)
         start(spark, writer, out_dir).awaitTermination()
+        consumed.touch(str(batch))
 
 
 def replay_into_table(

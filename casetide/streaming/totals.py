@@ -30,6 +30,7 @@ SILENCES_SCHEMA = "province STRING, silent_from TIMESTAMP_NTZ, resumed_at TIMEST
 
 
 def country_totals_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The table that :func:`keep_country_totals` maintains, with one row per feed and report."""
     schema = (
         "feed_id BIGINT, report STRING, fetched_at TIMESTAMP_NTZ, file_id BIGINT, as_of DATE, "
         "totals ARRAY<STRUCT<country: STRING, cumsum: BIGINT>>"

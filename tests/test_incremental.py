@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from casetide.catalog import sql_of
 from casetide.plans import incremental, incremental_sql
 from casetide.plans.inputs import Inputs
+from casetide.sources.folders import Folder
 from casetide.sources.stored_tables import BatchLog, PartitionedTable, VersionedTable
 from casetide.streaming import cases, totals
 from casetide.streaming.running import STREAM_SETTINGS, replay
@@ -116,6 +117,20 @@ def test_a_stream_that_dies_between_storing_a_batch_and_saving_progress(spark, s
     assert all(spark.conf.get(name, None) is None for name in STREAM_SETTINGS)
 
 
+def test_a_replay_that_dies_while_delivering_doubles_nothing(spark, small_dir, out_dir, monkeypatch):
+    touch, job = Folder.touch, cases.stream_age_counts
+
+    def die_before_second_marker(folder, name):
+        if name == "1":
+            raise OSError("power cut")
+        touch(folder, name)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(Folder, "touch", die_before_second_marker)
+        job(spark, small_dir, out_dir)
+    assert_matches_sql(job(spark, small_dir, out_dir), connect(small_dir), sql_of(job))
+
+
 def test_late_reports_go_unchanged_to_a_side_table(spark, tables, out_dir):
     reports = [case(1, received="2024-01-08T23:59"), case(2, received="2024-01-09", additional_info=" note ")]
     data_dir = tables(case_reports=reports)
