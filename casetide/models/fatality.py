@@ -34,7 +34,8 @@ def fatality_risk_model(
     outcomes = cases.where(~F.col("held_out")).groupBy(*PROFILE, F.col("died").cast("long").alias("died")).count()
     # One imagined survivor and one imagined death of unknown profile keep the fit defined on any data.
     prior = spark.range(2).select(*(F.lit(0) for _ in PROFILE), "id", F.lit(1))
-    training = outcomes.union(prior).repartition(1).sortWithinPartitions(*PROFILE, "died")
+    # A fixed order of these few rows makes the fit repeatable to the last digit.
+    training = outcomes.union(prior).repartition(1).sortWithinPartitions(*PROFILE, "died", "count")
 
     path = f"{output_dir(spark, out_dir, 'fatality')}/fatality_model"
     regression = LogisticRegression(labelCol="died", weightCol="count", regParam=1e-5, tol=1e-5)
