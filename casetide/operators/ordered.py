@@ -49,58 +49,54 @@ class Timeline:
 
     def with_previous(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Add ``value`` as it is on the row before; null on a key's first row."""
-        if not self.sliced:
-            return rows.withColumn(name, F.lag(value).over(self._window()))
-        rows = self.with_earlier(rows, name, MAX, self._placed(value))
-        return rows.withColumn(name, F.col(name)["_value"])
+        return self._with_neighbour(rows, name, value, offset=1)
 
     def with_next(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Add ``value`` as it is on the row after; null on a key's last row."""
-        if not self.sliced:
-            return rows.withColumn(name, F.lead(value).over(self._window()))
-        rows = self._fold(rows, name, MIN, self._placed(value), through=-1, direction=F.desc)
-        return rows.withColumn(name, F.col(name)["_value"])
+        return self._with_neighbour(rows, name, value, offset=-1)
 
     def with_running(self, rows: DataFrame, name: str, fold: Fold, value: Column) -> DataFrame:
         """Add the aggregate of ``value`` over this row and all before it."""
-        return self._fold(rows, name, fold, value, through=Window.currentRow)
+        return self._with_fold(rows, name, fold, value, through=Window.currentRow)
 
     def with_earlier(self, rows: DataFrame, name: str, fold: Fold, value: Column) -> DataFrame:
         """Add the aggregate of ``value`` over the rows before this one; null on a key's first row."""
-        return self._fold(rows, name, fold, value, through=-1)
+        return self._with_fold(rows, name, fold, value, through=-1)
 
     def with_position(self, rows: DataFrame, name: str) -> DataFrame:
         """Number each key's rows from 1."""
         return self.with_running(rows, name, SUM, F.lit(1))
 
-    def _placed(self, value: Column) -> Column:
-        return F.struct(*self.order, value.alias("_value"))
-
-    def _window(self, direction: Callable[[str], Column] = F.asc) -> WindowSpec:
+    def _window(self) -> WindowSpec:
         group = [*self.keys, _SLICE] if self.sliced else self.keys
-        return Window.partitionBy(*group).orderBy(*map(direction, self.order))
-
-    def _fold(
-        self,
-        rows: DataFrame,
-        name: str,
-        fold: Fold,
-        value: Column,
-        through: int,
-        direction: Callable[[str], Column] = F.asc,
-    ) -> DataFrame:
-        frame = self._window(direction).rowsBetween(Window.unboundedPreceding, through)
-        inside = fold.aggregate(value).over(frame)
+        return Window.partitionBy(*group).orderBy(*self.order)
+
+    def _with_neighbour(self, rows: DataFrame, name: str, value: Column, offset: int) -> DataFrame:
+        inside = F.lag(value, offset).over(self._window())
         if not self.sliced:
             return rows.withColumn(name, inside)
+        at_cut = F.lag(_SLICE, offset).over(self._window()).isNull()
+        nearest, direction = (MAX, F.asc) if offset > 0 else (MIN, F.desc)
+        rows = self._with_carried(rows, nearest, F.struct(*self.order, value.alias("_value")), direction)
+        return rows.withColumn(name, F.when(at_cut, F.col(_CARRIED)["_value"]).otherwise(inside)).drop(_CARRIED)
 
+    def _with_fold(self, rows: DataFrame, name: str, fold: Fold, value: Column, through: int) -> DataFrame:
+        inside = fold.aggregate(value).over(self._window().rowsBetween(Window.unboundedPreceding, through))
+        if not self.sliced:
+            return rows.withColumn(name, inside)
+        rows = self._with_carried(rows, fold, value, F.asc)
+        return rows.withColumn(name, fold.combine(F.col(_CARRIED), inside)).drop(_CARRIED)
+
+    def _with_carried(
+        self, rows: DataFrame, fold: Fold, value: Column, direction: Callable[[str], Column]
+    ) -> DataFrame:
+        """Add the aggregate of ``value`` over the key's slices that precede this one in ``direction``."""
         group = [*self.keys, _SLICE]
         slices = Window.partitionBy(*self.keys).orderBy(direction(_SLICE))
         before = fold.aggregate(F.col(_CARRIED)).over(slices.rowsBetween(Window.unboundedPreceding, -1))
         carried = rows.groupBy(*group).agg(fold.aggregate(value).alias(_CARRIED)).withColumn(_CARRIED, before)
         # One row per slice and hot key in it: a fixed multiple of the number of shuffle partitions.
-        rows = rows.join(F.broadcast(carried), group)
-        return rows.withColumn(name, fold.combine(F.col(_CARRIED), inside)).drop(_CARRIED)
+        return rows.join(F.broadcast(carried), group)
 
 
 def in_order(
