@@ -23,8 +23,6 @@ def components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFr
     links = materialise(links)
     tasks = max(ceil(links.count() / links_per_task), 1)
     trees = materialise(links.repartitionByRange(tasks, "a", "b").mapInArrow(_unite, "node BIGINT, root BIGINT"))
-    if tasks == 1:
-        return trees.withColumnRenamed("root", "component")
     lowest = materialise(trees.groupBy("node").agg(F.min("root").alias("lowest")))
     bridges = look_up(trees, lowest, ["node"]).select(F.col("root").alias("a"), F.col("lowest").alias("b"))
     return materialise(with_component(lowest, "lowest", bridges).select("node", "component"))
