@@ -2,7 +2,7 @@
 
 from collections import Counter
 from collections.abc import Mapping
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 from casetide.llm.html_tokens import Block, Element, Page
@@ -74,13 +74,14 @@ class Slots:
         """The text of the slot that holds the most variable prose, on this page and across the host."""
         template = nest(self._page.tokens, template)
         fixed = self._weigh([block for block in self._page.blocks if block.token in template])
-        headed = {self._slot_of[element] for element in self._page.elements if element.tag == "h1"}
+        prose = [block.element for block in self._page.blocks if block.element not in self._furniture]
+        below_headline = {self._slot_of[element] for above, element in pairwise(prose) if above.tag == "h1"}
 
         def merit(slot: Element) -> float:
             here = self.weights[slot]
             usual = template[slot.token].weight if slot.token in template else here
             here, usual = (max(weight - (1 - _FIXED_TEXT_WORTH) * fixed[slot], 0) for weight in (here, usual))
-            marks = (slot.article is not None) + (slot.tag == "main") + (slot in headed)
+            marks = (slot.article is not None) + (slot.tag == "main") + (slot in below_headline)
             return (here + _NEGLIGIBLE_CHARS) * (usual + _NEGLIGIBLE_CHARS) * _MARKED_SLOT_FACTOR**marks
 
         main = max((slot for slot in self._slot_of.values() if slot not in self._furniture), key=merit)
