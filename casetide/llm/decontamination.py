@@ -54,11 +54,13 @@ class Search:
 class Evidence:
     """What makes a candidate a leak. Case, punctuation and white space never matter.
 
-    Either ``min_overlap`` of the item's terms occur in order, or ``min_overlap_with_answer`` of them
-    and its answer. A reworded item must share ``min_reworded_terms``, and an item with fewer than
-    ``min_item_terms`` identifies nothing. An item without an answer has its ``closing_terms`` as one.
+    The item is quoted, whole or for ``min_quoted_terms`` in a row. Or it is reworded: at least
+    ``min_reworded_terms`` of its terms occur in order, and they make ``min_overlap`` of it, or
+    ``min_overlap_with_answer`` if its answer is there too. An item without an answer has its
+    ``closing_terms`` as one, and an item with fewer than ``min_item_terms`` identifies nothing.
     """
 
+    min_quoted_terms: int = 13
     min_overlap: float = 0.6
     min_overlap_with_answer: float = 0.4
     min_reworded_terms: int = 9
@@ -90,8 +92,8 @@ def find_leaks(
     for number in range(n_blocks):
         block = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(n_blocks)) == number).toArrow()
         if block.num_rows:
-            index = _Index(block.sort_by([(name, "ascending") for name in items.columns]), corpus, idf, search, evidence)
-            found.append(_leaks_in(text, Shared(docs.sparkSession, index)))
+            block = block.sort_by([(name, "ascending") for name in items.columns])
+            found.append(_leaks_in(text, Shared(docs.sparkSession, _Index(block, corpus, idf, search, evidence))))
     leaks = F.sort_array(reduce(F.concat, found))
     return docs.withColumn("leaks", leaks).withColumn("contaminated", F.size("leaks") > 0)
 
@@ -159,14 +161,19 @@ class _Index:
         terms, evidence = self._terms[item], self._evidence
         if len(terms) < max(evidence.min_item_terms, 1):
             return None
-        quoted = terms.tobytes() in region.tobytes()
-        shared = len(terms) if quoted else common_subsequence(terms.tolist(), region.tolist())
+        own, nearby, width = terms.tolist(), region.tolist(), min(len(terms), evidence.min_quoted_terms)
+        shared = common_subsequence(own, nearby)
+        quoted = shared >= width and not _runs(own, width).isdisjoint(_runs(nearby, width))
         answer = self._answers[item] if len(self._answers[item]) else terms[-evidence.closing_terms :]
         answered = answer.tobytes() in region.tobytes()
         needed = len(terms) * (evidence.min_overlap_with_answer if answered else evidence.min_overlap)
         return (shared / len(terms), answered) if quoted or shared >= max(needed, evidence.min_reworded_terms) else None
 
 
+def _runs(terms: list[int], width: int) -> set[tuple[int, ...]]:
+    return {tuple(terms[start : start + width]) for start in range(len(terms) - width + 1)}
+
+
 def _surroundings(found: Spans, text: int, start: int, length: int) -> np.ndarray:
     """The terms where an item would lie, with room for the offset of passages, for insertions and for an answer."""
     margin = 2 * BLOCK_TERMS + length // 2
