@@ -47,7 +47,7 @@ class Similarity:
 
 
 def bridges(members: DataFrame, similarity: Similarity, tile_bytes: int = TILE_BYTES) -> DataFrame:
-    """The pairs ``a``, ``b`` of components with a link between their ``members`` (``node``, ``component``, ``text``)."""
+    """The components ``a``, ``b`` with a link between their ``members`` (``node``, ``component``, ``text``)."""
     members = materialise(members)
     sizes = members.groupBy("component").agg(F.sum(F.octet_length("text")).alias("bytes"))
     visits = materialise(_visits(_possible_pairs(members, similarity), sizes, tile_bytes))

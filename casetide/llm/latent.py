@@ -34,7 +34,8 @@ def summed(rows: DataFrame, add: Callable[[pa.RecordBatch, np.ndarray], None], s
         yield _as_rows(totals)
 
     result = np.zeros(np.prod(shape), np.float32)
-    for number, values in rows.mapInArrow(sum_task, _BLOCKS).repartition("block").mapInArrow(sum_blocks, _BLOCKS).collect():
+    by_block = rows.mapInArrow(sum_task, _BLOCKS).repartition("block")
+    for number, values in by_block.mapInArrow(sum_blocks, _BLOCKS).collect():
         result[number * _BLOCK_VALUES :][:_BLOCK_VALUES] = np.frombuffer(values, np.float32)
     return result.reshape(shape)
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from casetide.operators.groups import shuffle_partitions
@@ -15,9 +15,10 @@ def with_totals_before(rows: DataFrame, order: Sequence[str], **amounts: Column)
     The table is cut into ranges, one per shuffle partition. Only the ranges' totals meet in one place.
     """
     count = shuffle_partitions(rows.sparkSession)
-    sliced = materialise(rows.withColumns(amounts).repartitionByRange(count, *order).withColumn("_range", F.spark_partition_id()))
+    in_ranges = rows.withColumns(amounts).repartitionByRange(count, *order)
+    sliced = materialise(in_ranges.withColumn("_range", F.spark_partition_id()))
 
-    def before(window: Window) -> dict[str, Column]:
+    def before(window: WindowSpec) -> dict[str, Column]:
         earlier = window.rowsBetween(Window.unboundedPreceding, -1)
         return {name: F.zeroifnull(F.sum(name).over(earlier)) for name in amounts}
 

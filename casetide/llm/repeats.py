@@ -122,7 +122,8 @@ def _source_blocks(sequences: DataFrame, seeded: DataFrame, matcher: Matcher) ->
     """Per document, the ``blocks`` of units around its seeds' sources. A source is read once, however popular."""
 
     def blocks_around(seed: Column) -> Column:
-        first, last = F.greatest(seed["source_position"] - matcher.left, F.lit(0)), seed["source_position"] + matcher.right
+        position = seed["source_position"]
+        first, last = F.greatest(position - matcher.left, F.lit(0)), position + matcher.right
         numbers = F.sequence(F.floor(first / _BLOCK), F.floor(last / _BLOCK))
         source = seed["source_doc"].alias("doc"), seed["source_version"].alias("version")
         return F.transform(numbers, lambda number: F.struct(*source, number.alias("block")))
@@ -249,7 +250,8 @@ def _cut(texts: Texts, column: pa.ListArray, units: Callable[[Texts], Spans]) ->
     remaining = texts.data[kept].tobytes()
 
     characters = np.cumsum(texts.begins_character, dtype=np.int32)
-    start, end = (characters[at] - characters[texts.bounds[rows]] for at in (found.starts[firsts], found.ends[ends - 1]))
+    origins = characters[texts.bounds[rows]]
+    start, end = characters[found.starts[firsts]] - origins, characters[found.ends[ends - 1]] - origins
     return to_structs(
         text=pa.array([remaining[a:b] for a, b in pairwise(bounds_of(texts.count(kept)))]).view(pa.string()),
         removed=sums(ends - firsts, bounds),

@@ -129,7 +129,12 @@ def _groups(rows: DataFrame) -> DataFrame:
     """The texts that several rows have, with the cell that is their ``home`` and their size in all."""
     return (
         rows.groupBy("digest")
-        .agg(F.min("curve").alias("home"), F.sum("size").alias("group_size"), F.min("doc").alias("first_doc"), F.count("*").alias("copies"))
+        .agg(
+            F.min("curve").alias("home"),
+            F.sum("size").alias("group_size"),
+            F.min(F.struct(*KEY)).alias("first"),
+            F.count("*").alias("copies"),
+        )
         .where(F.col("copies") > 1)
         .drop("copies")
     )
@@ -137,12 +142,13 @@ def _groups(rows: DataFrame) -> DataFrame:
 
 def _cut_runs(rows: DataFrame, share: float, shards: int, runs_per_shard: int) -> DataFrame:
     """Each ``run`` that has rows, with its ``shard``, its ``first_slot`` and the sort key of its ``first`` row."""
-    documents = rows.groupBy(*_ORDER, "group_size", "first_doc").agg(F.sum("size").alias("size"), F.count("*").alias("copies"))
+    sums = F.sum("size").alias("size"), F.count("*").alias("copies")
+    documents = rows.groupBy(*_ORDER, "group_size", "first").agg(*sums)
 
     # A group that stays whole is weighed at its first document, and lies where its middle does.
     whole = F.coalesce(F.col("group_size") <= share, F.lit(False))
     unit = F.when(whole, F.col("group_size")).otherwise(F.col("size"))
-    weight = F.when(whole & (F.col("doc") != F.col("first_doc")), 0).otherwise(unit)
+    weight = F.when(whole & (F.struct(*KEY) != F.col("first")), 0).otherwise(unit)
     shard = F.least(F.floor((F.col("weight_before") + weight - unit / 2) / share), F.lit(shards - 1)).cast("int")
     run = F.floor(F.col("bytes_before") / share * runs_per_shard)
     run = F.least(F.greatest(run, shard * runs_per_shard), (shard + 1) * runs_per_shard - 1).cast("int")
