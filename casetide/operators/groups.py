@@ -5,12 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from casetide.workspace import is_local
+
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of partitions that the session was given for shuffles, or else its number of cores."""
-    return int(spark.conf.get(SHUFFLE_PARTITIONS, None) or spark.sparkContext.defaultParallelism)
+    """The session's number of partitions for shuffles.
+
+    Only a local session that was given none uses its cores instead: unlike a cluster, it cannot grow.
+    """
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is None and is_local(spark):
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

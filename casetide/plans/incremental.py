@@ -2,7 +2,8 @@
 
 The ``merge_*``, ``extend_*`` and ``publish_*`` functions apply one piece and are what a scheduler
 calls. The jobs below them take a whole input table through those functions, with the stops and
-repeated deliveries that happen in practice.
+repeated deliveries that happen in practice. Run again in the same ``out_dir``, which is theirs
+alone, they take in the rows that have arrived since.
 """
 
 import datetime as dt
@@ -12,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casetide.functions import days_between, format_iso
-from casetide.operators.batches import arrival_batches
 from casetide.operators.groups import latest, spread
 from casetide.operators.ordered import Timeline, in_order
 from casetide.operators.records import count_by_day, line_list_series
@@ -20,7 +20,8 @@ from casetide.operators.series import by_date, series_from_counts
 from casetide.operators.wide import date_columns
 from casetide.plans.inputs import Inputs
 from casetide.plans.world_series import COUNTRY, country_series
-from casetide.sources.stored_tables import BatchLog, KeyedTable, PartitionedTable
+from casetide.sources.deliveries import plan_deliveries
+from casetide.sources.stored_tables import BatchLog, KeyedTable, PartitionedTable, by_id_range, by_month
 from casetide.workspace import materialise, output_dir, store
 
 _NUMBERS = "date DATE, num_days BIGINT, count BIGINT, cumsum BIGINT"
@@ -34,8 +35,12 @@ VERSION_PRECEDENCE = ["date_report", "province", "age"]
 
 
 def series_table(spark: SparkSession, path: str) -> KeyedTable:
-    """A stored daily series. A late report changes all later totals, so a province changes as a whole."""
-    return KeyedTable(spark, path, SERIES_SCHEMA, ["province"])
+    """A stored daily series, by month. A late report changes the totals of its own month and all later ones."""
+
+    def as_one_day(earlier: DataFrame) -> DataFrame:
+        return earlier.groupBy("province").agg(F.min("date").alias("date"), F.sum("count").alias("count"))
+
+    return KeyedTable(spark, path, SERIES_SCHEMA, by_month("date"), opening=as_one_day)
 
 
 def register_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -44,13 +49,17 @@ def register_table(spark: SparkSession, path: str) -> KeyedTable:
         "case_id BIGINT, province STRING, health_region STRING, age STRING, sex STRING, date_report STRING, "
         "received_at TIMESTAMP_NTZ, first_received_at TIMESTAMP_NTZ"
     )
-    return KeyedTable(spark, path, schema, ["case_id"])
+    return KeyedTable(spark, path, schema, by_id_range("case_id", width=100_000))
 
 
 def totals_table(spark: SparkSession, path: str) -> KeyedTable:
-    """Stored totals per province and day. A revision moves the next change too, so the key is the province."""
+    """Stored totals per province and day, by month. A revision moves the next change too, however much later."""
+
+    def last_total(earlier: DataFrame) -> DataFrame:
+        return latest(earlier.where(F.col("cumsum").isNotNull()), ["province"], ["date"])
+
     schema = "province STRING, date DATE, row_id BIGINT, cumsum BIGINT, received_at TIMESTAMP_NTZ, count BIGINT"
-    return KeyedTable(spark, path, schema, ["province"])
+    return KeyedTable(spark, path, schema, by_month("date"), opening=last_total)
 
 
 def merge_counts(series: KeyedTable, batch: int, counts: DataFrame) -> bool:
@@ -166,14 +175,17 @@ def merge_series_increment(
 ) -> DataFrame:
     """Store the case series as known before ``since``, merge the rest in, and say what each row underwent."""
     inputs = Inputs(spark, data_dir)
-    table = series_table(spark, f"{output_dir(spark, out_dir, 'increment')}/case_series")
-    reports = inputs.table("case_reports")
-    is_new = F.col("received_at") >= F.lit(since).cast("timestamp_ntz")
-    for batch, rows in enumerate([reports.where(~is_new), reports.where(is_new)]):
-        merge_counts(table, batch, count_by_day(rows, inputs.aliases()))
+    reports = inputs.table("case_reports").select("province", "date_report", "received_at")
+    cut_day = (since - dt.date(1970, 1, 1)).days
+    folder = f"{output_dir(spark, out_dir, 'increment')}/since-{since}"
+    deliveries = plan_deliveries([reports], folder, batches=1, cut_day=cut_day)
+    table = series_table(spark, f"{deliveries.folder}/case_series")
+    for batch, arrived in enumerate(deliveries.conditions()):
+        merge_counts(table, batch, count_by_day(reports.where(arrived), inputs.aliases()))
 
     numbers, was = F.struct("num_days", "count", "cumsum"), F.col("was")
-    merged, first = table.read(), table.read(before=1).select("province", "date", numbers.alias("was"))
+    merged = table.read()
+    first = table.read(before=deliveries.count_before(cut_day)).select("province", "date", numbers.alias("was"))
     action = F.when(was.isNull(), "inserted").when(was == numbers, "unchanged").otherwise("updated")
     return merged.join(first, ["province", "date"], "left").select(*merged.columns, action.alias("action"))
 
@@ -182,10 +194,11 @@ def upsert_case_register(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
     """Build the register of each case's newest version batch by batch, the first delivered twice."""
-    register = register_table(spark, f"{output_dir(spark, out_dir, 'register')}/cases")
-    reports = Inputs(spark, data_dir).table("case_reports")
-    deliveries = list(enumerate(arrival_batches(reports, "received_at", batches)))
-    for batch, arrived in [*deliveries, deliveries[0]]:
+    reports = Inputs(spark, data_dir).table("case_reports").select("case_id", *CASE_PRECEDENCE)
+    deliveries = plan_deliveries([reports], output_dir(spark, out_dir, "register"), batches)
+    register = register_table(spark, f"{deliveries.folder}/cases")
+    numbered = list(enumerate(deliveries.conditions()))
+    for batch, arrived in numbered + numbered[:1]:
         merge_case_reports(register, batch, reports.where(arrived))
     return register.read()
 
@@ -195,10 +208,10 @@ def upsert_recovered_totals(
 ) -> DataFrame:
     """Maintain one recovery total per province and day batch by batch, the first delivered twice."""
     inputs = Inputs(spark, data_dir)
-    totals = totals_table(spark, f"{output_dir(spark, out_dir, 'totals')}/recovered")
-    reports = inputs.recovery_reports()
-    deliveries = list(enumerate(arrival_batches(inputs.table("recovered_totals"), "received_at", batches)))
-    for batch, arrived in [*deliveries, deliveries[0]]:
+    deliveries = plan_deliveries([inputs.table("recovered_totals")], output_dir(spark, out_dir, "totals"), batches)
+    totals, reports = totals_table(spark, f"{deliveries.folder}/recovered"), inputs.recovery_reports()
+    numbered = list(enumerate(deliveries.conditions()))
+    for batch, arrived in numbered + numbered[:1]:
         merge_total_reports(totals, batch, reports.where(arrived))
     return totals.read().where(F.col("cumsum").isNotNull()).drop("received_at")
 

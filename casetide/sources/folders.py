@@ -1,6 +1,7 @@
 """The few questions about a folder that Spark's readers cannot answer, on any file system."""
 
 from collections.abc import Sequence
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,18 +15,26 @@ class Folder:
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def exists(self) -> bool:
+        """Whether anything is at this path, be it a folder or a file."""
+        return bool(self._files.globStatus(self._path))
+
     def names(self) -> list[str]:
         return [entry.getPath().getName() for entry in self._matching("*")]
 
     def holds(self, pattern: str) -> bool:
         return len(self._matching(pattern)) > 0
 
-    def size(self) -> int:
-        """The bytes of all files in and below the folder."""
-        return self._files.getContentSummary(self._path).getLength()
-
     def touch(self, name: str) -> None:
-        self._files.create(self._path.suffix(f"/{name}")).close()
+        self.write(name, "")
+
+    def write(self, name: str, text: str) -> None:
+        with closing(self._files.create(self._path.suffix(f"/{name}"))) as file:
+            file.write(text.encode())
+
+    def read(self, name: str) -> str:
+        with closing(self._files.open(self._path.suffix(f"/{name}"))) as file:
+            return file.readAllBytes().decode()
 
     def _matching(self, pattern: str) -> Sequence:
         return self._files.globStatus(self._path.suffix(f"/{pattern}")) or []

@@ -12,7 +12,8 @@ from casetide.operators.population import with_rates
 from casetide.operators.records import count_by_day, unusable, usable
 from casetide.plans.incremental import merge_counts, series_table
 from casetide.plans.inputs import Inputs
-from casetide.sources.stored_tables import BatchLog, KeyedTable
+from casetide.sources.deliveries import plan_deliveries
+from casetide.sources.stored_tables import BatchLog, KeyedTable, by_month
 from casetide.streaming.running import replay, replay_into_table, thin_copies
 from casetide.workspace import concurrently, output_dir
 
@@ -26,16 +27,24 @@ REPORT_IDENTITY = ["case_id", "province", "health_region", "age", "sex", "date_r
 DISORDER = "1 day"
 
 _SECONDS_PER_DAY = 86_400
+# A watermark starts in 1970 and drops all that is older. This many days ahead, even the year 1 is later.
+_CLOCK_LEAD_DAYS = 720_000
+
+
+def event_clock(received: str) -> Column:
+    """An arrival time as an instant for watermarks and windows, a fixed number of whole days ahead."""
+    return F.timestamp_micros(F.unix_micros(as_instant(received)) + _CLOCK_LEAD_DAYS * _SECONDS_PER_DAY * 10**6)
 
 
 def age_counts_table(spark: SparkSession, path: str) -> KeyedTable:
     """The table that :func:`keep_age_counts` maintains."""
-    return KeyedTable(spark, path, "province STRING, date DATE, age STRING, count BIGINT, late BIGINT", AGE_CELL)
+    schema = "province STRING, date DATE, age STRING, count BIGINT, late BIGINT"
+    return KeyedTable(spark, path, schema, by_month("date"))
 
 
 def windows_table(spark: SparkSession, path: str) -> KeyedTable:
     """The table that :func:`keep_sliding_counts` maintains."""
-    return KeyedTable(spark, path, "province STRING, window_start DATE, reports BIGINT", WINDOW)
+    return KeyedTable(spark, path, "province STRING, window_start DATE, reports BIGINT", by_month("window_start"))
 
 
 def keep_series(reports: DataFrame, aliases: Aliases, series: KeyedTable, aside: BatchLog) -> DataStreamWriter:
@@ -97,10 +106,11 @@ def keep_sliding_counts(
 
     A window's row is stored as soon as it changes; its state is dropped once the watermark passes it.
     """
-    first_day = F.date_from_unix_date((F.unix_seconds("window.start") / _SECONDS_PER_DAY).cast("int"))
+    day_on_clock = (F.unix_seconds("window.start") / _SECONDS_PER_DAY).cast("int")
+    first_day = F.date_from_unix_date(day_on_clock - _CLOCK_LEAD_DAYS)
     counts = (
         apply_aliases(reports.where(F.col("province").isNotNull()), "province", aliases)
-        .withColumn("arrival", as_instant("received_at"))
+        .withColumn("arrival", event_clock("received_at"))
         .withWatermark("arrival", disorder)
         .groupBy("province", F.window("arrival", f"{days} days", "1 day"))
         .agg(F.count("*").alias("reports"))
@@ -124,18 +134,19 @@ def matched_deaths(
     days_before: int = 14,
     days_after: int = 60,
     disorder: str = DISORDER,
-    lanes: int = 8,
+    case_lanes: int = 8,
+    death_lanes: int = 3,
 ) -> DataFrame:
     """Pair each death report with the reports of its case that arrived within the given span of it.
 
-    A case's reports are dealt over ``lanes`` join keys and the far fewer deaths are sent down all of
-    them, so that a case that is reported again and again does not load a single task.
+    So that no case number loads a single task, its pairs are spread over a grid: each case report
+    takes one of the ``case_lanes`` and all ``death_lanes``, and each death the other way round.
     """
 
     def arrivals(reports: DataFrame, side: str, *ids: str) -> DataFrame:
         received, instant = f"{side}_received_at", f"{side}_instant"
         rows = thin_copies(reports.dropna(subset="case_id").select(*ids, F.col("received_at").alias(received)))
-        return rows.withColumn(instant, as_instant(received)).withWatermark(instant, disorder)
+        return rows.withColumn(instant, event_clock(received)).withWatermark(instant, disorder)
 
     def within(clock: str, slack: int) -> Column:
         return F.expr(
@@ -143,14 +154,16 @@ def matched_deaths(
             f"AND death_{clock} <= case_{clock} + INTERVAL {days_after + slack} DAYS"
         )
 
-    case_side = arrivals(cases, "case", "case_id").withColumn("lane", F.pmod(F.hash("case_received_at"), lanes))
-    death_side = (
-        arrivals(deaths, "death", "death_id", "case_id")
-        .dropDuplicates()
-        .withColumnRenamed("case_id", "death_case_id")
-        .withColumn("death_lane", F.explode(F.lit(list(range(lanes)))))
-    )
-    same_case = (F.col("case_id") == F.col("death_case_id")) & (F.col("lane") == F.col("death_lane"))
+    def in_lanes(rows: DataFrame, own: str, other: str, *salt: str) -> DataFrame:
+        count = {"case": case_lanes, "death": death_lanes}
+        rows = rows.withColumn(f"{own}_lane", F.pmod(F.hash(*salt), count[own]))
+        return rows.withColumn(f"meets_{other}_lane", F.explode(F.lit(list(range(count[other])))))
+
+    case_side = in_lanes(arrivals(cases, "case", "case_id"), "case", "death", "case_received_at")
+    distinct_deaths = arrivals(deaths, "death", "death_id", "case_id").dropDuplicates()
+    death_side = in_lanes(distinct_deaths, "death", "case", "death_id", "death_received_at")
+    death_side = death_side.withColumnRenamed("case_id", "death_case_id")
+    same_case = F.expr("case_id = death_case_id AND case_lane = meets_case_lane AND death_lane = meets_death_lane")
     pair = ["death_id", "case_id", "death_received_at", "case_received_at"]
     # The span between instants lets Spark clear its state. It has slack because days added to an
     # instant follow the session's clock changes; the span between the zoneless times is exact.
@@ -167,12 +180,12 @@ def stream_province_series(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
     """Keep the provinces' case series current while the case list streams in."""
-    inputs, out_dir = Inputs(spark, data_dir), output_dir(spark, out_dir, "live_series")
+    inputs = Inputs(spark, data_dir)
     reports = inputs.table("case_reports")
-    series = series_table(spark, f"{out_dir}/case_series")
-    aside = BatchLog(spark, f"{out_dir}/set_aside", unusable(reports).schema)
-    query = partial(keep_series, aliases=inputs.aliases(), series=series, aside=aside)
-    replay({"cases": reports}, query, out_dir, batches)
+    deliveries = plan_deliveries([reports], output_dir(spark, out_dir, "live_series"), batches)
+    series = series_table(spark, f"{deliveries.folder}/case_series")
+    aside = BatchLog(spark, f"{deliveries.folder}/set_aside", unusable(reports).schema)
+    replay({"cases": reports}, partial(keep_series, aliases=inputs.aliases(), series=series, aside=aside), deliveries)
     return with_rates(series.read(), inputs.census(), "province", ["cumsum"])
 
 
@@ -180,11 +193,11 @@ def stream_age_counts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
     """Count streaming cases per province, day and age band, diverting those over a week late."""
-    out_dir = output_dir(spark, out_dir, "live_ages")
     reports = Inputs(spark, data_dir).table("case_reports")
-    counts = age_counts_table(spark, f"{out_dir}/age_counts")
-    late_rows = BatchLog(spark, f"{out_dir}/late_reports", reports.schema)
-    replay({"cases": reports}, partial(keep_age_counts, counts=counts, late_rows=late_rows), out_dir, batches)
+    deliveries = plan_deliveries([reports], output_dir(spark, out_dir, "live_ages"), batches)
+    counts = age_counts_table(spark, f"{deliveries.folder}/age_counts")
+    late_rows = BatchLog(spark, f"{deliveries.folder}/late_reports", reports.schema)
+    replay({"cases": reports}, partial(keep_age_counts, counts=counts, late_rows=late_rows), deliveries)
     return counts.read()
 
 
@@ -193,18 +206,19 @@ def stream_distinct_reports(
 ) -> DataFrame:
     """Drop copies and re-sent rows from the stream of case reports; corrections pass."""
     reports = Inputs(spark, data_dir).table("case_reports").select(*REPORT_IDENTITY, "received_at")
-    return replay_into_table({"cases": reports}, distinct_reports, output_dir(spark, out_dir, "live_reports"), batches)
+    deliveries = plan_deliveries([reports], output_dir(spark, out_dir, "live_reports"), batches)
+    return replay_into_table({"cases": reports}, distinct_reports, deliveries)
 
 
 def stream_sliding_incidence(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
     """Monitor the reports arriving from each province over sliding weeks, per million residents."""
-    inputs, out_dir = Inputs(spark, data_dir), output_dir(spark, out_dir, "live_incidence")
+    inputs = Inputs(spark, data_dir)
     reports = inputs.table("case_reports").select("province", "received_at")
-    windows = windows_table(spark, f"{out_dir}/windows")
-    query = partial(keep_sliding_counts, aliases=inputs.aliases(), windows=windows)
-    replay({"cases": reports}, query, out_dir, batches)
+    deliveries = plan_deliveries([reports], output_dir(spark, out_dir, "live_incidence"), batches)
+    windows = windows_table(spark, f"{deliveries.folder}/windows")
+    replay({"cases": reports}, partial(keep_sliding_counts, aliases=inputs.aliases(), windows=windows), deliveries)
     return with_rates(windows.read(), inputs.census(), "province", ["reports"])
 
 
@@ -217,4 +231,5 @@ def stream_case_death_join(
         "cases": inputs.table("case_reports").select("case_id", "received_at"),
         "deaths": inputs.table("death_reports").select("death_id", "case_id", "received_at"),
     }
-    return replay_into_table(tables, matched_deaths, output_dir(spark, out_dir, "live_links"), batches)
+    deliveries = plan_deliveries(list(tables.values()), output_dir(spark, out_dir, "live_links"), batches)
+    return replay_into_table(tables, matched_deaths, deliveries)

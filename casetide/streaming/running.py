@@ -8,11 +8,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from casetide.operators.batches import arrival_batches
 from casetide.operators.groups import SHUFFLE_PARTITIONS, shuffle_partitions
-from casetide.sources.folders import Folder
+from casetide.sources.deliveries import Deliveries
+from casetide.sources.folders import Folder, no_rows
 from casetide.sources.stored_tables import BatchLog
-from casetide.workspace import concurrently
+from casetide.workspace import concurrently, log
 
 # State is kept on disk rather than on the heap, without the extra read per write that counting it
 # takes. No query here has anything to emit in a batch without data. A session's own values win.
@@ -24,6 +24,7 @@ STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
+DROPPED_SCHEMA = "batch_id BIGINT, processed_at STRING, dropped BIGINT"
 _STARTING = threading.Lock()
 
 
@@ -42,45 +43,56 @@ def start(spark: SparkSession, writer: DataStreamWriter, out_dir: str) -> Stream
                 spark.conf.unset(name)
 
 
-def replay(
-    tables: Mapping[str, DataFrame],
-    query: Callable[..., DataStreamWriter],
-    out_dir: str,
-    batches: int,
-    arrival: str = "received_at",
-) -> None:
-    """Deliver stored tables to ``query``, one stream each, in ``batches`` spans of arrival time.
+def watch(spark: SparkSession, query: StreamingQuery, out_dir: str, poll_seconds: int = 5) -> None:
+    """Wait until a query ends, and report each batch in which its watermark dropped rows.
+
+    The counts go to the log and to the table ``out_dir/dropped``. Rows that were already combined
+    with each other count as one.
+    """
+    record, ended = BatchLog(spark, f"{out_dir}/dropped", DROPPED_SCHEMA), False
+    while not ended:
+        ended, known = query.awaitTermination(poll_seconds), record.finished()
+        for progress in query.recentProgress:
+            dropped = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
+            if dropped and str(progress.batchId) not in known:
+                finding = spark.createDataFrame([(progress.batchId, progress.timestamp, dropped)], DROPPED_SCHEMA)
+                record.append(progress.batchId, finding)
+                log.warning("%d rows of batch %d came too late: see %s/dropped", dropped, progress.batchId, out_dir)
+
+
+def replay(tables: Mapping[str, DataFrame], query: Callable[..., DataStreamWriter], deliveries: Deliveries) -> None:
+    """Make those ``deliveries`` of stored tables that ``query`` has not had yet, as one stream per table.
 
     The query stops after each delivery and is started again from its saved progress, as it would be
     under a scheduler. A delivery is one micro-batch, however many files it has.
     """
-    first = next(iter(tables.values()))
-    spark = first.sparkSession
+    spark, out_dir = next(iter(tables.values())).sparkSession, deliveries.folder
     inboxes = {name: BatchLog(spark, f"{out_dir}/inbox/{name}", rows.schema) for name, rows in tables.items()}
     writer = query(*(inbox.stream() for inbox in inboxes.values())).trigger(availableNow=True)
     consumed = Folder(spark, f"{out_dir}/inbox/_consumed")
-    for batch, arrived in enumerate(arrival_batches(first, arrival, batches)):
+    for batch, arrived in enumerate(deliveries.conditions()):
         # After a stop the query must not run before the interrupted delivery has been made again.
         if consumed.holds(str(batch)):
             continue
-        deliveries = [partial(inboxes[name].append, batch, rows.where(arrived)) for name, rows in tables.items()]
-        concurrently(spark, *deliveries)
-        start(spark, writer, out_dir).awaitTermination()
+        appends = [partial(inboxes[name].append, batch, rows.where(arrived)) for name, rows in tables.items()]
+        concurrently(spark, *appends)
+        watch(spark, start(spark, writer, out_dir), out_dir)
         consumed.touch(str(batch))
 
 
 def replay_into_table(
-    tables: Mapping[str, DataFrame], transform: Callable[..., DataFrame], out_dir: str, batches: int
+    tables: Mapping[str, DataFrame], transform: Callable[..., DataFrame], deliveries: Deliveries
 ) -> DataFrame:
-    """Replay tables through ``transform``, append its rows to ``out_dir/output``, and return that table."""
-    path = f"{out_dir}/output"
+    """Replay tables through ``transform``, append its rows to the table ``output``, and return that."""
+    path = f"{deliveries.folder}/output"
     shape = transform(*tables.values())
 
     def query(*streams: DataFrame) -> DataStreamWriter:
         return transform(*streams).writeStream.format("parquet").option("path", path)
 
-    replay(tables, query, out_dir, batches)
-    return shape.sparkSession.read.schema(shape.schema).parquet(path)
+    replay(tables, query, deliveries)
+    spark = shape.sparkSession
+    return spark.read.schema(shape.schema).parquet(path) if deliveries.cuts else no_rows(spark, shape.schema)
 
 
 def thin_copies(stream: DataFrame) -> DataFrame:

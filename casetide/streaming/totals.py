@@ -19,10 +19,11 @@ from casetide.operators.series import by_date
 from casetide.plans.inputs import Inputs
 from casetide.presets import CUMULATIVE_COLUMN
 from casetide.sources import downloads
+from casetide.sources.deliveries import plan_deliveries
 from casetide.sources.downloads import RECENCY, SOURCE
-from casetide.sources.stored_tables import BatchLog, KeyedTable, VersionedTable
+from casetide.sources.stored_tables import BatchLog, KeyedTable, VersionedTable, by_id_range
 from casetide.streaming.running import replay
-from casetide.workspace import concurrently, output_dir
+from casetide.workspace import concurrently, materialise, output_dir
 
 LAST_TOTALS_SCHEMA = "province STRING, date DATE, received_at TIMESTAMP_NTZ, row_id BIGINT, cumsum BIGINT"
 CHANGES_SCHEMA = "row_id BIGINT, province STRING, date DATE, status STRING, cumsum BIGINT, count BIGINT"
@@ -35,7 +36,7 @@ def country_totals_table(spark: SparkSession, path: str) -> KeyedTable:
         "feed_id BIGINT, report STRING, fetched_at TIMESTAMP_NTZ, file_id BIGINT, as_of DATE, "
         "totals ARRAY<STRUCT<country: STRING, cumsum: BIGINT>>"
     )
-    return KeyedTable(spark, path, schema, SOURCE)
+    return KeyedTable(spark, path, schema, by_id_range("feed_id", width=32))
 
 
 def log_changes(
@@ -79,11 +80,11 @@ def log_changes(
 
 
 def watch_silences(
-    reports: DataFrame, aliases: Aliases, silences: VersionedTable, hours: int = 72
+    reports: DataFrame, aliases: Aliases, current: VersionedTable, closed: BatchLog, hours: int = 72
 ) -> DataStreamWriter:
-    """Keep the spans of over ``hours`` hours without a row from a province, with ``alert`` set.
+    """Append to ``closed`` each span of over ``hours`` hours between two rows from a province.
 
-    The table also holds the span since each province's last row. It becomes an alert as soon as the
+    ``current`` holds the span since each province's last row. Its ``alert`` is set as soon as the
     rows of other provinces show that enough time has passed.
     """
     is_open = F.col("resumed_at").isNull()
@@ -100,17 +101,14 @@ def watch_silences(
             .select("province", "active_from", "silent_from")
         )
         ended = F.coalesce("resumed_at", overall(batch, F.max("received_at")))
-
-        def advance(known: DataFrame) -> DataFrame:
-            last_seen = known.where(is_open).select("province", "silent_from")
-            spans = (
-                arrivals.unionByName(last_seen, allowMissingColumns=True)
-                .withColumn("resumed_at", F.lead("active_from").over(by_date(["province"], "silent_from")))
-                .withColumn("alert", ended > F.col("silent_from") + F.make_dt_interval(hours=F.lit(hours)))
-            )
-            return known.where(~is_open).unionByName(spans.where(F.col("alert") | is_open).drop("active_from"))
-
-        silences.update(number, advance)
+        spans = materialise(
+            arrivals.unionByName(current.read(before=number).select("province", "silent_from"), True)
+            .withColumn("resumed_at", F.lead("active_from").over(by_date(["province"], "silent_from")))
+            .withColumn("alert", ended > F.col("silent_from") + F.make_dt_interval(hours=F.lit(hours)))
+            .where(F.col("alert") | is_open)
+        )
+        closed.append(number, spans.where(~is_open))
+        current.update(number, lambda _: spans.where(is_open))
 
     return reports.writeStream.foreachBatch(apply)
 
@@ -127,9 +125,10 @@ def keep_country_totals(
         return latest(stored.unionByName(new), SOURCE, RECENCY)
 
     def apply(batch: DataFrame, number: int) -> None:
+        winners = downloads.newest_good(batch).dropDuplicates([*SOURCE, *RECENCY])
         concurrently(
             batch.sparkSession,
-            lambda: totals.upsert(number, _latest_totals(downloads.newest_good(batch), aliases), newest),
+            lambda: totals.upsert(number, _latest_totals(winners, aliases), newest),
             lambda: failures.append(number, batch.where(~downloads.is_good())),
         )
 
@@ -140,11 +139,13 @@ def stream_cumulative_to_daily(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
     """Turn recovery totals into changes as they arrive, marking revisions and late reports."""
-    inputs, out_dir = Inputs(spark, data_dir), output_dir(spark, out_dir, "live_recoveries")
-    last_totals = VersionedTable(spark, f"{out_dir}/last_totals", LAST_TOTALS_SCHEMA)
-    changes = BatchLog(spark, f"{out_dir}/changes", CHANGES_SCHEMA)
+    inputs = Inputs(spark, data_dir)
+    reports = inputs.table("recovered_totals")
+    deliveries = plan_deliveries([reports], output_dir(spark, out_dir, "live_recoveries"), batches)
+    last_totals = VersionedTable(spark, f"{deliveries.folder}/last_totals", LAST_TOTALS_SCHEMA)
+    changes = BatchLog(spark, f"{deliveries.folder}/changes", CHANGES_SCHEMA)
     query = partial(log_changes, aliases=inputs.aliases(), last_totals=last_totals, changes=changes)
-    replay({"recovered": inputs.table("recovered_totals")}, query, out_dir, batches)
+    replay({"recovered": reports}, query, deliveries)
     return changes.read()
 
 
@@ -152,24 +153,27 @@ def stream_silent_provinces(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
     """Alert when a province sends no testing figures for over three days, until they resume."""
-    inputs, out_dir = Inputs(spark, data_dir), output_dir(spark, out_dir, "live_silences")
-    silences = VersionedTable(spark, f"{out_dir}/silences", SILENCES_SCHEMA)
+    inputs = Inputs(spark, data_dir)
     reports = inputs.table("testing_totals").select("province", "received_at")
-    query = partial(watch_silences, aliases=inputs.aliases(), silences=silences)
-    replay({"testing": reports}, query, out_dir, batches)
-    return silences.read().where("alert").drop("alert")
+    deliveries = plan_deliveries([reports], output_dir(spark, out_dir, "live_silences"), batches)
+    current = VersionedTable(spark, f"{deliveries.folder}/current_silences", SILENCES_SCHEMA)
+    closed = BatchLog(spark, f"{deliveries.folder}/closed_silences", SILENCES_SCHEMA)
+    query = partial(watch_silences, aliases=inputs.aliases(), current=current, closed=closed)
+    replay({"testing": reports}, query, deliveries)
+    return closed.read().unionByName(current.read()).where("alert").drop("alert")
 
 
 def stream_world_downloads(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
     """Keep every feed's latest country totals current, ignoring failed and outdated downloads."""
-    inputs, out_dir = Inputs(spark, data_dir), output_dir(spark, out_dir, "live_world")
+    inputs = Inputs(spark, data_dir)
     files = inputs.table("report_files")
-    totals = country_totals_table(spark, f"{out_dir}/country_totals")
-    failures = BatchLog(spark, f"{out_dir}/failed_downloads", files.schema)
+    deliveries = plan_deliveries([files], output_dir(spark, out_dir, "live_world"), batches, arrival="fetched_at")
+    totals = country_totals_table(spark, f"{deliveries.folder}/country_totals")
+    failures = BatchLog(spark, f"{deliveries.folder}/failed_downloads", files.schema)
     query = partial(keep_country_totals, aliases=inputs.aliases("country"), totals=totals, failures=failures)
-    replay({"downloads": files}, query, out_dir, batches, arrival="fetched_at")
+    replay({"downloads": files}, query, deliveries)
     countries = totals.read().select("*", F.inline("totals"))
     return countries.select(*SOURCE, "country", "file_id", "as_of", "cumsum")
 

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -16,19 +17,26 @@ SHARED_DIR_SETTING = "spark.checkpoint.dir"
 log = logging.getLogger("casetide")
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one process."""
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
     Only a local session without that setting falls back to a temporary folder.
     """
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_DIR_SETTING, None) or context.getCheckpointDir()
-    if folder:
+    if folder := spark.conf.get(SHARED_DIR_SETTING, None) or spark.sparkContext.getCheckpointDir():
         return folder.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_local(spark):
         raise RuntimeError(f"set {SHARED_DIR_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="casetide-"))
-    return context.getCheckpointDir()
+    return _local_dir()
+
+
+@cache
+def _local_dir() -> str:
+    return tempfile.mkdtemp(prefix="casetide-")
 
 
 def output_dir(spark: SparkSession, out_dir: str | None, job: str) -> str:
@@ -52,10 +60,12 @@ def materialise(rows: DataFrame) -> DataFrame:
     return store(rows, output_dir(rows.sparkSession, None, "scratch"))
 
 
-def record_findings(rows: DataFrame, path: str, what: str) -> None:
-    """Write an audit table, and log a warning that points to it unless it is empty."""
-    if found := store(rows, path).count():
+def record_findings(rows: DataFrame, path: str, what: str) -> DataFrame:
+    """Write and return an audit table, and log a warning that points to it unless it is empty."""
+    table = store(rows, path)
+    if found := table.count():
         log.warning("%d %s: see %s", found, what, path)
+    return table
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

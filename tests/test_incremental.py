@@ -1,7 +1,9 @@
 """Stored tables and streams end up right whatever the batches, their order, and the stops between."""
 
+import datetime as dt
 from functools import partial
 from pathlib import Path
+from time import sleep
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,12 +12,26 @@ from pyspark.sql import functions as F
 from casetide.catalog import sql_of
 from casetide.plans import incremental, incremental_sql
 from casetide.plans.inputs import Inputs
+from casetide.presets import OUTBREAK
+from casetide.sources.deliveries import plan_deliveries
 from casetide.sources.folders import Folder
-from casetide.sources.stored_tables import BatchLog, PartitionedTable, VersionedTable
+from casetide.sources.stored_tables import BatchLog, KeyedTable, PartitionedTable, VersionedTable
 from casetide.streaming import cases, totals
-from casetide.streaming.running import STREAM_SETTINGS, replay
+from casetide.streaming.running import DROPPED_SCHEMA, STREAM_SETTINGS, replay, start, watch
 from tests.comparison import assert_matches_sql, assert_same_rows, connect
-from tests.table_builder import case, day, download, swabbed, time
+from tests.table_builder import case, day, death, download, recovered, swabbed, time, typed_date
+
+BATCH_JOBS = [incremental.merge_series_increment, incremental.upsert_case_register, incremental.upsert_recovered_totals]
+STREAMS = [
+    cases.stream_province_series,
+    cases.stream_sliding_incidence,
+    totals.stream_cumulative_to_daily,
+    cases.stream_age_counts,
+    cases.stream_distinct_reports,
+    cases.stream_case_death_join,
+    totals.stream_silent_provinces,
+    totals.stream_world_downloads,
+]
 
 
 def data_files(folder):
@@ -43,21 +59,88 @@ def test_redelivered_totals_revive_no_withdrawn_figure(spark, awkward_dir, out_d
     assert_matches_sql(standing, connect(awkward_dir), incremental_sql.UPSERT_RECOVERED_TOTALS)
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        incremental.merge_series_increment,
-        incremental.upsert_case_register,
-        incremental.upsert_recovered_totals,
-        cases.stream_age_counts,
-        cases.stream_sliding_incidence,
-        totals.stream_world_downloads,
-    ],
-)
-def test_tables_large_enough_for_overlays_end_up_the_same(spark, small_dir, out_dir, monkeypatch, job):
-    monkeypatch.setattr("casetide.sources.stored_tables.SMALL_TABLE_BYTES", 0)
-    assert_matches_sql(job(spark, small_dir, out_dir), connect(small_dir), sql_of(job))
-    assert any("overlays" in file.parts for file in data_files(out_dir))
+def arrivals(days):
+    """Rows of every growing table, received on these days of the outbreak and bearing on earlier ones."""
+    received = {n: f"{OUTBREAK.start + dt.timedelta(days=n)}T{n % 24:02}:30" for n in days}
+    return {
+        "case_reports": [case(n % 7, f"P{n % 2}", typed_date(n * n % 97), at) for n, at in received.items()],
+        "death_reports": [death(n, n % 5, received=at) for n, at in received.items()],
+        "recovered_totals": [recovered(n, typed_date(n * n % 59), str(n), received=at) for n, at in received.items()],
+        "testing_totals": [swabbed(n, None, None, f"P{n % 2}", at) for n, at in received.items()],
+        "report_files": [download(n, f"1/1/24\n,A,0,0,{n}", n % 3, fetched=at) for n, at in received.items()],
+    }
+
+
+def stop_at_marker(patch, name):
+    """Make the next attempt to mark the batch of this name as finished fail."""
+    touch = Folder.touch
+
+    def touch_or_stop(folder, marker):
+        if marker == name:
+            raise OSError("power cut")
+        touch(folder, marker)
+
+    patch.setattr(Folder, "touch", touch_or_stop)
+
+
+@pytest.mark.parametrize("job", [*BATCH_JOBS, *STREAMS])
+def test_a_job_takes_in_new_rows_both_after_a_stop_and_after_a_full_run(spark, tables, out_dir, monkeypatch, job):
+    days = [60, 65, 105, 110, 111, 122]
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        stop_at_marker(patch, "1")
+        job(spark, tables(**arrivals(days[:3])), out_dir)
+    for known in (5, 6):
+        data_dir = tables(**arrivals(days[:known]))
+        assert assert_matches_sql(job(spark, data_dir, out_dir), connect(data_dir), sql_of(job))
+    assert not list(Path(out_dir).rglob("rebuild-*"))
+
+
+@pytest.mark.parametrize("job", [incremental.merge_series_increment, totals.stream_cumulative_to_daily])
+def test_rows_slipped_into_or_out_of_a_delivered_span_lead_to_a_rebuild(spark, tables, out_dir, caplog, job):
+    for days in ([60, 105], [60, 70, 105], [70, 105], [70, 105]):
+        data_dir = tables(**arrivals(days))
+        assert_matches_sql(job(spark, data_dir, out_dir), connect(data_dir), sql_of(job))
+    assert caplog.text.count("rebuilding") == 2
+
+
+@pytest.mark.parametrize("job", STREAMS[3:])
+def test_a_stream_that_stops_inside_a_batch_repeats_it_without_doubling(spark, tables, out_dir, monkeypatch, job):
+    def start_unable_to_commit(*arguments):
+        query = start(*arguments)
+        # A folder in the place of the commit record lets the first batch write its output, and then fail.
+        while not Path(out_dir, "progress/offsets/0").exists():
+            sleep(0.005)
+        blocker.mkdir()
+        return query
+
+    data_dir, blocker = tables(**arrivals(range(60, 120, 5))), Path(out_dir, "progress/commits/0")
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr("casetide.streaming.running.start", start_unable_to_commit)
+        job(spark, data_dir, out_dir, batches=2)
+    blocker.rmdir()
+    assert assert_matches_sql(job(spark, data_dir, out_dir), connect(data_dir), sql_of(job))
+
+
+@pytest.mark.parametrize("job", [cases.stream_sliding_incidence, cases.stream_case_death_join])
+def test_watermarks_keep_rows_from_before_1970(spark, tables, job):
+    moments = ["0001-02-01", "1969-12-31T23:59", "9999-11-01"]
+    data_dir = tables(
+        case_reports=[case(n, received=moment) for n, moment in enumerate(moments)],
+        death_reports=[death(n, n, received=moment) for n, moment in enumerate(moments)],
+    )
+    assert assert_matches_sql(job(spark, data_dir), connect(data_dir), sql_of(job)) in (3, 21)
+
+
+def test_rows_that_a_live_watermark_drops_are_reported(spark, out_dir, caplog):
+    schema = "province STRING, received_at TIMESTAMP_NTZ"
+    inbox = BatchLog(spark, f"{out_dir}/inbox", schema)
+    writer = cases.keep_sliding_counts(inbox.stream(), None, cases.windows_table(spark, f"{out_dir}/windows"), days=1)
+    for batch, moment in enumerate(["2024-03-01", "2024-03-02", "2024-01-01"]):
+        inbox.append(batch, spark.createDataFrame([("Arden", time(moment))], schema))
+        watch(spark, start(spark, writer.trigger(availableNow=True), out_dir), out_dir)
+    dropped = BatchLog(spark, f"{out_dir}/dropped", DROPPED_SCHEMA).read()
+    assert_same_rows(dropped.select("batch_id", "dropped"), [(2, 1)])
+    assert "came too late" in caplog.text
 
 
 def test_an_increment_applied_again_writes_nothing(spark, tables, out_dir):
@@ -98,19 +181,19 @@ def test_world_days_are_appended_once_and_only_at_the_end(spark, out_dir):
         incremental.extend_world_series(table, wide)
 
 
-@pytest.mark.parametrize(
-    "job", [cases.stream_province_series, cases.stream_sliding_incidence, totals.stream_cumulative_to_daily]
-)
+@pytest.mark.parametrize("job", STREAMS[:3])
 def test_a_stream_that_dies_between_storing_a_batch_and_saving_progress(spark, small_dir, out_dir, monkeypatch, job):
-    update = VersionedTable.update
+    def dying_after(store):
+        def store_and_die(table, batch, *arguments):
+            applied = store(table, batch, *arguments)
+            if batch == 1 and applied:
+                raise OSError("power cut")
+            return applied
 
-    def update_and_die(table, batch, change):
-        applied = update(table, batch, change)
-        if batch == 1 and applied:
-            raise OSError("power cut")
-        return applied
+        return store_and_die
 
-    monkeypatch.setattr(VersionedTable, "update", update_and_die)
+    monkeypatch.setattr(VersionedTable, "update", dying_after(VersionedTable.update))
+    monkeypatch.setattr(KeyedTable, "upsert", dying_after(KeyedTable.upsert))
     with pytest.raises(StreamingQueryException, match="power cut"):
         job(spark, small_dir, out_dir)
     assert_matches_sql(job(spark, small_dir, out_dir), connect(small_dir), sql_of(job))
@@ -118,15 +201,9 @@ def test_a_stream_that_dies_between_storing_a_batch_and_saving_progress(spark, s
 
 
 def test_a_replay_that_dies_while_delivering_doubles_nothing(spark, small_dir, out_dir, monkeypatch):
-    touch, job = Folder.touch, cases.stream_age_counts
-
-    def die_before_second_marker(folder, name):
-        if name == "1":
-            raise OSError("power cut")
-        touch(folder, name)
-
+    job = cases.stream_age_counts
     with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
-        patch.setattr(Folder, "touch", die_before_second_marker)
+        stop_at_marker(patch, "1")
         job(spark, small_dir, out_dir)
     assert_matches_sql(job(spark, small_dir, out_dir), connect(small_dir), sql_of(job))
 
@@ -144,7 +221,7 @@ def test_a_silence_is_stored_before_the_province_resumes(spark, tables, out_dir)
     data_dir = tables(testing_totals=[swabbed(n, None, None, *arrival) for n, arrival in enumerate(arrivals)])
     closed = totals.stream_silent_provinces(spark, data_dir, out_dir)
     assert_same_rows(closed, [("Quiet", time("2024-02-01"), time("2024-02-09"))])
-    meanwhile = VersionedTable(spark, f"{out_dir}/silences", totals.SILENCES_SCHEMA).read(before=2)
+    meanwhile = VersionedTable(spark, f"{out_dir}/current_silences", totals.SILENCES_SCHEMA).read(before=2)
     assert_same_rows(meanwhile, [("Quiet", time("2024-02-01"), None, True)])
 
 
@@ -161,6 +238,7 @@ def test_outdated_downloads_are_ignored_even_if_the_newest_has_no_rows(spark, ta
     failures = BatchLog(spark, f"{out_dir}/failures", "file_id BIGINT")
     newest_first = F.make_timestamp_ntz(*map(F.lit, (2024, 2, 9 - F.day("fetched_at"), 0, 0, 0)))
     query = partial(totals.keep_country_totals, aliases=None, totals=table, failures=failures)
-    replay({"files": files.withColumn("received_at", newest_first)}, query, out_dir, batches=3)
+    files = files.withColumn("received_at", newest_first)
+    replay({"files": files}, query, plan_deliveries([files], out_dir, batches=3))
     assert_same_rows(table.read().select("feed_id", F.inline_outer("totals")), [(1, "New", 2), (2, None, None)])
     assert_same_rows(failures.read(), [(5,)])
