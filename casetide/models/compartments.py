@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from casetide.models.least_squares import minimise
 from casetide.operators.curves import curves
+from casetide.operators.groups import spread
 from casetide.operators.matrices import with_computed
 from casetide.operators.population import with_population
 from casetide.period import WEEK, Period
 from casetide.plans.inputs import Inputs
 from casetide.presets import OUTBREAK
+from casetide.workspace import materialise
 
 # Daily transmission, recovery and death rates from which every fit starts, and towards which it
 # leans slightly, so that a rate on which the data says nothing stays plausible.
@@ -28,15 +30,17 @@ _FIT = "rates ARRAY<DOUBLE>, infectious ARRAY<DOUBLE>, fitted ARRAY<DOUBLE>, mis
 
 
 def compartment_model_fit(
-    spark: SparkSession, data_dir: str, period: Period = OUTBREAK, phase_weeks: int = 2, min_cases: int = 50
+    spark: SparkSession, data_dir: str, period: Period = OUTBREAK, phase_weeks: int = 2
 ) -> DataFrame:
     """Fit daily transmission, recovery and death rates for each phase of each province's outbreak.
 
     One set of rates has to explain the weekly cases, the weekly deaths and the recovery totals
     together. Each row is a phase, with its rates, the model's ``infectious`` at its start, and its
     cases and deaths as reported and as fitted. ``misfit`` is the root mean square difference between
-    the square roots of fitted and reported figures; chance alone gives about 0.5. Provinces need a
-    census population and ``min_cases`` cases.
+    the square roots of fitted and reported figures; chance alone gives about 0.5.
+
+    Every province with a case or death in the period has rows; with few of those, its rates stay near
+    the typical ones. Without residents in the census, its ``status`` says so and nothing is fitted.
     """
     phase_days = phase_weeks * WEEK
     if period.days % phase_days:
@@ -44,10 +48,11 @@ def compartment_model_fit(
     phases = period.days // phase_days
 
     inputs = Inputs(spark, data_dir)
-    provinces = _observations(inputs, period).where((F.col("total") >= min_cases) & (F.col("population") > 0))
-    provinces = provinces.withColumn("residents", F.array("population"))
+    provinces = _observations(inputs, period).withColumn("residents", F.array("population"))
+    provinces, populated = materialise(provinces), F.zeroifnull("population") > 0
     fit = partial(fit_rates, phases=phases)
-    fits = with_computed(provinces, fit, _FIT, "cases", "deaths", "recovered", "residents")
+    fits = with_computed(spread(provinces.where(populated)), fit, _FIT, "cases", "deaths", "recovered", "residents")
+    fits = fits.unionByName(provinces.where(~populated), allowMissingColumns=True)
 
     phase = F.col("phase")
 
@@ -72,6 +77,7 @@ def compartment_model_fit(
         in_phase("fitted", DEATH).alias("fitted_deaths"),
         in_phase("fitted", RECOVERY).alias("fitted_recoveries"),
         "misfit",
+        F.when(populated, "fitted").otherwise("no_population").alias("status"),
     )
 
 
@@ -142,10 +148,10 @@ def _observations(inputs: Inputs, period: Period) -> DataFrame:
         .groupBy("province")
         .agg(F.map_from_entries(F.collect_list(F.struct("week", "median"))).alias("medians"))
     )
-    joined = cases.join(deaths, "province", "left").join(recovered, "province", "left")
+    joined = cases.join(deaths, "province", "full").join(recovered, "province", "left")
     return with_population(joined, inputs.census(), "province").withColumns(
         {
-            "deaths": F.coalesce("deaths", F.array_repeat(F.lit(0), weeks)),
+            **{name: F.coalesce(name, F.array_repeat(F.lit(0), weeks)) for name in ("cases", "deaths")},
             "recovered": F.transform(F.lit(list(range(weeks))), lambda week: F.try_element_at("medians", week)),
         }
     )

@@ -1,19 +1,21 @@
 """Probabilistic linkage of deaths that carry no case number, in the manner of Fellegi and Sunter.
 
-A death and a case are compared only through cells: all free cases with the same province, health
-region, date, age band and sex. A death can meet only a fixed number of cells, however many cases
-they hold, so deaths are never paired with cases wholesale.
+People with the same province, date, health region, age band and sex cannot be told apart, so they
+are matched as groups: *crowds* of deaths with *cells* of free cases. The calendar and the regions
+bound a province's groups, however many people it has. Ids are attached once, at the end.
 """
 
-import math
+import heapq
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casetide.functions import AGE_BANDS, UNKNOWN_BAND, age_band, days_between, known_sex, null_if_token
-from casetide.operators.columns import union_tagged
 from casetide.operators.groups import latest, look_up, spread
 from casetide.operators.ordered import Timeline, in_order
 from casetide.plans.inputs import Inputs
@@ -21,62 +23,67 @@ from casetide.presets import NOT_REPORTED
 from casetide.workspace import concurrently, materialise
 
 FIELDS = ("region", "band", "sex")
-PATIENCE = 3
+
+_PROFILE = "STRUCT<province: STRING, date: DATE, region: STRING, band: STRING, sex: STRING>"
+_BOOKING = [(name, "i8") for name in ("crowd", "cell", "turn", "seat", "count", "candidates")] + [("probability", "f8")]
+_BOOKINGS = (
+    f"crowd {_PROFILE}, cell {_PROFILE}, turn BIGINT, seat BIGINT, count BIGINT, candidates BIGINT, probability DOUBLE"
+)
 
 
 @dataclass(frozen=True)
 class LinkModel:
-    """What the linked deaths teach. Its size depends on the age bands and delays, not on the data."""
+    """What the linked deaths teach. Its size depends on the age bands and the calendar, not on the data."""
 
-    delay_chance: dict[int, float]
+    pairs_with_delay: dict[int, int]
     fatality: dict[str, float]
     agreement: dict[str, float]
 
+    def delay_chance(self, days: int) -> float:
+        """The relative chance that a death follows its case by so many days; never 0 unless they are negative."""
+        return self.pairs_with_delay.get(days, 0) + 0.5 / (1 + days) if days >= 0 else 0.0
+
 
-def match_unlinked_deaths(spark: SparkSession, data_dir: str, max_days: int = 45) -> DataFrame:
+def match_unlinked_deaths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each death without a case number its likeliest case; no case gets two deaths.
 
-    Candidates are the province's cases of the ``max_days`` days before that no death refers to.
+    Candidates are all of the province's cases, up to the day of the death, that no death refers to.
+    The likeliest of all pairs is linked first, then the likeliest of the rest, and so on.
     ``probability`` is the chance of the chosen case among the death's ``candidates``, and ``days``
     the time between the two. A death without province, valid date or free candidate has no case.
     """
     inputs = Inputs(spark, data_dir)
     reports = inputs.table("death_reports")
     links = reports.groupBy("death_id").agg(F.max("case_id").alias("case_id"))
-    unlinked = links.where(F.col("case_id").isNull()).select("death_id")
+    cited = reports.select("case_id", F.lit(True).alias("cited")).distinct()
     cases, deaths = concurrently(
         spark,
-        lambda: materialise(_people(inputs.cleaned("case_reports"), "case_id")),
+        lambda: materialise(_people(inputs.cleaned("case_reports"), "case_id").join(cited, "case_id", "left")),
         lambda: materialise(_people(inputs.cleaned("death_reports"), "death_id").join(links, "death_id")),
     )
-    model, free = concurrently(
-        spark,
-        lambda: learn(deaths, cases, max_days),
-        lambda: materialise(cases.join(reports.select("case_id").distinct(), "case_id", "left_anti")),
-    )
-    waiting = _with_frequencies(deaths.where(F.col("case_id").isNull()).drop("case_id"), cases)
-    return unlinked.join(assign(waiting, free, model), "death_id", "left")
+    unlinked = F.col("case_id").isNull()
+    matches = assign(deaths.where(unlinked), cases, learn(deaths, cases))
+    return links.where(unlinked).select("death_id").join(matches, "death_id", "left")
 
 
-def learn(deaths: DataFrame, cases: DataFrame, max_days: int) -> LinkModel:
-    """Count, among linked pairs, the delays, the cases' age bands and how often known fields agree."""
-    band = F.coalesce("case.band", F.lit(UNKNOWN_BAND)).alias("case_band")
-    agreements = [(F.col(f"death.{field}") == F.col(f"case.{field}")).alias(field) for field in FIELDS]
+def learn(deaths: DataFrame, cases: DataFrame) -> LinkModel:
+    """Count, among all linked pairs, the delays, the cases' age bands and how often known fields agree."""
+    band = F.coalesce("profile.band", F.lit(UNKNOWN_BAND)).alias("case_band")
+    agreements = [(F.col(f"death.{field}") == F.col(f"profile.{field}")).alias(field) for field in FIELDS]
     pairs = (
-        deaths.alias("death")
-        .join(cases.alias("case"), "case_id")
-        .select(F.datediff("death.date", "case.date").alias("days"), band, *agreements)
-        .where(F.col("days").between(0, max_days))
+        look_up(deaths.withColumnRenamed("profile", "death"), cases, ["case_id"], "inner")
+        .select(F.datediff("death.date", "profile.date").alias("days"), band, *agreements)
+        .where(F.col("days") >= 0)
     )
     tallies = pairs.groupingSets([[column] for column in pairs.columns], *pairs.columns).count().collect()
-    cases_in_band = dict(cases.alias("case").groupBy(band).count().collect())
+    cases_in_band = dict(cases.groupBy(band).count().collect())
 
     def pairs_with(column: str, value: object) -> int:
         return sum(tally["count"] for tally in tallies if tally[column] == value)
 
     # The small additions stand in for experience where there is none yet.
     return LinkModel(
-        delay_chance={delay: pairs_with("days", delay) + 0.5 for delay in range(max_days + 1)},
+        pairs_with_delay={tally["days"]: tally["count"] for tally in tallies if tally["days"] is not None},
         fatality={
             label: (pairs_with("case_band", label) + 0.5) / (cases_in_band.get(label, 0) + 10)
             for label in (*AGE_BANDS, UNKNOWN_BAND)
@@ -88,116 +95,105 @@ def learn(deaths: DataFrame, cases: DataFrame, max_days: int) -> LinkModel:
     )
 
 
-def assign(waiting: DataFrame, free: DataFrame, model: LinkModel) -> DataFrame:
-    """Seat each death at a case of its best cell; those who find it full choose again from what is left.
+def assign(waiting: DataFrame, cases: DataFrame, model: LinkModel) -> DataFrame:
+    """Book each province's crowds into its cells, then pair the people of each booking in the order of their ids."""
 
-    A crowd of like deaths would empty just one cell per pass. So a death that has been turned away
-    ``PATIENCE`` times draws its next cell by lot, in proportion to its chance, and crowds disperse.
-    """
-    matches = []
-    while True:
-        seats = _in_cells(free)
-        wishes = materialise(_best_cells(waiting, seats, model, by_lot=len(matches) >= PATIENCE))
-        won = materialise(_grant(wishes, seats))
-        matches.append(won)
-        if won.count() == wishes.count():
-            return reduce(DataFrame.unionByName, matches)
-        waiting = materialise(wishes.join(won, "death_id", "left_anti").select(*waiting.columns))
-        nearby = look_up(free, waiting.select("province").distinct(), ["province"], "left_semi")
-        free = materialise(nearby.join(won, "case_id", "left_anti"))
+    def book(crowds: pa.Table, cells: pa.Table) -> pa.Table:
+        found = np.array(list(_book(crowds, cells, model)) if cells.num_rows else [], _BOOKING)
+        columns = {name: found[name].copy() for name in found.dtype.names}
+        profiles = {"crowd": crowds["profile"].take(columns["crowd"]), "cell": cells["profile"].take(columns["cell"])}
+        return pa.table(columns | profiles)
+
+    is_free = F.col("cited").isNull()
+    cells = cases.groupBy("profile").agg(F.count("*").alias("cases"), F.count_if(is_free).alias("free"))
+    crowds, cells = (
+        spread(groups.withColumn("province", F.col("profile.province")), "province").groupBy("province")
+        for groups in (waiting.groupBy("profile").count(), cells)
+    )
+    places = (
+        crowds.cogroup(cells)
+        .applyInArrow(book, _BOOKINGS)
+        .withColumn("step", F.explode(F.sequence(F.lit(1), "count")))
+        .withColumns({name: F.col(name) + F.col("step") for name in ("turn", "seat")})
+    )
+    return (
+        places.join(_numbered(waiting, "death_id").toDF("crowd", "death_id", "turn"), ["crowd", "turn"])
+        .join(_numbered(cases.where(is_free), "case_id").toDF("cell", "case_id", "seat"), ["cell", "seat"])
+        .withColumn("days", days_between("cell.date", "crowd.date"))
+        .select("death_id", "case_id", "days", "probability", "candidates")
+    )
 
 
 def _people(reports: DataFrame, person: str) -> DataFrame:
-    """Each person's last usable report, with null for a region, band or sex that is unknown."""
-    described = reports.select(
-        person,
-        "received_at",
+    """The ``profile`` in each person's last usable report, with null for a region, band or sex that is unknown."""
+    profile = F.struct(
         "province",
         "date",
         null_if_token("health_region", ["", NOT_REPORTED]).alias("region"),
         F.nullif(age_band("age"), F.lit(UNKNOWN_BAND)).alias("band"),
         known_sex("sex").alias("sex"),
     )
+    described = reports.select(person, "received_at", profile.alias("profile"))
     return latest(described, [person], ["received_at"]).drop("received_at")
 
 
-def _in_cells(cases: DataFrame) -> DataFrame:
-    """Each case twice: in a cell of its region, and in one of its whole province for deaths without one."""
-    rows = cases.withColumn("by_region", F.explode(F.lit([True, False])))
-    rows = rows.withColumn("region", F.when(F.col("by_region"), F.col("region")))
-    return rows.withColumn("cell", F.struct("province", "by_region", "date", *FIELDS)).select("cell", "case_id")
-
-
-def _with_frequencies(deaths: DataFrame, cases: DataFrame) -> DataFrame:
-    """Add for each field the chance that a random case of the province has the death's value."""
-    profiles = materialise(cases.groupBy("province", *FIELDS).count())
-    sizes = profiles.groupBy("province").agg(F.sum("count").alias("in_province"))
-    deaths = look_up(deaths, sizes, ["province"], "inner")
-    for field in FIELDS:
-        alike = profiles.groupBy("province", field).agg(F.sum("count").alias("alike"))
-        by_chance = (F.zeroifnull("alike") + 1) / (F.col("in_province") + 1)
-        deaths = look_up(deaths, alike, ["province", field]).withColumn(f"{field}_by_chance", by_chance).drop("alike")
-    return deaths.drop("in_province")
-
-
-def _best_cells(deaths: DataFrame, seats: DataFrame, model: LinkModel, by_lot: bool) -> DataFrame:
-    """Each death with the ``cell`` whose cases are the likeliest to be its own."""
-
-    def evidence(field: str) -> Column:
-        """How much likelier the death's value is if the case is its own; 1 if either is unknown."""
-        agrees, usual = F.col(field) == F.col("cell")[field], model.agreement[field]
-        return F.when(agrees, usual / F.col(f"{field}_by_chance")).when(~agrees, 1 - usual).otherwise(1.0)
-
-    delays = F.explode(_as_map(model.delay_chance)).alias("days", "delay_chance")
-    own_or_unknown_region = F.explode(F.array_distinct(F.array("region", F.lit(None))))
-    probes = spread(deaths, "death_id").select("*", delays).withColumn("area", own_or_unknown_region)
-    in_cell = (
-        (F.col("cell.province") == F.col("province"))
-        & (F.col("cell.by_region") == F.col("region").isNotNull())
-        & F.col("cell.region").eqNullSafe(F.col("area"))
-        & (F.col("cell.date") == F.date_sub("date", "days"))
-    )
-    # A cell is known by its first case. The tiny factor settles ties in the same way in every run.
-    tiebreak = 1 + F.hash(F.min("case_id")) * 1e-18
-    fatality = _as_map(model.fatality)[F.coalesce("cell.band", F.lit(UNKNOWN_BAND))] * tiebreak
-    cells = seats.groupBy("cell").agg(
-        F.min("case_id").alias("first_case"), F.count("*").alias("size"), fatality.alias("fatality")
-    )
-    lot = -F.log((F.hash("death_id", "first_case") + 2**31 + 0.5) / 2**32)
-    appeal = F.col("weight") * F.col("size") / lot if by_lot else F.col("weight")
-    best = (
-        probes.join(cells, in_cell)
-        .withColumn("weight", math.prod(map(evidence, FIELDS), start=F.col("delay_chance") * F.col("fatality")))
-        .groupBy("death_id", "cell.by_region")
-        .agg(
-            F.max_by("first_case", appeal).alias("case_id"),
-            (F.max_by("weight", appeal) / F.sum(F.col("weight") * F.col("size"))).alias("probability"),
-            F.sum("size").alias("candidates"),
-        )
-    )
-    chosen = best.join(seats.select("*", "cell.by_region"), ["case_id", "by_region"])
-    return deaths.join(chosen.drop("case_id", "by_region"), "death_id")
-
-
-def _grant(wishes: DataFrame, seats: DataFrame) -> DataFrame:
-    """Within each cell, give the surest death the lowest case number, the next one the next, and so on."""
-
-    def with_turn(queue: DataFrame, timeline: Timeline) -> DataFrame:
-        return timeline.with_position(queue, "turn")
-
-    sides = {
-        "deaths": wishes.withColumn("doubt", -F.round("probability", 9)),
-        "cases": look_up(seats, wishes.select("cell").distinct(), ["cell"], "left_semi"),
-    }
-    both = materialise(union_tagged(sides, "side"))
-    queues = in_order(both, ["cell", "side"], ["doubt", "death_id", "case_id"], with_turn)
-    offers = queues.where(F.col("side") == "cases").select("cell", "turn", "case_id")
-    claims = queues.where(F.col("side") == "deaths").drop("case_id").join(offers, ["cell", "turn"])
-    # Every case sits in two cells, so two deaths may have reached it.
-    return latest(claims, ["case_id"], ["probability", "death_id"]).select(
-        "death_id", "case_id", days_between("cell.date", "date").alias("days"), "probability", "candidates"
-    )
-
-
-def _as_map(values: dict) -> Column:
-    return F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))
+def _numbered(people: DataFrame, person: str) -> DataFrame:
+    """The profile, the id and, from 1, the place of each person among those with that profile."""
+
+    def with_place(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        return timeline.with_position(rows, "place")
+
+    return in_order(people.select("profile", person), ["profile"], [person], with_place)
+
+
+def _in_fixed_order(groups: pa.Table) -> pd.DataFrame:
+    """The groups with their ``day`` and fields, sorted so that ties fall alike in every run, by row number."""
+    profiles = groups["profile"].combine_chunks()
+    described = {"day": profiles.field("date").cast(pa.int32()), **{name: profiles.field(name) for name in FIELDS}}
+    frame = pa.table(described).to_pandas().join(groups.drop_columns("profile").to_pandas())
+    return frame.sort_values(list(described))
+
+
+class _Cells:
+    """A province's cells, and how likely a case of each is to be that of a given death."""
+
+    def __init__(self, cells: pd.DataFrame, model: LinkModel):
+        self._model, self._cases = model, cells["cases"].to_numpy()
+        self._day_of_cell, self._days = pd.factorize(cells["day"])
+        self._coded = {field: pd.factorize(cells[field]) for field in FIELDS}
+        self._fatality = np.array([model.fatality[band or UNKNOWN_BAND] for band in cells["band"]])
+
+    def weights(self, death: dict) -> np.ndarray:
+        delays = np.array([self._model.delay_chance(death["day"] - day) for day in self._days])
+        weights = delays[self._day_of_cell] * self._fatality
+        for field, (codes, values) in self._coded.items():
+            if death[field] is not None:
+                agrees, usual = np.append(values == death[field], False)[codes], self._model.agreement[field]
+                by_chance = (self._cases[agrees].sum() + 1) / (self._cases.sum() + 1)
+                weights *= np.where(agrees, usual / by_chance, np.where(codes < 0, 1, 1 - usual))
+        return weights
+
+
+def _book(crowds: pa.Table, cells: pa.Table, model: LinkModel) -> Iterator[tuple]:
+    """Greedy matching. Each crowd waits in a queue with its best cell, and looks again when that has filled up."""
+    crowds, cells = _in_fixed_order(crowds), _in_fixed_order(cells)
+    deaths, scorer, free = crowds.to_dict("records"), _Cells(cells, model), cells["free"].to_numpy()
+    seated, taken = np.zeros(len(crowds), int), np.zeros(len(cells), int)
+    queue = []
+
+    def enqueue(crowd: int) -> None:
+        weights = scorer.weights(deaths[crowd])
+        available = np.where(taken < free, weights, 0)
+        if weight := available[cell := available.argmax()]:
+            heapq.heappush(queue, (-weight, crowd, cell, free[weights > 0].sum(), weight / (weights * free).sum()))
+
+    for crowd in range(len(crowds)):
+        enqueue(crowd)
+    while queue:
+        _, crowd, cell, *chances = heapq.heappop(queue)
+        if count := min(deaths[crowd]["count"] - seated[crowd], free[cell] - taken[cell]):
+            yield crowds.index[crowd], cells.index[cell], seated[crowd], taken[cell], count, *chances
+        seated[crowd] += count
+        taken[cell] += count
+        if seated[crowd] < deaths[crowd]["count"]:
+            enqueue(crowd)

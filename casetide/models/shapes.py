@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from casetide.operators.columns import with_evaluated
 from casetide.operators.curves import curves
-from casetide.operators.neighbours import nearest_neighbours
+from casetide.operators.neighbours import TREES, nearest_neighbours
 from casetide.period import WEEK, Period
 from casetide.plans.inputs import Inputs
 from casetide.presets import OUTBREAK
@@ -22,17 +22,17 @@ def similar_province_curves(
     period: Period = OUTBREAK,
     min_cases: int = 50,
     neighbours: int = 5,
-    reach: float = 1.0,
+    trees: int = TREES,
 ) -> DataFrame:
     """For each province, the others whose weekly curves have the highest cosine similarity to its own.
 
-    The search is exact; a ``reach`` below 1 trades a few neighbours for speed.
+    The similarities are exact. A few true neighbours may be missed, and fewer with more ``trees``.
     """
     provinces = with_evaluated(_weekly_curves(spark, data_dir, period, min_cases), "length", _length("curve"))
     direction = F.transform("curve", lambda count: count / F.col("length"))
     points = provinces.select(F.col("province").alias("id"), direction.alias("vector"))
     similarity = 1 - F.col("distance") ** 2 / 2
-    nearest = nearest_neighbours(points, neighbours, reach)
+    nearest = nearest_neighbours(points, neighbours, trees)
     return nearest.select(F.col("id").alias("province"), "place", "neighbour", similarity.alias("similarity"))
 
 

@@ -1,8 +1,8 @@
-"""Each point's nearest neighbours, without comparing all pairs.
+"""Each point's nearest neighbours, at a cost in proportion to the number of points.
 
-Space is cut into cells around pivot points (Lu et al., "Efficient processing of k nearest neighbor
-joins using MapReduce", 2012). A point first searches its own block of its own cell, which gives a
-radius within which its neighbours must lie, and then only the cells that come within that radius.
+A forest of random projection trees (Dasgupta and Freund, 2008) cuts space into leaves of a fixed
+size, each tree in another way. Distances are computed exactly, but only between points that share a
+leaf, so a point meets about ``trees * leaf_size`` others however many there are.
 """
 
 import math
@@ -14,86 +14,83 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casetide.operators.groups import spread, top_rows
+from casetide.operators.groups import look_up, spread, top_rows
 from casetide.operators.matrices import with_computed
 from casetide.workspace import materialise
 
-# Bounds the pivots, which every task receives, and with them the tables that have a row per cell.
-MAX_CELLS = 16_384
-BLOCK_SIZE = 1_024
+TREES = 16
+LEAF_SIZE = 400
+# The trees are grown on a sample of at most this many points, which also bounds their size.
+MAX_SAMPLE = 50_000
 
 
-def nearest_neighbours(points: DataFrame, k: int, reach: float = 1.0, block_size: int = BLOCK_SIZE) -> DataFrame:
+def nearest_neighbours(points: DataFrame, k: int, trees: int = TREES, leaf_size: int = LEAF_SIZE) -> DataFrame:
     """For each text ``id`` the ``k`` others whose ``vector`` is nearest: ``neighbour``, ``distance``, ``place``.
 
-    With ``reach`` 1 the result is exact. Less skips the cells that only the rim of a point's radius
-    touches, which in many dimensions are numerous and seldom hold a neighbour.
+    A true neighbour that shares no leaf with the point is missed, and the next one takes its place.
     """
-    points = materialise(points.select("id", "vector"))
-    drawn = points.orderBy(F.xxhash64("id"), "id").limit(min(math.isqrt(points.count()), MAX_CELLS))
-    pivots = np.unique([row.vector for row in drawn.collect()], axis=0)
-
-    placed = materialise(with_computed(points, partial(_home_cells, pivots), "cell INT", "vector"))
-    at_home = materialise(_search(_blocks(placed, block_size).withColumn("seekers", F.col("points")), k))
-
-    radius = F.when(F.count("neighbour") == k, F.max("distance") * reach).otherwise(math.inf)
-    seekers = points.join(at_home, "id", "left").groupBy("id", "vector").agg(F.array(radius).alias("radius"))
-    visits = with_computed(seekers, partial(_cells_in_reach, pivots), "cells ARRAY<INT>", "vector", "radius")
-    visitors = _blocks(materialise(visits.select("id", "vector", F.explode("cells").alias("cell"))), block_size)
-    # Of any number of identical points, k + 1 give every visitor as many neighbours as it can take.
-    hosts = _blocks(top_rows(placed, ["vector"], ["id"], k + 1, "copy_no"), block_size)
-    meetings = visitors.select("cell", F.col("points").alias("seekers")).join(hosts, "cell")
-
-    found = at_home.unionByName(_search(spread(meetings), k))
+    found = _search(leaf_blocks(points, trees, leaf_size), k)
     distinct = found.groupBy("id", "neighbour").agg(F.min("distance").alias("distance"))
     return top_rows(distinct, ["id"], ["distance", "neighbour"], k, "place")
 
 
-def _blocks(points: DataFrame, block_size: int) -> DataFrame:
-    """Pack each cell's points into rows of about ``block_size``; a crowded cell just gets more rows."""
-    needed = points.groupBy("cell").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    return (
-        points.join(F.broadcast(needed), "cell")
-        .groupBy("cell", F.pmod(F.hash("id"), "blocks").alias("block"))
-        .agg(F.collect_list(F.struct("id", "vector")).alias("points"))
-    )
-
-
-def _search(meetings: DataFrame, k: int) -> DataFrame:
-    """For each of a row's ``seekers``, the ``k`` nearest of its ``points`` other than itself."""
+def leaf_blocks(points: DataFrame, trees: int = TREES, leaf_size: int = LEAF_SIZE) -> DataFrame:
+    """The ``points`` of every leaf of every tree. A leaf that is crowded, as by equal points, gets several rows."""
+    points = materialise(points.select("id", "vector"))
+    sample = np.array([row.vector for row in points.orderBy(F.xxhash64("id"), "id").limit(MAX_SAMPLE).collect()])
+    forest = _Forest(sample, trees, leaves=math.ceil(points.count() / leaf_size))
+    located = with_computed(points, forest.leaves, "leaves ARRAY<INT>", "vector")
+    placed = materialise(located).select("id", "vector", F.explode("leaves").alias("leaf"))
+    needed = placed.groupBy("leaf").agg(F.ceil(F.count("*") / (2 * leaf_size)).alias("blocks"))
+    in_blocks = look_up(placed, needed, ["leaf"]).withColumn("block", F.pmod(F.xxhash64("id", "leaf"), "blocks"))
+    members = F.collect_list(F.struct("id", "vector"))
+    return spread(in_blocks, "leaf", "block").groupBy("leaf", "block").agg(F.sort_array(members).alias("points"))
+
+
+class _Forest:
+    """The nodes of all trees. A point goes on to a node's second child if it lies beyond the node's plane."""
+
+    def __init__(self, sample: np.ndarray, trees: int, leaves: int):
+        random = np.random.default_rng(0)
+        nodes, planes = [(sample, leaves)] * trees, []
+        while (number := len(planes)) < len(nodes):
+            (members, count), nodes[number] = nodes[number], None
+            if count <= 1 or len(members) < 2:
+                planes.append((np.zeros(sample.shape[1:]), np.inf, number))
+                continue
+            direction = np.subtract(*random.choice(members, 2, replace=False))
+            offset = np.quantile(members @ direction, count // 2 / count)
+            beyond = members @ direction > offset
+            planes.append((direction, offset, len(nodes)))
+            nodes += [(members[~beyond], count // 2), (members[beyond], count - count // 2)]
+        self._trees = trees
+        self._directions, self._offsets, self._first_child = map(np.array, zip(*planes))
+
+    def leaves(self, vectors: np.ndarray) -> dict[str, np.ndarray]:
+        nodes = np.tile(np.arange(self._trees), (len(vectors), 1))
+        while (self._first_child[nodes] != nodes).any():
+            beyond = (self._directions[nodes] * vectors[:, None]).sum(axis=2) > self._offsets[nodes]
+            nodes = self._first_child[nodes] + beyond
+        return {"leaves": nodes}
+
+
+def _search(blocks: DataFrame, k: int) -> DataFrame:
+    """For each of a row's ``points``, the ``k`` nearest of the others."""
 
     def search(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return (_nearest(k, *meeting) for chunk in chunks for meeting in chunk.itertuples(index=False))
+        for chunk in chunks:
+            yield from map(partial(_nearest, k), chunk["id"], chunk["vector"])
 
-    arrays = meetings.select("seekers.id", "seekers.vector", "points.id", "points.vector")
-    arrays = arrays.toDF("ids", "vectors", "other_ids", "other_vectors")
+    arrays = blocks.select("points.id", "points.vector")
     return arrays.mapInPandas(search, "id STRING, neighbour STRING, distance DOUBLE")
 
 
-def _nearest(k: int, ids: np.ndarray, vectors: np.ndarray, other_ids: np.ndarray, others: np.ndarray) -> pd.DataFrame:
-    vectors, others = np.stack(vectors), np.stack(others)
-    squared = _squared_distances(vectors, others)
-    itself = pd.Index(other_ids).get_indexer(ids)
-    squared[itself >= 0, itself[itself >= 0]] = np.inf
-    kept = min(k, len(other_ids))
+def _nearest(k: int, ids: np.ndarray, vectors: np.ndarray) -> pd.DataFrame:
+    vectors = np.stack(vectors)
+    farness = (vectors**2).sum(axis=1) - 2 * vectors @ vectors.T
+    np.fill_diagonal(farness, np.inf)
+    kept = min(k, len(ids) - 1)
     seeker = np.repeat(np.arange(len(ids)), kept)
-    other = np.argpartition(squared, kept - 1, axis=1)[:, :kept].ravel()
-    distance = np.linalg.norm(vectors[seeker] - others[other], axis=1)
-    pairs = pd.DataFrame({"id": ids[seeker], "neighbour": other_ids[other], "distance": distance})
-    return pairs[itself[seeker] != other]
-
-
-def _squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return np.maximum((left**2).sum(axis=1)[:, None] - 2 * left @ right.T + (right**2).sum(axis=1), 0)
-
-
-def _home_cells(pivots: np.ndarray, vectors: np.ndarray) -> dict[str, np.ndarray]:
-    return {"cell": _squared_distances(vectors, pivots).argmin(axis=1)}
-
-
-def _cells_in_reach(pivots: np.ndarray, vectors: np.ndarray, radii: np.ndarray) -> dict[str, list]:
-    """A cell lies beyond the plane halfway between its pivot and that of the point's own cell."""
-    squared = _squared_distances(vectors, pivots)
-    apart = np.sqrt(_squared_distances(pivots[squared.argmin(axis=1)], pivots))
-    to_plane = (squared - squared.min(axis=1, keepdims=True)) / (2 * apart + 1e-7)
-    return {"cells": [np.flatnonzero(within) for within in to_plane < radii]}
+    other = np.argpartition(farness, kept, axis=1)[:, :kept].ravel()
+    distance = np.linalg.norm(vectors[seeker] - vectors[other], axis=1)
+    return pd.DataFrame({"id": ids[seeker], "neighbour": ids[other], "distance": distance})

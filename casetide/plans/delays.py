@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from casetide.functions import days_between, parse_dmy
 from casetide.operators.columns import with_required
-from casetide.operators.groups import look_up, overall
+from casetide.operators.groups import look_up
 from casetide.operators.series import with_running_total
 from casetide.plans.inputs import Inputs
 from casetide.sources.tables import read_table
@@ -15,9 +15,6 @@ from casetide.workspace import materialise
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
-# The days after which a case that has not ended in death is taken to have survived.
-OUTCOME_KNOWN_AFTER = 45
-
 
 def reporting_delay_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each date's cases became known over the following days; a case counts by its first report."""
@@ -86,16 +83,18 @@ def delay_adjusted_fatality(spark: SparkSession, data_dir: str, today: dt.date =
     """
     inputs = Inputs(spark, data_dir)
     linked = link_deaths_to_cases(spark, data_dir).where((F.col("status") == "linked") & (F.col("death_date") <= today))
-    shares = F.array(*(F.avg((F.col("days") <= age).cast("double")) for age in range(OUTCOME_KNOWN_AFTER)))
-    age = F.datediff(F.lit(today), "date")
-    outcome_known = F.when(age < OUTCOME_KNOWN_AFTER, F.get(overall(linked, shares), age)).otherwise(1.0)
+    share = F.col("count") / F.sum("count").over(Window.partitionBy())
+    delays = linked.groupBy("days").count().select("days", share.alias("share"))
+    cases = materialise(inputs.daily_cases().withColumn("days", days_between("date", F.lit(today))).where("days >= 0"))
+    # One row per number of days, so the calendar bounds these windows.
+    ages = cases.select("days").distinct().join(delays, "days", "full")
+    resolved = ages.select("days", F.zeroifnull(F.sum("share").over(Window.orderBy("days"))).alias("outcome_known"))
 
     so_far = F.col("date") <= today
     deaths = inputs.daily_deaths().where(so_far).groupBy("province").agg(F.sum("count").alias("deaths"))
     return (
-        inputs.daily_cases()
-        .where(so_far)
-        .withColumn("resolved", F.col("count") * outcome_known)
+        look_up(cases, resolved, ["days"])
+        .withColumn("resolved", F.col("count") * F.col("outcome_known"))
         .groupBy("province")
         .agg(F.sum("count").alias("cases"), F.sum("resolved").alias("resolved_cases"))
         .join(deaths, "province", "left")

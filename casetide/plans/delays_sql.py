@@ -33,7 +33,7 @@ links AS (FROM ({LINK_DEATHS_TO_CASES}) WHERE status = 'linked' AND death_date <
 aged AS (SELECT *, DATE '2024-03-01' - date AS age FROM daily_cases WHERE age >= 0),
 counted AS (
     SELECT province, sum(count)::BIGINT AS cases,
-        sum(count * CASE WHEN age < 45 THEN (SELECT avg((days <= age)::INT) FROM links) ELSE 1 END) AS resolved_cases
+        sum(count * (SELECT coalesce(avg((days <= age)::INT), 0) FROM links)) AS resolved_cases
     FROM aged GROUP BY province
 ),
 lost AS (SELECT province, count(*) AS n FROM death_rows WHERE date <= '2024-03-01' GROUP BY province)

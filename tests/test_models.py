@@ -4,12 +4,12 @@ import datetime as dt
 import math
 from collections import Counter, defaultdict
 from functools import cache
-from unittest.mock import Mock
+from itertools import product, starmap
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from casetide.models import linkage
 from casetide.models.compartments import compartment_model_fit, daily_flows, fit_rates
 from casetide.models.curve_fits import back_project_infections, fit_logistic, logistic_curve_fit, trend_change_points
 from casetide.models.fatality import fatality_risk_model
@@ -18,8 +18,8 @@ from casetide.models.linkage import match_unlinked_deaths
 from casetide.models.shapes import curve_shape_clusters, similar_province_curves
 from casetide.plans.inputs_sql import WITH_INPUTS
 from casetide.presets import OUTBREAK
-from tests.comparison import assert_matches_sql, connect
-from tests.table_builder import case, death, read_rows, typed_date
+from tests.comparison import assert_matches_sql, assert_same_rows, connect
+from tests.table_builder import case, death, read_rows, residents, typed_date
 
 
 @cache
@@ -218,15 +218,45 @@ def test_linkage_seats_identical_deaths_at_different_cases(spark, tables):
     assert matches == {1: 1, 2: 2, 3: 3, 4: None, 5: None}
 
 
-def test_linkage_disperses_a_crowd_of_identical_deaths_in_few_passes(spark, tables, monkeypatch):
+def test_linkage_of_crowds_equals_a_greedy_match_of_all_pairs(spark, tables):
+    cases = {n: (10 + n % 30, ["Hill", "Vale", None][n % 7 % 3]) for n in range(200)}
+    deaths = {n: (49, "Hill") if n < 100 else (25 + n % 9, [None, "Vale"][n % 2]) for n in range(150)}
     data_dir = tables(
-        case_reports=[case(n, date=typed_date(10 + n % 30), age=f"{2 + n // 30}0") for n in range(300)],
-        death_reports=[death(n) for n in range(100)],
+        case_reports=[case(n, date=typed_date(on), health_region=region) for n, (on, region) in cases.items()],
+        death_reports=[death(n, date=typed_date(on), health_region=region) for n, (on, region) in deaths.items()],
     )
-    grant = Mock(wraps=linkage._grant)
-    monkeypatch.setattr(linkage, "_grant", grant)
-    assert len({row.case_id for row in match_unlinked_deaths(spark, data_dir).collect()} - {None}) == 100
-    assert grant.call_count <= 8
+    regions = Counter(region for _, region in cases.values())
+
+    def weight(death_id, case_id):
+        (died, region), (reported, other) = deaths[death_id], cases[case_id]
+        evidence = 1 if None in (region, other) else 0.9 * 201 / (regions[region] + 1) if region == other else 0.1
+        return evidence / (1 + died - reported) if died >= reported else 0
+
+    greedy = {}
+    for pair in sorted(product(deaths, cases), key=lambda pair: (-round(weight(*pair), 12), deaths[pair[0]][0])):
+        if weight(*pair) and pair[0] not in greedy and pair[1] not in greedy.values():
+            greedy[pair[0]] = pair[1]
+    found = dict(match_unlinked_deaths(spark, data_dir).select("death_id", "case_id").collect())
+    assert len(set(found.values())) == 150
+    assert sorted(starmap(weight, found.items())) == pytest.approx(sorted(starmap(weight, greedy.items())))
+
+
+def test_linkage_finds_a_case_from_sixty_days_before(spark, tables):
+    data_dir = tables(case_reports=[case(7, date=typed_date(5))], death_reports=[death(1, date=typed_date(65))])
+    assert_same_rows(match_unlinked_deaths(spark, data_dir), [(1, 7, 60, 1.0, 1)])
+
+
+def test_two_days_of_the_compartment_model_worked_by_hand():
+    flows = daily_flows(np.log([0.5, 0.1, 0.02, 100]), np.array(1000), days=2)
+    # After the first day 138 are infectious and 95 % susceptible.
+    assert flows.T.ravel() == pytest.approx([50, 10, 2, 65.55, 13.8, 2.76])
+
+
+def test_compartment_fit_leaves_out_no_province(spark, tables):
+    data_dir = tables(case_reports=[case(1), case(2, "Uncounted")], province_census=[residents("Arden", 900)])
+    summary = compartment_model_fit(spark, data_dir).groupBy("province", "status")
+    summary = summary.agg(F.sum("cases"), F.count("transmission_rate"))
+    assert_same_rows(summary, [("Arden", "fitted", 1, 10), ("Uncounted", "no_population", 1, 0)])
 
 
 def test_compartment_fit_recovers_known_rates():
@@ -242,7 +272,7 @@ def test_compartment_fit_recovers_known_rates():
 
 
 def test_compartment_fit_follows_the_reported_series(spark, small_dir):
-    phases = compartment_model_fit(spark, small_dir).toPandas()
+    phases = compartment_model_fit(spark, small_dir).where("status = 'fitted'").toPandas()
     assert np.isfinite(phases.select_dtypes("number")).all(axis=None)
     assert (phases.groupby("province").size() == 10).all()
     assert (phases.fitted_cases - phases.cases).abs().sum() <= 0.25 * phases.cases.sum()
@@ -251,6 +281,6 @@ def test_compartment_fit_follows_the_reported_series(spark, small_dir):
 
 
 def test_compartment_fit_stays_finite_and_owns_up_to_series_that_no_epidemic_explains(spark, awkward_dir):
-    phases = compartment_model_fit(spark, awkward_dir).toPandas()
+    phases = compartment_model_fit(spark, awkward_dir).where("status = 'fitted'").toPandas()
     assert np.isfinite(phases.select_dtypes("number")).all(axis=None)
     assert phases.province[phases.misfit.idxmax()] == "Busy"

@@ -10,7 +10,7 @@ from casetide.operators.batches import arrival_batches
 from casetide.operators.columns import rename_by_pattern, select_by_position
 from casetide.operators.curves import curves
 from casetide.operators.names import apply_aliases, summarise_unmatched
-from casetide.operators.neighbours import nearest_neighbours
+from casetide.operators.neighbours import leaf_blocks, nearest_neighbours
 from casetide.operators.population import add_supplements, carve_out, with_rates
 from casetide.operators.records import age_series, province_series, unusable, usable
 from casetide.operators.series import keep_changed, keep_increased, series_from_totals
@@ -196,5 +196,20 @@ def test_nearest_neighbours_equal_brute_force_with_a_third_of_the_points_identic
         for n, vector in enumerate(vectors)
         for place, distance in enumerate(sorted(np.linalg.norm(vectors - vector, axis=1).tolist())[1:4], 1)
     ]
-    found = nearest_neighbours(points, 3, block_size=16)
+    found = nearest_neighbours(points, 3, leaf_size=16)
     assert_same_rows(found.where("id <> neighbour").select("id", "place", "distance"), expected)
+
+
+def test_ten_times_the_curves_cost_about_ten_times_the_pairs_and_keep_their_neighbours(spark):
+    random, weeks = np.random.default_rng(0), np.arange(20)
+    peak, width = random.uniform(3, 17, (15_000, 1)), random.uniform(2, 6, (15_000, 1))
+    counts = random.poisson(0.3 + 12 * np.exp(-(((weeks - peak) / width) ** 2)))
+    vectors = counts / np.linalg.norm(counts, axis=1, keepdims=True)
+    rows = [(str(n), vector) for n, vector in enumerate(vectors.tolist())]
+    few, many = (spark.createDataFrame(rows[:size], "id STRING, vector ARRAY<DOUBLE>") for size in (1_500, 15_000))
+    pairs = [leaf_blocks(points).select(F.sum(F.size("points") ** 2)).first()[0] for points in (few, many)]
+    assert pairs[1] < 12 * pairs[0]
+
+    found = nearest_neighbours(many, 5).where("id LIKE '%00'").collect()
+    fifth = {row.id: np.sort(np.linalg.norm(vectors - vectors[int(row.id)], axis=1))[5] for row in found}
+    assert len(found) == 5 * 149 and np.mean([row.distance <= fifth[row.id] + 1e-9 for row in found]) > 0.95
