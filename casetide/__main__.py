@@ -15,6 +15,7 @@ from casetide.plans.from_files import publish_files
 
 _FROM_TEXT = {
     str: str,
+    bool: lambda text: bool(["false", "true"].index(text.lower())),
     int: int,
     float: float,
     dt.date: dt.date.fromisoformat,
@@ -58,7 +59,8 @@ def _run(options: argparse.Namespace) -> None:
 
 def _publish_files(options: argparse.Namespace) -> None:
     files = options.reports, options.tabs, options.country_page, options.province_page
-    publish_files(_session("publish_files"), *files, options.out).groupBy("dataset").count().show()
+    records = publish_files(_session("publish_files"), *files, options.out, strict=options.strict)
+    records.groupBy("dataset", "status", "retrieved_on").count().show()
 
 
 def _settable(job: Job) -> dict[str, object]:
@@ -106,6 +108,7 @@ def _parser() -> argparse.ArgumentParser:
     files.add_argument("--country-page", required=True, help="saved page of country populations")
     files.add_argument("--province-page", required=True, help="saved page or pages of province populations")
     files.add_argument("--out", required=True, help="folder for the datasets")
+    files.add_argument("--strict", action="store_true", help="stop at a date or age that cannot be read")
     files.set_defaults(command=_publish_files)
     return parser
 

@@ -5,10 +5,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casetide.functions import age_band, parse_dmy, plain_number
+from casetide.functions import age_band, is_unreadable_age, parse_dmy, plain_number
 from casetide.operators.columns import rename_by_pattern, with_required
 from casetide.operators.groups import spread
 from casetide.operators.names import Aliases, apply_aliases
@@ -42,20 +42,34 @@ def unusable(rows: DataFrame) -> DataFrame:
     return rows.withColumn("reason", reason).where(F.col("reason").isNotNull())
 
 
-def count_by_day(
-    rows: DataFrame, aliases: Aliases = None, scope: Sequence[str] = (), bands: Sequence[str] = ()
-) -> DataFrame:
-    """Count usable rows per province, day and band; the result is partitioned by province.
+def fault_of(rows: DataFrame) -> Column:
+    """``bad_date`` or else ``bad_age`` for a row in which one of them is given but cannot be read."""
+    date = F.col(date_column(rows))
+    bad_age = is_unreadable_age("age") if "age" in rows.columns else F.lit(False)
+    return F.when(date.isNotNull() & parse_dmy(date).isNull(), "bad_date").when(bad_age, "bad_age")
+
+
+def count_by_text(rows: DataFrame, scope: Sequence[str] = (), bands: Sequence[str] = ()) -> DataFrame:
+    """Count rows per province and date as typed, so a large province puts no more into a shuffle than a small one."""
+    return with_date_text(rows).groupBy(*scope, "province", "date", *bands).count()
 
-    Rows are first counted by their raw text, so dates are parsed and aliases looked up once per
-    distinct spelling, and a large province puts no more into a shuffle than a small one.
-    """
+
+def sum_by_day(
+    counts: DataFrame, aliases: Aliases = None, scope: Sequence[str] = (), bands: Sequence[str] = ()
+) -> DataFrame:
+    """Add up the usable counts of :func:`count_by_text`; the result is partitioned by province."""
     entity = [*scope, "province"]
-    by_spelling = with_date_text(rows).groupBy(*entity, "date", *bands).count()
-    cleaned = apply_aliases(usable(by_spelling), "province", aliases)
+    cleaned = apply_aliases(usable(counts), "province", aliases)
     return spread(cleaned, *entity).groupBy(*entity, "date", *bands).agg(F.sum("count").alias("count"))
 
 
+def count_by_day(
+    rows: DataFrame, aliases: Aliases = None, scope: Sequence[str] = (), bands: Sequence[str] = ()
+) -> DataFrame:
+    """Count usable rows per province, day and band. Dates are parsed and aliases looked up once per spelling."""
+    return sum_by_day(count_by_text(rows, scope, bands), aliases, scope, bands)
+
+
 def last_report_of_day(reports: DataFrame, *values: str) -> DataFrame:
     """``values`` from the highest ``row_id`` of each province and day."""
     winners = [F.max_by(value, "row_id").alias(value) for value in values]
@@ -73,12 +87,19 @@ def age_series(rows: DataFrame, aliases: Aliases = None, scope: Sequence[str] =
     return series_from_counts(counts, [*scope, "province"], bands=["age"])
 
 
+def parsed_totals(
+    rows: DataFrame, aliases: Aliases = None, scope: Sequence[str] = (), total: str = CUMULATIVE_COLUMN
+) -> DataFrame:
+    """The usable reports under canonical names, with their total as ``cumsum`` if that is plain digits."""
+    reports = usable(rows).select(*scope, "province", "date", "row_id", plain_number(total).alias("cumsum"))
+    return apply_aliases(reports, "province", aliases)
+
+
 def cumulative_series(
     rows: DataFrame, aliases: Aliases = None, scope: Sequence[str] = (), total: str = CUMULATIVE_COLUMN
 ) -> DataFrame:
     """Reported totals to a series of increases. ``row_id`` orders the reports of one day."""
-    reports = usable(rows).select(*scope, "province", "date", "row_id", plain_number(total).alias("cumsum"))
-    return series_from_reports(apply_aliases(reports, "province", aliases), [*scope, "province"], "row_id")
+    return series_from_reports(parsed_totals(rows, aliases, scope, total), [*scope, "province"], "row_id")
 
 
 def province_series(

@@ -12,7 +12,7 @@ from casetide.plans.inputs import Inputs
 from casetide.presets import COUNTRY_COLUMNS, COUNTRY_TABLE, PROVINCE_COLUMNS, PROVINCE_TABLE
 from casetide.sources.html_tables import newest_with_table, table_rows, with_table
 from casetide.sources.tables import read_table
-from casetide.workspace import materialise
+from casetide.workspace import materialise, output_dir, record_findings
 
 RECENCY = ["fetched_at", "page_id"]
 
@@ -53,9 +53,15 @@ def provinces_from(pages: DataFrame) -> DataFrame:
     return listed_figures(newest_pages(pages, "province", per="url"), PROVINCE_COLUMNS, "url")
 
 
-def html_table_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The body rows of the population table in every stored page."""
-    return table_rows(with_table(read_table(spark, data_dir, "population_pages"), *wanted_table()), "page_id")
+def html_table_extract(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The body rows of the population table in every stored page.
+
+    A page whose spans are too large to lay out gives no rows and is listed in ``failed/pages``.
+    """
+    pages = materialise(with_table(read_table(spark, data_dir, "population_pages"), *wanted_table()))
+    oversized = pages.where(F.col("table").isNull()).drop("table")
+    record_findings(oversized, f"{output_dir(spark, out_dir, 'pages')}/failed/pages", "tables are too large to lay out")
+    return table_rows(pages, "page_id")
 
 
 def country_population(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,20 +5,17 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casetide.operators.columns import union_tagged
 from casetide.operators.groups import spread
 from casetide.operators.series import series_from_totals
 from casetide.operators.wide import with_country
 from casetide.plans.inputs import Inputs
 from casetide.plans.populations import country_population, province_population
-from casetide.plans.publishing import Publisher
-from casetide.plans.staging import STAGED_TABS, ingest_manifest, stage_reports, stage_tabs
-from casetide.presets import CUMULATIVE_COLUMN, WORKBOOKS_RETRIEVED_ON
+from casetide.plans.publishing import Publisher, with_entity
+from casetide.plans.staging import STAGED_REPORTS, STAGED_TABS, stage_reports, stage_tabs, write_manifest
+from casetide.presets import CUMULATIVE_COLUMN, DATE_COLUMN_OF_TAB, WORKBOOKS_RETRIEVED_ON
 from casetide.sources import downloads, workbooks
 from casetide.workspace import concurrently, materialise, output_dir, record_findings, store
 
-DATE_COLUMN_OF_TAB = {"Cases": "date_report", "Mortality": "date_death_report", "Recovered": "date_recovered"}
-
 
 def full_refresh(
     spark: SparkSession,
@@ -28,30 +25,29 @@ def full_refresh(
 ) -> DataFrame:
     """Stage all sources, build both population tables and publish all eight datasets.
 
-    Every workbook and feed gets series of its own, told apart by ``source_id``. A source that fails
-    or lacks a column is left out of the datasets that need it and stops nothing else. Every step
-    replaces its own output, so the refresh can simply be run again after a stop. Returns the
-    published records as read back.
+    Every workbook and feed gets series of its own, told apart by ``source_id``. A source that fails or
+    is absent goes on with the copy that an earlier refresh staged. Without one, or if it lacks a column,
+    it is left out of the datasets that need it and stops nothing else. Every step replaces its own
+    output, so the refresh can simply be run again after a stop. Returns the published records as read back.
     """
     inputs = Inputs(spark, data_dir)
     publisher = Publisher(spark, output_dir(spark, out_dir, "refresh"), scope=["source_id"])
-    world, provinces, _ = concurrently(
-        spark,
-        lambda: _refresh_world(inputs, publisher),
-        lambda: _refresh_provinces(inputs, publisher),
-        lambda: ingest_manifest(spark, data_dir, publisher.out_dir, retrieved_on),
+    (world, attempts, report_sizes), (provinces, tabs) = concurrently(
+        spark, lambda: _refresh_world(inputs, publisher), lambda: _refresh_provinces(inputs, publisher)
     )
-    records = publisher.records([*world, *provinces]).withColumnRenamed("country", "entity")
-    return records.withColumn("entity", F.coalesce("entity", "province")).drop("province")
+    write_manifest(attempts, report_sizes, tabs, retrieved_on, publisher.out_dir)
+    return with_entity(publisher.records([*world, *provinces]))
 
 
-def _refresh_world(inputs: Inputs, publisher: Publisher) -> list[str]:
+def _refresh_world(inputs: Inputs, publisher: Publisher) -> tuple[list[str], DataFrame, DataFrame]:
+    """Gives the names of the published datasets, the download attempts and each staged report's ``n_rows``."""
     out_dir = publisher.out_dir
-    staged, population = concurrently(
+    attempts, population = concurrently(
         inputs.spark,
         lambda: stage_reports(inputs.table("report_files"), out_dir),
         lambda: store(country_population(inputs.spark, inputs.data_dir), f"{out_dir}/population/country"),
     )
+    staged = downloads.read_reports(inputs.spark, f"{out_dir}/{STAGED_REPORTS}")
     source = ["source_id", "report"]
     files = downloads.with_header_dates(staged.withColumnRenamed("feed_id", "source_id"))
     lines = materialise(downloads.data_lines(files, [*source, "dates"]))
@@ -65,38 +61,37 @@ def _refresh_world(inputs: Inputs, publisher: Publisher) -> list[str]:
         lambda: materialise(series_from_totals(spread(totals, *country), country)),
         lambda: record_findings(nameless, f"{out_dir}/set_aside/world", "report lines name no country"),
     )
-    return publisher.world(series, population)
+    sizes = lines.groupBy(*source).count().toDF(*downloads.SOURCE, "n_rows")
+    return publisher.world(series, population), attempts, sizes
 
 
-def _refresh_provinces(inputs: Inputs, publisher: Publisher) -> list[str]:
+def _refresh_provinces(inputs: Inputs, publisher: Publisher) -> tuple[list[str], DataFrame]:
+    """Gives the names of the published datasets and the verdicts on the tabs."""
     out_dir = publisher.out_dir
-    records, population = concurrently(
+    tabs, population = concurrently(
         inputs.spark,
-        lambda: _staged_records(inputs, out_dir),
+        lambda: stage_tabs(inputs.table("sheet_rows"), out_dir),
         lambda: store(province_population(inputs.spark, inputs.data_dir), f"{out_dir}/population/province"),
     )
-    tabs = {name: records.where(F.col("sheet") == name) for name in DATE_COLUMN_OF_TAB}
-    line_lists = {name: tabs[name].drop(CUMULATIVE_COLUMN) for name in ("Cases", "Mortality")}
-    with_ages = {name: rows.where("has_age") for name, rows in line_lists.items()}
-    return publisher.provinces({**tabs, **line_lists}, with_ages, inputs.aliases(), population)
-
-
-def _staged_records(inputs: Inputs, out_dir: str) -> DataFrame:
-    """Stage the workbooks, and read back the columns that the series need, found by header name."""
-    tabs = stage_tabs(workbooks.data_tabs(inputs.table("sheet_rows")), out_dir)
-    staged = workbooks.read_tabs(inputs.spark, f"{out_dir}/{STAGED_TABS}")
-    # A tab that failed this time may still have a copy from an earlier refresh.
-    staged = staged.join(tabs.where(F.col("fault").isNull()), workbooks.TAB, "left_semi")
-
-    def records_of(sheet: str, date_column: str) -> DataFrame:
-        wanted = {name: [name] for name in ("province", "age", CUMULATIVE_COLUMN)} | {"date": [date_column]}
-        rows = staged.where(F.col("sheet") == sheet).withColumn("at", workbooks.header_positions(wanted))
-        return rows.select(
+    records = _needed_columns(workbooks.read_tabs(inputs.spark, f"{out_dir}/{STAGED_TABS}"))
+    sources = {name: records.where(F.col("sheet") == name) for name in DATE_COLUMN_OF_TAB}
+    line_lists = {name: sources[name].drop(CUMULATIVE_COLUMN) for name in ("Cases", "Mortality")}
+    return publisher.provinces(sources | line_lists, inputs.aliases(), population), tabs
+
+
+def _needed_columns(staged: DataFrame) -> DataFrame:
+    """The columns of the staged tabs that the series need, found by header name."""
+    date_columns = {sheet: [name] for sheet, name in DATE_COLUMN_OF_TAB.items()}
+    wanted = {name: [name] for name in ("province", "age", CUMULATIVE_COLUMN)}
+    dates = [F.when(F.col("sheet") == sheet, workbooks.named_cell("fields", "at", sheet)) for sheet in date_columns]
+    rows = staged.where(F.col("sheet").isin(*date_columns))
+    return materialise(
+        rows.withColumn("at", workbooks.header_positions(wanted | date_columns)).select(
+            "sheet",
             F.col("workbook_id").alias("source_id"),
             "row_id",
             *(workbooks.named_cell("fields", "at", column) for column in wanted),
+            F.coalesce(*dates).alias("date"),
             F.col("at.age").isNotNull().alias("has_age"),
         )
-
-    by_tab = {sheet: records_of(sheet, column) for sheet, column in DATE_COLUMN_OF_TAB.items()}
-    return materialise(union_tagged(by_tab, "sheet"))
+    )

@@ -28,31 +28,47 @@ STAGED_REPORTS = "staged/reports"
 
 
 def stage_tabs(grid: DataFrame, out_dir: str) -> DataFrame:
-    """Stage the tabs that can load, record those that cannot, and return the verdict on each."""
-    tabs = materialise(workbooks.inspect_tabs(grid))
+    """Stage the data tabs that can load, record those that cannot, and return the verdict on every tab."""
+    verdicts = materialise(workbooks.inspect_tabs(grid))
+    tabs = workbooks.data_tabs(verdicts)
     failed = tabs.where(F.col("fault").isNotNull()).select(*TAB, "fault")
     concurrently(
         grid.sparkSession,
-        lambda: workbooks.write_tabs(grid, tabs, f"{out_dir}/{STAGED_TABS}"),
+        lambda: workbooks.write_tabs(workbooks.data_tabs(grid), tabs, f"{out_dir}/{STAGED_TABS}"),
         lambda: record_findings(failed, f"{out_dir}/failed/tabs", "tabs could not be loaded"),
     )
-    return tabs
+    return verdicts
 
 
 def stage_reports(files: DataFrame, out_dir: str) -> DataFrame:
-    """Stage each report's newest good download, record failed ones, and return the staged files."""
-    files = files.where(F.col("report").isin(*REPORTS))
-    path = f"{out_dir}/{STAGED_REPORTS}"
+    """Stage each report's newest good download, record failed ones, and return all attempts."""
+    attempts = materialise(downloads.attempts(files))
+    wanted = attempts.where(F.col("report").isin(*REPORTS))
+    failed = wanted.where("NOT good").drop("good")
+    concurrently(
+        files.sparkSession,
+        lambda: downloads.write_reports(downloads.newest_good(files, wanted), f"{out_dir}/{STAGED_REPORTS}"),
+        lambda: record_findings(failed, f"{out_dir}/failed/downloads", "downloads failed"),
+    )
+    return attempts
 
-    def account() -> DataFrame:
-        attempts = materialise(files.select(*SOURCE, *RECENCY, downloads.is_good().alias("good")))
-        record_findings(attempts.where("NOT good").drop("good"), f"{out_dir}/failed/downloads", "downloads failed")
-        return latest(attempts.where("good"), SOURCE, RECENCY).select(*SOURCE, "file_id")
 
-    origins, _ = concurrently(
-        files.sparkSession, account, lambda: downloads.write_reports(downloads.newest_good(files), path)
+def write_manifest(
+    attempts: DataFrame, report_sizes: DataFrame, tabs: DataFrame, retrieved_on: dt.date, out_dir: str
+) -> DataFrame:
+    """Store the manifest, from the download attempts, the ``n_rows`` of the reports in use and the verdicts on tabs."""
+    sources = {"report": _report_status(attempts, report_sizes), "tab": _tab_status(tabs, retrieved_on)}
+    columns = ["source_id", "source_name", "status", "n_rows", "retrieved"]
+    in_use = F.col("status").isin("loaded", "stale")
+    manifest = union_tagged({kind: rows.toDF(*columns) for kind, rows in sources.items()}, "kind").select(
+        "kind",
+        "source_id",
+        "source_name",
+        F.coalesce("status", F.lit("missing")).alias("status"),
+        F.when(in_use, F.zeroifnull("n_rows")).otherwise(0).alias("n_rows"),
+        F.when(in_use, format_long("retrieved")).alias("retrieved_on"),
     )
-    return downloads.read_reports(files.sparkSession, path).join(origins, SOURCE)
+    return store(manifest, f"{out_dir}/manifest")
 
 
 def stage_workbooks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -69,7 +85,10 @@ def stage_world_reports(spark: SparkSession, data_dir: str, out_dir: str | None
 
     Each file is read with its own header, so a date that it lacks gives no row rather than a zero.
     """
-    staged = stage_reports(read_table(spark, data_dir, "report_files"), output_dir(spark, out_dir, "staging"))
+    out_dir = output_dir(spark, out_dir, "staging")
+    attempts = stage_reports(read_table(spark, data_dir, "report_files"), out_dir)
+    origins = latest(attempts.where("good"), SOURCE, RECENCY).select(*SOURCE, "file_id")
+    staged = downloads.read_reports(spark, f"{out_dir}/{STAGED_REPORTS}").join(origins, SOURCE)
     return downloads.dated_cells(downloads.with_header_dates(staged), [*SOURCE, "file_id"])
 
 
@@ -83,21 +102,12 @@ def ingest_manifest(
 
     A report is ``stale`` if its last download failed but an earlier one is still in use.
     """
-    sources = {
-        "report": _report_status(read_table(spark, data_dir, "report_files")),
-        "tab": _tab_status(read_table(spark, data_dir, "sheet_rows"), retrieved_on),
-    }
-    columns = ["source_id", "source_name", "status", "n_rows", "retrieved"]
-    in_use = F.col("status").isin("loaded", "stale")
-    manifest = union_tagged({kind: rows.toDF(*columns) for kind, rows in sources.items()}, "kind").select(
-        "kind",
-        "source_id",
-        "source_name",
-        F.coalesce("status", F.lit("missing")).alias("status"),
-        F.when(in_use, F.col("n_rows")).otherwise(0).alias("n_rows"),
-        F.when(in_use, format_long("retrieved")).alias("retrieved_on"),
-    )
-    return store(manifest, f"{output_dir(spark, out_dir, 'staging')}/manifest")
+    files = read_table(spark, data_dir, "report_files")
+    tabs = workbooks.inspect_tabs(read_table(spark, data_dir, "sheet_rows"))
+    attempts = materialise(downloads.attempts(files))
+    n_rows = F.size(downloads.non_empty_records()).cast("long") - 1
+    sizes = downloads.newest_good(files, attempts).select(*SOURCE, n_rows.alias("n_rows"))
+    return write_manifest(attempts, sizes, tabs, retrieved_on, output_dir(spark, out_dir, "staging"))
 
 
 def dispatch_by_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,22 +168,19 @@ def line_list_csv_round_trip(spark: SparkSession, data_dir: str, out_dir: str |
     return read_csv(spark, path, SCHEMAS["case_reports"]).withColumn("date", parse_dmy("date_report"))
 
 
-def _report_status(files: DataFrame) -> DataFrame:
-    expected = files.select("feed_id").distinct().withColumn("report", F.explode(F.lit(list(REPORTS))))
-    is_good, n_rows = downloads.is_good(), F.size(downloads.non_empty_records()) - 1
-    fetched = files.groupBy(*SOURCE).agg(
-        F.max_by(is_good, F.struct(*RECENCY)).alias("current"),
-        F.max(F.when(is_good, F.struct(*RECENCY, n_rows.alias("n_rows")))).alias("in_use"),
+def _report_status(attempts: DataFrame, sizes: DataFrame) -> DataFrame:
+    expected = attempts.select("feed_id").distinct().withColumn("report", F.explode(F.lit(list(REPORTS))))
+    fetched = attempts.groupBy(*SOURCE).agg(
+        F.max_by("good", F.struct(*RECENCY)).alias("current"),
+        F.max(F.when(F.col("good"), F.col("fetched_at"))).cast("date").alias("retrieved"),
     )
-    status = F.when(F.col("current"), "loaded").when(F.col("in_use").isNull(), "failed").otherwise("stale")
-    found = fetched.select(*SOURCE, status.alias("status"), "in_use.n_rows", F.col("in_use.fetched_at").cast("date"))
+    status = F.when(F.col("current"), "loaded").when(F.col("retrieved").isNull(), "failed").otherwise("stale")
+    found = fetched.join(sizes, SOURCE, "left").select(*SOURCE, status.alias("status"), "n_rows", "retrieved")
     return expected.join(found, SOURCE, "left")
 
 
-def _tab_status(grid: DataFrame, retrieved_on: dt.date) -> DataFrame:
-    books = grid.select("workbook_id").distinct()
-    expected = books.withColumn("sheet", F.explode(F.lit(list(EXPECTED_TABS))))
-    status = F.when(F.col("fault").isNull(), "loaded").otherwise("failed")
-    tabs = workbooks.inspect_tabs(workbooks.data_tabs(grid))
-    found = tabs.select(*TAB, status.alias("status"), "n_rows", F.lit(retrieved_on).alias("retrieved"))
+def _tab_status(tabs: DataFrame, retrieved_on: dt.date) -> DataFrame:
+    expected = tabs.select("workbook_id").distinct().withColumn("sheet", F.explode(F.lit(list(EXPECTED_TABS))))
+    status = F.when(F.col("fault").isNull(), "loaded").otherwise("failed").alias("status")
+    found = workbooks.data_tabs(tabs).select(*TAB, status, "n_rows", F.lit(retrieved_on).alias("retrieved"))
     return expected.join(found, TAB, "full")

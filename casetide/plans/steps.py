@@ -22,19 +22,18 @@ PROVINCE = ["province"]
 
 
 def promote_header(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of all tabs that load as one table, with columns found by each tab's own header."""
-    grid = read_table(spark, data_dir, "sheet_rows")
-    totals = ["cumulative_recovered", "cumulative_testing"]
-    wanted = {"province": ["province"], "date": DATE_COLUMNS, "age": ["age"], "total": totals}
+    """The Testing tabs of all workbooks as one table, with columns found by each tab's own header."""
+    grid = read_table(spark, data_dir, "sheet_rows").where(F.col("sheet") == "Testing")
+    wanted = {name: [name] for name in ("province", "date_testing", "cumulative_testing")}
     rows = workbooks.promote_headers(grid, workbooks.inspect_tabs(grid))
     cells = [workbooks.named_cell("fields", "at", name) for name in wanted]
-    return rows.withColumn("at", workbooks.header_positions(wanted)).select(*workbooks.TAB, "row_no", *cells)
+    return rows.withColumn("at", workbooks.header_positions(wanted)).select("workbook_id", "row_no", *cells)
 
 
 def split_sheets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the grids as one dataset per tab name, leaving out the tabs on the stop list."""
     grid = workbooks.data_tabs(read_table(spark, data_dir, "sheet_rows"))
-    by_name = grid.withColumn("tab", F.url_encode("sheet"))
+    by_name = grid.withColumn("tab", workbooks.folder_name(F.col("sheet")))
     return store(by_name, f"{output_dir(spark, out_dir, 'sheets')}/sheets", "tab").drop("tab")
 
 

@@ -13,10 +13,9 @@ country_changes AS (
 populated AS (SELECT province, date, count, population FROM daily_cases LEFT JOIN census USING (province))"""
 
 PROMOTE_HEADER = f"""WITH {SOURCES}
-SELECT workbook_id, sheet, row_no, {cell_named("province")} AS province,
-    {cell_named("date_report", "date_death_report", "date_recovered", "date_testing")} AS date,
-    {cell_named("age")} AS age, {cell_named("cumulative_recovered", "cumulative_testing")} AS total
-FROM tab_rows WHERE loads"""
+SELECT workbook_id, row_no, {cell_named("province")} AS province, {cell_named("date_testing")} AS date_testing,
+    {cell_named("cumulative_testing")} AS cumulative_testing
+FROM tab_rows WHERE loads AND sheet = 'Testing' """
 
 SPLIT_SHEETS = "FROM sheet_rows WHERE sheet NOT IN ('Codebook', 'Contributors')"
 

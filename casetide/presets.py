@@ -11,6 +11,7 @@ WORKBOOKS_RETRIEVED_ON = dt.date(2024, 4, 8)
 
 # Texts that stand for "no value".
 NULL_TOKEN = "NA"
+LOOSE_NULL_TOKENS = (NULL_TOKEN, "", "N/A", "NaN", "null")
 NOT_REPORTED = "Not Reported"
 
 # Workbooks: three banner rows precede the header, and two tabs hold no data.
@@ -21,6 +22,7 @@ EXPECTED_TABS = ("Cases", "Mortality", "Recovered")
 # Column names in the provinces' sources.
 SERIES_DATE_COLUMNS = ("date_report", "date_death_report", "date_recovered")
 DATE_COLUMNS = (*SERIES_DATE_COLUMNS, "date_testing")
+DATE_COLUMN_OF_TAB = dict(zip(EXPECTED_TABS, SERIES_DATE_COLUMNS, strict=True))
 CUMULATIVE_COLUMN = "cumulative_recovered"
 
 # Wide reports: how a complete download begins, and the dataset that each report is published as.

@@ -20,9 +20,15 @@ def is_good() -> Column:
     return F.coalesce(F.col("csv_text").startswith(WIDE_HEADER_START), F.lit(False))
 
 
-def newest_good(downloads: DataFrame) -> DataFrame:
-    """The latest good download of each feed and report."""
-    return latest(downloads.where(is_good()), SOURCE, RECENCY)
+def attempts(downloads: DataFrame) -> DataFrame:
+    """The downloads without their texts, and whether each is ``good``."""
+    return downloads.select(*SOURCE, *RECENCY, is_good().alias("good"))
+
+
+def newest_good(downloads: DataFrame, tried: DataFrame | None = None) -> DataFrame:
+    """The latest good download of each feed and report, chosen among the :func:`attempts` so that no text is sorted."""
+    winners = latest((attempts(downloads) if tried is None else tried).where("good"), SOURCE, RECENCY)
+    return downloads.join(winners, [*SOURCE, *RECENCY], "left_semi")
 
 
 def non_empty_records() -> Column:

@@ -3,6 +3,7 @@
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from decimal import Decimal
 from html.parser import HTMLParser
 from itertools import takewhile
 
@@ -14,13 +15,18 @@ from pyspark.sql.types import StructType
 
 from casetide.functions.text import WHITE_SPACE
 from casetide.operators.groups import latest, spread
+from casetide.workspace import log
 
-# Browsers, too, treat a larger colspan as this one.
-_WIDEST_SPAN = 1000
+# A table with more cells than this would not fit into one row of a DataFrame.
+_MAX_CELLS = 1 << 24
 _SPACES = re.compile(f"[{WHITE_SPACE}]+")
 _SECTIONS = ("thead", "tbody", "tfoot")
 
 
+class OversizedTableError(ValueError):
+    """A table whose spans cannot be laid out in memory."""
+
+
 def read_pages(spark: SparkSession, path: str, topic: str) -> DataFrame:
     """Saved HTML files in the shape of the stored pages, one row per file."""
     return spark.read.text(path, wholetext=True).select(
@@ -38,6 +44,8 @@ def with_table(pages: DataFrame, attribute: Column, value: Column) -> DataFrame:
     Each row is an array of cell texts, with spans repeated and padded to the table's width. Pages
     without such rows are left out, those without any table before they reach Python. The pages are
     first dealt evenly over the tasks, which costs little beside parsing them.
+
+    No row is ever shortened: ``table`` is null for a page whose spans are too large to lay out.
     """
     return _extract(spread(pages, "page_id"), attribute, value)
 
@@ -50,7 +58,8 @@ def newest_with_table(pages: DataFrame, attribute: Column, value: Column, key: s
     """
     newest_first = [F.col(key), *map(F.desc, order)]
     in_turn = pages.repartitionByRange(*newest_first).sortWithinPartitions(*newest_first)
-    return latest(_extract(in_turn, attribute, value, first_per=key), [key], order)
+    usable = _extract(in_turn, attribute, value, first_per=key).where(F.col("table").isNotNull())
+    return latest(usable, [key], order)
 
 
 def table_rows(pages: DataFrame, *ids: str) -> DataFrame:
@@ -79,8 +88,14 @@ def _extract(pages: DataFrame, attribute: Column, value: Column, first_per: str
             for page in chunk.to_pylist():
                 if first_per and page[first_per] == settled_key:
                     continue
-                if table := body_rows(page["html"], page["_attribute"], page["_value"]):
+                try:
+                    table = body_rows(page["html"], page["_attribute"], page["_value"])
+                except OversizedTableError as error:
+                    log.warning("page %s cannot be used: %s", page["page_id"], error)
+                    table = None
+                if table != []:
                     usable.append({**page, "table": table})
+                if table:
                     settled_key = page.get(first_per)
             yield pa.RecordBatch.from_pylist(usable, layout)
 
@@ -132,8 +147,7 @@ class _TableReader(HTMLParser):
         elif tag in ("td", "th"):
             row = self._row or self._open_row()
             spans = dict(attrs)
-            columns = min(_span(spans.get("colspan")), _WIDEST_SPAN)
-            self._cell = _Cell(tag, columns, _span(spans.get("rowspan")))
+            self._cell = _Cell(tag, _span(spans.get("colspan")), _span(spans.get("rowspan")))
             row.cells.append(self._cell)
 
     def handle_endtag(self, tag: str) -> None:
@@ -162,8 +176,8 @@ class _TableReader(HTMLParser):
 
 
 def _span(text: str | None) -> int:
-    digits = re.match(r"\s*([0-9]{1,9})", text) if text else None
-    return max(int(digits[1]), 1) if digits else 1
+    digits = re.match(r"\s*([0-9]+)", text) if text else None
+    return max(int(Decimal(digits[1])), 1) if digits else 1
 
 
 def _lay_out(rows: list[_Row]) -> list[list[str]]:
@@ -174,6 +188,8 @@ def _lay_out(rows: list[_Row]) -> list[list[str]]:
         for cell in row.cells:
             while column in grid[row_no]:
                 column += 1
+            if (column + cell.columns) * len(rows) > _MAX_CELLS:
+                raise OversizedTableError(f"the spans make a table of more than {_MAX_CELLS} cells")
             text = _SPACES.sub(" ", "".join(cell.pieces)).strip(" ")
             for covered in grid[row_no : row_no + cell.rows]:
                 covered.update(dict.fromkeys(range(column, column + cell.columns), text))

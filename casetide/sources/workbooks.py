@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 
 from casetide.functions import format_record, null_if_token, split_fields, split_records
 from casetide.operators.groups import look_up, shuffle_partitions
+from casetide.operators.names import apply_aliases
 from casetide.presets import HEADER_ROW, SKIPPED_TABS
+from casetide.sources.folders import Folder, no_rows
 from casetide.sources.staged_files import read_files, write_files
+from casetide.workspace import concurrently
 
 TAB = ["workbook_id", "sheet"]
 ROWS_PER_FILE = 5_000
@@ -23,6 +26,12 @@ def data_tabs(grid: DataFrame, skipped: Sequence[str] = SKIPPED_TABS) -> DataFra
     return grid.where(~F.col("sheet").isin(*skipped))
 
 
+def folder_name(sheet: Column) -> Column:
+    """A tab's name if it is short and plain, else a hash of fixed length that no such name can equal."""
+    hashed = F.concat(F.lit("tab-"), F.substring(F.sha2(sheet, 256), 1, 32))
+    return F.when(sheet.rlike(r"\A[A-Za-z][A-Za-z0-9_]{0,31}\z"), sheet).otherwise(hashed)
+
+
 def headers(grid: DataFrame, header_row: int = HEADER_ROW) -> DataFrame:
     """The ``header`` of every tab that has one."""
     return grid.where(F.col("row_no") == header_row).select(*TAB, F.col("cells").alias("header"))
@@ -72,7 +81,7 @@ def named_cell(cells: str, positions: str, column: str) -> Column:
 
 
 def write_tabs(grid: DataFrame, tabs: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
-    """Stage the faultless ``tabs`` as CSV, in one folder per tab.
+    """Stage the faultless ``tabs`` as CSV, in one folder per tab; the tabs' full names go to ``<path>_names``.
 
     A long tab is cut into files that each repeat the header and whose numbers follow the rows. A
     tab without data gets just its header, so that it too replaces its earlier copy.
@@ -82,20 +91,26 @@ def write_tabs(grid: DataFrame, tabs: DataFrame, path: str, rows_per_file: int =
     body = F.sort_array(F.collect_list(F.struct("row_no", "line")))["line"]
     files = (
         lines.unionByName(bare, allowMissingColumns=True)
-        .withColumns({"sheet": F.url_encode("sheet"), "part": F.floor(F.col("row_no") / rows_per_file)})
+        .withColumns({"sheet": folder_name(F.col("sheet")), "part": F.floor(F.col("row_no") / rows_per_file)})
         .repartitionByRange(shuffle_partitions(grid.sparkSession), *TAB, "part")
         .groupBy(*TAB, "part")
         .agg(F.concat_ws("\n", format_record(F.first("header")), body).alias("csv_text"))
         .sortWithinPartitions(*TAB, "part")
     )
-    write_files(files, path, *TAB)
+    names = tabs.select(folder_name(F.col("sheet")).alias("raw_name"), F.col("sheet").alias("canonical_name"))
+    new_names = names.where("raw_name <> canonical_name").subtract(_full_names(grid.sparkSession, path))
+    concurrently(
+        grid.sparkSession,
+        lambda: new_names.write.parquet(f"{path}_names", mode="append"),
+        lambda: write_files(files, path, *TAB),
+    )
 
 
 def read_tabs(spark: SparkSession, path: str) -> DataFrame:
     """Read staged tabs back as ``header`` and ``fields``; ``row_id`` sorts a tab's rows in order."""
-    files = read_files(spark, path, "workbook_id BIGINT, sheet STRING").select(
-        "workbook_id",
-        F.coalesce(F.url_decode("sheet"), F.lit("")).alias("sheet"),
+    staged = read_files(spark, path, "workbook_id BIGINT, sheet STRING")
+    files = apply_aliases(staged, "sheet", _full_names(spark, path)).select(
+        *TAB,
         F.regexp_extract("file_name", r"^part-([0-9]+)", 1).cast("int").alias("task_no"),
         F.regexp_extract("file_name", r"[.-]c([0-9]+)\.txt", 1).cast("int").alias("file_no"),
         split_records("csv_text").alias("records"),
@@ -109,3 +124,9 @@ def read_tabs(spark: SparkSession, path: str) -> DataFrame:
         "header",
         F.transform(split_fields("record"), lambda field: null_if_token(field, [""])).alias("fields"),
     )
+
+
+def _full_names(spark: SparkSession, path: str) -> DataFrame:
+    """The aliases that lead from hashed folder names back to the tabs' names."""
+    path, schema = f"{path}_names", "raw_name STRING, canonical_name STRING"
+    return spark.read.schema(schema).parquet(path) if Folder(spark, path).exists() else no_rows(spark, schema)

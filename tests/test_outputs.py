@@ -7,14 +7,20 @@ import pyarrow.parquet as pq
 import pytest
 
 from casetide.__main__ import main
-from casetide.plans.province_series import series_from_line_list
+from casetide.plans.from_files import Places, manifest_table, publish_exports
+from casetide.plans.populations import html_table_extract
+from casetide.plans.province_series import series_by_age, series_from_line_list
+from casetide.plans.publishing import publish_provinces
 from casetide.plans.quality import validate_line_lists
 from casetide.plans.refresh import full_refresh
 from casetide.plans.staging import stage_workbooks, stage_world_reports
+from casetide.plans.steps import split_sheets
+from casetide.plans.strict_publishing import strict_publish_workbooks
 from casetide.presets import WIDE_HEADER_START
 from casetide.sources.tables import read_table
+from casetide.sources.workbooks import read_tabs
 from tests.comparison import assert_same_rows
-from tests.table_builder import case, download, page, residents, tab
+from tests.table_builder import case, day, download, page, residents, tab
 
 WORLD_DATASETS = ["worldCases", "worldMortality", "worldRecovered"]
 RATED_DATASETS = ["provinceCases", "provinceMortality", "provinceRecovered"]
@@ -87,6 +93,74 @@ def test_a_refresh_publishes_eight_sorted_datasets_and_can_be_run_again(spark, a
     assert (1, "no_province") in stored(f"{out_dir}/set_aside/provinceCases", "source_id", "reason")
 
 
+def test_a_refresh_goes_on_with_earlier_copies_and_any_tab_name(spark, tables, out_dir):
+    name = ("Случаи по регионам и возрасту/" * 4)[:100]
+    cases = tab(1, "Cases", ["province", "date_report"], ["Arden", "1-1-2024"])
+    report = download(1, "1/1/24,1/2/24\n,A,0,0,1,3")
+    first = tables(sheet_rows=cases + tab(1, name, ["a"], ["b"]), report_files=[report])
+    later = tables(sheet_rows=tab(1, "Cases", ["province"], ["too", "long"]), report_files=[download(2, None)])
+    for data_dir in (first, later):
+        records = full_refresh(spark, data_dir, out_dir).select("dataset", "entity", "count")
+        assert_same_rows(records, [("provinceCases", "Arden", 1), ("worldCases", "A", 2)])
+    assert ("Cases", "failed") in stored(f"{out_dir}/manifest", "source_name", "status")
+    for rows in (read_tabs(spark, f"{out_dir}/staged/tabs"), stage_workbooks(spark, first), split_sheets(spark, first)):
+        assert {row.sheet for row in rows.collect()} == {"Cases", name}
+
+
+def test_strict_publishing_replaces_faultless_workbooks_and_leaves_stopped_ones(spark, tables, out_dir):
+    def workbook(number, *cases):
+        return [
+            *tab(number, "Cases", ["age", "province", "date_report"], *cases),
+            *tab(number, "Mortality", ["age", "province", "date_death_report"]),
+            *tab(number, "Recovered", ["province", "date_recovered", "cumulative_recovered"]),
+        ]
+
+    good = [["61", "B", "2-1-2024"], ["NA", "A", "1-1-2024"]]
+    strict_publish_workbooks(spark, tables(sheet_rows=workbook(1, *good) + workbook(2, *good)), out_dir)
+    grid = workbook(1, ["old", "", "1-1-2024"], ["old", "A", "soon"]) + workbook(2) + tab(3, "Codebook")
+    expected = [
+        (1, "stopped", 2, "Cases", 4, "bad_age", 0),
+        (2, "published", 0, None, None, None, 0),
+        (3, "stopped", 3, "Cases", None, "bad_tab", 0),
+    ]
+    assert_same_rows(strict_publish_workbooks(spark, tables(sheet_rows=grid), out_dir), expected)
+    kept = published(out_dir, "workbooks/workbook_id=1/dataset=provinceCases")
+    assert [(record["province"], record["count_per_MM"]) for record in kept] == [("A", None), ("B", None)]
+    assert not text_of(f"{out_dir}/workbooks/workbook_id=2/dataset=provinceCases").strip()
+
+
+@pytest.mark.parametrize(
+    ("job", "flaw"),
+    [(series_from_line_list, {"date": "soon"}), (series_by_age, {"age": "old"}), (publish_provinces, {"age": "old"})],
+)
+def test_a_strict_job_stops_before_it_writes(spark, tables, out_dir, job, flaw):
+    with pytest.raises(ValueError, match=f"case_reports has a bad {next(iter(flaw))}"):
+        job(spark, tables(case_reports=[case(1), case(2, **flaw)]), out_dir, strict=True)
+    assert not Path(out_dir).exists()
+
+
+def test_a_table_that_cannot_be_laid_out_is_reported(spark, tables, out_dir):
+    endless = {**page(2, "country", []), "html": "<table id=main><tr><td colspan=99999999999999>a</table>"}
+    rows = html_table_extract(spark, tables(population_pages=[page(1, "country", [["a"]]), endless]), out_dir)
+    assert_same_rows(rows, [(1, 0, ["a"])])
+    assert stored(f"{out_dir}/failed/pages", "page_id") == [(2,)]
+
+
+def test_loose_exports_with_decimal_totals_and_a_failed_second_run(spark, tmp_path, out_dir):
+    template = f"{tmp_path}/{{}}.csv"
+    places = Places(spark.createDataFrame([], "country STRING, province STRING, population BIGINT"))
+    # The figures are made up for the test.
+    report = WIDE_HEADER_START + "1/1/24,1/2/24,1/3/24\n,A,0,0,1,2.0,5\nnull,A,0,0,N/A,many,NaN\n"
+    for text, today, status in [(report, "2024-04-08", "loaded"), ("", "2024-04-09", "failed")]:
+        (tmp_path / "deaths.csv").write_text(text)
+        records = publish_exports(spark, template, template, places, places, out_dir, day(today))
+        expected = [(count, status, "April 08, 2024") for count in (1, 3)]
+        assert_same_rows(records.select("count", "status", "retrieved_on"), expected)
+    assert stored(f"{out_dir}/set_aside/report_totals/deaths", "column", "total") == [("1/2/24", "many")]
+    first_run = manifest_table(spark, out_dir).read(before=1).select("status", "n_rows")
+    assert_same_rows(first_run, [("loaded", 2), *[("missing", 0)] * 5])
+
+
 def test_clean_and_quarantined_rows_are_exactly_the_input(spark, awkward_dir, out_dir):
     validate_line_lists(spark, awkward_dir, out_dir)
     for dataset, table in (("cases", "case_reports"), ("deaths", "death_reports")):

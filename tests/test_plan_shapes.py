@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from casetide.operators.groups import look_up, top_rows
 from casetide.operators.records import age_series, cumulative_series, line_list_series
 from casetide.plans.inputs import Inputs
+from casetide.plans.publishing import publish_provinces
+from casetide.plans.refresh import full_refresh
 from casetide.plans.surveillance import spike_alerts
 from casetide.plans.world_series import country_series
 from casetide.plans.world_trends import weekly_growth
@@ -59,6 +61,26 @@ def test_a_line_list_is_pruned_and_counted_before_anything_is_parsed_or_joined(i
     assert plan.count("RLIKE") == 1
 
 
+@pytest.mark.parametrize(
+    ("job", "raw_tables"),
+    [
+        (full_refresh, ["sheet_rows", "report_files"]),
+        (publish_provinces, ["case_reports", "death_reports", "recovered_totals"]),
+    ],
+)
+def test_publishing_reads_each_raw_table_in_two_actions(inputs, monkeypatch, job, raw_tables):
+    frame, read = type(inputs.spark.range(0)), []
+
+    def noting_files(action):
+        return lambda rows: read.extend(rows.inputFiles()) or action(rows)
+
+    monkeypatch.setattr(frame, "write", property(noting_files(frame.write.fget)))
+    for name in ("collect", "count"):
+        monkeypatch.setattr(frame, name, noting_files(getattr(frame, name)))
+    job(inputs.spark, inputs.data_dir).count()
+    assert [sum(file.endswith(f"/{table}.parquet") for file in read) for table in raw_tables] == [2] * len(raw_tables)
+
+
 def test_weekly_figures_read_only_the_sundays_of_one_report(inputs, plan_of):
     plan = plan_of(weekly_growth(inputs.spark, inputs.data_dir))
     assert "EqualTo(report,confirmed)" in plan

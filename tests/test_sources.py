@@ -13,7 +13,7 @@ from casetide.sources import workbooks
 from casetide.sources.csv_files import read_csv, read_wide_reports, write_csv
 from casetide.sources.html_tables import body_rows
 from casetide.sources.json_files import read_json, with_file_position, write_json
-from casetide.sources.stored_tables import BatchLog, KeyedTable, PartitionedTable, VersionedTable
+from casetide.sources.stored_tables import BatchLog, KeyedTable, PartitionedTable, VersionedTable, by_id_range
 from casetide.sources.tables import read_table
 from tests.comparison import assert_same_rows
 from tests.table_builder import day
@@ -38,6 +38,7 @@ def failing(rows):
             "<table id=t><tr><td colspan=2 rowspan=2>a<td>b<td rowspan=9>c<tr><td colspan=x>d<tr><td>e</table>",
             [["a", "a", "b", "c"], ["a", "a", "d", "c"], ["e", "", "", "c"]],
         ),
+        ("<table id=t><tr><td colspan=1200>a<td colspan=0000000002>b</table>", [["a"] * 1200 + ["b"] * 2]),
     ],
 )
 def test_html_table_rows(html, expected):
@@ -61,6 +62,12 @@ def test_csv_with_blank_header_names_and_null_tokens(spark, tmp_path):
     assert_same_rows(rows, [("A", "938*", None, None, "x, y"), (" B ", None, None, None, None)])
 
 
+def test_csv_with_several_null_tokens(spark, tmp_path):
+    (tmp_path / "totals.csv").write_text("a.b,n\nN/A,null\nNaN,NA\nnan,3\n")
+    rows = read_csv(spark, str(tmp_path / "totals.csv"), "`a.b` STRING, n INT", ["NA", "N/A", "NaN", "null"])
+    assert_same_rows(rows, [(None, None), (None, None), ("nan", 3)])
+
+
 def test_csv_keeps_any_text(spark, out_dir):
     chance, characters = random.Random(0), ['"', '"', ",", "\\", " ", "\t", "\n", "\r", "\0", "#", "N", "A", "\u2028"]
     rows = [(n, *("".join(chance.choices(characters, k=chance.randrange(7))) for _ in "ab")) for n in range(20_000)]
@@ -129,24 +136,26 @@ def test_a_versioned_table_survives_a_stop_and_skips_repeated_batches(spark, out
         table.update(0, lambda rows: rows)
 
 
-def test_a_large_keyed_table_writes_only_changed_keys_until_a_new_snapshot_pays(spark, out_dir, monkeypatch):
-    monkeypatch.setattr("casetide.sources.stored_tables.SMALL_TABLE_BYTES", 0)
-    table = KeyedTable(spark, out_dir, "n BIGINT, id BIGINT", ["id"])
-    batches = [range(20_000), range(5), range(-2, 2), range(10_000, 25_000), range(3), range(1)]
+def test_a_keyed_table_rewrites_only_touched_partitions_and_can_lose_keys(spark, out_dir):
+    table = KeyedTable(spark, out_dir, "id BIGINT, n BIGINT", by_id_range("id", width=10))
+    batches = [dict.fromkeys(range(30), 1), {3: 5, 4: -1, 45: 1}, dict.fromkeys(range(10, 20), -1), {}]
 
-    def add(batch):
-        rows = spark.range(batches[batch].start, batches[batch].stop).withColumn("n", F.lit(1))
-        return table.upsert(batch, rows, lambda old, new: old.unionByName(new).groupBy("id").agg(F.sum("n").alias("n")))
+    def add_up(stored, new):
+        return stored.unionByName(new).groupBy("id").agg(F.sum("n").alias("n")).where("n > 0")
 
-    def written(kind):
-        return {int(path.name[1:]): spark.read.parquet(str(path)).count() for path in Path(out_dir, kind).glob("v*")}
+    def apply(batch):
+        return table.upsert(batch, spark.createDataFrame(batches[batch].items(), "id BIGINT, n BIGINT"), add_up)
 
-    assert all(add(batch) for batch in range(6)) and not add(2) and not add(4)
-    assert written("snapshots") == {0: 20_000, 4: 25_002}
-    assert written("overlays") == {1: 5, 2: 7, 3: 15_007, 5: 1}
-    for before in (3, 5, 6):
-        counts = Counter(key for batch in batches[:before] for key in batch)
-        assert_same_rows(table.read(before), [(n, key) for key, n in counts.items()])
+    assert apply(0)
+    with pytest.raises(SparkRuntimeException, match="stopped"):
+        table.upsert(1, spark.range(10), lambda stored, _: failing(stored))
+    assert table.read().count() == 30
+    assert all(map(apply, (1, 2, 3))) and not apply(1)
+
+    written = [sorted(part.name for part in version.glob("part=*")) for version in sorted(Path(out_dir).glob("v*"))]
+    assert written == [["part=0", "part=1", "part=2"], ["part=0", "part=4"], [], []]
+    for before in (2, 4):
+        assert_same_rows(table.read(before), sum(map(Counter, batches[:before]), Counter()).items())
 
 
 def test_a_partitioned_table_shows_only_finished_partitions_and_never_rewrites_them(spark, out_dir):
