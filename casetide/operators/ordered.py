@@ -108,7 +108,7 @@ def in_order(
 ) -> DataFrame:
     """Apply ``steps`` to every key's rows in order, without any key being a burden to one task.
 
-    ``steps`` may add columns and filter rows but must leave the other columns in place. The groups
+    ``steps`` must leave the given columns in place for as long as it uses the timeline. The groups
     are counted right away, in ``rows`` or in ``sized_by``, a cheaper table with groups as large.
     """
     spark = rows.sparkSession
