@@ -2,12 +2,14 @@
 
 A forest of random projection trees (Dasgupta and Freund, 2008) cuts space into leaves of a fixed
 size, each tree in another way. Distances are computed exactly, but only between points that share a
-leaf, so a point meets about ``trees * leaf_size`` others however many there are.
+leaf, so a point meets about ``trees * leaf_size`` others however many there are. A last look at
+the neighbours of its neighbours finds most of those that the cuts kept from it.
 """
 
 import math
 from collections.abc import Iterator
 from functools import partial
+from operator import add
 
 import numpy as np
 import pandas as pd
@@ -27,18 +29,30 @@ MAX_SAMPLE = 50_000
 def nearest_neighbours(points: DataFrame, k: int, trees: int = TREES, leaf_size: int = LEAF_SIZE) -> DataFrame:
     """For each text ``id`` the ``k`` others whose ``vector`` is nearest: ``neighbour``, ``distance``, ``place``.
 
-    A true neighbour that shares no leaf with the point is missed, and the next one takes its place.
+    A true neighbour is missed only if it shares no leaf with the point and is not among the nearest of
+    any of the point's nearest. The next one then takes its place.
     """
-    found = _search(leaf_blocks(points, trees, leaf_size), k)
-    distinct = found.groupBy("id", "neighbour").agg(F.min("distance").alias("distance"))
-    return top_rows(distinct, ["id"], ["distance", "neighbour"], k, "place")
+    points = materialise(points.select("id", "vector"))
+    near = materialise(_closest(_search(leaf_blocks(points, trees, leaf_size), 2 * k), 2 * k).drop("place"))
+    steps = near.drop("distance")
+    squares = F.zip_with("vector", "other", lambda own, other: (own - other) ** 2)
+    two_steps_away = (
+        steps.toDF("id", "via")
+        .join(steps.toDF("via", "neighbour"), "via")
+        .where("id <> neighbour")
+        .select("id", "neighbour")
+        .distinct()
+        .join(points, "id")
+        .join(points.toDF("neighbour", "other"), "neighbour")
+        .select("id", "neighbour", F.sqrt(F.aggregate(squares, F.lit(0.0), add)).alias("distance"))
+    )
+    return _closest(near.unionByName(two_steps_away), k)
 
 
 def leaf_blocks(points: DataFrame, trees: int = TREES, leaf_size: int = LEAF_SIZE) -> DataFrame:
     """The ``points`` of every leaf of every tree. A leaf that is crowded, as by equal points, gets several rows."""
-    points = materialise(points.select("id", "vector"))
     sample = np.array([row.vector for row in points.orderBy(F.xxhash64("id"), "id").limit(MAX_SAMPLE).collect()])
-    forest = _Forest(sample, trees, leaves=math.ceil(points.count() / leaf_size))
+    forest = _Forest(np.unique(sample, axis=0), trees, leaves=math.ceil(points.count() / leaf_size))
     located = with_computed(points, forest.leaves, "leaves ARRAY<INT>", "vector")
     placed = materialise(located).select("id", "vector", F.explode("leaves").alias("leaf"))
     needed = placed.groupBy("leaf").agg(F.ceil(F.count("*") / (2 * leaf_size)).alias("blocks"))
@@ -74,6 +88,11 @@ class _Forest:
         return {"leaves": nodes}
 
 
+def _closest(pairs: DataFrame, k: int) -> DataFrame:
+    distinct = pairs.groupBy("id", "neighbour").agg(F.min("distance").alias("distance"))
+    return top_rows(distinct, ["id"], ["distance", "neighbour"], k, "place")
+
+
 def _search(blocks: DataFrame, k: int) -> DataFrame:
     """For each of a row's ``points``, the ``k`` nearest of the others."""
 

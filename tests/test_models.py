@@ -4,7 +4,7 @@ import datetime as dt
 import math
 from collections import Counter, defaultdict
 from functools import cache
-from itertools import product, starmap
+from itertools import product
 
 import numpy as np
 import pytest
@@ -229,16 +229,19 @@ def test_linkage_of_crowds_equals_a_greedy_match_of_all_pairs(spark, tables):
 
     def weight(death_id, case_id):
         (died, region), (reported, other) = deaths[death_id], cases[case_id]
-        evidence = 1 if None in (region, other) else 0.9 * 201 / (regions[region] + 1) if region == other else 0.1
+        evidence = 1 if None in (region, other) else 0.9 * 201 / (regions[region] + 1) if region == other else 1 - 0.9
         return evidence / (1 + died - reported) if died >= reported else 0
 
+    def turn(pair):
+        """Ties go by the death's date and region, then by the case's, then by their ids."""
+        profiles = [(on, region is None, region) for on, region in (deaths[pair[0]], cases[pair[1]])]
+        return -weight(*pair), profiles, pair
+
     greedy = {}
-    for pair in sorted(product(deaths, cases), key=lambda pair: (-round(weight(*pair), 12), deaths[pair[0]][0])):
-        if weight(*pair) and pair[0] not in greedy and pair[1] not in greedy.values():
-            greedy[pair[0]] = pair[1]
-    found = dict(match_unlinked_deaths(spark, data_dir).select("death_id", "case_id").collect())
-    assert len(set(found.values())) == 150
-    assert sorted(starmap(weight, found.items())) == pytest.approx(sorted(starmap(weight, greedy.items())))
+    for death_id, case_id in sorted(product(deaths, cases), key=turn):
+        if weight(death_id, case_id) and death_id not in greedy and case_id not in greedy.values():
+            greedy[death_id] = case_id
+    assert dict(match_unlinked_deaths(spark, data_dir).select("death_id", "case_id").collect()) == greedy
 
 
 def test_linkage_finds_a_case_from_sixty_days_before(spark, tables):

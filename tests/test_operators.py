@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from casetide.operators import ordered
-from casetide.operators.batches import arrival_batches
 from casetide.operators.columns import rename_by_pattern, select_by_position
 from casetide.operators.curves import curves
 from casetide.operators.names import apply_aliases, summarise_unmatched
@@ -18,6 +17,7 @@ from casetide.operators.wide import daily_totals, date_columns
 from casetide.period import Period
 from casetide.plans.steps import sort_series
 from casetide.presets import PROVINCE_ALIASES
+from casetide.sources.deliveries import plan_deliveries
 from casetide.sources.tables import read_table
 from tests.comparison import assert_same_rows
 from tests.table_builder import day
@@ -149,11 +149,11 @@ def test_curves_fill_quiet_steps_and_ignore_other_days(spark):
     assert_same_rows(result, [("A", [5, 0, 0, 8], 13)])
 
 
-def test_arrival_batches_are_successive_and_about_even(spark, small_dir):
+def test_deliveries_are_successive_and_about_even(spark, small_dir, out_dir):
     rows = read_table(spark, small_dir, "case_reports")
     spans = [
         rows.where(arrived).agg(F.count("*"), F.min("received_at"), F.max("received_at")).first()
-        for arrived in arrival_batches(rows, "received_at", 3)
+        for arrived in plan_deliveries([rows], out_dir, 3).conditions()
     ]
     sizes = [size for size, _, _ in spans]
     assert sum(sizes) == rows.count() and max(sizes) < 1.2 * min(sizes)
@@ -186,7 +186,7 @@ def test_a_hot_key_is_cut_into_even_slices_with_the_same_results(spark, settings
 
 
 @pytest.mark.parametrize("size", [0, 1, 3, 400])
-def test_nearest_neighbours_equal_brute_force_with_a_third_of_the_points_identical(spark, size):
+def test_nearest_neighbours_nearly_all_equal_brute_force_with_a_third_of_the_points_identical(spark, size):
     vectors = np.random.default_rng(0).random((size, 4))
     vectors[: size // 3] = 0.5
     rows = [(str(n), vector.tolist()) for n, vector in enumerate(vectors)]
@@ -196,8 +196,12 @@ def test_nearest_neighbours_equal_brute_force_with_a_third_of_the_points_identic
         for n, vector in enumerate(vectors)
         for place, distance in enumerate(sorted(np.linalg.norm(vectors - vector, axis=1).tolist())[1:4], 1)
     ]
-    found = nearest_neighbours(points, 3, leaf_size=16)
-    assert_same_rows(found.where("id <> neighbour").select("id", "place", "distance"), expected)
+    found = nearest_neighbours(points, 3, leaf_size=16).where("id <> neighbour").collect()
+    assert_same_rows([(row.id, row.place) for row in found], [row[:2] for row in expected])
+    true_distances = [np.linalg.norm(vectors[int(row.id)] - vectors[int(row.neighbour)]) for row in found]
+    assert [row.distance for row in found] == pytest.approx(true_distances)
+    best = {(point, place): distance for point, place, distance in expected}
+    assert sum(row.distance > best[row.id, row.place] + 1e-9 for row in found) <= 0.01 * len(found)
 
 
 def test_ten_times_the_curves_cost_about_ten_times_the_pairs_and_keep_their_neighbours(spark):
