@@ -123,4 +123,5 @@ def train(
             spread = np.sqrt(squares[name] / (1 - 0.999**step)) + 1e-4
             weights[name] -= rate / (1 - 0.9**step) * means[name] / spread
         weights["terms"] -= np.clip(weights["terms"], -sparsity * rate, sparsity * rate)
-    return weights
+    # In double precision a score does not depend on which other bags are in its batch.
+    return {name: values.astype(float) for name, values in weights.items()}

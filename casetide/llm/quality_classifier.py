@@ -58,8 +58,7 @@ class Classifier:
 
     def _score(self, texts: pa.Array) -> pa.StructArray:
         bags = self.bags(texts)
-        scores = {label: forward(weights, bags).scores.astype(float) for label, weights in self.networks.items()}
-        return to_structs(**scores)
+        return to_structs(**{label: forward(weights, bags).scores for label, weights in self.networks.items()})
 
 
 def fit_classifier(
