@@ -1,9 +1,10 @@
-"""The exact search for links between groups of documents, without comparing all pairs.
+"""The exact search for links between components, without listing pairs of documents.
 
 Shingles are ordered from rare to common. Two sets can be similar only if they share a shingle so
 early in that order that enough of both is left (Xiao, Wang, Lin and Yu, 2008). That test is made
-per group and not per document, so a huge group of near copies counts once. The groups that pass it
-are compared on their full sets, in tiles of a bounded size.
+between *packs*: a large component, or small ones that resemble each other. So a huge family of texts
+counts once, whether its members are linked or just fail to be. The packs that pass the test are
+compared on their full sets, in tiles of a bounded size.
 """
 
 from dataclasses import dataclass
@@ -47,40 +48,38 @@ class Similarity:
 
 
 def bridges(members: DataFrame, similarity: Similarity, tile_bytes: int = TILE_BYTES) -> DataFrame:
-    """The components ``a``, ``b`` with a link between their ``members`` (``node``, ``component``, ``text``)."""
+    """The components ``a``, ``b`` with a link between their ``members`` (``node``, ``component``, ``text``).
+
+    Members also have a ``family``, a number that similar texts tend to share. It changes only the cost.
+    """
     members = materialise(members)
-    sizes = members.groupBy("component").agg(F.sum(F.octet_length("text")).alias("bytes"))
-    visits = materialise(_visits(_possible_pairs(members, similarity), sizes, tile_bytes))
-
-    def block(count: str) -> Column:
-        return F.pmod(F.xxhash64("node"), count)
-
-    def every_block(count: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
-
-    hosts = visits.select(F.col("host").alias("component"), "host", "host_blocks", "guest_blocks").distinct()
-    guests = visits.select(F.col("guest").alias("component"), "host", "host_blocks", "guest_blocks")
-    is_host = F.col("component") == F.col("host")
-    tiled = (
-        look_up(members, hosts.unionByName(guests), ["component"], "inner")
-        .withColumn("own_block", F.when(is_host, block("host_blocks")).otherwise(block("guest_blocks")))
-        .withColumn("other_blocks", F.when(is_host, F.col("guest_blocks")).otherwise(F.col("host_blocks")))
-        .withColumn("other_block", every_block("other_blocks"))
-    )
-    tile = F.when(is_host, F.array("own_block", "other_block")).otherwise(F.array("other_block", "own_block"))
+    prefixes = materialise(_prefixes(members, similarity))
+    packs = materialise(_packs(members, prefixes, tile_bytes))
+    visits = materialise(_visits(_possible_pairs(look_up(prefixes, packs, ["component"], "inner")), tile_bytes))
+
+    # A text lies in one block of its own side and meets every block of the other.
+    hosts = visits.selectExpr("host AS pack", "host", "true AS at_home", "host_blocks AS own", "guest_blocks AS other")
+    guests = visits.selectExpr("guest", "host", "false", "guest_blocks", "host_blocks")
+    own_block = F.pmod(F.xxhash64("node"), "own")
+    tile = F.when(F.col("at_home"), F.array(own_block, "met")).otherwise(F.array("met", own_block))
 
     def compare(rows: pa.Table) -> pa.Table:
         return _compare_tile(rows.combine_chunks().to_batches()[0], similarity)
 
     return (
-        tiled.select("host", tile.alias("tile"), "component", "text")
+        members.join(packs.join(hosts.distinct().union(guests), "pack"), "component")
+        .withColumn("met", F.explode(F.sequence(F.lit(0), F.col("other") - 1)))
+        .select("host", tile.alias("tile"), "at_home", "component", "text")
         .groupBy("host", "tile")
         .applyInArrow(compare, "a BIGINT, b BIGINT")
     )
 
 
-def _possible_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs of components that the prefix and position filter cannot rule out."""
+def _prefixes(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Per component, each ``shingle`` that can be the first that one of its sets shares with a linked set.
+
+    ``smallest`` is the least size of such a set, and ``accepts`` the greatest that the other may have.
+    """
 
     def split(batches: Batches) -> Batches:
         for chunk in chunks(batches):
@@ -100,7 +99,7 @@ def _possible_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
     commonest_first = F.sort_array(F.collect_list(F.struct("frequency", "shingle")), asc=False)["shingle"]
     left_from_here = F.col("place").cast("long") + 1
     largest_partner = F.floor(left_from_here * (100 + similarity.percent) / similarity.percent) - F.col("size")
-    prefixes = materialise(
+    return (
         look_up(shingles, frequencies, ["shingle"], "inner")
         .groupBy("node", "component", "size")
         .agg(commonest_first.alias("ordered"))
@@ -109,43 +108,62 @@ def _possible_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
         .groupBy("shingle", "component")
         .agg(F.min("size").alias("smallest"), F.max(largest_partner).alias("accepts"))
     )
-    # The smaller set of a pair accepts a partner of at least its own size.
-    smaller = prefixes.where(F.col("smallest") <= F.col("accepts")).select("shingle", F.struct("*").alias("other"))
-    ends = F.col("component"), F.col("other.component")
+
+
+def _can_be_smaller() -> Column:
+    """The smaller set of a pair must accept one of at least its own size, which takes a shorter prefix."""
+    return F.col("smallest") <= F.col("accepts")
+
+
+def _packs(members: DataFrame, prefixes: DataFrame, tile_bytes: int) -> DataFrame:
+    """The ``pack``, and that pack's ``bytes``, of each component that can have a link at all."""
+    roles = prefixes.groupBy("component").agg(F.max(_can_be_smaller()).alias("role"))
+    pack = F.xxhash64("family", "role", F.when(F.col("bytes") > tile_bytes, F.col("component")))
+    packed = (
+        members.groupBy("component")
+        .agg(F.sum(F.octet_length("text")).alias("bytes"), F.min("family").alias("family"))
+        .join(roles, "component")
+        .select("component", pack.alias("pack"), "bytes")
+    )
+    return look_up(packed.drop("bytes"), packed.groupBy("pack").agg(F.sum("bytes").alias("bytes")), ["pack"])
+
+
+def _possible_pairs(prefixes: DataFrame) -> DataFrame:
+    """The pairs of packs that their prefixes cannot rule out, the larger as ``host``. A pack may host itself."""
+    by_pack = prefixes.groupBy("shingle", F.struct("bytes", "pack").alias("side")).agg(
+        F.min("smallest").alias("smallest"), F.max("accepts").alias("accepts"), F.count("*").alias("components")
+    )
+    smaller = by_pack.where(_can_be_smaller()).select("shingle", F.struct("*").alias("other"))
     return (
-        prefixes.join(smaller, "shingle")
-        .where(ends[0] != ends[1])
+        by_pack.join(smaller, "shingle")
+        .where((F.col("side") != F.col("other.side")) | (F.col("components") > 1))
         .where((F.col("smallest") <= F.col("other.accepts")) & (F.col("other.smallest") <= F.col("accepts")))
-        .select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
+        .select(F.greatest("side", "other.side").alias("host"), F.least("side", "other.side").alias("guest"))
         .distinct()
     )
 
 
-def _visits(pairs: DataFrame, sizes: DataFrame, tile_bytes: int) -> DataFrame:
-    """Make the larger component of each pair the ``host`` of the other, and count the blocks on both sides."""
-    ends = [F.struct(F.col(f"{end}_bytes").alias("bytes"), F.col(end).alias("component")) for end in "ab"]
-    host, guest = F.greatest(*ends), F.least(*ends)
-    visits = look_up(look_up(pairs, sizes.toDF("a", "a_bytes"), ["a"]), sizes.toDF("b", "b_bytes"), ["b"]).select(
-        host["component"].alias("host"),
-        guest["component"].alias("guest"),
-        F.ceil(host["bytes"] / tile_bytes).alias("host_blocks"),
-        guest["bytes"].alias("guest_bytes"),
+def _visits(pairs: DataFrame, tile_bytes: int) -> DataFrame:
+    """Each pair, with the number of blocks into which its host is cut, and all that host's guests together."""
+    crowds = pairs.groupBy("host").agg(F.ceil(F.sum("guest.bytes") / tile_bytes).alias("guest_blocks"))
+    return look_up(pairs, crowds, ["host"]).select(
+        F.col("host.pack").alias("host"),
+        F.col("guest.pack").alias("guest"),
+        F.ceil(F.col("host.bytes") / tile_bytes).alias("host_blocks"),
+        "guest_blocks",
     )
-    crowds = visits.groupBy("host").agg(F.ceil(F.sum("guest_bytes") / tile_bytes).alias("guest_blocks"))
-    return look_up(visits, crowds, ["host"])
 
 
 def _compare_tile(rows: pa.RecordBatch, similarity: Similarity) -> pa.Table:
-    """The guest components of a tile that have a link to one of its host's documents."""
-    host, labels = rows["host"][0].as_py(), rows["component"].to_numpy()
-    at_home = labels == host
-    linked = set()
+    """The pairs of different components that a link between a guest and a resident of the tile joins."""
+    labels, at_home = rows["component"].to_numpy(), rows["at_home"].to_numpy(zero_copy_only=False)
+    links = set()
     if at_home.any() and not at_home.all():
         residents, guests = (similarity.sets(rows["text"].filter(side)) for side in (at_home, ~at_home))
         known, numbers = np.unique(residents.elements, return_inverse=True)
         for row, label in enumerate(labels[~at_home].tolist()):
-            if label not in linked:
-                shared = sums(np.isin(known, guests[row], assume_unique=True).take(numbers), residents.bounds)
-                if similarity.holds(shared, residents.sizes + len(guests[row])).any():
-                    linked.add(label)
-    return pa.table({"a": pa.array([host] * len(linked), pa.int64()), "b": pa.array(sorted(linked), pa.int64())})
+            shared = sums(np.isin(known, guests[row], assume_unique=True).take(numbers), residents.bounds)
+            linked = labels[at_home][similarity.holds(shared, residents.sizes + len(guests[row]))]
+            links.update((other, label) for other in linked.tolist() if other != label)
+    a, b = np.array(sorted(links), np.int64).reshape(-1, 2).T
+    return pa.table({"a": a, "b": b})

@@ -120,10 +120,11 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
 
 
 def _unsettled(followers: DataFrame, labels: DataFrame) -> DataFrame:
-    """The ``node`` and ``component`` of all followers in buckets where they belong to several components."""
+    """The followers in buckets where they belong to several components, with their lowest leader as ``family``."""
     labelled = _relabelled(followers, F.col("node"), labels)
     mixed = labelled.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("mixed")).where("mixed")
-    return look_up(labelled, mixed, ["bucket"], "inner").select("node", "component").distinct()
+    in_mixed = look_up(labelled, mixed, ["bucket"], "inner")
+    return in_mixed.groupBy("node", "component").agg(F.min("leader").alias("family"))
 
 
 def _relabelled(rows: DataFrame, current: Column, labels: DataFrame) -> DataFrame:

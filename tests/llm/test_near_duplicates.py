@@ -75,8 +75,8 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
 
 
 def test_bridges_are_complete_even_in_tiny_tiles(spark):
-    members = [(node, node % 7 if node % 3 else node, text) for node, text in families(120, 40)]
-    table = spark.createDataFrame(members, "node BIGINT, component BIGINT, text STRING")
+    members = [(node, node % 7 if node % 3 else node, text, node % 5) for node, text in families(120, 40)]
+    table = spark.createDataFrame(members, "node BIGINT, component BIGINT, text STRING, family BIGINT")
     expected = {
         frozenset((a[1], b[1]))
         for a, b in combinations(members, 2)
