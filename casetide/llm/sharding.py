@@ -25,7 +25,8 @@ from casetide.workspace import materialise, output_dir
 HEADER_BYTES = 8
 
 _ORDER = ["home", "digest", *KEY]
-_MAX_BROADCAST_GROUPS = 1_000_000
+# Bounds the table of runs, which every task receives. Beyond it the files grow instead.
+_MAX_RUNS = 1_000_000
 
 
 def stored_size(text: Column | str) -> Column:
@@ -40,7 +41,7 @@ def write_shards(
     path: str | None = None,
     bits: int = 8,
     file_bytes: int = 128 << 20,
-    max_broadcast_groups: int = _MAX_BROADCAST_GROUPS,
+    max_broadcast_groups: int = 1_000_000,
 ) -> DataFrame:
     """Write all rows to ``shards`` folders under the new folder ``path``, and return them as stored.
 
@@ -50,7 +51,8 @@ def write_shards(
     Equal texts stay in one shard, so that a shard can be held out. They lie at the lowest of their
     cells; the copies from other cells are ``displaced`` and get files of their own, where they widen
     no other file's ranges. A shard is off its share by no more than the largest group of equal texts,
-    and a group that is larger than a share is cut like any other rows.
+    and a group that is larger than a share is cut like any other rows. Up to ``max_broadcast_groups``
+    groups are broadcast; more cost a second shuffle of the texts, with the same result.
 
     A null sorts below all other values of a dimension, a null text is empty, and ties go by id, null
     last. Every row is stored; rows that repeat both id and text are neighbours. No rows give no rows.
@@ -69,7 +71,7 @@ def write_shards(
     narrow = materialise(rows.drop("text", "rest"))
     n_rows, n_bytes = narrow.select(F.count("*"), F.zeroifnull(F.sum("size"))).first()
     share = max(n_bytes, 1) / shards
-    runs_per_shard = max(ceil(share / file_bytes), ceil(shuffle_partitions(spark) / shards))
+    runs_per_shard = ceil(min(max(n_bytes / file_bytes, shuffle_partitions(spark)), _MAX_RUNS) / shards)
 
     curve = _curve(narrow, axes, n_rows, bits)
     groups = materialise(_groups(narrow.withColumn("curve", curve)))
