@@ -3,6 +3,7 @@
 import random
 import re
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,7 +37,7 @@ ODD_ROWS = [
     (9002, ""),
     (9003, " \t\r\n\x0b\x0c "),
     (9004, "one"),
-    (9005, "\x00 \U0001f600 no break \x85 \x1c ÀÉ İ ΑΣ é “quoted”"),
+    (9005, "\x00 \U0001f600\u00a0no\u2028break \x85 \x1c ÀÉ İ ΑΣ e\u0301 “quoted”"),
     (None, prose(9006)),
     (None, None),
     (9007, prose(9007)),
@@ -50,7 +51,7 @@ ODD_ROWS = [
 
 def documents(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     """A table of ``doc_id`` and ``text`` in a few partitions."""
-    return spark.createDataFrame(rows, "doc_id BIGINT, text STRING").coalesce(3)
+    return _table(spark, rows, doc_id=pa.int64(), text=pa.string()).coalesce(3)
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
@@ -58,4 +59,12 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
 
 
 def labelled(spark: SparkSession, rows: list[tuple]) -> DataFrame:
-    return spark.createDataFrame(rows, "doc_id BIGINT, quality INT")
+    return _table(spark, rows, doc_id=pa.int64(), quality=pa.int32())
+
+
+def benchmark(spark: SparkSession, rows: list[tuple]) -> DataFrame:
+    return _table(spark, rows, item_id=pa.int64(), text=pa.string())
+
+
+def _table(spark: SparkSession, rows: list[tuple], **types: pa.DataType) -> DataFrame:
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(types, row)) for row in rows], pa.schema(types)))

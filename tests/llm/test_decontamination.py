@@ -13,15 +13,11 @@ from casetide.llm.decontamination import Search, common_subsequence, drop_contam
 from casetide.llm.latent import right_singular_vectors, summed
 from casetide.llm.passages import Passages, Weighting, folded_terms, inverse_frequencies
 from tests.comparison import assert_same_rows
-from tests.llm.made_up import ODD_ROWS, documents, prose, with_clashing_columns, words
+from tests.llm.made_up import ODD_ROWS, benchmark, documents, prose, with_clashing_columns, words
 
 ITEMS = [words(10_000 + n, [15, 25, 40, 120][n % 4]) for n in range(120)]
 
 
-def benchmark(spark, rows):
-    return spark.createDataFrame(rows, "item_id BIGINT, text STRING")
-
-
 def planted(seed, passage):
     host = words(seed, 200)
     at = seed * 7 % 201

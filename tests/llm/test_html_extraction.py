@@ -73,7 +73,7 @@ def test_classes_that_are_out_of_order_or_interleave_are_no_template():
         ("<article><p>a<ul><li>b<li>c</ul><table><tr><td>d<td>e</table><article>reply</article>", "a b c d e"),
         ("<div><h1>a</h1><section><h2>b</h2><p>c c</section><section><h2>d</h2><p>e</section></div>", "a b c c d e"),
         ("<nav><a>only</a> furniture</nav><footer>here</footer>", ""),
-        pytest.param("<div>" * 5_000 + "deep &#" + "9" * 5_000 + ";", "deep �", id="deep"),
+        pytest.param("<div>" * 5_000 + "deep &#" + "9" * 5_000 + ";", "deep \ufffd", id="deep"),
         pytest.param("text" + "<a x='" * 50_000, "text", id="unclosed"),
     ],
 )

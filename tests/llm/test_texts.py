@@ -10,7 +10,7 @@ from casetide.llm.hashing import run_hashes
 from casetide.llm.texts import Spans, Texts, terms
 from tests.llm.made_up import split
 
-TEXTS = st.lists(st.none() | st.text("ab \n\r\t\x00é \U0001f600", max_size=40), min_size=1, max_size=6)
+TEXTS = st.lists(st.none() | st.text("ab \n\r\t\x00é\u00a0\U0001f600", max_size=40), min_size=1, max_size=6)
 
 
 def pieces(spans: Spans) -> list[list[str]]:
@@ -41,7 +41,7 @@ def test_run_hashes_depend_on_content_and_order_but_not_on_place():
 
 
 def test_terms_end_at_any_punctuation():
-    assert pieces(terms(Texts(pa.array(["“Naïve”—l’été, 3.5 km。東京", None])))) == [
+    assert pieces(terms(Texts(pa.array(["“Naïve”—l’été, 3.5\u00a0km。東京", None])))) == [
         ["Naïve", "l", "été", "3", "5", "km", "東京"],
         [],
     ]
