@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casetide.llm.bridges import Similarity
+from casetide.llm.chat import format_conversations
 from casetide.llm.decontamination import find_leaks
 from casetide.llm.html_extraction import extract_articles
 from casetide.llm.line_dedup import remove_repeated_lines
@@ -78,6 +79,11 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "contaminated", F.col("leaks.item_id").alias("item_ids"), overlap.alias("overlap"))
 
 
+def chat_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as training windows, with the spans on which the loss is taken."""
+    return format_conversations(read_table(spark, data_dir, "conversations"))
+
+
 def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     return extract_articles(read_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from casetide.llm import queries
+from casetide.llm.__main__ import main
 from tests.comparison import assert_same_rows
 from tests.llm.made_up import ODD_ROWS, documents, junk, prose, with_clashing_columns
 
@@ -79,7 +80,8 @@ def test_shard_checksums_are_those_of_the_texts(spark, small_dir):
     assert_same_rows(queries.hilbert_shards(spark, small_dir).select("doc_id", "size", "text_crc32"), expected)
 
 
-def test_every_given_page_has_an_article(spark, small_dir):
-    articles = queries.page_articles(spark, small_dir).collect()
+def test_the_command_line_finds_an_article_in_every_given_page(spark, small_dir, out_dir):
+    main(["page_articles", "--data", small_dir, "--result", out_dir])
+    articles = spark.read.parquet(out_dir).collect()
     assert len(articles) == spark.read.parquet(f"{small_dir}/pages.parquet").count()
     assert all(row.n_chars == len(row.text) > 0 and "©" not in row.text for row in articles)
