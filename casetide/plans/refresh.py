@@ -16,6 +16,8 @@ from casetide.presets import CUMULATIVE_COLUMN, DATE_COLUMN_OF_TAB, WORKBOOKS_RE
 from casetide.sources import downloads, workbooks
 from casetide.workspace import concurrently, materialise, output_dir, record_findings, store
 
+_REPORT = ["source_id", "report"]
+
 
 def full_refresh(
     spark: SparkSession,
@@ -30,61 +32,53 @@ def full_refresh(
     it is left out of the datasets that need it and stops nothing else. Every step replaces its own
     output, so the refresh can simply be run again after a stop. Returns the published records as read back.
     """
-    inputs = Inputs(spark, data_dir)
-    publisher = Publisher(spark, output_dir(spark, out_dir, "refresh"), scope=["source_id"])
-    (world, attempts, report_sizes), (provinces, tabs) = concurrently(
-        spark, lambda: _refresh_world(inputs, publisher), lambda: _refresh_provinces(inputs, publisher)
-    )
-    write_manifest(attempts, report_sizes, tabs, retrieved_on, publisher.out_dir)
-    return with_entity(publisher.records([*world, *provinces]))
-
-
-def _refresh_world(inputs: Inputs, publisher: Publisher) -> tuple[list[str], DataFrame, DataFrame]:
-    """Gives the names of the published datasets, the download attempts and each staged report's ``n_rows``."""
-    out_dir = publisher.out_dir
-    attempts, population = concurrently(
-        inputs.spark,
-        lambda: stage_reports(inputs.table("report_files"), out_dir),
-        lambda: store(country_population(inputs.spark, inputs.data_dir), f"{out_dir}/population/country"),
+    inputs, out_dir = Inputs(spark, data_dir), output_dir(spark, out_dir, "refresh")
+    (attempts, lines), (tabs, records), countries, provinces = concurrently(
+        spark,
+        lambda: (stage_reports(inputs.table("report_files"), out_dir), _staged_lines(spark, out_dir)),
+        lambda: (stage_tabs(inputs.table("sheet_rows"), out_dir), _staged_records(spark, out_dir)),
+        lambda: store(country_population(spark, data_dir), f"{out_dir}/population/country"),
+        lambda: store(province_population(spark, data_dir), f"{out_dir}/population/province"),
     )
-    staged = downloads.read_reports(inputs.spark, f"{out_dir}/{STAGED_REPORTS}")
-    source = ["source_id", "report"]
-    files = downloads.with_header_dates(staged.withColumnRenamed("feed_id", "source_id"))
-    lines = materialise(downloads.data_lines(files, [*source, "dates"]))
 
-    country = [*source, "country"]
-    cells = downloads.cells_of(with_country(lines, inputs.aliases("country")), country)
-    totals = cells.groupBy(*country, "date").agg(F.zeroifnull(F.sum("cumsum")).alias("cumsum"))
+    publisher = Publisher(spark, out_dir, scope=["source_id"])
+    report_sizes = lines.groupBy(*_REPORT).count().toDF(*downloads.SOURCE, "n_rows")
     nameless = lines.where(F.col("country_region").isNull()).drop("dates")
-    series, _ = concurrently(
-        inputs.spark,
-        lambda: materialise(series_from_totals(spread(totals, *country), country)),
+    world_sets, province_sets, *_ = concurrently(
+        spark,
+        lambda: publisher.world(materialise(_country_series(lines, inputs.aliases("country"))), countries),
+        lambda: publisher.provinces(_by_tab(records), inputs.aliases(), provinces),
+        lambda: write_manifest(attempts, report_sizes, tabs, retrieved_on, out_dir),
         lambda: record_findings(nameless, f"{out_dir}/set_aside/world", "report lines name no country"),
     )
-    sizes = lines.groupBy(*source).count().toDF(*downloads.SOURCE, "n_rows")
-    return publisher.world(series, population), attempts, sizes
+    return with_entity(publisher.records([*world_sets, *province_sets]))
 
 
-def _refresh_provinces(inputs: Inputs, publisher: Publisher) -> tuple[list[str], DataFrame]:
-    """Gives the names of the published datasets and the verdicts on the tabs."""
-    out_dir = publisher.out_dir
-    tabs, population = concurrently(
-        inputs.spark,
-        lambda: stage_tabs(inputs.table("sheet_rows"), out_dir),
-        lambda: store(province_population(inputs.spark, inputs.data_dir), f"{out_dir}/population/province"),
-    )
-    records = _needed_columns(workbooks.read_tabs(inputs.spark, f"{out_dir}/{STAGED_TABS}"))
+def _staged_lines(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The data lines of all staged reports, each with the dates of its file's header."""
+    staged = downloads.read_reports(spark, f"{out_dir}/{STAGED_REPORTS}").withColumnRenamed("feed_id", "source_id")
+    return materialise(downloads.data_lines(downloads.with_header_dates(staged), [*_REPORT, "dates"]))
+
+
+def _country_series(lines: DataFrame, aliases: DataFrame) -> DataFrame:
+    country = [*_REPORT, "country"]
+    cells = downloads.cells_of(with_country(lines, aliases), country)
+    totals = cells.groupBy(*country, "date").agg(F.zeroifnull(F.sum("cumsum")).alias("cumsum"))
+    return series_from_totals(spread(totals, *country), country)
+
+
+def _by_tab(records: DataFrame) -> dict[str, DataFrame]:
+    """The records of each tab. Only Recovered keeps the column of totals, which marks it as cumulative."""
     sources = {name: records.where(F.col("sheet") == name) for name in DATE_COLUMN_OF_TAB}
-    line_lists = {name: sources[name].drop(CUMULATIVE_COLUMN) for name in ("Cases", "Mortality")}
-    return publisher.provinces(sources | line_lists, inputs.aliases(), population), tabs
+    return {name: rows if name == "Recovered" else rows.drop(CUMULATIVE_COLUMN) for name, rows in sources.items()}
 
 
-def _needed_columns(staged: DataFrame) -> DataFrame:
+def _staged_records(spark: SparkSession, out_dir: str) -> DataFrame:
     """The columns of the staged tabs that the series need, found by header name."""
     date_columns = {sheet: [name] for sheet, name in DATE_COLUMN_OF_TAB.items()}
     wanted = {name: [name] for name in ("province", "age", CUMULATIVE_COLUMN)}
     dates = [F.when(F.col("sheet") == sheet, workbooks.named_cell("fields", "at", sheet)) for sheet in date_columns]
-    rows = staged.where(F.col("sheet").isin(*date_columns))
+    rows = workbooks.read_tabs(spark, f"{out_dir}/{STAGED_TABS}").where(F.col("sheet").isin(*date_columns))
     return materialise(
         rows.withColumn("at", workbooks.header_positions(wanted | date_columns)).select(
             "sheet",
