@@ -1,6 +1,7 @@
 """Stored tables and streams end up right whatever the batches, their order, and the stops between."""
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from pathlib import Path
 from time import sleep
@@ -83,15 +84,36 @@ def stop_at_marker(patch, name):
     patch.setattr(Folder, "touch", touch_or_stop)
 
 
-@pytest.mark.parametrize("job", [*BATCH_JOBS, *STREAMS])
-def test_a_job_takes_in_new_rows_both_after_a_stop_and_after_a_full_run(spark, tables, out_dir, monkeypatch, job):
-    days = [60, 65, 105, 110, 111, 122]
-    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
-        stop_at_marker(patch, "1")
-        job(spark, tables(**arrivals(days[:3])), out_dir)
-    for known in (5, 6):
-        data_dir = tables(**arrivals(days[:known]))
-        assert assert_matches_sql(job(spark, data_dir, out_dir), connect(data_dir), sql_of(job))
+def for_each(jobs, check, out_dir):
+    """Call ``check(job, folder)`` for every job. Such small jobs mostly wait, so several run at a time."""
+
+    def check_named(job):
+        try:
+            check(job, f"{out_dir}/{job.__name__}")
+        except BaseException as error:
+            error.add_note(f"in {job.__name__}")
+            raise
+
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        list(pool.map(check_named, jobs))
+
+
+def test_jobs_take_in_new_rows_both_after_a_stop_and_after_a_full_run(spark, settings, tables, out_dir, monkeypatch):
+    first, *grown = (tables(**arrivals([60, 65, 105, 110, 111, 122][:known])) for known in (3, 5, 6))
+
+    def stops(job, folder):
+        with pytest.raises(OSError, match="power cut"):
+            job(spark, first, folder)
+
+    def catches_up(job, folder):
+        for data_dir in grown:
+            assert assert_matches_sql(job(spark, data_dir, folder), connect(data_dir), sql_of(job))
+
+    with settings({"spark.sql.shuffle.partitions": 2}):
+        with monkeypatch.context() as patch:
+            stop_at_marker(patch, "1")
+            for_each(STREAMS + BATCH_JOBS, stops, out_dir)
+        for_each(STREAMS + BATCH_JOBS, catches_up, out_dir)
     assert not list(Path(out_dir).rglob("rebuild-*"))
 
 
@@ -103,22 +125,29 @@ def test_rows_slipped_into_or_out_of_a_delivered_span_lead_to_a_rebuild(spark, t
     assert caplog.text.count("rebuilding") == 2
 
 
-@pytest.mark.parametrize("job", STREAMS[3:])
-def test_a_stream_that_stops_inside_a_batch_repeats_it_without_doubling(spark, tables, out_dir, monkeypatch, job):
-    def start_unable_to_commit(*arguments):
-        query = start(*arguments)
+def test_streams_that_stop_inside_a_batch_repeat_it_without_doubling(spark, tables, out_dir, monkeypatch):
+    data_dir = tables(**arrivals(range(60, 120, 5)))
+
+    def start_unable_to_commit(session, writer, folder):
+        query = start(session, writer, folder)
         # A folder in the place of the commit record lets the first batch write its output, and then fail.
-        while not Path(out_dir, "progress/offsets/0").exists():
+        while query.isActive and not Path(folder, "progress/offsets/0").exists():
             sleep(0.005)
-        blocker.mkdir()
+        Path(folder, "progress/commits/0").mkdir()
         return query
 
-    data_dir, blocker = tables(**arrivals(range(60, 120, 5))), Path(out_dir, "progress/commits/0")
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+    def stops(job, folder):
+        with pytest.raises(StreamingQueryException):
+            job(spark, data_dir, folder, batches=2)
+        Path(folder, "progress/commits/0").rmdir()
+
+    def resumes(job, folder):
+        assert assert_matches_sql(job(spark, data_dir, folder), connect(data_dir), sql_of(job))
+
+    with monkeypatch.context() as patch:
         patch.setattr("casetide.streaming.running.start", start_unable_to_commit)
-        job(spark, data_dir, out_dir, batches=2)
-    blocker.rmdir()
-    assert assert_matches_sql(job(spark, data_dir, out_dir), connect(data_dir), sql_of(job))
+        for_each(STREAMS[3:], stops, out_dir)
+    for_each(STREAMS[3:], resumes, out_dir)
 
 
 @pytest.mark.parametrize("job", [cases.stream_sliding_incidence, cases.stream_case_death_join])
