@@ -5,19 +5,20 @@ is doubled and each of the three markers gets a backslash after its ``<``, so th
 
 Prefix sums of the turns' tokens cut a conversation into turn-aligned spans. Each span becomes a
 window, behind the system turn and as much history as fits. A turn is a target only in its own span.
+
+All that takes one shuffle. A conversation with more than a task's share of the rows is summed in slices.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casetide.operators.ordered import MIN, SUM, Timeline, in_order
+
 OPEN, SAYS, CLOSE = "<turn>", "<says>", "</turn>\n"
 MARKER_TOKENS = 4
 
-# Long conversations are summed in slices of so many turn numbers, so that no task gets a whole one.
-_SLICE_TURNS = 1024
-
 
 def rough_tokens(text: Column) -> Column:
     """An estimate of subword tokens: up to four letters, up to three digits, or any other visible character."""
@@ -46,23 +47,12 @@ def format_conversations(
     """
     room = budget - F.zeroifnull("system.tokens")
     history = F.greatest(F.least(F.lit(history_tokens), F.floor(room / 2)), F.lit(0))
-    stride = F.greatest(room - history, F.lit(1))
 
-    # A turn belongs to the cell of the token axis in which it starts, and may be history for the next.
-    cell = F.floor(F.col("start") / stride)
-    in_reach = ~F.col("is_system") & (F.col("start") >= (cell + 1) * stride - history)
-    cells = (
-        _placed(_written(turns, count_tokens))
-        .select(
-            "conv_id",
-            "system",
-            F.explode(F.when(in_reach, F.array(cell, cell + 1)).otherwise(F.array(cell))).alias("cell"),
-            F.struct("place", "start", "end", "chars_before", "written", cell.alias("cell")).alias("turn"),
-        )
-        .groupBy("conv_id", "cell")
-        .agg(F.first("system").alias("system"), F.sort_array(F.collect_list("turn")).alias("turns"))
-    )
-    return _windows(_spans(cells, room), room, history).withColumn("over_budget", F.col("n_tokens") > budget)
+    def windows(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        return _windows(_spans(_cells(_placed(rows, timeline), room, history), room), room, history)
+
+    formatted = in_order(_escaped(turns, count_tokens), ["conv_id"], ["turn", "role", "body"], windows)
+    return formatted.withColumn("over_budget", F.col("n_tokens") > budget)
 
 
 def read_windows(windows: DataFrame) -> DataFrame:
@@ -116,18 +106,17 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"\\(.)", "$1")
 
 
-def _written(turns: DataFrame, count_tokens: Callable[[Column], Column]) -> DataFrame:
-    """Each turn in the template, with its tokens, and the length of its text there if that is a target."""
+def _escaped(turns: DataFrame, count_tokens: Callable[[Column], Column]) -> DataFrame:
+    """Each turn without nulls, with its escaped text as ``body`` and its ``tokens``."""
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
     number = F.coalesce(F.col("turn").cast("long"), F.lit((1 << 63) - 1))
-    escaped = turns.select(
+    return turns.select(
         "conv_id",
         number.alias("turn"),
         role.alias("role"),
         escape(text).alias("body"),
         (F.zeroifnull(count_tokens(text)) + MARKER_TOKENS).cast("long").alias("tokens"),
     )
-    return escaped.withColumn("slice", F.floor(F.col("turn") / _SLICE_TURNS))
 
 
 def _in_template(role: Column, body: Column) -> Column:
@@ -135,48 +124,46 @@ def _in_template(role: Column, body: Column) -> Column:
     return F.struct(text.alias("text"), F.when(role == "assistant", F.length(body)).alias("target_chars"))
 
 
-def _placed(turns: DataFrame) -> DataFrame:
+def _placed(turns: DataFrame, timeline: Timeline) -> DataFrame:
     """Add each turn's place, its range on the token axis and its conversation's system turn.
 
     The system turn is paid for in every window, so it takes no room on the axis.
     """
     written = _in_template(F.col("role"), F.col("body"))
-    amounts = {"place": F.lit(1), "start": F.col("tokens"), "chars_before": F.length(written["text"])}
+    system = F.when(F.col("role") == "system", F.struct("body", "tokens")).alias("system")
+    turns = timeline.with_running(turns, "opening", MIN, F.struct("turn", "role", system))
+    for name, amount in {"turns": F.lit(1), "tokens": F.col("tokens"), "chars": F.length(written["text"])}.items():
+        turns = timeline.with_running(turns, f"{name}_so_far", SUM, amount)
 
-    system_text = F.when(F.col("role") == "system", F.struct("body", "tokens"))
-    by_slice = Window.partitionBy("conv_id").orderBy("slice")
-    slices = (
-        turns.groupBy("conv_id", "slice")
-        .agg(
-            F.min(F.struct("turn", "role", system_text.alias("system"))).alias("opening"),
-            *(F.sum(amount).alias(name) for name, amount in amounts.items()),
-        )
-        .select(
-            F.struct("conv_id", "slice").alias("part"),
-            F.first("opening.system").over(by_slice).alias("system"),
-            *((F.sum(name).over(by_slice) - F.col(name)).alias(name) for name in amounts),
-        )
-    )
-
-    earlier = Window.partitionBy("part").orderBy("turn", "role", "body").rowsBetween(Window.unboundedPreceding, -1)
-    summed = (
-        turns.withColumn("part", F.struct("conv_id", "slice"))
-        .join(slices, "part")
-        .withColumns({name: F.col(name) + F.zeroifnull(F.sum(own).over(earlier)) for name, own in amounts.items()})
-    )
-    end = F.col("start") + F.col("tokens") - F.zeroifnull("system.tokens")
-    return summed.select(
+    end = F.col("tokens_so_far") - F.zeroifnull("opening.system.tokens")
+    return turns.select(
         "conv_id",
-        "system",
-        "place",
-        "chars_before",
-        ((F.col("place") == 0) & F.col("system").isNotNull()).alias("is_system"),
+        "opening.system",
+        (F.col("turns_so_far") - 1).alias("place"),
+        (F.col("chars_so_far") - F.length(written["text"])).alias("chars_before"),
         F.greatest(end - F.col("tokens"), F.lit(0)).alias("start"),
         end.alias("end"),
         written.alias("written"),
     )
 
 
+def _cells(turns: DataFrame, room: Column, history: Column) -> DataFrame:
+    """Per cell of the token axis, the ``turns`` that start in it, after those that may be its history."""
+    stride = F.greatest(room - history, F.lit(1))
+    cell = F.floor(F.col("start") / stride)
+    in_reach = (F.col("end") > 0) & (F.col("start") >= (cell + 1) * stride - history)
+    return (
+        turns.select(
+            "conv_id",
+            "system",
+            F.explode(F.when(in_reach, F.array(cell, cell + 1)).otherwise(F.array(cell))).alias("cell"),
+            F.struct("place", "start", "end", "chars_before", "written", cell.alias("cell")).alias("turn"),
+        )
+        .groupBy("conv_id", "cell")
+        .agg(F.first("system").alias("system"), F.sort_array(F.collect_list("turn")).alias("turns"))
+    )
+
+
 def _spans(cells: DataFrame, room: Column) -> DataFrame:
     """One ``span`` per cell, as its first and last turn; or two, if the last turn would overrun the budget."""
     first, last = F.get("own", 0), F.try_element_at("own", F.lit(-1))

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from casetide.llm.chat import CLOSE, MARKER_TOKENS, digest_conversations, format_conversations, read_windows
+from casetide.operators.ordered import HOT_GROUP_SETTING
 from tests.comparison import assert_same_rows
 from tests.llm.made_up import split, with_clashing_columns, words
 
@@ -61,9 +62,11 @@ def test_odd_turns_are_read_back_exactly(spark, budget):
     assert_same_rows([row[:5] for row in digest_conversations(format_conversations(turns, budget)).collect()], expected)
 
 
-def test_windows_keep_the_budget_the_system_turn_and_all_history_that_fits(spark):
+@pytest.mark.parametrize("hot_rows", [100, 20_000])
+def test_windows_keep_the_budget_the_system_turn_and_all_history_that_fits(spark, settings, hot_rows):
     rows = [turn for conv_id in range(20) for turn in random_turns(conv_id, 2_500 if conv_id == 7 else 2 + conv_id)]
-    windows = format_conversations(spark.createDataFrame(rows, SCHEMA), 80, 24, count_words)
+    with settings({HOT_GROUP_SETTING: hot_rows}):
+        windows = format_conversations(spark.createDataFrame(rows, SCHEMA), 80, 24, count_words)
     conversations, next_turn = in_order(rows), defaultdict(int)
 
     def tokens(turns):
@@ -87,8 +90,8 @@ def test_windows_keep_the_budget_the_system_turn_and_all_history_that_fits(spark
     assert next_turn == {conv_id: len(said) for conv_id, said in conversations.items()}
 
 
-def test_formatting_runs_no_python_and_accepts_no_rows(spark, small_dir):
+def test_formatting_shuffles_once_runs_no_python_and_accepts_no_rows(spark, small_dir):
     turns = spark.read.parquet(f"{small_dir}/conversations.parquet")
     plan = digest_conversations(format_conversations(turns))._jdf.queryExecution().executedPlan().toString()
-    assert not any(word in plan for word in ("Python", "Pandas", "Arrow"))
+    assert plan.count("Exchange") == 1 and not any(word in plan for word in ("Python", "Pandas", "Arrow"))
     assert digest_conversations(format_conversations(turns.limit(0))).collect() == []
