@@ -30,6 +30,8 @@ _SEQUENCES = (
     "pieces ARRAY<STRUCT<doc_id: BIGINT, start: BIGINT, length: BIGINT, doc_tokens: BIGINT, offset: BIGINT>>"
 )
 _NUMBERS_PER_POOL = 1 << 32
+# Tokenizing costs far more per byte than the work for which shuffle partitions are sized.
+_TASKS_PER_PARTITION = 4
 
 
 class Piece(NamedTuple):
@@ -85,7 +87,7 @@ def pack_documents(
     return (
         texts.withColumn("version", F.xxhash64("doc_id", "text"))
         .withColumn("pool", F.pmod("version", F.lit(pools)).cast("int"))
-        .repartitionById(min(pools, shuffle_partitions(spark)), "pool")
+        .repartitionById(min(pools, _TASKS_PER_PARTITION * shuffle_partitions(spark)), "pool")
         .groupBy("pool")
         .applyInArrow(pack_pool, _SEQUENCES)
     )
@@ -131,10 +133,10 @@ def balance_steps(tiers: np.ndarray, costs: np.ndarray, layout: Layout) -> tuple
     order = np.lexsort((-costs, tiers))
     per_step = layout.ranks * (layout.tiers[-1] // tiers[order])
     places = ranges(0, np.diff(run_bounds(tiers[order]))) % per_step
-    rounds, seats = np.divmod(places, layout.ranks)
+    laps, seats = np.divmod(places, layout.ranks)
     steps, ranks = np.empty_like(order), np.empty_like(order)
     steps[order] = np.cumsum(places == 0) - 1
-    ranks[order] = np.where(rounds % 2, layout.ranks - 1 - seats, seats)
+    ranks[order] = np.where(laps % 2, layout.ranks - 1 - seats, seats)
     return steps, ranks
 
 

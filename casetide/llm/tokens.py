@@ -1,5 +1,6 @@
 """Token ids for a batch of texts, tokenizing each distinct word only once where that gives the same ids."""
 
+import os
 from functools import cached_property
 from itertools import chain
 
@@ -35,6 +36,8 @@ class Encoder:
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # A task has one core; a thread pool for the whole machine in each worker only wastes time and memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
