@@ -1,8 +1,8 @@
 """Laying a host's template over one page, and taking the article from the slots that it leaves."""
 
 from collections import Counter
-from collections.abc import Mapping
-from itertools import accumulate, pairwise
+from collections.abc import Callable, Mapping
+from itertools import accumulate, pairwise, takewhile
 from typing import NamedTuple
 
 from casetide.llm.html_tokens import Block, Element, Page
@@ -85,11 +85,15 @@ class Slots:
             return (here + _NEGLIGIBLE_CHARS) * (usual + _NEGLIGIBLE_CHARS) * _MARKED_SLOT_FACTOR**marks
 
         main = max((slot for slot in self._slot_of.values() if slot not in self._furniture), key=merit)
-        blocks = self._prose(main, *self._extent(main, template))
+        first, end = self._extent(main, template)
+        blocks = self._prose(main, first, end)
         variable = [block for block in blocks if block.token not in template]
         # A slot of nearly all fixed text is an article that the host repeats, and not template.
-        copied = _length(variable) <= (1 - _COPIED_ARTICLE_SHARE) * _length(blocks)
-        return " ".join(block.text for block in (blocks if copied else variable))
+        if _length(variable) > (1 - _COPIED_ARTICLE_SHARE) * _length(blocks):
+            blocks = self._authored(blocks, main, template)
+        if blocks and not blocks[0].is_heading:
+            blocks = self._headlines_in_headers(first, template)[-1:] + blocks
+        return " ".join(block.text for block in blocks)
 
     def _weigh(self, blocks: list[Block]) -> Counter[Element]:
         """The characters outside links and furniture, per slot."""
@@ -117,20 +121,116 @@ class Slots:
             for index, block in enumerate(blocks[: own[-1] + 1])
             if block.element.tag == "h1" and block.element not in self._furniture and block.token not in template
         ]
-        return min([own[0], *headlines[-1:]]), own[-1] + 1
+        first = min([own[0], *headlines[-1:]])
+        return first, self._continued(first, own[-1] + 1, template)
+
+    def _continued(self, first: int, end: int, template: Template) -> int:
+        """Where an article ends whose paragraphs go on, below its headline, in further boxes of the same kind."""
+        box = self._page.blocks[end - 1].element.parent
+        if not (box and box.parent and box.parent.first == first < box.first):
+            return end
+
+        def goes_on(block: Block) -> bool:
+            is_paragraph = block.element.tag == "p" and block.element.parent.kind == box.kind
+            return is_paragraph and block.token not in template or block.element in self._furniture
+
+        return end + len(list(takewhile(goes_on, self._page.blocks[end : box.parent.end])))
 
     def _prose(self, main: Element, first: int, end: int) -> list[Block]:
-        """The blocks in a range, without furniture and without inner lists and boxes that are nearly all links."""
+        """The blocks in a range, without furniture and without the menus, banners and teasers that links betray."""
         blocks = self._page.blocks
         surplus = [0, *accumulate(block.linked_chars - _MENU_LINK_SHARE * len(block.text) for block in blocks)]
-        dropped = set(self._furniture)
-        for element in self._page.elements:
-            is_inner = element.first > main.first or element.end < main.end
-            is_menu = is_inner and element.end - element.first > 1 and surplus[element.end] > surplus[element.first]
-            if is_menu or element.parent in dropped:
-                dropped.add(element)
+
+        def leads_away(element: Element) -> bool:
+            if element.first == element.end or element.covers(main):
+                return False
+            is_links = surplus[element.end] > surplus[element.first]
+            if element.end - element.first == 1:
+                return is_links and element.is_panel and not blocks[element.first].is_heading
+            is_beside = first < element.first and element.end <= main.first and element.kind != main.kind
+            return is_links or is_beside and element.is_panel and surplus[element.first + 1] > surplus[element.first]
+
+        dropped = self._furniture | _with_descendants(self._page, leads_away)
         return [block for block in blocks[first:end] if block.element not in dropped]
 
+    def _authored(self, blocks: list[Block], main: Element, template: Template) -> list[Block]:
+        """The blocks without the template's own text, and without what it puts into or behind the article.
+
+        Whatever its name, a panel is such an insert if the template labels it, as with "Advertisement"
+        above or "Reply" below. So is a lone one of bare text that interrupts the paragraphs and is in
+        the class of the main slot, as no author would use it in every article.
+        """
+        labelled = self._labelled_kinds(blocks, main, template)
+        body = [block.element for block in blocks if block.element.tag == "p" and block.element.parent is main]
+        headings = [block.element for block in blocks if block.is_heading and block.token not in template]
+        main_group = template[main.token].group if main.token in template else None
+        of_kind = Counter(block.element.kind for block in blocks)
+        bare = {block.element for block in blocks if of_kind[block.element.kind] == 1}
+
+        def is_insert(element: Element) -> bool:
+            if not element.is_panel or any(map(element.covers, [main, *headings[:1]])):
+                return False
+            interrupts = element in bare and bool(body) and body[0].end <= element.first < body[-1].first
+            in_main_class = element.token in template and template[element.token].group == main_group
+            return element.kind in labelled or interrupts and in_main_class
+
+        inserts = _with_descendants(self._page, is_insert)
+        kept = []
+        for block in blocks:
+            if block.element in inserts:
+                continue
+            if block.token not in template:
+                kept.append(block)
+            elif kept and block.opens_trailer:
+                break
+        return kept
+
+    def _labelled_kinds(self, blocks: list[Block], main: Element, template: Template) -> set[int]:
+        """The kinds of the slots that open or close with fixed text.
+
+        If the main slot has a fixed heading too, as in a recipe, such headings are the article's own.
+        """
+        page_blocks = self._page.blocks
+        opening = page_blocks[main.first : main.end][:1]
+        is_form = any(block.is_heading and block.token in template for block in opening)
+        return {
+            slot.kind
+            for slot in {self._slot_of[block.element] for block in blocks}
+            for edge in (page_blocks[slot.first], page_blocks[slot.end - 1])
+            if edge.token in template
+            and self._slot_of[edge.element] is slot
+            and edge.element not in self._furniture
+            and not (is_form and edge.is_heading)
+        } - {main.kind}
+
+    def _headlines_in_headers(self, end: int, template: Template) -> list[Block]:
+        """The ``<h1>`` blocks before ``end`` that lie in a header and, unlike the site's name, vary by page."""
+        return [
+            block
+            for block in self._page.blocks[:end]
+            if block.element.tag == "h1"
+            and block.element.token in template
+            and block.token not in template
+            and _all_hints(block.element) == {"header"}
+        ]
+
+
+def _all_hints(element: Element | None) -> set[str]:
+    hints = set()
+    while element:
+        hints |= element.hints
+        element = element.parent
+    return hints
+
+
+def _with_descendants(page: Page, chosen: Callable[[Element], bool]) -> set[Element]:
+    """The chosen elements and all that lie in them."""
+    found = set()
+    for element in page.elements:
+        if element.parent in found or chosen(element):
+            found.add(element)
+    return found
+
 
 def _length(blocks: list[Block]) -> int:
     return sum(len(block.text) for block in blocks)
@@ -143,10 +243,9 @@ def _furniture(page: Page) -> set[Element]:
     for element in reversed(page.elements):
         if element in marked or element.tag in ("main", "h1"):
             marked.update((element, element.parent))
-    furniture = set()
-    for element in page.elements:
+
+    def is_wrapper(element: Element) -> bool:
         holds_most = 2 * (chars_before[element.end] - chars_before[element.first]) > chars_before[-1]
-        is_wrapper = element in marked and holds_most and element.tag != "header"
-        if element.parent in furniture or element.furniture and not is_wrapper:
-            furniture.add(element)
-    return furniture
+        return element in marked and holds_most and element.tag != "header"
+
+    return _with_descendants(page, lambda element: bool(element.hints) and not is_wrapper(element))

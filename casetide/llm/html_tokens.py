@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from collections.abc import Set
 from dataclasses import dataclass, field
 from html import unescape
 from typing import NamedTuple
@@ -16,6 +17,8 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL,
 )
 _NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
+# Names such as "has-sidebar" or "category-social" tell something about an element, but not what it is.
+_MODIFIER = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:[\s=]|$)|display\s*:\s*none", re.IGNORECASE)
 _LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
@@ -26,7 +29,9 @@ _INLINE = set(
     "strong sub sup time tt u var".split()
 )
 _WITHOUT_TEXT = set("area base body col embed head html img input link meta param source track wbr".split())
-_FLOWING = set("blockquote dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
+_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+_FLOWING = _HEADINGS | set("blockquote dd dl dt figcaption figure li ol p pre ul".split())
+_TABLE_PARTS = set("caption table tbody td tfoot th thead tr".split())
 _FURNITURE = set("aside button dialog footer form header menu nav select svg".split())
 _ENDS_OPEN = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDS_OPEN["tr"] = {"td", "th", "tr"}
@@ -38,6 +43,8 @@ _FURNITURE_WORDS = set(
     "newsletter notice pagination popup promo related replies reply share side sidebar social sponsor sponsored "
     "subscribe widget".split()
 )
+# Words by which headings commonly announce what follows an article.
+_TRAILER_WORDS = set("advertisement comment comments related replies reply responses sponsored".split())
 
 
 @dataclass(eq=False)
@@ -45,6 +52,7 @@ class Element:
     """A block element, which holds the page's blocks from ``first`` to before ``end``.
 
     ``kind`` hashes its path, tag and names. ``token`` also tells apart boxes of one kind by their order.
+    ``hints`` are the tag and the names that mark it as something other than the article.
     """
 
     tag: str
@@ -52,7 +60,7 @@ class Element:
     kind: int = 0
     token: int = 0
     named: bool = False
-    furniture: bool = False
+    hints: Set[str] = frozenset()
     article: "Element | None" = None
     first: int = 0
     end: int = 0
@@ -62,6 +70,15 @@ class Element:
         """Whether it lays out other content, unlike a paragraph or a list."""
         return self.tag not in _FLOWING
 
+    @property
+    def is_panel(self) -> bool:
+        """Whether it is a box that stands by itself, unlike the parts of a table."""
+        return self.is_box and self.tag not in _TABLE_PARTS
+
+    def covers(self, other: "Element") -> bool:
+        """Whether it holds all the blocks of the other."""
+        return self.first <= other.first and other.end <= self.end
+
 
 class Block(NamedTuple):
     text: str
@@ -69,6 +86,15 @@ class Block(NamedTuple):
     element: Element
     token: int
 
+    @property
+    def is_heading(self) -> bool:
+        return self.element.tag in _HEADINGS
+
+    @property
+    def opens_trailer(self) -> bool:
+        """Whether it is a heading such as "Reader comments" or "Related stories"."""
+        return self.is_heading and not _TRAILER_WORDS.isdisjoint(_NAME_WORD.findall(self.text.lower()))
+
 
 @dataclass
 class Page:
@@ -98,6 +124,12 @@ def _hash(text: str, parent: int) -> int:
     return xxh3_64_intdigest(text.encode(errors="replace"), parent) >> 1
 
 
+def _name_words(attributes: str) -> list[str]:
+    """The words, in lower case, by which an element's classes, id and role say what it is."""
+    names = _MODIFIER.sub("", " ".join(_NAMES.findall(attributes)))
+    return [word.lower() for word in _NAME_WORD.findall(names)]
+
+
 class _Reader:
     def __init__(self):
         self._open = [Element("body")]
@@ -115,21 +147,22 @@ class _Reader:
     def start_tag(self, tag: str, attributes: str) -> None:
         if tag in _WITHOUT_TEXT:
             return
-        words = [word.lower() for names in _NAMES.findall(attributes) for word in _NAME_WORD.findall(names)]
+        words = _name_words(attributes) if attributes else []
         hints = _FURNITURE.intersection([tag]) | _FURNITURE_WORDS.intersection(words)
         if self._open[-1].article:
             # An article's header is part of it, and articles within it are comments or teasers.
             hints = hints - {"header"} | {tag} & {"article"}
-        furniture = bool(hints or attributes and _HIDDEN.search(attributes))
+        if attributes and _HIDDEN.search(attributes):
+            hints.add("hidden")
         self._in_link |= tag == "a"
-        if tag in _INLINE and not furniture and tag != self._open[-1].tag:
+        if tag in _INLINE and not hints and tag != self._open[-1].tag:
             return
         self._end_block()
         if tag in ("br", "hr") or attributes.endswith("/") and tag not in _INLINE:
             return
         while tag not in _INLINE and (self._open[-1].tag == "p" or self._open[-1].tag in _ENDS_OPEN.get(tag, ())):
             self._close()
-        self._enter(Element(tag, self._open[-1], named=bool(words), furniture=furniture), " ".join([tag, *words]))
+        self._enter(Element(tag, self._open[-1], named=bool(words), hints=hints), " ".join([tag, *words]))
 
     def end_tag(self, tag: str) -> None:
         self._in_link &= tag != "a"

@@ -20,6 +20,21 @@ LAYOUTS = {
     "<p>Sign up for our weekly letter.</p>{body}</div><div class=zz>{comments}</div><div class=yy>{advert}</div>",
     "bare": "<div>{menu}</div><div><h1>{title}</h1>{body}<div><h3>Replies</h3>{comments}</div></div><div>{terms}</div>",
     "table": "<form><table><tr><td>{menu}<td><h1>{title}</h1>{body}<td>{advert}<br>Call us<tr><td>Since 1999</table>",
+    "modifiers": "<div class='content has-sidebar'><article class='post category-social'><h2>{title}</h2>{body}"
+    "</article><div class=sidebar>{teasers}</div></div><footer>{terms}</footer>",
+    "headed": "<div id=header><h1>Site</h1>{menu}</div><div class=post><div class=entry-header><h1>{title}</h1></div>"
+    "<div class=entry-content>{body}</div></div>",
+    "comments-inside": "<article><h1>{title}</h1>{body}<div class=k><h3>Readers say</h3>{comments}</div></article>",
+    "comments-behind": "<div><h1>{title}</h1>{body}<h3>Your comments</h3><p>{advert}</p></div>",
+    "labelled-advert": "<div><h1>{title}</h1>{opening}<div class=z><p>Paid for</p><p>{advert}</p></div>{rest}</div>",
+    "linked-advert": "<article><h1>{title}</h1>{body}<div class=z><a href=x>{advert}</a></div></article>",
+    "bare-advert": "<div class=b><h1>{title}</h1>{opening}<div class=z>{advert}</div>{rest}</div>",
+    "divided": "<div>{menu}</div><div><h1>{title}</h1><div>{opening}</div><div class=ad>{advert}</div><div>{rest}</div>"
+    "</div><div>{terms}</div>",
+    "teasers-first": "<h1>{title}</h1><div class=s>{teasers}</div><div class=b>{body}</div>",
+    "standfirst": "<article><div><h1><a href=x>{title}</a></h1></div><div class=a>{opening}</div>{rest}</article>",
+    "recipe": "<article><h1>{title}</h1><div class=a><h2>Take</h2>{opening}</div>"
+    "<div class=b><h2>Then</h2>{rest}</div></article>",
 }
 
 
@@ -33,6 +48,9 @@ def printed(layout, number):
     html = LAYOUTS[layout].format(
         title=title,
         body="".join(f"<p>{paragraph}</p>" for paragraph in paragraphs),
+        opening=f"<p>{paragraphs[0]}</p>",
+        rest="".join(f"<p>{paragraph}</p>" for paragraph in paragraphs[1:]),
+        teasers="".join(f"<div><a href=x>{said(number + n, 4)}</a><p>{said(n - number, 15)}</div>" for n in (40, 80)),
         menu="<ul>" + "".join(f"<li><a href='/{word}'>{word}</a>" for word in words(number + 1, 6)) + "</ul>",
         advert=said(number + 2, 12),
         terms=said(0, 150),
