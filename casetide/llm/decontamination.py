@@ -42,11 +42,14 @@ class Search:
     The latent space has up to ``rank`` dimensions and takes ``passes`` scans to fit. A hit needs
     ``min_cosine``, relative to the most that an item passage can reach within a longer one. Items are
     taken in blocks of about ``block_bytes``, which bounds the memory; each block has scans of its own.
+
+    The shortest quotation that counts fills 13 of a passage's 32 terms, which gives a cosine of about
+    0.4, and less where its terms are common ones. ``min_cosine`` leaves room for that.
     """
 
     rank: int = 192
     passes: int = 1
-    min_cosine: float = 0.35
+    min_cosine: float = 0.25
     block_bytes: int = 1 << 19
 
 

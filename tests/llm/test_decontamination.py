@@ -64,6 +64,18 @@ def test_a_long_quotation_from_a_longer_item_is_a_leak(spark):
     assert leaked(leaks) == {(1, 3)}
 
 
+def test_the_shortest_quotations_are_found_at_every_offset(spark, small_dir):
+    items = spark.read.parquet(f"{small_dir}/benchmark.parquet")
+    quotations = [
+        (item_id, item[start : start + 13])
+        for item_id, item in ((row.item_id, row.text.split()) for row in items.collect())
+        for start in range(len(item) - 12)
+    ]
+    docs = documents(spark, [(n, planted(n, quotation)) for n, (_, quotation) in enumerate(quotations)])
+    expected = {(n, item_id) for n, (item_id, _) in enumerate(quotations)}
+    assert len(leaked(find_leaks(docs, items)) & expected) >= 0.97 * len(expected)
+
+
 def test_odd_rows_and_odd_items(spark):
     item = " ".join(ITEMS[0])
     items = benchmark(spark, [(1, item), (1, item), (None, prose(77, 20)), (2, None), (3, ""), (4, "one"), (5, "?!")])
