@@ -15,7 +15,7 @@ from casetide.llm.packing import pack_documents
 from casetide.llm.quality_classifier import fit_classifier
 from casetide.llm.queries import END_ID, MIN_QUALITY, tokenizer_path, training_labels
 from casetide.sources.tables import read_table
-from casetide.workspace import output_dir, store
+from casetide.workspace import output_dir
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,9 +57,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents`` and return the sequences. Each result is stored, and read by the next."""
+    """Apply the stages to ``documents`` and return the sequences.
+
+    Each result is stored under the stage's name in ``out_dir``, and read by the next. A folder of that
+    name must not exist yet: the results of an earlier run are never replaced.
+    """
     folder = output_dir(spark, out_dir, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        result = stage(spark, docs, sf_dir)
+        result.write.parquet(f"{folder}/{name}")
+        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
