@@ -3,6 +3,7 @@
 import zlib
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -46,6 +47,14 @@ def test_no_documents_give_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(spark, tmp_path, [], [])).collect() == []
 
 
+def test_the_results_of_an_earlier_run_are_not_replaced(spark, small_dir, out_dir):
+    earlier = f"{out_dir}/{corpus_pipeline.STAGES[0][0]}"
+    spark.range(3).write.parquet(earlier)
+    with pytest.raises(AnalysisException, match="already exists"):
+        corpus_pipeline.run(spark, small_dir, out_dir)
+    assert spark.read.parquet(earlier).count() == 3
+
+
 def test_held_out_labels_do_not_reach_the_scores(spark, tmp_path):
     rows = [(n, prose(n) if n % 4 else junk(n)) for n in range(100)]
     held_out = {n for n, _ in rows if zlib.crc32(str(n).encode()) % 5 == 0}
