@@ -91,6 +91,18 @@ def from_lists(column: pa.ListArray) -> tuple[pa.Array, np.ndarray]:
     return column.flatten(), bounds_of(pc.list_value_length(column).fill_null(0).to_numpy())
 
 
+def list_views(column: pa.ChunkedArray) -> list[np.ndarray]:
+    """Each list of numbers as an array that shares the column's memory."""
+    flat = [(values.to_numpy(), bounds.tolist()) for values, bounds in map(from_lists, column.chunks)]
+    return [values[start:end] for values, bounds in flat for start, end in pairwise(bounds)]
+
+
+def to_binaries(values: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
+    """The bytes of each list, as a column that shares the memory of ``values``."""
+    offsets = pa.array(bounds * values.itemsize, pa.int32())
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets.buffers()[1], pa.py_buffer(values)])
+
+
 def matrix_to_lists(matrix: np.ndarray) -> pa.ListArray:
     return to_lists(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
 

@@ -18,7 +18,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casetide.llm.arrays import ROW_BYTES, Batches, bounds_of, chunks, ranges, run_bounds, sums, to_lists, to_structs
+from casetide.llm.arrays import (
+    ROW_BYTES,
+    Batches,
+    bounds_of,
+    chunks,
+    list_views,
+    ranges,
+    run_bounds,
+    sums,
+    to_binaries,
+    to_lists,
+    to_structs,
+)
 from casetide.llm.shared import Shared
 from casetide.llm.tokens import Encoder
 from casetide.operators.groups import shuffle_partitions
@@ -78,6 +90,8 @@ def pack_documents(
     pools = ceil((total_bytes or 1) / pool_bytes)
 
     def pack_pool(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Workers are reused, and what Arrow kept from their earlier tasks would lie idle beside the tokenizer.
+        pa.default_memory_pool().release_unused()
         first_number = key[0].as_py() * _NUMBERS_PER_POOL
         for documents in _tokenized(batches, encoder.value, max_ids=2 * pool_bytes):
             sequences = _sequences(documents, end_id, layout, first_number)
@@ -155,10 +169,11 @@ def _tokenized(batches: Batches, encoder: Encoder, max_ids: int) -> Iterator[pa.
 
 
 def _sequences(documents: pa.Table, end_id: int, layout: Layout, first_number: int) -> pa.RecordBatch:
-    documents = documents.sort_by("version")
-    end = end_id.to_bytes(ID_BYTES, "little")
-    encoded = [ids.astype("<u4").tobytes() + end for ids in documents["ids"].to_numpy()]
-    doc_tokens = np.array([len(ids) // ID_BYTES for ids in encoded])
+    """The documents as packed sequences. Their ids are copied once, straight into the result."""
+    order = np.argsort(documents["version"].to_numpy())
+    unordered = list_views(documents["ids"])
+    encoded = [unordered[row] for row in order]
+    doc_tokens = np.array([len(ids) + 1 for ids in encoded])
 
     tiers, windows = zip(*fill_windows(doc_tokens.tolist(), layout.tiers), strict=True)
     counts = np.array([len(window) for window in windows])
@@ -166,24 +181,25 @@ def _sequences(documents: pa.Table, end_id: int, layout: Layout, first_number: i
     lengths, sources, starts = np.array(list(chain.from_iterable(windows))).T
     before = bounds_of(lengths)
     pieces = to_structs(
-        doc_id=documents["doc_id"].combine_chunks().take(sources),
+        doc_id=documents["doc_id"].combine_chunks().take(order[sources]),
         start=starts,
         length=lengths,
         doc_tokens=doc_tokens[sources],
         offset=before[:-1] - np.repeat(before[bounds[:-1]], counts),
     )
     steps, ranks = balance_steps(np.array(tiers), sums(lengths**2, bounds), layout)
-    ids = [
-        b"".join(encoded[source][ID_BYTES * start : ID_BYTES * (start + length)] for length, source, start in window)
-        for window in windows
-    ]
+    # A document's last piece is one place longer than its ids, and that place keeps the end id.
+    ids = np.full(before[-1], end_id, f"<u{ID_BYTES}")
+    for place, piece in zip(before[:-1].tolist(), chain.from_iterable(windows), strict=True):
+        own = encoded[piece.document][piece.start : piece.start + piece.length]
+        ids[place : place + len(own)] = own
     return pa.record_batch(
         {
             "sequence_id": first_number + np.arange(len(windows)),
             "tier": np.array(tiers),
             "step": first_number + steps,
             "rank": ranks,
-            "ids": pa.array(ids, pa.binary()),
+            "ids": to_binaries(ids, before[bounds]),
             "pieces": to_lists(pieces, bounds),
         }
     )

@@ -2,7 +2,7 @@
 
 import os
 from functools import cached_property
-from itertools import chain
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +13,8 @@ from casetide.llm.texts import Spans, Texts
 
 _SLOTS = 1 << 22
 _REMEMBERED_IDS = 1 << 23
+# The tokenizer's result for a text is far larger than the ids that are kept of it.
+_TEXTS_AT_ONCE = 1 << 10
 
 # A tokenizer that gives this text the ids of its words, one after the other, ignores white space.
 _PROBE = " It's  a\tprobe,\r\n\nof 12 3 wörds . . \x0bhere\x0cand \u0301 there ' s "
@@ -52,7 +54,11 @@ class Encoder:
         return np.array_equal(self._tokenize([_PROBE])[0], self._tokenize(_PROBE.split())[0])
 
     def _tokenize(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        ids = [
+            encoding.ids
+            for some in batched(texts, _TEXTS_AT_ONCE)
+            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+        ]
         return np.fromiter(chain.from_iterable(ids), np.uint32), bounds_of(np.fromiter(map(len, ids), np.int64))
 
     def _by_word(self, words: Spans) -> tuple[np.ndarray, np.ndarray]:
