@@ -3,8 +3,12 @@
 Every window of lines selects its least line hash as a fingerprint, which guarantees that two equal
 runs share one. Each position of a fingerprint is joined to the earliest, the match is extended both
 ways, and the later run is deleted. Until that last step only line hashes move.
+
+Boilerplate is mostly a line or two, which fills no window. Such runs are counted by their hash over
+all documents, and deleted wherever they are not the earliest.
 """
 
+from dataclasses import dataclass
 from functools import partial
 from operator import attrgetter
 
@@ -15,14 +19,30 @@ from pyspark.sql import functions as F
 
 from casetide.llm.arrays import Batches, bounds_of, chunks, from_lists, owners, to_lists
 from casetide.llm.documents import KEY, KEY_SCHEMA, unwrap, wrap
+from casetide.llm.hashing import run_hashes
 from casetide.llm.repeats import Matcher, Units, later_runs, without_runs
 from casetide.llm.texts import Texts
 from casetide.operators.groups import look_up
 from casetide.workspace import materialise
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, min_words: int = 50) -> DataFrame:
-    """Delete each run of whole lines that occurred earlier and has ``min_lines`` lines or ``min_words`` words.
+@dataclass(frozen=True)
+class Chance:
+    """The repeats that are spared as coincidence: runs of up to ``words`` words.
+
+    A line that more than ``documents`` documents carry is boilerplate, however short it is.
+    """
+
+    words: int = 2
+    documents: int = 9
+
+
+def remove_repeated_lines(
+    docs: DataFrame, min_lines: int = 3, min_words: int = 50, chance: Chance | None = Chance()
+) -> DataFrame:
+    """Delete each line or run of whole lines that occurred earlier, unless it may be a repeat by ``chance``.
+
+    A run of ``min_lines`` lines or ``min_words`` words is never spared; with ``chance=None`` all shorter ones are.
 
     Earlier means in a document with a smaller id, or starting further up in the same one. Lines are
     compared exactly; blank ones are skipped, and go only with a run around or before them. Every row
@@ -34,16 +54,18 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, min_words: int =
     document and get one result. Texts of any length are read whole; no rows give no rows.
     """
     removed = {"removed_lines": F.col("cut.removed"), "removed_spans": F.col("cut.spans")}
-    return unwrap(_cut_lines(docs, min_lines, min_words), docs.columns, **removed)
+    return unwrap(_cut_lines(docs, min_lines, min_words, chance), docs.columns, **removed)
 
 
-def drop_repeated_lines(docs: DataFrame, min_lines: int = 3, min_words: int = 50) -> DataFrame:
+def drop_repeated_lines(
+    docs: DataFrame, min_lines: int = 3, min_words: int = 50, chance: Chance | None = Chance()
+) -> DataFrame:
     """As ``remove_repeated_lines``, but with no added columns and without the rows that lost all their lines."""
-    rows = _cut_lines(docs, min_lines, min_words)
+    rows = _cut_lines(docs, min_lines, min_words, chance)
     return unwrap(rows.where(F.col("runs").isNull() | (F.col("text") != "")), docs.columns)
 
 
-def _cut_lines(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
+def _cut_lines(docs: DataFrame, min_lines: int, min_words: int, chance: Chance | None) -> DataFrame:
     if min(min_lines, min_words) < 1:
         raise ValueError("min_lines and min_words must be positive")
     rows = wrap(docs)
@@ -51,6 +73,9 @@ def _cut_lines(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
     lines = materialise(hashed)
     matcher = Matcher(partial(_winnow, min_lines=min_lines, min_words=min_words), min_lines - 1, min_lines - 1)
     runs = later_runs(lines, _join_positions(_fingerprints(lines, matcher)), matcher)
+    if chance:
+        both = runs.select(*KEY, F.inline("runs")).unionByName(_later_short_runs(lines, min_words, chance))
+        runs = both.groupBy(KEY).agg(F.collect_set(F.struct("start", "end")).alias("runs"))
     return without_runs(look_up(rows, runs, KEY), attrgetter("lines"))
 
 
@@ -109,3 +134,56 @@ def _join_positions(fingerprints: DataFrame) -> DataFrame:
         .select("fingerprint", "place.*", (F.col("occurrences") > 2).alias("crowded"))
     )
     return look_up(fingerprints, earliest, ["fingerprint"], "inner")
+
+
+def _later_short_runs(lines: DataFrame, min_words: int, chance: Chance) -> DataFrame:
+    """The key, ``start`` and ``end`` of the short runs that occurred earlier, and not by chance."""
+
+    def select(batches: Batches) -> Batches:
+        for chunk in chunks(batches):
+            for length in range(1, chance.words + 2):
+                yield _short_runs(chunk, length, min_words, chance)
+
+    runs = lines.mapInArrow(select, f"hash BIGINT, {KEY_SCHEMA}, start INT, end INT, slight BOOLEAN")
+    place, slight = F.struct(*KEY, "start"), F.col("slight")
+    recurring = (
+        runs.groupBy("hash", "slight")
+        .agg(
+            F.min(place).alias("earliest"),
+            F.count("*").alias("occurrences"),
+            F.count_distinct(F.when(slight, F.col("version"))).alias("documents"),
+        )
+        .where((F.col("occurrences") > 1) & (~slight | (F.col("documents") > chance.documents)))
+        .select("hash", "earliest")
+    )
+    return look_up(runs, recurring, ["hash"], "inner").where(place != F.col("earliest")).select(*KEY, "start", "end")
+
+
+def _short_runs(chunk: pa.RecordBatch, length: int, min_words: int, chance: Chance) -> pa.RecordBatch:
+    """The runs of ``length`` lines that need counting; ``slight`` ones have few enough words to recur by chance.
+
+    These are all lines that are no window on their own, and the runs that a slight one becomes with one more
+    line. Any other repeated run is covered by such runs and by windows.
+    """
+    hashes, bounds = from_lists(chunk["hashes"])
+    words_before, texts = bounds_of(chunk["words"].flatten().to_numpy()), owners(bounds)
+    starts = np.flatnonzero(np.arange(len(hashes)) + length <= bounds[texts + 1])
+
+    def words(first: int, end: int) -> np.ndarray:
+        return words_before[starts + end] - words_before[starts + first]
+
+    slight = words(0, length) <= chance.words
+    if length == 1:
+        needed = words(0, 1) < min_words
+    else:
+        needed = ~slight & (np.minimum(words(0, length - 1), words(1, length)) <= chance.words)
+    firsts, texts = starts[needed], texts[starts[needed]]
+    return pa.record_batch(
+        {
+            "hash": run_hashes(hashes.to_numpy().view(np.uint64), firsts, firsts + length).view(np.int64),
+            **{name: chunk[name].take(texts) for name in KEY},
+            "start": (firsts - bounds[texts]).astype(np.int32),
+            "end": (firsts + length - bounds[texts]).astype(np.int32),
+            "slight": slight[needed],
+        }
+    )

@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -14,14 +15,14 @@ WORD = re.compile(r"[^\x20\x09-\x0d]+")
 LINE = re.compile(r"[^\n]+")
 
 
-def brute_force(rows, unit, window_at):
+def brute_force(rows, unit, *windows_at):
     """Per row: its id, its remaining text, the number of removed units and their spans."""
     seen, results = set(), {}
     for doc_id, text in sorted(set(rows), key=lambda row: (row[0] is None, row[0] or 0)):
         found = [match for match in unit.finditer(text or "") if split(match[0])]
         spelled, doomed = [match[0] for match in found], set()
         for start in range(len(found)):
-            if window := window_at(spelled, start):
+            for window in {window_at(spelled, start) for window_at in windows_at} - {None}:
                 doomed.update(range(start, start + len(window)) if window in seen else ())
                 seen.add(window)
         firsts = [index for index in sorted(doomed) if index - 1 not in doomed]
@@ -48,6 +49,17 @@ def of_lines(min_lines, min_words):
     return window_at
 
 
+def beyond_chance(rows, length):
+    """The runs of so many lines that have three words, and the lines that ten documents carry."""
+    carriers = Counter((line,) for _, text in set(rows) for line in set(LINE.findall(text or "")))
+
+    def window_at(lines, start):
+        run = tuple(lines[start : start + length])
+        return run if len(split(" ".join(run))) >= 3 or carriers[run] >= 10 else None
+
+    return window_at
+
+
 def collages(units, separators, longest):
     """Texts pasted together from overlapping stretches of one source, with a few units changed."""
     draw = random.Random(0)
@@ -78,10 +90,27 @@ def test_lines_equal_brute_force(spark, min_lines, min_words):
     lines = [" ".join(words(n % 120, [1, 2, 5, 9, 30, 55][n % 6])) for n in random.Random(1).sample(range(300), 300)]
     rows = collages(lines, ["\n", "\n", "\n\n", "\n \n"], 9)
     got = outcome(remove_repeated_lines(documents(spark, rows), min_lines, min_words))
+    of_any_length = [beyond_chance(rows, length) for length in range(1, 25)]
+    assert_same_rows(got, brute_force(rows, LINE, of_lines(min_lines, min_words), *of_any_length))
+
+    got = outcome(remove_repeated_lines(documents(spark, rows), min_lines, min_words, chance=None))
     assert_same_rows(got, brute_force(rows, LINE, of_lines(min_lines, min_words)))
     assert sum(removed > 0 for _, _, removed, _ in got) > 30
 
 
+def test_short_boilerplate_goes_and_chance_repeats_stay(spark):
+    # The notices and menu entries are made up for the test.
+    boilerplate = {"All rights reserved.": 2, "Home\nContact us": 2, "Read more": 10}
+    rows, expected = [], []
+    for shared, copies in (boilerplate | {"Thank you.": 9}).items():
+        for copy in range(copies):
+            n = len(rows)
+            rows.append((n, f"{prose(n, 7)}\n{shared}\n{prose(n + 500, 7)}"))
+            expected.append((n, f"{prose(n, 7)}\n{prose(n + 500, 7)}") if copy and shared in boilerplate else rows[n])
+    # A row that is given twice is still one document.
+    assert_same_rows(drop_repeated_lines(documents(spark, rows * 2)), expected * 2)
+
+
 @pytest.mark.parametrize(
     ("remove", "unit", "window_at"),
     [(remove_repeated_passages, WORD, of_words(50)), (remove_repeated_lines, LINE, of_lines(3, 50))],
