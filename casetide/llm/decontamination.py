@@ -5,6 +5,7 @@
 2. A randomised SVD of all these passages gives the latent space. The items together weigh as much as
    the corpus, so that the space tells them apart however large the corpus is.
 3. Every passage of every document is compared with the items' passages by cosine in that space.
+   A short quotation of common terms can have any cosine, so runs of terms are also looked up by hash.
 4. Around each hit, the longest common subsequence with the item and the item's answer decide.
 
 Each step is one scan. No text is shuffled, and only matrices of a bounded size are collected.
@@ -21,8 +22,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casetide.llm.arrays import ROW_BYTES, chunks
+from casetide.llm.arrays import ROW_BYTES, bounds_of, chunks, owners, ranges, run_bounds
 from casetide.llm.documents import unwrap, wrap
+from casetide.llm.hashing import run_hashes
 from casetide.llm.latent import right_singular_vectors, summed
 from casetide.llm.passages import BLOCK_TERMS, Passages, Weighting, folded_terms, inverse_frequencies
 from casetide.llm.shared import Shared
@@ -43,8 +45,7 @@ class Search:
     ``min_cosine``, relative to the most that an item passage can reach within a longer one. Items are
     taken in blocks of about ``block_bytes``, which bounds the memory; each block has scans of its own.
 
-    The shortest quotation that counts fills 13 of a passage's 32 terms, which gives a cosine of about
-    0.4, and less where its terms are common ones. ``min_cosine`` leaves room for that.
+    These settings decide only which reworded items are retrieved. Quotations are found whatever their cosine.
     """
 
     rank: int = 192
@@ -120,6 +121,33 @@ def common_subsequence(left: Sequence[int], right: Sequence[int]) -> int:
     return len(left) - row.bit_count()
 
 
+class _Quotations:
+    """The shortest runs of the items' terms that count as quoting them, by hash."""
+
+    def __init__(self, items: Spans, evidence: Evidence):
+        widths = np.minimum(items.counts, evidence.min_quoted_terms)
+        counts = np.where(items.counts >= max(evidence.min_item_terms, 1), items.counts - widths + 1, 0)
+        item, offset = owners(bounds_of(counts)), ranges(0, counts)
+        starts = items.bounds[item] + offset
+        hashes = run_hashes(items.hashes, starts, starts + widths[item])
+        order = np.argsort(hashes, kind="stable")
+        order = order[run_bounds(hashes[order], item[order])[:-1]]
+        self._hashes, self._bounds = pd.Index(np.unique(hashes)), run_bounds(hashes[order])
+        self._items, self._offsets, self._widths = item[order], offset[order], np.unique(widths[item])
+
+    def candidates(self, found: Spans) -> Iterator[tuple[int, int, int]]:
+        """Each text and item with such a run in common, and the term of the text at which the item would start."""
+        for width in self._widths:
+            starts = found.windows(width)
+            runs = self._hashes.get_indexer(run_hashes(found.hashes, starts, starts + width))
+            starts, runs = starts[runs >= 0], runs[runs >= 0]
+            counts = self._bounds[runs + 1] - self._bounds[runs]
+            starts, hits = np.repeat(starts, counts), ranges(self._bounds[runs], counts)
+            texts = np.searchsorted(found.bounds, starts, "right") - 1
+            places = np.column_stack([texts, self._items[hits], starts - found.bounds[texts] - self._offsets[hits]])
+            yield from map(tuple, np.unique(places, axis=0).tolist())
+
+
 class _Index:
     """A block of items in the latent space that it shares with the corpus."""
 
@@ -129,7 +157,7 @@ class _Index:
         self._ids = items["item_id"].to_pylist()
         self._terms, self._answers = (np.split(found.hashes, found.bounds[1:-1]) for found in (texts, answers))
         self._weighting = Weighting(idf, pd.Index(np.unique(texts.hashes)))
-        self._items = Passages(texts, self._weighting)
+        self._items, self._quotations = Passages(texts, self._weighting), _Quotations(texts, evidence)
         self._basis = _latent_basis(corpus, self._items, self._weighting, search)
 
         # Dividing by the squared length makes up for the part of a passage that the space leaves out.
@@ -139,8 +167,9 @@ class _Index:
     def leaks(self, column: pa.Array) -> list[list[tuple]]:
         """The leaks in each text."""
         found = folded_terms(column)
+        candidates = {*self._candidates(Passages(found, self._weighting)), *self._quotations.candidates(found)}
         best: list[dict[int, tuple[float, bool]]] = [{} for _ in column]
-        for text, item, start in self._candidates(Passages(found, self._weighting)):
+        for text, item, start in candidates:
             if verdict := self._check(item, _surroundings(found, text, start, len(self._terms[item]))):
                 best[text][item] = max(verdict, best[text].get(item, verdict))
         return [[(self._ids[item], *verdict) for item, verdict in leaks.items()] for leaks in best]

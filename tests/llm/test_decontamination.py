@@ -73,7 +73,18 @@ def test_the_shortest_quotations_are_found_at_every_offset(spark, small_dir):
     ]
     docs = documents(spark, [(n, planted(n, quotation)) for n, (_, quotation) in enumerate(quotations)])
     expected = {(n, item_id) for n, (item_id, _) in enumerate(quotations)}
-    assert len(leaked(find_leaks(docs, items)) & expected) >= 0.97 * len(expected)
+    assert expected <= leaked(find_leaks(docs, items))
+
+
+def test_quotations_of_common_terms_are_found(spark):
+    common = words(3, 13)
+    items = {1: [*words(4, 20), *common, *words(5, 20)], 2: [*common, *words(6, 30)], 3: common[4:9]}
+    reversals = [(n, " ".join(common[::-1] * 20)) for n in range(100, 200)]
+    quoting = [(n, planted(1_000 + n, common)) for n in range(16)]
+    split_up = [(20, " ".join(common[:7])), (21, " ".join(common[7:]))]
+    docs = documents(spark, [*reversals, *quoting, *split_up, (22, planted(22, common[:12]))])
+    found = leaked(find_leaks(docs, benchmark(spark, [(n, " ".join(item)) for n, item in items.items()])))
+    assert found == {(n, item_id) for n in range(16) for item_id in items} | {(22, 3)}
 
 
 def test_odd_rows_and_odd_items(spark):
