@@ -1,22 +1,24 @@
 """Probabilistic linkage of deaths that carry no case number, in the manner of Fellegi and Sunter.
 
 People with the same province, date, health region, age band and sex cannot be told apart, so they
-are matched as groups: *crowds* of deaths with *cells* of free cases. The calendar and the regions
-bound a province's groups, however many people it has. Ids are attached once, at the end.
+are matched as groups: *crowds* of deaths with *cells* of free cases. They are scored in blocks of a
+bounded size. A province of several blocks books its mutually best pairs, pass by pass, until the rest
+fits one; that gives the same links as one greedy match. Ids are attached once, at the end.
 """
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casetide.functions import AGE_BANDS, UNKNOWN_BAND, age_band, days_between, known_sex, null_if_token
-from casetide.operators.groups import latest, look_up, spread
+from casetide.operators.groups import latest, look_up, spread, top_rows
 from casetide.operators.ordered import Timeline, in_order
 from casetide.plans.inputs import Inputs
 from casetide.presets import NOT_REPORTED
@@ -25,10 +27,11 @@ from casetide.workspace import concurrently, materialise
 FIELDS = ("region", "band", "sex")
 
 _PROFILE = "STRUCT<province: STRING, date: DATE, region: STRING, band: STRING, sex: STRING>"
-_BOOKING = [(name, "i8") for name in ("crowd", "cell", "turn", "seat", "count", "candidates")] + [("probability", "f8")]
-_BOOKINGS = (
-    f"crowd {_PROFILE}, cell {_PROFILE}, turn BIGINT, seat BIGINT, count BIGINT, candidates BIGINT, probability DOUBLE"
-)
+_PAIR = np.dtype([("crowd", "i8"), ("cell", "i8"), ("weight", "f8"), ("count", "i8")])
+_PAIRS = f"crowd {_PROFILE}, cell {_PROFILE}, weight DOUBLE, count BIGINT, waiting BIGINT"
+# A block has up to about this many crowds, its square in pairs, and _CELLS_PER_SIDE times as many cells.
+_BLOCK_SIDE = 2048
+_CELLS_PER_SIDE = 32
 
 
 @dataclass(frozen=True)
@@ -97,22 +100,23 @@ def learn(deaths: DataFrame, cases: DataFrame) -> LinkModel:
 
 def assign(waiting: DataFrame, cases: DataFrame, model: LinkModel) -> DataFrame:
     """Book each province's crowds into its cells, then pair the people of each booking in the order of their ids."""
-
-    def book(crowds: pa.Table, cells: pa.Table) -> pa.Table:
-        found = np.array(list(_book(crowds, cells, model)) if cells.num_rows else [], _BOOKING)
-        columns = {name: found[name].copy() for name in found.dtype.names}
-        profiles = {"crowd": crowds["profile"].take(columns["crowd"]), "cell": cells["profile"].take(columns["cell"])}
-        return pa.table(columns | profiles)
-
     is_free = F.col("cited").isNull()
-    cells = cases.groupBy("profile").agg(F.count("*").alias("cases"), F.count_if(is_free).alias("free"))
-    crowds, cells = (
-        spread(groups.withColumn("province", F.col("profile.province")), "province").groupBy("province")
-        for groups in (waiting.groupBy("profile").count(), cells)
+    cells = materialise(cases.groupBy("profile").agg(F.count("*").alias("cases"), F.count_if(is_free).alias("count")))
+    crowds = materialise(_with_chance_agreement(waiting.groupBy("profile").count(), cells))
+    cells = cells.where(F.col("count") > 0).select("profile.province", "profile", "count")
+    grids = _grids(crowds, cells)
+    totals = (
+        _in_blocks(crowds, cells, grids, model, _totals)
+        .groupBy("crowd")
+        .agg(F.sum("weight").alias("total"), F.sum("count").alias("candidates"))
     )
     places = (
-        crowds.cogroup(cells)
-        .applyInArrow(book, _BOOKINGS)
+        reduce(DataFrame.unionByName, _bookings(crowds, cells, grids, model))
+        .groupBy("crowd", "cell", "weight")
+        .agg(F.sum("count").alias("count"))
+        .withColumns({"turn": _count_ahead("crowd", "cell"), "seat": _count_ahead("cell", "crowd")})
+        .join(totals, "crowd")
+        .withColumn("probability", F.col("weight") / F.col("total"))
         .withColumn("step", F.explode(F.sequence(F.lit(1), "count")))
         .withColumns({name: F.col(name) + F.col("step") for name in ("turn", "seat")})
     )
@@ -146,6 +150,107 @@ def _numbered(people: DataFrame, person: str) -> DataFrame:
     return in_order(people.select("profile", person), ["profile"], [person], with_place)
 
 
+def _with_chance_agreement(crowds: DataFrame, cells: DataFrame) -> DataFrame:
+    """Add the ``province`` and, per field, the share of its cases that agree with the crowd."""
+    cells, crowds = cells.select("profile.*", "cases"), crowds.select("*", "profile.*")
+    crowds = look_up(crowds, cells.groupBy("province").agg(F.sum("cases").alias("cases")), ["province"])
+    for field in FIELDS:
+        agreeing = cells.groupBy("province", field).agg(F.sum("cases").alias("agreeing"))
+        share = (F.coalesce("agreeing", F.lit(0)) + 1) / (F.col("cases") + 1)
+        crowds = look_up(crowds, agreeing, ["province", field]).withColumn(f"{field}_by_chance", share).drop("agreeing")
+    return crowds.drop("cases", "date", *FIELDS)
+
+
+def _grids(crowds: DataFrame, cells: DataFrame) -> DataFrame:
+    """For each province with crowds and cells, the number of blocks into which either are dealt."""
+    sizes = crowds.groupBy("province").agg(F.count("*").alias("crowds"))
+    sizes = sizes.join(cells.groupBy("province").agg(F.count("*").alias("cells")), "province")
+    stretch = F.least(F.greatest(_BLOCK_SIDE / F.col("crowds"), F.lit(1)), F.lit(_CELLS_PER_SIDE))
+    return materialise(
+        sizes.select(
+            "province",
+            F.ceil(F.col("crowds") / _BLOCK_SIDE).alias("crowd_blocks"),
+            F.ceil(F.col("cells") / (_BLOCK_SIDE * stretch)).alias("cell_blocks"),
+        )
+    )
+
+
+def _in_blocks(crowds: DataFrame, cells: DataFrame, grids: DataFrame, model: LinkModel, pairs: Callable) -> DataFrame:
+    """The ``pairs`` of every block of crowds with every block of cells, in the provinces of ``grids``."""
+
+    def dealt(groups: DataFrame, own: str, other: str) -> DataFrame:
+        rows = look_up(groups, grids, ["province"], "inner").select(
+            *(F.col(name).alias(name) for name in groups.columns),
+            (F.pmod(F.xxhash64("profile"), F.col(f"{own}_blocks")) + 1).alias(f"{own}_block"),
+            F.explode(F.sequence(F.lit(1), f"{other}_blocks")).alias(f"{other}_block"),
+        )
+        return spread(rows, *block)
+
+    def score(crowds: pa.Table, cells: pa.Table) -> pa.Table:
+        found = np.array([], _PAIR)
+        if crowds.num_rows and cells.num_rows:
+            deaths, cases = _in_fixed_order(crowds), _in_fixed_order(cells)
+            found = np.fromiter(pairs(deaths.to_dict("records"), _Cells(cases, model)), _PAIR)
+            found["crowd"], found["cell"] = deaths.index[found["crowd"]], cases.index[found["cell"]]
+        columns = {name: found[name].copy() for name in _PAIR.names}
+        crowds, cells = crowds.take(columns["crowd"]), cells.take(columns["cell"])
+        return pa.table(columns | {"crowd": crowds["profile"], "cell": cells["profile"], "waiting": crowds["count"]})
+
+    block = ["province", "crowd_block", "cell_block"]
+    left, right = dealt(crowds, "crowd", "cell"), dealt(cells, "cell", "crowd")
+    return left.groupBy(block).cogroup(right.groupBy(block)).applyInArrow(score, _PAIRS)
+
+
+def _bookings(crowds: DataFrame, cells: DataFrame, grids: DataFrame, model: LinkModel) -> Iterator[DataFrame]:
+    """The bookings, in parts. Every pass books the likeliest pair that a province has left, or is its last."""
+    fits = F.col("crowd_blocks") * F.col("cell_blocks") == 1
+    while True:
+        yield _in_blocks(crowds, cells, grids.where(fits), model, _book)
+        if grids.where(~fits).isEmpty():
+            return
+        favourites = materialise(_in_blocks(crowds, cells, grids.where(~fits), model, _favourites))
+        booked = materialise(_mutually_best(favourites))
+        yield booked
+        crowds, cells = concurrently(
+            booked.sparkSession, partial(_unbooked, crowds, booked, "crowd"), partial(_unbooked, cells, booked, "cell")
+        )
+        grids = _grids(crowds, cells)
+
+
+def _mutually_best(favourites: DataFrame) -> DataFrame:
+    """Book into each cell those deaths of its best crowd for which that crowd's better cells have no room."""
+    wishes = (
+        favourites.where(F.col("count") > 0)
+        .withColumn("count", F.least("count", F.col("waiting") - _count_ahead("crowd", "cell")))
+        .where(F.col("count") > 0)
+    )
+    best = top_rows(favourites, ["cell"], _likeliest_first("crowd"), 1, "rank")
+    return wishes.join(best, ["crowd", "cell"], "semi")
+
+
+def _unbooked(groups: DataFrame, booked: DataFrame, side: str) -> DataFrame:
+    """What is left of the crowds or cells, in the provinces that still had something to book."""
+    taken = booked.groupBy(F.col(side).alias("profile")).agg(F.sum("count").alias("taken"))
+    return materialise(
+        look_up(groups, booked.select("crowd.province").distinct(), ["province"], "semi")
+        .join(taken, "profile", "left")
+        .withColumn("count", F.col("count") - F.coalesce("taken", F.lit(0)))
+        .where(F.col("count") > 0)
+        .drop("taken")
+    )
+
+
+def _likeliest_first(side: str) -> list[Column]:
+    """The order of pairs by weight, with ties as ``_in_fixed_order`` breaks them."""
+    return [F.desc("weight"), *(F.asc_nulls_last(f"{side}.{name}") for name in ("date", *FIELDS))]
+
+
+def _count_ahead(side: str, other: str) -> Column:
+    """The summed ``count`` of the likelier pairs of the same crowd or cell."""
+    pairs = Window.partitionBy(side).orderBy(*_likeliest_first(other))
+    return F.sum("count").over(pairs.rowsBetween(Window.unboundedPreceding, 0)) - F.col("count")
+
+
 def _in_fixed_order(groups: pa.Table) -> pd.DataFrame:
     """The groups with their ``day`` and fields, sorted so that ties fall alike in every run, by row number."""
     profiles = groups["profile"].combine_chunks()
@@ -155,10 +260,10 @@ def _in_fixed_order(groups: pa.Table) -> pd.DataFrame:
 
 
 class _Cells:
-    """A province's cells, and how likely a case of each is to be that of a given death."""
+    """A block's cells, and how likely a case of each is to be that of a given death."""
 
     def __init__(self, cells: pd.DataFrame, model: LinkModel):
-        self._model, self._cases = model, cells["cases"].to_numpy()
+        self._model, self.free = model, cells["count"].to_numpy()
         self._day_of_cell, self._days = pd.factorize(cells["day"])
         self._coded = {field: pd.factorize(cells[field]) for field in FIELDS}
         self._fatality = np.array([model.fatality[band or UNKNOWN_BAND] for band in cells["band"]])
@@ -169,31 +274,49 @@ class _Cells:
         for field, (codes, values) in self._coded.items():
             if death[field] is not None:
                 agrees, usual = np.append(values == death[field], False)[codes], self._model.agreement[field]
-                by_chance = (self._cases[agrees].sum() + 1) / (self._cases.sum() + 1)
+                by_chance = death[f"{field}_by_chance"]
                 weights *= np.where(agrees, usual / by_chance, np.where(codes < 0, 1, 1 - usual))
         return weights
 
 
-def _book(crowds: pa.Table, cells: pa.Table, model: LinkModel) -> Iterator[tuple]:
+def _totals(deaths: list[dict], cells: _Cells) -> Iterator[tuple]:
+    """The summed weight and the number of each crowd's candidates, under the first cell."""
+    for crowd, death in enumerate(deaths):
+        weights = cells.weights(death)
+        yield crowd, 0, (weights * cells.free).sum(), cells.free[weights > 0].sum()
+
+
+def _favourites(deaths: list[dict], cells: _Cells) -> Iterator[tuple]:
+    """Enough of each crowd's best cells to seat it, with their free cases, and each cell's best crowd, with none."""
+    best_crowd, best_weight = np.zeros(len(cells.free), int), np.zeros(len(cells.free))
+    for crowd, death in enumerate(deaths):
+        weights = cells.weights(death)
+        order = np.argsort(-weights, kind="stable")[: np.count_nonzero(weights)]
+        for cell in order[: np.searchsorted(cells.free[order].cumsum(), death["count"]) + 1]:
+            yield crowd, cell, weights[cell], cells.free[cell]
+        best_crowd[weights > best_weight] = crowd
+        best_weight = np.maximum(best_weight, weights)
+    for cell in np.flatnonzero(best_weight):
+        yield best_crowd[cell], cell, best_weight[cell], 0
+
+
+def _book(deaths: list[dict], cells: _Cells) -> Iterator[tuple]:
     """Greedy matching. Each crowd waits in a queue with its best cell, and looks again when that has filled up."""
-    crowds, cells = _in_fixed_order(crowds), _in_fixed_order(cells)
-    deaths, scorer, free = crowds.to_dict("records"), _Cells(cells, model), cells["free"].to_numpy()
-    seated, taken = np.zeros(len(crowds), int), np.zeros(len(cells), int)
+    waiting, free = [death["count"] for death in deaths], cells.free.copy()
     queue = []
 
     def enqueue(crowd: int) -> None:
-        weights = scorer.weights(deaths[crowd])
-        available = np.where(taken < free, weights, 0)
+        available = np.where(free > 0, cells.weights(deaths[crowd]), 0)
         if weight := available[cell := available.argmax()]:
-            heapq.heappush(queue, (-weight, crowd, cell, free[weights > 0].sum(), weight / (weights * free).sum()))
+            heapq.heappush(queue, (-weight, crowd, cell))
 
-    for crowd in range(len(crowds)):
+    for crowd in range(len(deaths)):
         enqueue(crowd)
     while queue:
-        _, crowd, cell, *chances = heapq.heappop(queue)
-        if count := min(deaths[crowd]["count"] - seated[crowd], free[cell] - taken[cell]):
-            yield crowds.index[crowd], cells.index[cell], seated[crowd], taken[cell], count, *chances
-        seated[crowd] += count
-        taken[cell] += count
-        if seated[crowd] < deaths[crowd]["count"]:
+        negated, crowd, cell = heapq.heappop(queue)
+        if count := min(waiting[crowd], free[cell]):
+            yield crowd, cell, -negated, count
+        waiting[crowd] -= count
+        free[cell] -= count
+        if waiting[crowd]:
             enqueue(crowd)

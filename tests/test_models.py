@@ -8,6 +8,7 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.sql import PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from casetide.models.compartments import compartment_model_fit, daily_flows, fit_rates
@@ -244,6 +245,28 @@ def test_linkage_of_crowds_equals_a_greedy_match_of_all_pairs(spark, tables):
     assert dict(match_unlinked_deaths(spark, data_dir).select("death_id", "case_id").collect()) == greedy
 
 
+def test_linkage_splits_a_large_province_and_gives_the_same_links(spark, tables, monkeypatch):
+    regions = ["Hill", "Vale", None]
+    data_dir = tables(
+        case_reports=[case(n, date=typed_date(10 + n % 20), health_region=regions[n % 3]) for n in range(80)],
+        death_reports=[death(n, date=typed_date(8 + n % 4 * 6), health_region=regions[n % 3]) for n in range(30)],
+    )
+    whole = match_unlinked_deaths(spark, data_dir).collect()
+    apply = PandasCogroupedOps.applyInArrow
+
+    def apply_to_small_blocks(groups, score, schema):
+        def checked(crowds, cells):
+            if crowds.num_rows * cells.num_rows > 12 * 60 / 3:
+                raise AssertionError("one task got over a third of the province's pairs")
+            return score(crowds, cells)
+
+        return apply(groups, checked, schema)
+
+    monkeypatch.setattr(PandasCogroupedOps, "applyInArrow", apply_to_small_blocks)
+    monkeypatch.setattr("casetide.models.linkage._BLOCK_SIDE", 11, raising=False)
+    assert_same_rows(match_unlinked_deaths(spark, data_dir), whole)
+
+
 def test_linkage_finds_a_case_from_sixty_days_before(spark, tables):
     data_dir = tables(case_reports=[case(7, date=typed_date(5))], death_reports=[death(1, date=typed_date(65))])
     assert_same_rows(match_unlinked_deaths(spark, data_dir), [(1, 7, 60, 1.0, 1)])
