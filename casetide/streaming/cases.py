@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from casetide.functions import age_band, as_instant, days_between, parse_dmy
+from casetide.operators.groups import look_up
 from casetide.operators.names import Aliases, apply_aliases
 from casetide.operators.population import with_rates
 from casetide.operators.records import count_by_day, unusable, usable
@@ -47,6 +48,17 @@ def windows_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, "province STRING, window_start DATE, reports BIGINT", by_month("window_start"))
 
 
+def arrivals_log(spark: SparkSession, path: str) -> BatchLog:
+    """The reports that :func:`keep_matches` has seen."""
+    return BatchLog(spark, path, "is_death BOOLEAN, death_id BIGINT, case_id BIGINT, received_at TIMESTAMP_NTZ")
+
+
+def matches_log(spark: SparkSession, path: str) -> BatchLog:
+    """The table to which :func:`keep_matches` appends."""
+    times = "death_received_at TIMESTAMP_NTZ, case_received_at TIMESTAMP_NTZ"
+    return BatchLog(spark, path, f"death_id BIGINT, case_id BIGINT, {times}, gap_days BIGINT")
+
+
 def keep_series(reports: DataFrame, aliases: Aliases, series: KeyedTable, aside: BatchLog) -> DataStreamWriter:
     """Merge each batch of reports into the stored series. No report is too late to revise its day."""
 
@@ -176,6 +188,36 @@ def matched_deaths(
     )
 
 
+def keep_matches(
+    cases: DataFrame, deaths: DataFrame, seen: BatchLog, matches: BatchLog, days_before: int = 14, days_after: int = 60
+) -> DataStreamWriter:
+    """Append the :func:`matched_deaths` that each batch of the two streams adds. No report is too late.
+
+    Most cases never meet a death, yet each has to wait for one. They wait as Parquet in ``seen``, at a
+    few bytes each, rather than in a join's state. A batch reads only the arrivals within its reach.
+    """
+    reach = F.expr(f"INTERVAL {max(days_before, days_after)} DAYS")
+
+    def apply(batch: DataFrame, number: int) -> None:
+        seen.append(number, batch)
+        ends = batch.agg(F.min("received_at").cast("string"), F.max("received_at").cast("string")).first()
+        first, last = (F.lit(end).cast("timestamp_ntz") for end in ends)
+
+        def in_reach(table: BatchLog, received: str) -> DataFrame:
+            return table.read().where(F.col(received).between(first - reach, last + reach))
+
+        recent = in_reach(seen, "received_at")
+        died = recent.where("is_death")
+        cited = look_up(recent.where("NOT is_death"), died.select("case_id").distinct(), ["case_id"], "semi")
+        pairs = matched_deaths(cited, died, days_before, days_after)
+        matches.append(number, pairs.join(in_reach(matches, "death_received_at"), pairs.columns, "anti"))
+
+    arrivals = deaths.select(F.lit(True).alias("is_death"), "death_id", "case_id", "received_at").unionByName(
+        cases.select(F.lit(False).alias("is_death"), "case_id", "received_at"), allowMissingColumns=True
+    )
+    return arrivals.dropna(subset="case_id").writeStream.foreachBatch(apply)
+
+
 def stream_province_series(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
@@ -231,5 +273,9 @@ def stream_case_death_join(
         "cases": inputs.table("case_reports").select("case_id", "received_at"),
         "deaths": inputs.table("death_reports").select("death_id", "case_id", "received_at"),
     }
-    deliveries = plan_deliveries(list(tables.values()), output_dir(spark, out_dir, "live_links"), batches)
-    return replay_into_table(tables, matched_deaths, deliveries)
+    # The layout enters the checksums, so a folder whose reports wait in join state is rebuilt, not resumed.
+    marked = [rows.withColumn("layout", F.lit("seen")) for rows in tables.values()]
+    deliveries = plan_deliveries(marked, output_dir(spark, out_dir, "live_links"), batches)
+    seen, matches = arrivals_log(spark, f"{deliveries.folder}/seen"), matches_log(spark, f"{deliveries.folder}/matches")
+    replay(tables, partial(keep_matches, seen=seen, matches=matches), deliveries)
+    return matches.read()

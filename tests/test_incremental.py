@@ -160,6 +160,25 @@ def test_watermarks_keep_rows_from_before_1970(spark, tables, job):
     assert assert_matches_sql(job(spark, data_dir), connect(data_dir), sql_of(job)) in (3, 21)
 
 
+def test_cases_that_wait_for_a_death_take_little_disk(spark, tables, out_dir):
+    data_dir = tables(case_reports=[case(n) for n in range(50_000)], death_reports=[death(1, 7)])
+    assert cases.stream_case_death_join(spark, data_dir, out_dir, batches=1).count() == 1
+    assert sum(file.stat().st_size for file in Path(out_dir).rglob("*") if file.is_file()) < 20 * 50_000
+
+
+def test_matches_are_appended_once_however_late_or_often_their_reports_come(spark, out_dir):
+    schema = "death_id BIGINT, case_id BIGINT, received_at TIMESTAMP_NTZ"
+    inboxes = [BatchLog(spark, f"{out_dir}/{name}", schema) for name in ("cases", "deaths")]
+    seen, matches = cases.arrivals_log(spark, f"{out_dir}/seen"), cases.matches_log(spark, f"{out_dir}/matches")
+    writer = cases.keep_matches(*(inbox.stream() for inbox in inboxes), seen, matches)
+    fell_ill, died, other = (None, 7, time("2024-01-01")), (1, 7, time("2024-03-01")), (None, 8, time("2025-01-01"))
+    for batch, reports in enumerate([(other, died), (fell_ill, (2, None, died[2])), (other, died)]):
+        for inbox, report in zip(inboxes, reports):
+            inbox.append(batch, spark.createDataFrame([report], schema))
+        start(spark, writer.trigger(availableNow=True), out_dir).awaitTermination()
+        assert_same_rows(matches.read(), [(1, 7, died[2], fell_ill[2], 60)] if batch else [])
+
+
 def test_rows_that_a_live_watermark_drops_are_reported(spark, out_dir, caplog):
     schema = "province STRING, received_at TIMESTAMP_NTZ"
     inbox = BatchLog(spark, f"{out_dir}/inbox", schema)
