@@ -44,8 +44,9 @@ def age_counts_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def windows_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The table that :func:`keep_sliding_counts` maintains."""
-    return KeyedTable(spark, path, "province STRING, window_start DATE, reports BIGINT", by_month("window_start"))
+    """The table that :func:`keep_sliding_counts` maintains; ``reports`` is the sum of ``head`` and ``tail``."""
+    schema = "province STRING, window_start DATE, reports BIGINT, head BIGINT, tail BIGINT"
+    return KeyedTable(spark, path, schema, by_month("window_start"))
 
 
 def arrivals_log(spark: SparkSession, path: str) -> BatchLog:
@@ -116,21 +117,37 @@ def keep_sliding_counts(
 ) -> DataStreamWriter:
     """Count each province's arrivals in windows of ``days`` days that start at every midnight.
 
-    A window's row is stored as soon as it changes; its state is dropped once the watermark passes it.
+    A window's row is stored as soon as it changes. The state has one row per province and block of
+    ``days`` days, until the watermark passes that block, so a report updates one row, not one per
+    window. A window has its ``head`` in the block where it starts, and its ``tail`` in the next.
     """
-    day_on_clock = (F.unix_seconds("window.start") / _SECONDS_PER_DAY).cast("int")
-    first_day = F.date_from_unix_date(day_on_clock - _CLOCK_LEAD_DAYS)
+
+    def day_on_clock(instant: str) -> Column:
+        return (F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int")
+
+    shares = [F.count_if(F.col("day").between(first, first + days - 1)) for first in range(1 - days, days)]
+    offset = F.col("position") + 1 - days
     counts = (
         apply_aliases(reports.where(F.col("province").isNotNull()), "province", aliases)
         .withColumn("arrival", event_clock("received_at"))
         .withWatermark("arrival", disorder)
-        .groupBy("province", F.window("arrival", f"{days} days", "1 day"))
-        .agg(F.count("*").alias("reports"))
-        .select("province", first_day.alias("window_start"), "reports")
+        .withColumn("day", day_on_clock("arrival") % days)
+        .groupBy("province", F.window("arrival", f"{days} days"))
+        .agg(F.array(*shares).alias("shares"))
+        .select("province", day_on_clock("window.start").alias("day"), F.posexplode("shares").alias("position", "n"))
+        .where(F.col("n") > 0)
+        .select(
+            "province",
+            F.date_from_unix_date(F.col("day") + offset - _CLOCK_LEAD_DAYS).alias("window_start"),
+            F.when(offset >= 0, F.col("n")).otherwise(0).alias("head"),
+            F.when(offset < 0, F.col("n")).otherwise(0).alias("tail"),
+        )
     )
 
     def highest(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return stored.unionByName(new).groupBy(*WINDOW).agg(F.max("reports").alias("reports"))
+        head, tail = F.max("head"), F.max("tail")
+        both = stored.drop("reports").unionByName(new)
+        return both.groupBy(*WINDOW).agg((head + tail).alias("reports"), head.alias("head"), tail.alias("tail"))
 
     def apply(changed: DataFrame, number: int) -> None:
         if not windows.upsert(number, changed, highest):
@@ -258,10 +275,10 @@ def stream_sliding_incidence(
     """Monitor the reports arriving from each province over sliding weeks, per million residents."""
     inputs = Inputs(spark, data_dir)
     reports = inputs.table("case_reports").select("province", "received_at")
-    deliveries = plan_deliveries([reports], output_dir(spark, out_dir, "live_incidence"), batches)
+    deliveries = plan_deliveries([reports], f"{output_dir(spark, out_dir, 'live_incidence')}/weeks", batches)
     windows = windows_table(spark, f"{deliveries.folder}/windows")
     replay({"cases": reports}, partial(keep_sliding_counts, aliases=inputs.aliases(), windows=windows), deliveries)
-    return with_rates(windows.read(), inputs.census(), "province", ["reports"])
+    return with_rates(windows.read().drop("head", "tail"), inputs.census(), "province", ["reports"])
 
 
 def stream_case_death_join(

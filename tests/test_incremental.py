@@ -191,6 +191,16 @@ def test_rows_that_a_live_watermark_drops_are_reported(spark, out_dir, caplog):
     assert "came too late" in caplog.text
 
 
+def test_sliding_counts_keep_one_row_of_state_for_all_windows_of_a_report(spark, out_dir):
+    schema = "province STRING, received_at TIMESTAMP_NTZ"
+    inbox, windows = BatchLog(spark, f"{out_dir}/inbox", schema), cases.windows_table(spark, f"{out_dir}/windows")
+    inbox.append(0, spark.createDataFrame([("Arden", time("2024-03-07T23:59"))] * 2, schema))
+    query = start(spark, cases.keep_sliding_counts(inbox.stream(), None, windows).trigger(availableNow=True), out_dir)
+    query.awaitTermination()
+    assert query.recentProgress[0].stateOperators[0].numRowsUpdated == 1
+    assert_same_rows(windows.read().select("window_start", "reports"), [(dt.date(2024, 3, n), 2) for n in range(1, 8)])
+
+
 def test_an_increment_applied_again_writes_nothing(spark, tables, out_dir):
     data_dir = tables(case_reports=[case(1), case(2, date="30-12-2023", received="2024-03-05"), case(3, "Other")])
     expected = [
