@@ -4,21 +4,24 @@ People with the same province, date, health region, age band and sex cannot be t
 are matched as groups: *crowds* of deaths with *cells* of free cases. They are scored in blocks of a
 bounded size. A province of several blocks books its mutually best pairs, pass by pass, until the rest
 fits one; that gives the same links as one greedy match. Ids are attached once, at the end.
+
+Within a block a crowd is weighed against a number of cells that the calendar and the age bands bound,
+however many regions there are, and without missing a better one: see :class:`_Groups`.
 """
 
 import heapq
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import chain
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casetide.functions import AGE_BANDS, UNKNOWN_BAND, age_band, days_between, known_sex, null_if_token
-from casetide.operators.groups import latest, look_up, spread, top_rows
+from casetide.operators.groups import latest, look_up, shuffle_partitions, spread, top_rows
 from casetide.operators.ordered import Timeline, in_order
 from casetide.plans.inputs import Inputs
 from casetide.presets import NOT_REPORTED
@@ -30,8 +33,11 @@ _PROFILE = "STRUCT<province: STRING, date: DATE, region: STRING, band: STRING, s
 _PAIR = np.dtype([("crowd", "i8"), ("cell", "i8"), ("weight", "f8"), ("count", "i8")])
 _PAIRS = f"crowd {_PROFILE}, cell {_PROFILE}, weight DOUBLE, count BIGINT, waiting BIGINT"
 # A block has up to about this many crowds, its square in pairs, and _CELLS_PER_SIDE times as many cells.
-_BLOCK_SIDE = 2048
-_CELLS_PER_SIDE = 32
+# Its cost follows its rows, not its pairs, so the memory for those rows sets the size.
+_BLOCK_SIDE = 2**19
+_CELLS_PER_SIDE = 4
+# Small provinces are scored together, in bundles of about this many cells.
+_BUNDLE_CELLS = 100_000
 
 
 @dataclass(frozen=True)
@@ -42,9 +48,13 @@ class LinkModel:
     fatality: dict[str, float]
     agreement: dict[str, float]
 
-    def delay_chance(self, days: int) -> float:
-        """The relative chance that a death follows its case by so many days; never 0 unless they are negative."""
-        return self.pairs_with_delay.get(days, 0) + 0.5 / (1 + days) if days >= 0 else 0.0
+    def delay_chances(self, longest: int) -> np.ndarray:
+        """The relative chance that a death follows its case by 0, 1, ... ``longest`` days; never 0."""
+        chances = 0.5 / (1 + np.arange(longest + 1))
+        for days, pairs in self.pairs_with_delay.items():
+            if days <= longest:
+                chances[days] += pairs
+        return chances
 
 
 def match_unlinked_deaths(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +84,7 @@ def learn(deaths: DataFrame, cases: DataFrame) -> LinkModel:
     band = F.coalesce("profile.band", F.lit(UNKNOWN_BAND)).alias("case_band")
     agreements = [(F.col(f"death.{field}") == F.col(f"profile.{field}")).alias(field) for field in FIELDS]
     pairs = (
-        look_up(deaths.withColumnRenamed("profile", "death"), cases, ["case_id"], "inner")
+        look_up(deaths.withColumnRenamed("profile", "death"), cases.where("cited"), ["case_id"], "inner")
         .select(F.datediff("death.date", "profile.date").alias("days"), band, *agreements)
         .where(F.col("days") >= 0)
     )
@@ -104,15 +114,17 @@ def assign(waiting: DataFrame, cases: DataFrame, model: LinkModel) -> DataFrame:
     cells = materialise(cases.groupBy("profile").agg(F.count("*").alias("cases"), F.count_if(is_free).alias("count")))
     crowds = materialise(_with_chance_agreement(waiting.groupBy("profile").count(), cells))
     cells = cells.where(F.col("count") > 0).select("profile.province", "profile", "count")
-    grids = _grids(crowds, cells)
+    scored = materialise(reduce(DataFrame.unionByName, _scores(crowds, cells, model)))
+    bookings = scored.where(F.col("cell").isNotNull())
     totals = (
-        _in_blocks(crowds, cells, grids, model, _totals)
+        scored.where(F.col("cell").isNull())
         .groupBy("crowd")
         .agg(F.sum("weight").alias("total"), F.sum("count").alias("candidates"))
     )
+    booked_cells = bookings.select(F.col("cell").alias("profile")).hint("shuffle_hash")
+    seats = materialise(cases.where(is_free).join(booked_cells, "profile", "semi"))
     places = (
-        reduce(DataFrame.unionByName, _bookings(crowds, cells, grids, model))
-        .groupBy("crowd", "cell", "weight")
+        bookings.groupBy("crowd", "cell", "weight")
         .agg(F.sum("count").alias("count"))
         .withColumns({"turn": _count_ahead("crowd", "cell"), "seat": _count_ahead("cell", "crowd")})
         .join(totals, "crowd")
@@ -122,7 +134,7 @@ def assign(waiting: DataFrame, cases: DataFrame, model: LinkModel) -> DataFrame:
     )
     return (
         places.join(_numbered(waiting, "death_id").toDF("crowd", "death_id", "turn"), ["crowd", "turn"])
-        .join(_numbered(cases.where(is_free), "case_id").toDF("cell", "case_id", "seat"), ["cell", "seat"])
+        .join(_numbered(seats, "case_id").toDF("cell", "case_id", "seat"), ["cell", "seat"])
         .withColumn("days", days_between("cell.date", "crowd.date"))
         .select("death_id", "case_id", "days", "probability", "candidates")
     )
@@ -162,13 +174,16 @@ def _with_chance_agreement(crowds: DataFrame, cells: DataFrame) -> DataFrame:
 
 
 def _grids(crowds: DataFrame, cells: DataFrame) -> DataFrame:
-    """For each province with crowds and cells, the number of blocks into which either are dealt."""
+    """For each province with crowds and cells, its bundle and the number of blocks into which either are dealt."""
     sizes = crowds.groupBy("province").agg(F.count("*").alias("crowds"))
     sizes = sizes.join(cells.groupBy("province").agg(F.count("*").alias("cells")), "province")
     stretch = F.least(F.greatest(_BLOCK_SIDE / F.col("crowds"), F.lit(1)), F.lit(_CELLS_PER_SIDE))
+    bundles = max(4 * shuffle_partitions(cells.sparkSession), cells.count() // _BUNDLE_CELLS)
+    alone = F.xxhash64("province")
     return materialise(
         sizes.select(
             "province",
+            F.when(F.col("cells") > _BUNDLE_CELLS, alone).otherwise(F.pmod(alone, F.lit(bundles))).alias("bundle"),
             F.ceil(F.col("crowds") / _BLOCK_SIDE).alias("crowd_blocks"),
             F.ceil(F.col("cells") / (_BLOCK_SIDE * stretch)).alias("cell_blocks"),
         )
@@ -180,7 +195,7 @@ def _in_blocks(crowds: DataFrame, cells: DataFrame, grids: DataFrame, model: Lin
 
     def dealt(groups: DataFrame, own: str, other: str) -> DataFrame:
         rows = look_up(groups, grids, ["province"], "inner").select(
-            *(F.col(name).alias(name) for name in groups.columns),
+            *(F.col(name).alias(name) for name in (*groups.columns, "bundle") if name != "province"),
             (F.pmod(F.xxhash64("profile"), F.col(f"{own}_blocks")) + 1).alias(f"{own}_block"),
             F.explode(F.sequence(F.lit(1), f"{other}_blocks")).alias(f"{other}_block"),
         )
@@ -189,25 +204,24 @@ def _in_blocks(crowds: DataFrame, cells: DataFrame, grids: DataFrame, model: Lin
     def score(crowds: pa.Table, cells: pa.Table) -> pa.Table:
         found = np.array([], _PAIR)
         if crowds.num_rows and cells.num_rows:
-            deaths, cases = _in_fixed_order(crowds), _in_fixed_order(cells)
-            found = np.fromiter(pairs(deaths.to_dict("records"), _Cells(cases, model)), _PAIR)
-            found["crowd"], found["cell"] = deaths.index[found["crowd"]], cases.index[found["cell"]]
+            crowds, cells = _in_fixed_order(crowds), _in_fixed_order(cells)
+            found = np.fromiter(pairs(_Block(crowds, cells, model)), _PAIR)
         columns = {name: found[name].copy() for name in _PAIR.names}
-        crowds, cells = crowds.take(columns["crowd"]), cells.take(columns["cell"])
+        crowds, cells = crowds.take(columns["crowd"]), cells.take(pa.array(columns["cell"], mask=columns["cell"] < 0))
         return pa.table(columns | {"crowd": crowds["profile"], "cell": cells["profile"], "waiting": crowds["count"]})
 
-    block = ["province", "crowd_block", "cell_block"]
+    block = ["bundle", "crowd_block", "cell_block"]
     left, right = dealt(crowds, "crowd", "cell"), dealt(cells, "cell", "crowd")
     return left.groupBy(block).cogroup(right.groupBy(block)).applyInArrow(score, _PAIRS)
 
 
-def _bookings(crowds: DataFrame, cells: DataFrame, grids: DataFrame, model: LinkModel) -> Iterator[DataFrame]:
-    """The bookings, in parts. Every pass books the likeliest pair that a province has left, or is its last."""
-    fits = F.col("crowd_blocks") * F.col("cell_blocks") == 1
-    while True:
-        yield _in_blocks(crowds, cells, grids.where(fits), model, _book)
-        if grids.where(~fits).isEmpty():
-            return
+def _scores(crowds: DataFrame, cells: DataFrame, model: LinkModel) -> Iterator[DataFrame]:
+    """The crowds' totals and the bookings, in parts. Every pass books the likeliest pair that a province has left."""
+    grids, fits = _grids(crowds, cells), F.col("crowd_blocks") * F.col("cell_blocks") == 1
+    yield _in_blocks(crowds, cells, grids.where(fits), model, lambda block: chain(_totals(block), _book(block)))
+    if not grids.where(~fits).isEmpty():
+        yield _in_blocks(crowds, cells, grids.where(~fits), model, _totals)
+    while not grids.where(~fits).isEmpty():
         favourites = materialise(_in_blocks(crowds, cells, grids.where(~fits), model, _favourites))
         booked = materialise(_mutually_best(favourites))
         yield booked
@@ -215,6 +229,7 @@ def _bookings(crowds: DataFrame, cells: DataFrame, grids: DataFrame, model: Link
             booked.sparkSession, partial(_unbooked, crowds, booked, "crowd"), partial(_unbooked, cells, booked, "cell")
         )
         grids = _grids(crowds, cells)
+        yield _in_blocks(crowds, cells, grids.where(fits), model, _book)
 
 
 def _mutually_best(favourites: DataFrame) -> DataFrame:
@@ -251,72 +266,170 @@ def _count_ahead(side: str, other: str) -> Column:
     return F.sum("count").over(pairs.rowsBetween(Window.unboundedPreceding, 0)) - F.col("count")
 
 
-def _in_fixed_order(groups: pa.Table) -> pd.DataFrame:
-    """The groups with their ``day`` and fields, sorted so that ties fall alike in every run, by row number."""
+def _in_fixed_order(groups: pa.Table) -> pa.Table:
+    """The groups with their profile's fields as columns, sorted so that ties fall alike in every run, by row number."""
     profiles = groups["profile"].combine_chunks()
-    described = {"day": profiles.field("date").cast(pa.int32()), **{name: profiles.field(name) for name in FIELDS}}
-    frame = pa.table(described).to_pandas().join(groups.drop_columns("profile").to_pandas())
-    return frame.sort_values(list(described))
-
-
-class _Cells:
-    """A block's cells, and how likely a case of each is to be that of a given death."""
-
-    def __init__(self, cells: pd.DataFrame, model: LinkModel):
-        self._model, self.free = model, cells["count"].to_numpy()
-        self._day_of_cell, self._days = pd.factorize(cells["day"])
-        self._coded = {field: pd.factorize(cells[field]) for field in FIELDS}
-        self._fatality = np.array([model.fatality[band or UNKNOWN_BAND] for band in cells["band"]])
-
-    def weights(self, death: dict) -> np.ndarray:
-        delays = np.array([self._model.delay_chance(death["day"] - day) for day in self._days])
-        weights = delays[self._day_of_cell] * self._fatality
-        for field, (codes, values) in self._coded.items():
-            if death[field] is not None:
-                agrees, usual = np.append(values == death[field], False)[codes], self._model.agreement[field]
-                by_chance = death[f"{field}_by_chance"]
-                weights *= np.where(agrees, usual / by_chance, np.where(codes < 0, 1, 1 - usual))
+    for field in profiles.type:
+        groups = groups.append_column(field.name, profiles.field(field.name))
+    return groups.sort_by([(field.name, "ascending") for field in profiles.type])
+
+
+class _Groups:
+    """The crowds or the cells of a block, by row number, arranged so that few of them need be weighed.
+
+    Groups of one *kind* differ only in their region. To a partner from none of their regions they all
+    weigh the same and the first wins the tie, so each kind is a chain of which only the front counts.
+    In ``codes`` and in the chains, -1 stands for unknown and for none.
+    """
+
+    def __init__(self, codes: dict[str, np.ndarray], count: np.ndarray):
+        self.codes, self.count = codes, count.copy()
+        places = self._place(codes["province"], codes["region"])
+        self._by_place = np.argsort(places, kind="stable")
+        self._places = places[self._by_place]
+
+        located = np.flatnonzero(codes["region"] >= 0)
+        traits = [codes[name] for name in ("sex", "band", "day", "province")]
+        chained = located[np.lexsort([trait[located] for trait in traits])]
+        opens_kind = np.any([np.diff(trait[chained], prepend=-1) != 0 for trait in traits], axis=0)
+        followers = np.flatnonzero(~opens_kind)
+        self._kind, self._next, self._previous = np.full((3, len(count)), -1)
+        self._kind[chained] = opens_kind.cumsum() - 1
+        self._next[chained[followers - 1]] = chained[followers]
+        self._previous[chained[followers]] = chained[followers - 1]
+        self._front = chained[opens_kind]
+        self._province_of_kind = codes["province"][self._front]
+        self._count_of_kind = np.bincount(self._kind[chained], count[chained]).astype("i8")
+
+    def place_of(self, row: int) -> tuple[int, int]:
+        return self.codes["province"][row], self.codes["region"][row]
+
+    def contenders(self, province: int, region: int, depth: int = 1) -> np.ndarray:
+        """The groups with people left among which a partner from this place finds its ``depth`` likeliest."""
+        layers = [self._outside(region, self._front[self._kinds_of(province)])]
+        while len(layers) < depth and len(layers[-1]):
+            layers.append(self._outside(region, self._next[layers[-1]]))
+        return np.concatenate([self._near(province, region), *layers])
+
+    def stand_ins(self, province: int, region: int) -> tuple[np.ndarray, np.ndarray]:
+        """The contenders before any booking, and for how many of the province's people each of them stands."""
+        kinds, near = self._kinds_of(province), self._near(province, region)
+        far, own = self._outside(region, self._front[kinds]), near[self._kind[near] >= 0]
+        elsewhere = self._count_of_kind[kinds].copy()
+        elsewhere[self._kind[own] - kinds.start] -= self.count[own]
+        return np.concatenate([near, far]), np.concatenate([self.count[near], elsewhere[self._kind[far] - kinds.start]])
+
+    def take(self, row: int, people: int) -> None:
+        """Book people of a group. Once it has none left, it leaves its chain."""
+        self.count[row] -= people
+        if self.count[row] or self._kind[row] < 0:
+            return
+        ahead, behind = self._previous[row], self._next[row]
+        if ahead < 0:
+            self._front[self._kind[row]] = behind
+        else:
+            self._next[ahead] = behind
+        if behind >= 0:
+            self._previous[behind] = ahead
+
+    @staticmethod
+    def _place(province: np.ndarray | int, region: np.ndarray | int) -> np.ndarray | int:
+        return (province << 32) + region
+
+    def _kinds_of(self, province: int) -> slice:
+        return slice(*self._province_of_kind.searchsorted([province, province + 1]))
+
+    def _near(self, province: int, region: int) -> np.ndarray:
+        """The groups with people left whose region is this one or unknown."""
+        places = sorted({self._place(province, -1), self._place(province, region)})
+        rows = np.concatenate([self._by_place[slice(*self._places.searchsorted([at, at + 1]))] for at in places])
+        return rows[self.count[rows] > 0]
+
+    def _outside(self, region: int, rows: np.ndarray) -> np.ndarray:
+        """From each of the rows on, the first group in its chain that is not of this region."""
+        rows = rows[rows >= 0]
+        rows = np.where(self.codes["region"][rows] == region, self._next[rows], rows)
+        return rows[rows >= 0]
+
+
+class _Block:
+    """Crowds and cells, and how likely a case of a cell is to be that of a death of a crowd."""
+
+    def __init__(self, crowds: pa.Table, cells: pa.Table, model: LinkModel):
+        def of_both(name: str) -> pa.Array:
+            return pa.concat_arrays([*crowds[name].chunks, *cells[name].chunks])
+
+        coded = {name: of_both(name).dictionary_encode().indices.fill_null(-1) for name in ("province", *FIELDS)}
+        coded["day"] = of_both("date").cast(pa.int32())
+        codes, split = {name: values.to_numpy().astype("i8") for name, values in coded.items()}, crowds.num_rows
+        self.crowds = _Groups({name: values[:split] for name, values in codes.items()}, crowds["count"].to_numpy())
+        self.cells = _Groups({name: values[split:] for name, values in codes.items()}, cells["count"].to_numpy())
+
+        bands = cells["band"].combine_chunks().fill_null(UNKNOWN_BAND).dictionary_encode()
+        fatality = np.array([model.fatality[band] for band in bands.dictionary.to_pylist()])
+        self._fatality = fatality[bands.indices.to_numpy()]
+        # The last entry serves every negative delay.
+        self._delays = np.append(model.delay_chances(np.ptp(codes["day"])), 0)
+        self._agreeing = {field: model.agreement[field] / crowds[f"{field}_by_chance"].to_numpy() for field in FIELDS}
+        self._differing = {field: 1 - model.agreement[field] for field in FIELDS}
+
+    def weights(self, crowds: np.ndarray | int, cells: np.ndarray | int) -> np.ndarray:
+        """The weights of one crowd with several cells, or of several crowds with one cell."""
+        deaths, cases = self.crowds.codes, self.cells.codes
+        weights = self._delays[np.maximum(deaths["day"][crowds] - cases["day"][cells], -1)] * self._fatality[cells]
+        for field in FIELDS:
+            death, case = deaths[field][crowds], cases[field][cells]
+            evidence = np.where(death == case, self._agreeing[field][crowds], self._differing[field])
+            weights *= np.where(np.minimum(death, case) < 0, 1, evidence)
         return weights
 
 
-def _totals(deaths: list[dict], cells: _Cells) -> Iterator[tuple]:
-    """The summed weight and the number of each crowd's candidates, under the first cell."""
-    for crowd, death in enumerate(deaths):
-        weights = cells.weights(death)
-        yield crowd, 0, (weights * cells.free).sum(), cells.free[weights > 0].sum()
+def _likeliest(rows: np.ndarray, weights: np.ndarray) -> tuple[float, int] | None:
+    """The greatest weight and the first row that has it, unless all are 0."""
+    weight = weights.max(initial=0)
+    return (weight, rows[weights == weight].min()) if weight else None
+
+
+def _totals(block: _Block) -> Iterator[tuple]:
+    """The summed weight and the number of each crowd's candidates, under no cell."""
+    for crowd in range(len(block.crowds.count)):
+        cells, free = block.cells.stand_ins(*block.crowds.place_of(crowd))
+        weights = block.weights(crowd, cells)
+        yield crowd, -1, (weights * free).sum(), free[weights > 0].sum()
 
 
-def _favourites(deaths: list[dict], cells: _Cells) -> Iterator[tuple]:
+def _favourites(block: _Block) -> Iterator[tuple]:
     """Enough of each crowd's best cells to seat it, with their free cases, and each cell's best crowd, with none."""
-    best_crowd, best_weight = np.zeros(len(cells.free), int), np.zeros(len(cells.free))
-    for crowd, death in enumerate(deaths):
-        weights = cells.weights(death)
-        order = np.argsort(-weights, kind="stable")[: np.count_nonzero(weights)]
-        for cell in order[: np.searchsorted(cells.free[order].cumsum(), death["count"]) + 1]:
-            yield crowd, cell, weights[cell], cells.free[cell]
-        best_crowd[weights > best_weight] = crowd
-        best_weight = np.maximum(best_weight, weights)
-    for cell in np.flatnonzero(best_weight):
-        yield best_crowd[cell], cell, best_weight[cell], 0
-
-
-def _book(deaths: list[dict], cells: _Cells) -> Iterator[tuple]:
+    for crowd, waiting in enumerate(block.crowds.count):
+        cells = block.cells.contenders(*block.crowds.place_of(crowd), depth=waiting)
+        weights, free = block.weights(crowd, cells), block.cells.count[cells]
+        order = np.lexsort((cells, -weights))[: np.count_nonzero(weights)]
+        for at in order[: np.searchsorted(free[order].cumsum(), waiting) + 1]:
+            yield crowd, cells[at], weights[at], free[at]
+    for cell in range(len(block.cells.count)):
+        crowds = block.crowds.contenders(*block.cells.place_of(cell))
+        if best := _likeliest(crowds, block.weights(crowds, cell)):
+            weight, crowd = best
+            yield crowd, cell, weight, 0
+
+
+def _book(block: _Block) -> Iterator[tuple]:
     """Greedy matching. Each crowd waits in a queue with its best cell, and looks again when that has filled up."""
-    waiting, free = [death["count"] for death in deaths], cells.free.copy()
-    queue = []
+    waiting, queue = block.crowds.count.tolist(), []
 
     def enqueue(crowd: int) -> None:
-        available = np.where(free > 0, cells.weights(deaths[crowd]), 0)
-        if weight := available[cell := available.argmax()]:
+        cells = block.cells.contenders(*block.crowds.place_of(crowd))
+        if best := _likeliest(cells, block.weights(crowd, cells)):
+            weight, cell = best
             heapq.heappush(queue, (-weight, crowd, cell))
 
-    for crowd in range(len(deaths)):
+    for crowd in range(len(waiting)):
         enqueue(crowd)
     while queue:
         negated, crowd, cell = heapq.heappop(queue)
-        if count := min(waiting[crowd], free[cell]):
+        if count := min(waiting[crowd], block.cells.count[cell]):
             yield crowd, cell, -negated, count
-        waiting[crowd] -= count
-        free[cell] -= count
+            waiting[crowd] -= count
+            block.cells.take(cell, count)
         if waiting[crowd]:
             enqueue(crowd)

@@ -7,10 +7,12 @@ from functools import cache
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import PandasCogroupedOps
 from pyspark.sql import functions as F
 
+from casetide.models import linkage
 from casetide.models.compartments import compartment_model_fit, daily_flows, fit_rates
 from casetide.models.curve_fits import back_project_infections, fit_logistic, logistic_curve_fit, trend_change_points
 from casetide.models.fatality import fatality_risk_model
@@ -267,6 +269,33 @@ def test_linkage_splits_a_large_province_and_gives_the_same_links(spark, tables,
     assert_same_rows(match_unlinked_deaths(spark, data_dir), whole)
 
 
+@pytest.mark.parametrize("agreement", [0.9, 0.1])
+def test_linkage_weighs_few_cells_of_many_regions_and_misses_no_better_one(monkeypatch, agreement):
+    def groups(days, regions, count):
+        traits = product(OUTBREAK.dates()[days], [None, *map(str, range(regions))], [None, "Male"])
+        profiles = [dict(province="Arden", date=on, region=at, band="80-89", sex=sex) for on, at, sex in traits]
+        facts = {"count": count, **{f"{field}_by_chance": 0.5 for field in linkage.FIELDS}}
+        return linkage._in_fixed_order(pa.Table.from_pylist([{"profile": profile, **facts} for profile in profiles]))
+
+    model = linkage.LinkModel({1: 3}, {"80-89": 0.2}, dict.fromkeys(linkage.FIELDS, agreement))
+    crowds, cells = groups(slice(1, 3), regions=9, count=30), groups(slice(3), regions=200, count=2)
+    block = linkage._Block(crowds, cells, model)
+    weights = np.array([block.weights(crowd, np.arange(len(cells))) for crowd in range(len(crowds))])
+    waiting, free, greedy = [30] * len(crowds), [2] * len(cells), []
+    for crowd, cell in sorted(zip(*weights.nonzero()), key=lambda pair: -weights[pair]):
+        if count := min(waiting[crowd], free[cell]):
+            greedy.append((crowd, cell, weights[crowd, cell], count))
+            waiting[crowd] -= count
+            free[cell] -= count
+
+    weigh, weighed = block.weights, []
+    monkeypatch.setattr(block, "weights", lambda crowd, some: weighed.append(len(some)) or weigh(crowd, some))
+    totals = [total[2:] for total in linkage._totals(block)]
+    np.testing.assert_allclose(totals, 2 * np.c_[weights.sum(axis=1), (weights > 0).sum(axis=1)])
+    assert list(linkage._book(block)) == greedy
+    assert max(weighed) == 18
+
+
 def test_linkage_finds_a_case_from_sixty_days_before(spark, tables):
     data_dir = tables(case_reports=[case(7, date=typed_date(5))], death_reports=[death(1, date=typed_date(65))])
     assert_same_rows(match_unlinked_deaths(spark, data_dir), [(1, 7, 60, 1.0, 1)])
