@@ -1,6 +1,7 @@
 """What the counts will be: next week's cases, and the final size of days that are still filling up."""
 
 import datetime as dt
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.functions import array_to_vector
@@ -22,6 +23,8 @@ SETTLED_AFTER = 21
 PRIOR_REPORTS = 30
 # A day's expected count is read from this many days on either side, each counting half the last.
 SMOOTHING_DAYS = 3
+# The training examples that one task holds and passes over, about 60 MB.
+EXAMPLES_PER_TASK = 250_000
 
 
 def forecast_next_week(
@@ -42,9 +45,13 @@ def forecast_next_week(
     provinces = materialise(provinces.where(F.array_max(F.slice("curve", 1, past)) > 0))
 
     week = _week_ahead(provinces, [past]).withColumn("mean", F.lit(0.0))
-    if provinces.count():
+    if n_provinces := provinces.count():
         path = f"{output_dir(spark, out_dir, 'forecast')}/forecast_model"
-        _train(_week_ahead(provinces, range(past - WEEK, 0, -WEEK))).write().overwrite().save(path)
+        origins = range(past - WEEK, 0, -WEEK)
+        # A stored curve is hundreds of times smaller than its examples, so its bytes must not size the tasks.
+        tasks = math.ceil(n_provinces * len(origins) * WEEK / EXAMPLES_PER_TASK)
+        dealt = provinces.repartition(max(tasks, spark.sparkContext.defaultParallelism), "province")
+        _train(_week_ahead(dealt, origins)).write().overwrite().save(path)
         week = GeneralizedLinearRegressionModel.load(path).transform(week.drop("mean"))
 
     # Choi's approximation of the median of a Poisson distribution.

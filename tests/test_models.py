@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import PandasCogroupedOps
 from pyspark.sql import functions as F
 
-from casetide.models import linkage
+from casetide.models import forecasts, linkage
 from casetide.models.compartments import compartment_model_fit, daily_flows, fit_rates
 from casetide.models.curve_fits import back_project_infections, fit_logistic, logistic_curve_fit, trend_change_points
 from casetide.models.fatality import fatality_risk_model
@@ -155,6 +155,19 @@ def test_forecast_beats_last_week_and_never_sees_the_future(spark, tables, mediu
     assert again.set_index(["province", "date"]).sort_index().forecast.equals(week.forecast)
 
 
+def test_forecast_trains_in_more_tasks_as_the_provinces_grow(spark, tables, monkeypatch):
+    train, sizes = forecasts._train, []
+
+    def train_and_count(examples):
+        sizes.extend(task["count"] for task in examples.groupBy(F.spark_partition_id()).count().collect())
+        return train(examples)
+
+    monkeypatch.setattr(forecasts, "_train", train_and_count)
+    monkeypatch.setattr(forecasts, "EXAMPLES_PER_TASK", 1_000, raising=False)
+    forecast_next_week(spark, tables(case_reports=[case(n, f"P{n}", typed_date(n % 112)) for n in range(300)]))
+    assert sum(sizes) == 300 * 15 * 7 and max(sizes) <= 2_500
+
+
 def test_nowcast_beats_the_known_counts_and_ignores_later_arrivals(spark, tables, medium_dir):
     result = nowcast_late_reports(spark, medium_dir)
     counts = f"""{WITH_INPUTS}
