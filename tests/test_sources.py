@@ -77,6 +77,13 @@ def test_csv_keeps_any_text(spark, out_dir):
     assert_same_rows(read_csv(spark, out_dir, schema), expected)
 
 
+def test_csv_from_one_large_task_is_read_back_by_several(spark, out_dir):
+    write_csv(spark.range(450_000, numPartitions=1).withColumn("note", F.lit("two\nlines")), out_dir)
+    rows = read_csv(spark, out_dir, "id BIGINT, note STRING").where(F.col("note") == "two\nlines")
+    sizes = [task["count"] for task in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 450_000 and len(sizes) > 1
+
+
 def test_each_wide_report_keeps_its_own_dates_and_broken_ones_are_skipped(spark, tmp_path, caplog):
     (tmp_path / "a.csv").write_text("Province/State,Country/Region,Lat,Long,1/1/24,1/2/24\n,X,0,0,1,NA\n")
     (tmp_path / "b.csv").write_text("Province/State,Country/Region,Lat,Long,Remarks,1/3/24\n,X,0,0,late,7\n")
