@@ -19,6 +19,11 @@ class Folder:
         """Whether anything is at this path, be it a folder or a file."""
         return bool(self._files.globStatus(self._path))
 
+    def mounted_at(self) -> str | None:
+        """The absolute path by which the operating system knows the folder; None in a store such as HDFS or S3."""
+        address = self._files.makeQualified(self._path).toUri()
+        return address.getPath() if address.getScheme() == "file" else None
+
     def names(self) -> list[str]:
         return [entry.getPath().getName() for entry in self._matching("*")]
 

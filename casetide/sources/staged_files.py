@@ -1,22 +1,69 @@
 """Staged copies of sources: one folder per source, holding CSV text with that source's own header."""
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from collections.abc import Iterator, Sequence
+from functools import partial
+from pathlib import Path
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from casetide.sources.folders import Folder, no_rows
 
+_ONLY_FILE = "part-00000.c000.txt"
+
 
-def write_files(files: DataFrame, path: str, *source_keys: str) -> None:
+def write_files(files: DataFrame, path: str, *source_keys: str, part: Column | None = None) -> None:
     """Write each row's ``csv_text`` as a file of its own in the folder of its source.
 
+    ``part`` orders the files of a source, and is null or not given where a file is its source's only one.
     Only the folders of the sources in ``files`` are replaced; all others keep their earlier copy.
+
+    On a mounted file system Spark's writer may start a process for each file and folder, and then
+    moves the folders one at a time. There the tasks put sources of one file in place themselves.
     """
-    writer = files.select(*source_keys, "csv_text").write.mode("overwrite").partitionBy(*source_keys)
+    files = files.select(*source_keys, "csv_text", F.lit(part).cast("long").alias("part"))
+    if root := Folder(files.sparkSession, path).mounted_at():
+        located = files.withColumn("folder", F.when(F.col("part").isNull(), _plain_folder(source_keys)))
+        files = located.mapInArrow(partial(_put_in_place, root), files.schema)
+    ordered = files.sortWithinPartitions(*source_keys, "part").drop("part")
+    writer = ordered.write.mode("overwrite").partitionBy(*source_keys)
     writer.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=1).text(path)
 
 
 def read_files(spark: SparkSession, path: str, source_schema: str) -> DataFrame:
     """One row per staged file: its ``csv_text``, the typed keys of its source and its ``file_name``."""
-    schema = f"csv_text STRING, {source_schema}"
     if not Folder(spark, path).holds("*=*"):
-        return no_rows(spark, f"{schema}, file_name STRING")
-    return spark.read.schema(schema).text(path, wholetext=True).select("*", "_metadata.file_name")
+        return no_rows(spark, f"csv_text STRING, {source_schema}, file_name STRING")
+    # Unlike the text source, this one does not copy the Hadoop configuration for every file.
+    schema = f"path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY, {source_schema}"
+    files = spark.read.load(path, "binaryFile", schema).select("*", "_metadata.file_name")
+    texts = files.select(F.col("content").cast("string").alias("csv_text"), "*")
+    return texts.drop("path", "modificationTime", "length", "content")
+
+
+def _plain_folder(source_keys: Sequence[str]) -> Column:
+    """The folder that Spark's writer gives a source; null if a key would have to be escaped."""
+    values = {key: F.regexp_substr(F.col(key).cast("string"), F.lit(r"\A[\w-]+\z")) for key in source_keys}
+    return F.concat(*(F.concat(F.lit(f"{key}="), value, F.lit("/")) for key, value in values.items()))
+
+
+def _put_in_place(root: str, chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Write the files that have a ``folder``, and pass on all that are left to Spark's writer."""
+    for chunk in chunks:
+        files = zip(chunk["folder"].to_pylist(), chunk["csv_text"].fill_null(""))
+        left = [not (folder and _replace(Path(root, folder), text.as_buffer())) for folder, text in files]
+        yield chunk.filter(pa.array(left, pa.bool_())).drop_columns("folder")
+
+
+def _replace(folder: Path, text: pa.Buffer) -> bool:
+    """Swap a folder's only file in one step, so that a stop leaves the earlier copy. False if it has others."""
+    folder.mkdir(parents=True, exist_ok=True)
+    if any(file.name != _ONLY_FILE and not file.name.startswith("_") for file in folder.iterdir()):
+        return False
+    draft = folder / f"_{uuid.uuid4().hex}"
+    with draft.open("wb") as file:
+        file.writelines([text, b"\n"])
+    draft.replace(folder / _ONLY_FILE)
+    return True

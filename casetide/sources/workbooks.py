@@ -95,14 +95,13 @@ def write_tabs(grid: DataFrame, tabs: DataFrame, path: str, rows_per_file: int =
         .repartitionByRange(shuffle_partitions(grid.sparkSession), *TAB, "part")
         .groupBy(*TAB, "part")
         .agg(F.concat_ws("\n", format_record(F.first("header")), body).alias("csv_text"))
-        .sortWithinPartitions(*TAB, "part")
     )
     names = tabs.select(folder_name(F.col("sheet")).alias("raw_name"), F.col("sheet").alias("canonical_name"))
     new_names = names.where("raw_name <> canonical_name").subtract(_full_names(grid.sparkSession, path))
     concurrently(
         grid.sparkSession,
         lambda: new_names.write.parquet(f"{path}_names", mode="append"),
-        lambda: write_files(files, path, *TAB),
+        lambda: write_files(files, path, *TAB, part=F.col("part")),
     )
 
 

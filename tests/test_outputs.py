@@ -69,6 +69,18 @@ def test_the_newest_good_download_is_staged_as_it_came(spark, tables, out_dir):
     assert stored(f"{out_dir}/failed/downloads", "file_id") == [(3,)]
 
 
+def test_a_report_is_swapped_within_its_folder_unless_other_files_must_go(spark, tables, out_dir):
+    kept, cleared = (Path(out_dir, f"staged/reports/feed_id={feed}/report=confirmed") for feed in (1, 2))
+    for folder in (kept, cleared):
+        folder.mkdir(parents=True)
+    (cleared / "part-00007.txt").write_text(download(9, "1/1/24\n,Old,0,0,9")["csv_text"])
+    inode = kept.stat().st_ino
+    data_dir = tables(report_files=[download(feed, "1/1/24\n,Å,0,0,1", feed) for feed in (1, 2)])
+    cells = stage_world_reports(spark, data_dir, out_dir)
+    assert_same_rows(cells.select("feed_id", "country_region"), [(1, "Å"), (2, "Å")])
+    assert kept.stat().st_ino == inode and len(list(kept.iterdir())) == 1
+
+
 def test_a_refresh_publishes_eight_sorted_datasets_and_can_be_run_again(spark, awkward_dir, out_dir):
     first = full_refresh(spark, awkward_dir, out_dir).collect()
     # The remains of a stopped write, made up for the test.
