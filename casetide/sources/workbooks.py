@@ -54,15 +54,17 @@ def inspect_tabs(grid: DataFrame, header_row: int = HEADER_ROW) -> DataFrame:
     return tabs.select(*TAB, "header", "n_rows", fault.alias("fault"))
 
 
-def promote_headers(grid: DataFrame, tabs: DataFrame, header_row: int = HEADER_ROW) -> DataFrame:
+def promote_headers(
+    grid: DataFrame, tabs: DataFrame, header_row: int = HEADER_ROW, carried: Sequence[str] = ()
+) -> DataFrame:
     """The data rows of the faultless ``tabs``, each with its ``header`` and as many ``fields``.
 
-    Empty cells, and the cells that a short row lacks, are null.
+    Empty cells, and the cells that a short row lacks, are null. ``carried`` names more columns of ``tabs`` to keep.
     """
-    loaded = tabs.where(F.col("fault").isNull()).select(*TAB, "header")
+    loaded = tabs.where(F.col("fault").isNull()).select(*TAB, "header", *carried)
     fields = F.transform("header", lambda _, at: null_if_token(F.get("cells", at), [""]))
     rows = look_up(data_rows(grid, header_row), loaded, TAB, "inner")
-    return rows.select(*TAB, "row_no", "header", fields.alias("fields"))
+    return rows.select(*TAB, "row_no", "header", fields.alias("fields"), *carried)
 
 
 def header_positions(wanted: Mapping[str, Sequence[str]]) -> Column:
@@ -86,22 +88,26 @@ def write_tabs(grid: DataFrame, tabs: DataFrame, path: str, rows_per_file: int =
     A long tab is cut into files that each repeat the header and whose numbers follow the rows. A
     tab without data gets just its header, so that it too replaces its earlier copy.
     """
-    lines = promote_headers(grid, tabs).withColumn("line", format_record("fields")).drop("fields")
-    bare = tabs.where(F.col("fault").isNull() & (F.col("n_rows") == 0)).select(*TAB, "header")
+    rows = promote_headers(grid, tabs, carried=["n_rows"])
+    lines = rows.withColumn("line", format_record("fields")).drop("fields")
+    bare = tabs.where(F.col("fault").isNull() & (F.col("n_rows") == 0)).select(*TAB, "header", "n_rows")
     body = F.sort_array(F.collect_list(F.struct("row_no", "line")))["line"]
     files = (
         lines.unionByName(bare, allowMissingColumns=True)
         .withColumns({"sheet": folder_name(F.col("sheet")), "part": F.floor(F.col("row_no") / rows_per_file)})
         .repartitionByRange(shuffle_partitions(grid.sparkSession), *TAB, "part")
         .groupBy(*TAB, "part")
-        .agg(F.concat_ws("\n", format_record(F.first("header")), body).alias("csv_text"))
+        .agg(
+            F.concat_ws("\n", format_record(F.first("header")), body).alias("csv_text"),
+            (F.size(F.collect_set("row_no")) < F.first("n_rows")).alias("is_cut"),
+        )
     )
     names = tabs.select(folder_name(F.col("sheet")).alias("raw_name"), F.col("sheet").alias("canonical_name"))
     new_names = names.where("raw_name <> canonical_name").subtract(_full_names(grid.sparkSession, path))
     concurrently(
         grid.sparkSession,
         lambda: new_names.write.parquet(f"{path}_names", mode="append"),
-        lambda: write_files(files, path, *TAB, part=F.col("part")),
+        lambda: write_files(files, path, *TAB, part=F.when(F.col("is_cut"), F.col("part"))),
     )
 
 

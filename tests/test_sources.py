@@ -16,7 +16,7 @@ from casetide.sources.json_files import read_json, with_file_position, write_jso
 from casetide.sources.stored_tables import BatchLog, KeyedTable, PartitionedTable, VersionedTable, by_id_range
 from casetide.sources.tables import read_table
 from tests.comparison import assert_same_rows
-from tests.table_builder import day
+from tests.table_builder import day, tab
 
 
 def failing(rows):
@@ -128,6 +128,19 @@ def test_staged_tabs_read_back_the_same_and_in_order(spark, awkward_dir, out_dir
     assert [record[0] for records in files for record in records[1:]] == [row.fields[0] for row in long_tab]
 
 
+def test_a_short_tab_costs_one_file_and_may_grow_and_shrink(spark, tables, out_dir):
+    def stage(n_rows):
+        rows = [[f"{n} of {n_rows}"] for n in range(n_rows)]
+        grid = read_table(spark, tables(sheet_rows=tab(1, "Cases", ["a"], *rows)), "sheet_rows")
+        workbooks.write_tabs(grid, workbooks.inspect_tabs(grid), out_dir, rows_per_file=10)
+        assert [row.fields for row in workbooks.read_tabs(spark, out_dir).orderBy("row_id").collect()] == rows
+
+    stage(2)
+    assert len(list(Path(out_dir, "workbook_id=1/sheet=Cases").iterdir())) == 1
+    stage(30)
+    stage(1)
+
+
 def test_a_versioned_table_survives_a_stop_and_skips_repeated_batches(spark, out_dir):
     table = VersionedTable(spark, out_dir, "id BIGINT")
     assert table.read().isEmpty()
