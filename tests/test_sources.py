@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from casetide.operators.wide import unpivot
 from casetide.sources import workbooks
-from casetide.sources.csv_files import read_csv, read_wide_reports, write_csv
+from casetide.sources.csv_files import read_csv, read_each, read_wide_reports, write_csv
 from casetide.sources.html_tables import body_rows
 from casetide.sources.json_files import read_json, with_file_position, write_json
 from casetide.sources.stored_tables import BatchLog, KeyedTable, PartitionedTable, VersionedTable, by_id_range
@@ -94,6 +94,14 @@ def test_each_wide_report_keeps_its_own_dates_and_broken_ones_are_skipped(spark,
     assert_same_rows(unpivot(reports["b"], ["country_region"]), [("X", day("2024-01-03"), 7)])
 
 
+def test_a_large_export_is_read_by_several_tasks_and_keeps_its_order(spark, out_dir):
+    write_csv(spark.range(450_000, numPartitions=1), f"{out_dir}/Recovered")
+    rows = read_each(spark, f"{out_dir}/{{}}", ["Recovered"])["Recovered"]
+    assert rows.select(F.spark_partition_id()).distinct().count() > 1
+    in_order = rows.orderBy("row_id").select(F.col("id").cast("long"))
+    assert in_order.toArrow()["id"].to_pylist() == list(range(450_000))
+
+
 def test_json_records_have_epoch_dates_ten_decimals_and_explicit_nulls(spark, out_dir):
     rows = spark.createDataFrame([("b", day("2020-03-19"), 1 / 3), ("a", None, None)], ["name", "date", "rate"])
     write_json(rows, out_dir, ["name"])
