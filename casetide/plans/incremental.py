@@ -9,11 +9,11 @@ alone, they take in the rows that have arrived since.
 import datetime as dt
 from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casetide.functions import days_between, format_iso
-from casetide.operators.groups import latest, spread
+from casetide.operators.groups import latest, shuffle_partitions, spread
 from casetide.operators.ordered import Timeline, in_order
 from casetide.operators.records import count_by_day, line_list_series
 from casetide.operators.series import by_date, series_from_counts
@@ -33,6 +33,9 @@ WORLD_SERIES_SCHEMA = f"report STRING, country STRING, {_NUMBERS}"
 CASE_PRECEDENCE = ["received_at", "date_report", "province", "health_region", "age", "sex"]
 VERSION_PRECEDENCE = ["date_report", "province", "age"]
 
+# So few of the register's partitions are merged by one task that it can sort them in memory.
+_ID_RANGES_PER_TASK = 8
+
 
 def series_table(spark: SparkSession, path: str) -> KeyedTable:
     """A stored daily series, by month. A late report changes the totals of its own month and all later ones."""
@@ -49,7 +52,7 @@ def register_table(spark: SparkSession, path: str) -> KeyedTable:
         "case_id BIGINT, province STRING, health_region STRING, age STRING, sex STRING, date_report STRING, "
         "received_at TIMESTAMP_NTZ, first_received_at TIMESTAMP_NTZ"
     )
-    return KeyedTable(spark, path, schema, by_id_range("case_id", width=100_000))
+    return KeyedTable(spark, path, schema, _id_range())
 
 
 def totals_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -74,16 +77,28 @@ def merge_counts(series: KeyedTable, batch: int, counts: DataFrame) -> bool:
 
 
 def merge_case_reports(register: KeyedTable, batch: int, reports: DataFrame) -> bool:
-    """Insert new cases and update known ones. Reports may come in any order and any number of times."""
+    """Insert new cases and update known ones. Reports may come in any order and any number of times.
 
-    def merge(stored: DataFrame, new: DataFrame) -> DataFrame:
-        new = new.withColumn("first_received_at", F.col("received_at"))
+    One shuffle, by the register's partitions, serves both the merge and the write. Only where most
+    reports repeat a case are they combined ahead of it, so that no case loads a single task.
+    """
+
+    def newest_of(rows: DataFrame) -> DataFrame:
         newest = F.max(F.struct(*CASE_PRECEDENCE)).alias("newest")
         first = F.min("first_received_at").alias("first_received_at")
-        cases = stored.unionByName(new).groupBy("case_id").agg(newest, first)
-        return cases.select("case_id", "newest.*", "first_received_at")
+        cases = rows.groupBy("id_range", "case_id").agg(newest, first)
+        return cases.select("id_range", "case_id", "newest.*", "first_received_at")
 
-    return register.upsert(batch, reports.select("case_id", *CASE_PRECEDENCE), merge)
+    def merge(stored: DataFrame, new: DataFrame) -> DataFrame:
+        new = new.withColumns({"first_received_at": F.col("received_at"), "id_range": _id_range()})
+        ranges = new.groupBy("id_range").agg(F.count("*") > 2 * F.approx_count_distinct("case_id", 0.1)).collect()
+        if repetitive := [id_range for id_range, mostly_repeats in ranges if mostly_repeats]:
+            combine = F.col("id_range").isin(repetitive)
+            new = new.where(~combine).unionByName(newest_of(new.where(combine)))
+        tasks = max(shuffle_partitions(new.sparkSession), len(ranges) // _ID_RANGES_PER_TASK)
+        return newest_of(stored.withColumn("id_range", _id_range()).unionByName(new).repartition(tasks, "id_range"))
+
+    return register.upsert(batch, reports.select("case_id", *CASE_PRECEDENCE), merge, clustered=True)
 
 
 def merge_total_reports(totals: KeyedTable, batch: int, reports: DataFrame) -> bool:
@@ -246,3 +261,8 @@ def case_series_as_of(spark: SparkSession, data_dir: str, moment: dt.datetime =
     known = inputs.table("case_reports").where(F.col("received_at") <= F.lit(str(moment)).cast("timestamp_ntz"))
     cases = latest(known.select("case_id", *precedence), ["case_id"], precedence)
     return line_list_series(cases, inputs.aliases()).select("province", "date", "num_days", "count", "cumsum")
+
+
+def _id_range() -> Column:
+    """A case's partition of the register."""
+    return by_id_range("case_id", width=100_000)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from casetide.operators.groups import look_up, top_rows
 from casetide.operators.records import age_series, cumulative_series, line_list_series
+from casetide.plans.incremental import merge_case_reports, register_table
 from casetide.plans.inputs import Inputs
 from casetide.plans.publishing import publish_provinces
 from casetide.plans.refresh import full_refresh
@@ -18,6 +19,8 @@ from casetide.sources.tables import SCHEMAS
 from casetide.streaming.cases import matched_deaths
 from casetide.streaming.running import start
 from casetide.workspace import materialise, shared_dir
+from tests.comparison import assert_same_rows
+from tests.table_builder import case
 
 
 @pytest.fixture
@@ -118,6 +121,20 @@ def test_the_stream_join_clears_the_state_of_both_sides(inputs, plan_of, out_dir
     assert re.search("left value predicate: .*right value predicate: ", plan_of(query))
 
 
+@pytest.mark.parametrize(("versions", "limit"), [(1, 1), (9, 2)])
+def test_a_register_merge_shuffles_once_unless_most_reports_repeat(
+    spark, tables, plan_of, out_dir, monkeypatch, versions, limit
+):
+    rows = [case(n, received=f"2024-01-0{version + 1}") for n in range(50) for version in range(versions)]
+    reports = Inputs(spark, tables(case_reports=[*rows, case(500_000)])).table("case_reports")
+    register, write, plans = register_table(spark, out_dir), type(reports).write.fget, []
+    monkeypatch.setattr(type(reports), "write", property(lambda rows: plans.append(plan_of(rows)) or write(rows)))
+    merge_case_reports(register, 0, reports)
+    assert sum(map(shuffles, plans)) == limit
+    days = register.read().select("case_id", F.day("first_received_at"), F.day("received_at"))
+    assert_same_rows(days, [*((n, 1, versions) for n in range(50)), (500_000, 2, 2)])
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     folder = spark.conf.get("spark.checkpoint.dir")
     assert all(folder in file for file in materialise(spark.range(3)).inputFiles())
